@@ -17,8 +17,9 @@ from kerbside.ingest.messages import decode
 from kerbside.operators.shaping import union_all
 from kerbside.schemas import FEEDS, Feed
 from kerbside.session import defaulting, side_by_side
+from kerbside.sources import folders
 from kerbside.sources.landing import stream_lines
-from kerbside.sources.store import Commit, StoredTable
+from kerbside.sources.store import APPEND, REPLACE, Commit, StoredTable
 from kerbside.sources.streams import start_batches
 
 log = logging.getLogger(__name__)
@@ -54,24 +55,27 @@ class FeedLoader:
         start_batches(lines, self._load_batch, self.checkpoint_dir, every=None).awaitTermination()
 
     def _load_batch(self, lines: DataFrame, label: str) -> None:
-        is_good = F.isnull("problem")
-        is_bad = ~is_good & F.col("line_text").rlike(r"\S")
-        counts = [F.count_if(is_good).alias("n_loaded"), F.count_if(is_bad).alias("n_rejected")]
-
-        decoded = decode(lines, "line_text", self.feed.schema)
-        checked = decoded.withColumn("line_text", F.when(~is_good, F.col("line_text"))).persist()
-        try:
-            n_loaded, n_rejected = checked.agg(*counts).first()
-            if n_rejected:
-                rejects = checked.where(is_bad).select("file_path", "problem", "field_name", "line_text")
-                self.quarantine.append(rejects, label)
-            if n_loaded:
-                write = self.table.append if self.feed.is_history else self.table.replace
-                write(checked.where(is_good).select(self.feed.columns), label)
-            self.retired_files.append(checked.groupBy("file_path").agg(*counts), label)
-        finally:
-            checked.unpersist()
-        log.info("%s %s: loaded %d lines, rejected %d", self.feed.topic, label, n_loaded, n_rejected)
+        """Parse the lines once, sorting them into a folder per outcome, and commit those folders."""
+        outcome = F.when(F.isnull("problem"), "loaded").when(F.col("line_text").rlike(r"\S"), "rejected")
+        checked = decode(lines, "line_text", self.feed.schema).withColumns(
+            {"outcome": outcome.otherwise("blank"), "line_text": F.when(F.isnotnull("problem"), F.col("line_text"))}
+        )
+        draft = self.table.new_draft()
+        checked.write.parquet(draft, partitionBy="outcome")
+
+        tally = self.retired_files.new_draft()
+        self.spark.read.schema("file_path string, outcome string").parquet(draft).groupBy("file_path").agg(
+            F.expr("count_if(outcome = 'loaded') as n_loaded"), F.expr("count_if(outcome = 'rejected') as n_rejected")
+        ).write.parquet(tally)
+
+        for table, mode, part in [
+            (self.quarantine, APPEND, f"{draft}/outcome=rejected"),
+            (self.table, APPEND if self.feed.is_history else REPLACE, f"{draft}/outcome=loaded"),
+            (self.retired_files, APPEND, tally),
+        ]:
+            if folders.exists(self.spark, part) and not table.has(label):
+                table.commit(part, mode, label)
+        log.info("%s: loaded %s", label, self.feed.topic)
 
 
 class Loader:

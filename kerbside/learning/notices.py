@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +40,8 @@ def find_notices(raw_statuses: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def predict_severities(training: DataFrame, notices: DataFrame, min_share: float = 0.015) -> DataFrame:
-    """Add the `predicted_severity` that naive Bayes gives each notice's words; NULL without training notices.
+def predict_severities(training: DataFrame, notices: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Add the `predicted_severity` that a logistic regression gives each notice's words; NULL without training.
 
     Words in less than `min_share` of the training notices, mostly place names, are ignored.
     """
@@ -53,7 +53,7 @@ def predict_severities(training: DataFrame, notices: DataFrame, min_share: float
         stages=[
             StringIndexer(inputCol="status_severity", outputCol="label"),
             CountVectorizer(inputCol="terms", outputCol="features", minDF=min_share),
-            NaiveBayes(smoothing=0.5),
+            LogisticRegression(regParam=0.1, maxIter=25, tol=1e-4),
         ]
     ).fit(training.withColumn("terms", terms))
     severities, vocabulary, classifier = model.stages

@@ -2,7 +2,7 @@
 
 Conditions (time of day, weekend, line status) are few and shared, so MLlib fits them. Keys grow with the
 network, so their effects are tables, learned by grouping and applied by joining; no vector as long as the
-list of keys is ever built. The two parts are fitted in turn, each on what the other leaves unexplained.
+list of keys is ever built. Each table is fitted on what the parts before it leave unexplained.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.times import utc_date, utc_hour_of_day
 from kerbside.operators.joins import lookup
-from kerbside.operators.shaping import with_costly_column
 from kerbside.session import side_by_side
 from kerbside.sources import folders
 from kerbside.sources.scratch import checkpoint
@@ -28,14 +27,16 @@ _SATURDAY = 5
 
 
 def _one_hot(index: Column, size: int) -> Column:
-    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda slot: slot.eqNullSafe(index).cast("double"))
+    """An array of zeros with a 1 at `index`, or without any if that is NULL or out of range."""
+    marked = F.array_insert(F.array_repeat(F.lit(0.0), size - 1), index.cast("int") + 1, F.lit(1.0))
+    return F.when(index.between(0, size - 1), marked).otherwise(F.array_repeat(F.lit(0.0), size))
 
 
 def with_conditions(rows: DataFrame, time: str, *measures: Column) -> DataFrame:
     """Add the `features` vector: hour of a weekday or weekend, `status_severity`, and any further measures."""
     slot = utc_hour_of_day(time) + F.when(F.weekday(utc_date(time)) >= _SATURDAY, 24).otherwise(0)
-    parts = [_one_hot(F.col("_slot"), 48), _one_hot(F.col("status_severity"), _SEVERITY_CODES), F.array(*measures)]
-    return with_costly_column(rows, "_slot", slot).withColumn("features", array_to_vector(F.concat(*parts)))
+    parts = [_one_hot(slot, 48), _one_hot(F.col("status_severity"), _SEVERITY_CODES), F.array(*measures)]
+    return rows.withColumn("features", array_to_vector(F.concat(*parts)))
 
 
 @dataclass
@@ -46,35 +47,24 @@ class KeyedRegression:
     effects: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, keys: Mapping[str, Sequence[str]], prior_rows: float, passes: int = 2
-    ) -> KeyedRegression:
+    def fit(cls, examples: DataFrame, keys: Mapping[str, Sequence[str]], prior_rows: float) -> KeyedRegression:
         """Learn one effect table per entry of `keys`, pulled toward 0 as if by `prior_rows` neutral examples."""
-        model = cls()
         if examples.isEmpty():
-            return model
-        regression = LinearRegression(labelCol="residual", predictionCol="_shared", solver="normal", regParam=1e-3)
-        for _ in range(passes):
-            model.shared = None
-            model.shared = regression.fit(model._with_residual(examples))
-            for name, columns in keys.items():
-                model.effects.pop(name, None)
-                effect = F.sum("residual") / (F.count("*") + prior_rows)
-                model.effects[name] = checkpoint(model._with_residual(examples).groupBy(*columns).agg(effect.alias("effect")))
+            return cls()
+        model = cls(LinearRegression(predictionCol="estimate", solver="normal", regParam=1e-3).fit(examples))
+        effect = F.sum(F.col("label") - F.col("estimate")) / (F.count("*") + prior_rows)
+        for name, columns in keys.items():
+            model.effects[name] = checkpoint(model.transform(examples).groupBy(*columns).agg(effect.alias("effect")))
         return model
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the `estimate`."""
-        rows = self.shared.transform(rows) if self.shared else rows.withColumn("_shared", F.lit(0.0))
-        rows = rows.withColumnRenamed("_shared", "estimate")
+        rows = self.shared.transform(rows) if self.shared else rows.withColumn("estimate", F.lit(0.0))
         for effects in self.effects.values():
             rows = lookup(rows, effects, effects.columns[:-1], "left")
             rows = rows.withColumn("estimate", F.col("estimate") + F.zeroifnull("effect")).drop("effect")
         return rows
 
-    def _with_residual(self, examples: DataFrame) -> DataFrame:
-        return self.transform(examples).withColumn("residual", F.col("label") - F.col("estimate"))
-
     def save(self, spark: SparkSession, path: str) -> None:
         folders.create(spark, path)
         writes = [partial(rows.write.parquet, f"{path}/effects/{name}") for name, rows in self.effects.items()]

@@ -28,6 +28,17 @@ def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys.distinct(), keys.columns, "left_semi")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by keys that are not skewed, ahead of a join that multiplies them.
+
+    Adaptive execution sizes tasks by what they read, and would hand such a join to very few of them. A shuffle
+    into a stated number of partitions is left as it is.
+    """
+    spark = rows.sparkSession
+    n_partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_partitions, *keys)
+
+
 def interval_join(
     points: DataFrame,
     intervals: DataFrame,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import AXES, cartesian, chord_m, great_circle_m
-from kerbside.operators.joins import lookup, only_keys
+from kerbside.operators.joins import lookup, only_keys, spread
 from kerbside.operators.ranking import first_places
 from kerbside.operators.shaping import union_all
 from kerbside.sources.scratch import checkpoint
@@ -55,14 +55,16 @@ def nearest_neighbours(points: DataFrame, k: int, within_m: float, crowded: int
     spots, levels = _with_search_level(contenders.where("place = 1"), k, within_m, crowded)
 
     radius = within_m / F.pow(2.0, "level") + _SLACK_M
-    searches = _with_cells_between(spots, ((F.col(axis) - radius, F.col(axis) + radius) for axis in AXES), 2 * radius)
+    surroundings = ((F.col(axis) - radius, F.col(axis) + radius) for axis in AXES)
+    searches = _with_cells_between(spread(spots, *_POSITION), surroundings, 2 * radius)
     targets = contenders.withColumn("level", F.explode(F.lit(levels))).select(
         "level", _cell(2 * radius).alias("cell"), F.struct("id", *_POSITION).alias("target")
     )
     found = (
         searches.join(targets, ["level", "cell"])
-        .select(*_POSITION, great_circle_m(F.struct(*_POSITION), F.col("target")).alias("distance_m"), "target.id")
-        .where(F.col("distance_m") <= within_m)
+        .withColumn("distance_m", great_circle_m(F.struct(*_POSITION), F.col("target")))
+        .where(F.col("distance_m") <= F.least(radius, F.lit(within_m)))
+        .select(*_POSITION, "distance_m", "target.id")
     )
     shortlists = (
         first_places(found, _POSITION, ["distance_m", "id"], k + 1, "place")

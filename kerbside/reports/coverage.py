@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.text import filled
 from kerbside.ingest.responses import stops_as_sent
-from kerbside.operators.joins import lookup
+from kerbside.operators.joins import lookup, spread
 from kerbside.schemas import RESPONSES
 from kerbside.sources.inputs import read_for_json_work
 from kerbside.sources.scratch import checkpoint
 from kerbside.warehouse.staging import stg_arrivals
 
 LINE_STOP = ["line_id", "naptan_id"]
-LINES_PER_TILE = 500
+LINES_PER_TILE = 250
 
 
 def bridge_lines_to_stops(responses: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -60,9 +60,10 @@ def overlapping_lines(arrivals: DataFrame, lines_per_tile: int = LINES_PER_TILE)
             f"explode(sequence(0, n_groups - 1)) as group_{other}",
         )
 
+    tile = ["naptan_id", "group_a", "group_b"]
     return (
-        side("a", "b")
-        .join(side("b", "a"), ["naptan_id", "group_a", "group_b"])
+        spread(side("a", "b"), *tile)
+        .join(side("b", "a"), tile)
         .where("line_a < line_b")
         .groupBy("line_a", "line_b", "stops_a", "stops_b")
         .agg(F.count("*").alias("n_shared"))

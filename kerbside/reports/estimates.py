@@ -69,8 +69,9 @@ def estimate_frequent_stations(raw: DataFrame, share: float = 0.005) -> DataFram
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(stationName, {FREQUENT_ITEM_COUNTERS}) as sketch"))
     )
-    merged = partial_sketches.selectExpr(
-        "sum(n) as total_rows", f"approx_top_k_combine(sketch, {FREQUENT_ITEM_COUNTERS}) as sketch"
+    # Grouping by a constant gives no row for no input, where a plain aggregate would fail on an untyped sketch.
+    merged = partial_sketches.groupBy(F.lit("all")).agg(
+        F.sum("n").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {FREQUENT_ITEM_COUNTERS}) as sketch")
     )
     leaders = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {int(2 / cutoff)})) as (station_name, estimated_rows)", "total_rows"

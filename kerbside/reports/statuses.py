@@ -12,7 +12,7 @@ from kerbside.operators.sequences import runs
 from kerbside.schemas import DISRUPTED, GOOD_SERVICE, STATUSES
 from kerbside.service.calls import read_calls
 from kerbside.sources.inputs import read_table
-from kerbside.sources.scratch import checkpoint, new_folder
+from kerbside.sources.scratch import checkpoint_all, new_folder
 from kerbside.sources.store import StoredTable
 from kerbside.warehouse.staging import stage_statuses, stg_arrivals
 
@@ -44,7 +44,7 @@ def severity_periods(raw: DataFrame) -> DataFrame:
 def with_severity_at(rows: DataFrame, raw_statuses: DataFrame, at: str) -> DataFrame:
     """Add the `status_severity` that each row's line had at the time `at`, and since when, as `valid_from`."""
     periods = severity_periods(raw_statuses).select("line_id", "status_severity", "valid_from")
-    return asof_join(checkpoint(rows), checkpoint(periods), "line_id", at, "valid_from")
+    return asof_join(*checkpoint_all(rows, periods), "line_id", at, "valid_from")
 
 
 def _cut_at_multiples(spans: DataFrame, seconds: int) -> DataFrame:

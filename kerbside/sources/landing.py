@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 
 from kerbside.sources import folders
 
-_SINK_COLUMNS = "value string, topic string, partition string"
+_SINK_PATH = r"/topic=([^/]+)/partition=(-?\d+)/[^/]+$"
+
+
+def _in_sink_path(group: int) -> Column:
+    return F.regexp_extract("_metadata.file_path", _SINK_PATH, group)
 
 
 def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every line that the landing job has written, with the topic and partition of its folder."""
-    lines = spark.read.schema(_SINK_COLUMNS).text(landing_dir, lineSep="\n")
-    return lines.selectExpr("topic", "bigint(partition) as partition_id", "value as line_text")
+    return spark.read.text(landing_dir, lineSep="\n").select(
+        _in_sink_path(1).alias("topic"),
+        _in_sink_path(2).cast("long").alias("partition_id"),
+        F.col("value").alias("line_text"),
+    )
 
 
 def stream_lines(spark: SparkSession, landing_dir: str, topic: str) -> DataFrame:
@@ -25,7 +32,8 @@ def stream_lines(spark: SparkSession, landing_dir: str, topic: str) -> DataFrame
     # By default the file source passes over a file that is a week older than the newest it has seen.
     reader = spark.readStream.options(lineSep="\n", maxFileAge="36500d")
     if folders.exists(spark, f"{landing_dir}/_spark_metadata"):
-        lines = reader.schema(_SINK_COLUMNS).text(landing_dir).where(F.col("topic") == topic)
+        # The sink's log is honoured only when reading from its root. A filter on the path skips whole files.
+        lines = reader.text(landing_dir).where(_in_sink_path(1) == topic)
     else:
         lines = reader.text(f"{landing_dir}/topics/{topic}/partition=*", recursiveFileLookup=True)
     return lines.selectExpr("_metadata.file_path", "value as line_text")

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.session import side_by_side
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,6 +40,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_all(*frames: DataFrame) -> list[DataFrame]:
+    """Checkpoint independent frames at the same time."""
+    spark = frames[0].sparkSession
+    shared_folder(spark)
+    return side_by_side(spark, (rows.checkpoint for rows in frames))
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Write rows as Parquet and read them back.
 

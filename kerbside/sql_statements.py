@@ -17,6 +17,10 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def statement_names() -> set[str]:
+    return set(_files())
+
+
 def statement(name: str) -> str:
     """The named statement as one query, with everything that it uses in front of it."""
     files, texts = _files(), {}

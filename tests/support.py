@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import random
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbside.schemas import FEEDS, LANDED_FILES, MESSAGES, RESPONSES, Table
+from kerbside.sources.store import CommitFolder
 from kerbside.sql_statements import statement
 
 TABLES = (*FEEDS, LANDED_FILES, MESSAGES, RESPONSES)
@@ -117,3 +122,22 @@ def assert_as_stated(result: DataFrame, data_dir: str | Path, name: str) -> None
     actual, expected = result.toArrow(), stated_result(data_dir, name)
     assert columns(actual) == columns(expected), (columns(actual), columns(expected))
     assert_rows(actual, expected)
+
+
+@contextmanager
+def failing_commit(folder_name: str) -> Iterator[None]:
+    """Expect the block to be stopped by a failure just before it commits to a folder with this name."""
+    commit = CommitFolder.commit
+
+    def commit_or_fail(folder: CommitFolder, *args) -> None:
+        if folder.path.endswith(folder_name):
+            raise OSError("stopped for the test")
+        commit(folder, *args)
+
+    with patch.object(CommitFolder, "commit", commit_or_fail), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
+def in_random_parts(table: pa.Table, n: int) -> list[pa.Table]:
+    order = random.Random(n).sample(range(len(table)), len(table))
+    return [table.take(order[part::n]) for part in range(n)]
