@@ -34,7 +34,9 @@ def cluster_profiles(arrivals: DataFrame, k: int = 6, seed: int = 1) -> DataFram
         .withColumn("peak_hour", (F.array_position("counts", F.array_max("counts")) - 1).cast("int"))
         .withColumn("profile", array_to_vector(F.transform("counts", lambda count: count / F.col("num_arrivals"))))
     )
-    if stops.isEmpty():
+    # MLlib fails when it is asked for more clusters than there are different points.
+    k = stops.select("profile").distinct().limit(k).count()
+    if k < 2:
         clustered = stops.withColumn("cluster_no", F.lit(0))
     else:
         kmeans = KMeans(featuresCol="profile", predictionCol="cluster_no", k=k, seed=seed, maxIter=100, tol=1e-3)

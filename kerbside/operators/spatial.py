@@ -167,7 +167,7 @@ def _neighbouring_boxes(boxes: DataFrame, reach: float, side: float) -> DataFram
 
 
 def _clearances(axis: str) -> tuple[Column, Column]:
-    """How far `one` lies beyond `other` on an axis, and the other way round; negative where they overlap."""
+    """How far `one` lies beyond `other` on an axis, and the reverse; negative where they overlap."""
     return F.expr(f"one.low.{axis} - other.high.{axis}"), F.expr(f"other.low.{axis} - one.high.{axis}")
 
 

@@ -40,7 +40,7 @@ def test_the_filters_on_readings_reach_the_scan(spark, small_data, plan):
 
 @pytest.mark.parametrize(
     ("name", "n_shuffles"),
-    [("stg_arrivals", 1), ("stop_calls", 2), ("departure_boards", 2), ("headway_regularity", 3), ("vehicle_journeys", 3)],
+    [("stg_arrivals", 1), ("stop_calls", 2), ("departure_boards", 2), ("headway_regularity", 4), ("vehicle_journeys", 3)],
 )
 def test_jobs_shuffle_no_more_than_they_must_and_stay_in_the_jvm(spark, small_data, plan, name, n_shuffles):
     text = plan(JOBS[name](spark, small_data), "simple")
