@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import clamp
+
 EARTH_RADIUS_M = 6_371_000.0
 AXES = ("x", "y", "z")
 
@@ -44,4 +46,4 @@ def great_circle_m(one: Column, other: Column) -> Column:
     east = F.sin(F.radians(other["longitude"] - one["longitude"]) / 2)
     narrowing = F.cos(F.radians(one["latitude"])) * F.cos(F.radians(other["latitude"]))
     haversine = north * north + narrowing * east * east
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(clamp(haversine, 0, 1)))

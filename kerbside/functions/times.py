@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import floor_div
+
 MICROS = 1_000_000
 
 # Lengths in seconds.
@@ -14,12 +16,6 @@ HOUR = 3600
 DAY = 86400
 
 
-def floor_div(value: Column, divisor: int | Column) -> Column:
-    """Integer division toward minus infinity, exact over all 64 bits."""
-    divisor = F.lit(divisor)
-    return F.call_function("div", value - F.pmod(value, divisor), divisor)
-
-
 def period_number(time: Column | str, seconds: int) -> Column:
     """How many whole periods of this length lie between the epoch and `time`."""
     return floor_div(F.unix_seconds(time), seconds)

@@ -99,9 +99,13 @@ class Loader:
 
     def load(self, landing_dir: str, *feeds: Feed) -> None:
         """Load some of the feeds. The next full run accounts for their files in the ledger."""
-        # Spark looks up a batch's files with one task each unless told to share them out.
-        listing_tasks = str(2 * self.spark.sparkContext.defaultParallelism)
-        with defaulting(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        # Landed files are many and small. By default Spark would look each one up in a task of its own, and
+        # then read only 32 to a task, which would litter the raw tables with tiny files in turn.
+        small_files = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "32k",
+        }
+        with defaulting(self.spark, small_files):
             side_by_side(self.spark, (partial(self.feeds[feed].load, landing_dir) for feed in feeds))
 
     def ledger(self) -> DataFrame:

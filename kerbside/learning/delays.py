@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import clamp
 from kerbside.functions.times import HOUR, MINUTE, seconds_between
 from kerbside.learning import DEFAULT_CUT
 from kerbside.learning.regression import KeyedRegression, with_conditions
@@ -42,12 +43,11 @@ def delay_examples(calls: DataFrame, raw_statuses: DataFrame) -> DataFrame:
         "first_seen_at",
         F.col("first_reading.lineId").alias("line_id"),
         # Even a bus that is due now can be a little late, and none is tracked for more than an hour.
-        (F.least(F.greatest(lead_seconds, F.lit(0)), F.lit(HOUR)) + MINUTE).alias("exposure"),
-    )
-    examples = checkpoint(with_severity_at(announced, raw_statuses, "first_seen_at"))
-    return with_conditions(examples, "first_seen_at", F.log("exposure"), MINUTE / F.col("exposure")).withColumn(
-        "is_late", F.col("delay_seconds") > LATE_AFTER_SECONDS
+        (clamp(lead_seconds, 0, HOUR) + MINUTE).alias("exposure"),
     )
+    examples = with_severity_at(announced, raw_statuses, "first_seen_at")
+    is_late = F.col("delay_seconds") > LATE_AFTER_SECONDS
+    return checkpoint(with_conditions(examples, "first_seen_at", F.col("exposure")).withColumn("is_late", is_late))
 
 
 def split_at(examples: DataFrame, cut: datetime) -> tuple[DataFrame, DataFrame]:
@@ -56,6 +56,11 @@ def split_at(examples: DataFrame, cut: datetime) -> tuple[DataFrame, DataFrame]:
     return examples.where(announced_before & (F.col("arrived_at") < cut)), examples.where(~announced_before)
 
 
+def _margin() -> Column:
+    """How far the predicted delay lies past the threshold, in units that grow as the uncertainty does."""
+    return (F.col("predicted_delay_seconds") - LATE_AFTER_SECONDS) / F.col("exposure")
+
+
 @dataclass
 class DelayModel:
     """The drift regression and, if fitted, a logistic curve that turns its estimate into a risk."""
@@ -65,12 +70,17 @@ class DelayModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, with_risk: bool) -> DelayModel:
-        drift = F.col("delay_seconds") / F.col("exposure")
-        labelled = examples.withColumn("label", F.least(F.greatest(drift, F.lit(-_LARGEST_DRIFT)), F.lit(_LARGEST_DRIFT)))
-        model = cls(KeyedRegression.fit(labelled, {"line": ["line_id"]}, prior_rows=20))
+        drift = clamp(F.col("delay_seconds") / F.col("exposure"), -_LARGEST_DRIFT, _LARGEST_DRIFT)
+        model = cls(KeyedRegression.fit(examples.withColumn("label", drift), {"line": ["line_id"]}, prior_rows=20))
         if with_risk and model.drift.shared:
-            outcomes = model._with_margin(examples).withColumn("label", F.col("is_late").cast("double"))
-            model.risk = LogisticRegression(featuresCol="margin", family="binomial", regParam=1e-4).fit(outcomes)
+            # Counting outcomes per hundredth of margin leaves the iterative solver a few hundred rows.
+            outcomes = model.with_delay(examples).groupBy("is_late", (F.rint(_margin() * 100) / 100).alias("margin"))
+            counts = outcomes.count().select(
+                F.col("is_late").cast("double").alias("label"),
+                array_to_vector(F.array("margin")).alias("features"),
+                "count",
+            )
+            model.risk = LogisticRegression(weightCol="count", family="binomial", regParam=1e-4).fit(checkpoint(counts))
         return model
 
     def with_delay(self, examples: DataFrame) -> DataFrame:
@@ -81,12 +91,8 @@ class DelayModel:
         """Add `late_risk`; even odds if nothing was learned."""
         if self.risk is None:
             return examples.withColumn("late_risk", F.lit(0.5))
-        return self.risk.transform(self._with_margin(examples)).withColumn("late_risk", vector_to_array("probability")[1])
-
-    def _with_margin(self, examples: DataFrame) -> DataFrame:
-        """Add how far the predicted delay lies past the threshold, in units that grow as the uncertainty does."""
-        margin = (F.col("predicted_delay_seconds") - LATE_AFTER_SECONDS) / F.col("exposure")
-        return self.with_delay(examples).withColumn("margin", array_to_vector(F.array(margin, F.log("exposure"))))
+        margins = self.with_delay(examples).withColumn("features", array_to_vector(F.array(_margin())))
+        return self.risk.transform(margins).withColumn("late_risk", vector_to_array("probability")[1])
 
     def save(self, models: CommitFolder) -> None:
         """Make this the folder's current model."""

@@ -9,8 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import floor_div
 from kerbside.functions.text import filled, present
-from kerbside.functions.times import HOUR, floor_div, period_number, utc_hour_of_day
+from kerbside.functions.times import HOUR, period_number, utc_hour_of_day
 from kerbside.learning import DEFAULT_CUT
 from kerbside.sources.scratch import checkpoint
 from kerbside.warehouse.staging import stg_arrivals

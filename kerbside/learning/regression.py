@@ -1,8 +1,9 @@
 """A regression on the conditions of the moment, plus an effect for each line, segment or other key.
 
-Conditions (time of day, weekend, line status) are few and shared, so MLlib fits them. Keys grow with the
-network, so their effects are tables, learned by grouping and applied by joining; no vector as long as the
-list of keys is ever built. Each table is fitted on what the parts before it leave unexplained.
+Conditions (time of day, weekend, line status and one size) have few combinations, so Spark averages the
+examples of each and MLlib fits those averages. Keys grow with the network, so their effects are tables,
+learned by grouping and applied by joining; no vector as long as the list of keys is ever built. Each table
+is fitted on what the parts before it leave unexplained.
 """
 
 from __future__ import annotations
@@ -18,30 +19,41 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.times import utc_date, utc_hour_of_day
 from kerbside.operators.joins import lookup
+from kerbside.schemas import DISRUPTED, GOOD_SERVICE
 from kerbside.session import side_by_side
 from kerbside.sources import folders
 from kerbside.sources.scratch import checkpoint
 
-_SEVERITY_CODES = 11
+# Where each condition lies in the feature vector.
+_WEEKDAY_HOURS, _WEEKEND_HOURS, _SEVERITIES, _OTHER_STATUS, _UNKNOWN_SIZE, _LOG_SIZE = 0, 24, 48, 59, 60, 61
 _SATURDAY = 5
 
 
-def _one_hot(index: Column, size: int) -> Column:
-    """An array of zeros with a 1 at `index`, or without any if that is NULL or out of range."""
-    marked = F.array_insert(F.array_repeat(F.lit(0.0), size - 1), index.cast("int") + 1, F.lit(1.0))
-    return F.when(index.between(0, size - 1), marked).otherwise(F.array_repeat(F.lit(0.0), size))
+def with_conditions(rows: DataFrame, time: str, size: Column) -> DataFrame:
+    """Add `conditions`: the hour of `time`, the `status_severity`, and the logarithm of a size that may be NULL.
 
+    Each of the three is a position in the feature vector and the value there; all other features are 0.
+    """
+    is_weekend = F.weekday(utc_date(time)) >= _SATURDAY
+    severity, log_size = F.col("status_severity"), F.rint(F.log1p(size) * 10) / 10
+    positions = F.array(
+        utc_hour_of_day(time) + F.when(is_weekend, _WEEKEND_HOURS).otherwise(_WEEKDAY_HOURS),
+        F.when(severity.between(DISRUPTED, GOOD_SERVICE), _SEVERITIES + severity.cast("int")).otherwise(_OTHER_STATUS),
+        F.when(log_size.isNull(), _UNKNOWN_SIZE).otherwise(_LOG_SIZE),
+    )
+    values = F.array(F.lit(1.0), F.lit(1.0), F.coalesce(log_size, F.lit(1.0)))
+    return rows.withColumn("conditions", F.struct(positions.alias("positions"), values.alias("values")))
 
-def with_conditions(rows: DataFrame, time: str, *measures: Column) -> DataFrame:
-    """Add the `features` vector: hour of a weekday or weekend, `status_severity`, and any further measures."""
-    slot = utc_hour_of_day(time) + F.when(F.weekday(utc_date(time)) >= _SATURDAY, 24).otherwise(0)
-    parts = [_one_hot(slot, 48), _one_hot(F.col("status_severity"), _SEVERITY_CODES), F.array(*measures)]
-    return rows.withColumn("features", array_to_vector(F.concat(*parts)))
+
+def _feature_vector() -> Column:
+    by_position = F.map_from_arrays("conditions.positions", "conditions.values")
+    everywhere = F.sequence(F.lit(0), F.lit(_LOG_SIZE))
+    return array_to_vector(F.transform(everywhere, lambda place: F.zeroifnull(F.try_element_at(by_position, place))))
 
 
 @dataclass
 class KeyedRegression:
-    """Estimates a `label` from `features` and key columns. Unseen keys add nothing; without training it gives 0."""
+    """Estimates a `label` from `conditions` and key columns. Unseen keys add nothing; untrained, it gives 0."""
 
     shared: LinearRegressionModel | None = None
     effects: dict[str, DataFrame] = field(default_factory=dict)
@@ -49,9 +61,11 @@ class KeyedRegression:
     @classmethod
     def fit(cls, examples: DataFrame, keys: Mapping[str, Sequence[str]], prior_rows: float) -> KeyedRegression:
         """Learn one effect table per entry of `keys`, pulled toward 0 as if by `prior_rows` neutral examples."""
-        if examples.isEmpty():
+        averages = examples.groupBy("conditions").agg(F.avg("label").alias("label"), F.count("*").alias("n"))
+        averages = checkpoint(averages.withColumn("features", _feature_vector()))
+        if averages.isEmpty():
             return cls()
-        model = cls(LinearRegression(predictionCol="estimate", solver="normal", regParam=1e-3).fit(examples))
+        model = cls(LinearRegression(weightCol="n", solver="normal", regParam=1e-3).fit(averages))
         effect = F.sum(F.col("label") - F.col("estimate")) / (F.count("*") + prior_rows)
         for name, columns in keys.items():
             model.effects[name] = checkpoint(model.transform(examples).groupBy(*columns).agg(effect.alias("effect")))
@@ -59,12 +73,20 @@ class KeyedRegression:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the `estimate`."""
-        rows = self.shared.transform(rows) if self.shared else rows.withColumn("estimate", F.lit(0.0))
+        rows = rows.withColumn("estimate", self._shared_estimate())
         for effects in self.effects.values():
             rows = lookup(rows, effects, effects.columns[:-1], "left")
             rows = rows.withColumn("estimate", F.col("estimate") + F.zeroifnull("effect")).drop("effect")
         return rows
 
+    def _shared_estimate(self) -> Column:
+        """The linear model as a sum of three terms, which spares building a vector for every row."""
+        if self.shared is None:
+            return F.lit(0.0)
+        weights = F.lit(self.shared.coefficients.toArray())
+        positions, values = F.col("conditions.positions"), F.col("conditions.values")
+        return sum((weights[positions[term]] * values[term] for term in range(3)), F.lit(self.shared.intercept))
+
     def save(self, spark: SparkSession, path: str) -> None:
         folders.create(spark, path)
         writes = [partial(rows.write.parquet, f"{path}/effects/{name}") for name, rows in self.effects.items()]

@@ -6,13 +6,13 @@ and close to the median. A segment that was never run is judged by its length.
 
 from __future__ import annotations
 
-import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import great_circle_m, is_located
+from kerbside.functions.numbers import clamp
 from kerbside.learning import DEFAULT_CUT
 from kerbside.learning.regression import KeyedRegression, with_conditions
 from kerbside.operators.joins import lookup
@@ -36,12 +36,9 @@ def hop_examples(hops: DataFrame, raw_statuses: DataFrame, stops: DataFrame) ->
     hops = with_severity_at(hops.drop("vehicle_id"), raw_statuses, "left_at")
     for end in SEGMENT:
         hops = lookup(hops, positions.toDF(end, f"{end}_at"), end, "left")
-    log_distance = F.log1p(great_circle_m(F.col("from_stop_at"), F.col("to_stop_at")))
-    examples = checkpoint(hops.withColumn("log_distance", log_distance).drop("from_stop_at", "to_stop_at"))
-    distance_terms = [F.zeroifnull("log_distance"), F.isnull("log_distance").cast("double")]
-    return with_conditions(examples, "left_at", *distance_terms).withColumn(
-        "label", F.log(F.col("run_seconds") / TYPICAL_HOP_SECONDS)
-    )
+    examples = with_conditions(hops, "left_at", great_circle_m(F.col("from_stop_at"), F.col("to_stop_at")))
+    label = F.log(F.col("run_seconds") / TYPICAL_HOP_SECONDS)
+    return checkpoint(examples.withColumn("label", label).drop("from_stop_at", "to_stop_at"))
 
 
 def fit_run_times(examples: DataFrame) -> KeyedRegression:
@@ -50,9 +47,8 @@ def fit_run_times(examples: DataFrame) -> KeyedRegression:
 
 def with_run_time(model: KeyedRegression, examples: DataFrame) -> DataFrame:
     """Add `predicted_seconds`, within the range that a hop can have."""
-    log_seconds = F.col("estimate") + math.log(TYPICAL_HOP_SECONDS)
-    bounded = F.least(F.greatest(log_seconds, F.lit(0.0)), F.lit(math.log(LONGEST_HOP_SECONDS)))
-    return model.transform(examples).withColumn("predicted_seconds", F.exp(bounded))
+    seconds = clamp(TYPICAL_HOP_SECONDS * F.exp("estimate"), 1, LONGEST_HOP_SECONDS)
+    return model.transform(examples).withColumn("predicted_seconds", seconds)
 
 
 def learn_run_times(

@@ -40,7 +40,8 @@ def connected_stops(calls: DataFrame) -> DataFrame:
 def quickest_hubs(calls: DataFrame) -> DataFrame:
     """Each stop's nearest hub by median run times, found by searching backward from all hubs at once."""
     calls = _settled(calls)
-    backward = time_segments(find_hops(calls)).selectExpr("to_stop as src", "from_stop as dst", "median_seconds as length")
+    segments = time_segments(find_hops(calls))
+    backward = segments.selectExpr("to_stop as src", "from_stop as dst", "median_seconds as length")
     hubs = find_hubs(calls).selectExpr("naptan_id as node", "0L as cost", "naptan_id as origin")
     rides = cheapest_paths(backward, hubs).selectExpr("node as naptan_id", "origin as hub_id", "cost as travel_seconds")
     return calls.select("naptan_id").distinct().join(rides, "naptan_id", "left")
@@ -85,7 +86,8 @@ def rides_from_busiest(arrivals: DataFrame) -> DataFrame:
     origin = top(stops, "num_arrivals", "naptan_id", 1).select("naptan_id")
 
     stop, line = "'stop ' || naptan_id", "'line ' || line_id"
-    edges = served.selectExpr("naptan_id as place", f"stack(2, {stop}, {line}, 1L, {line}, {stop}, 0L) as (src, dst, length)")
+    boarding, alighting = f"{stop}, {line}, 1L", f"{line}, {stop}, 0L"
+    edges = served.selectExpr("naptan_id as place", f"stack(2, {boarding}, {alighting}) as (src, dst, length)")
     rides = cheapest_paths(edges, origin.selectExpr(f"{stop} as node", "0L as cost"))
     return stops.join(rides, F.expr(f"node = {stop}"), "left").select(
         "naptan_id", origin.scalar().alias("origin_id"), F.col("cost").cast("int").alias("n_rides")

@@ -9,7 +9,8 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # These functions travel with their tasks, so executors do not need the package installed.
@@ -18,25 +19,38 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _UNREACHED = np.iinfo(np.int64).max
 
 
-def _number_nodes(edges: pd.DataFrame, inbox: pd.DataFrame) -> tuple[pd.DataFrame, list[np.ndarray]]:
-    """The block's nodes, and the row numbers among them of the edges' two ends and of the inbox."""
-    layers = np.concatenate([edges["layer"], edges["layer"], inbox["layer"]])
-    names = np.concatenate([edges["src"], edges["dst"], inbox["node"]])
-    keys = pd.factorize(layers)[0] * len(names) + pd.factorize(names)[0]
+def _joined(*columns: pa.ChunkedArray) -> pa.Array:
+    return pa.concat_arrays([column.combine_chunks() for column in columns])
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _number_nodes(edges: pa.Table, inbox: pa.Table) -> tuple[dict[str, pa.Array], list[np.ndarray]]:
+    """The columns that name the block's nodes, and the node numbers of the edges' two ends and of the inbox."""
+    columns = {
+        "sender": _joined(edges["block"], edges["block"], inbox["block"]),
+        "layer": _joined(edges["layer"], edges["layer"], inbox["layer"]),
+        "node": _joined(edges["src"], edges["dst"], inbox["node"]),
+    }
+    keys = (_codes(columns["layer"]) << 32) | _codes(columns["node"])
     _, first, numbers = np.unique(keys, return_index=True, return_inverse=True)
-    nodes = pd.DataFrame({"sender": edges["block"].iloc[0], "layer": layers[first], "node": names[first]})
+    nodes = {name: column.take(first) for name, column in columns.items()}
     return nodes, np.split(numbers, [len(edges), 2 * len(edges)])
 
 
-def relax(edges: pd.DataFrame, inbox: pd.DataFrame) -> pd.DataFrame:
+def relax(edges: pa.Table, inbox: pa.Table) -> pa.Table:
     """Carry the inbox's costs along the block's edges until none improves; return the nodes that improved."""
     nodes, (src, dst, addressed) = _number_nodes(edges, inbox)
     length, opens, closes = (edges[name].to_numpy() for name in ("length", "opens", "closes"))
-    cost, origin = np.full(len(nodes), _UNREACHED), np.zeros(len(nodes), dtype=np.int64)
-    cost[addressed] = inbox["cost"]
-    origin[addressed], origins = pd.factorize(inbox["origin"], sort=True)
+    origins = inbox["origin"].unique().sort()
+    cost = np.full(len(nodes["node"]), _UNREACHED)
+    origin = np.zeros_like(cost)
+    cost[addressed], origin[addressed] = inbox["cost"].to_numpy(), pc.index_in(inbox["origin"], origins).to_numpy()
 
-    improved, active = np.zeros(len(nodes), dtype=bool), cost < _UNREACHED
+    active = cost < _UNREACHED
+    improved = np.zeros_like(active)
     while active.any():
         taken = np.flatnonzero(active[src])
         taken = taken[cost[src[taken]] <= closes[taken]]
@@ -52,37 +66,34 @@ def relax(edges: pd.DataFrame, inbox: pd.DataFrame) -> pd.DataFrame:
         active[target[wins]] = True
         cost[target[wins]], origin[target[wins]] = offer[wins], via[wins]
         improved |= active
-    return nodes.assign(cost=cost, origin=origins[origin])[improved]
+    return pa.table({**nodes, "cost": cost}).filter(improved).append_column("origin", origins.take(origin[improved]))
 
 
-def pass_on(edges: pd.DataFrame, inbox: pd.DataFrame, negligible: float) -> pd.DataFrame:
+def pass_on(edges: pa.Table, inbox: pa.Table, negligible: float) -> pa.Table:
     """Push the inbox's amounts along the block's edges until they die out; return what each node received."""
     nodes, (src, dst, addressed) = _number_nodes(edges, inbox)
-    share = edges["share"].to_numpy()
-    wave, received = np.zeros(len(nodes)), np.zeros(len(nodes))
-    wave[addressed] = inbox["amount"]
+    share, n_nodes = edges["share"].to_numpy(), len(nodes["node"])
+    wave, received = np.zeros(n_nodes), np.zeros(n_nodes)
+    wave[addressed] = inbox["amount"].to_numpy()
     while wave.max() > negligible:
-        wave = np.bincount(dst, wave[src] * share, len(nodes))
+        wave = np.bincount(dst, wave[src] * share, n_nodes)
         received += wave
-    return nodes.assign(amount=received)[received > 0]
-
+    return pa.table({**nodes, "amount": received}).filter(received > 0)
 
-def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each node of the block's links, the `root` that stands for all nodes it is connected to in the block.
 
-    The root is the node with the least hash. Names that grow along a path would otherwise shorten it by only
-    one node per pass.
-    """
-    ends = [batch[["a", "b"]].to_numpy().ravel() for batch in batches]
-    if not ends:
+def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of the block's links, its `root`: the node of least rank that it is connected to there."""
+    batches = list(batches)
+    if not batches:
         return
-    numbers, names = pd.factorize(np.concatenate(ends), sort=True)
-    by_hash = np.argsort(pd.util.hash_array(names), kind="stable")
-    names, (a, b) = names[by_hash], np.argsort(by_hash)[numbers].reshape(-1, 2).T
+    links = pa.Table.from_batches(batches)
+    ends = pa.table({"node": _joined(links["a"], links["b"]), "rank": _joined(links["rank_a"], links["rank_b"])})
+    names = ends.sort_by([("rank", "ascending"), ("node", "ascending")])["node"].unique()
+    a, b = pc.index_in(ends["node"], names).to_numpy().reshape(2, -1)
 
     root = np.arange(len(names))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    yield pd.DataFrame({"node": names, "root": names[root]})
+    yield pa.record_batch({"node": names, "root": names.take(root)})

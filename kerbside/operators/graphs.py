@@ -5,7 +5,8 @@ So the edges are cut into blocks of bounded size, each task takes its block as f
 shuffles only what crosses from one block to another (Tian et al., "From 'Think Like a Vertex' to 'Think Like
 a Graph'", 2013). Edges are divided, not nodes, so a node with a huge degree simply lies in many blocks. The
 results do not depend on how the edges are cut, and every loop runs until it is done, with no cap on its
-steps. Each step ends in a reliable checkpoint.
+steps. Each step writes its news to the shared folder, which cuts the lineage and lets the planner see when
+there is little enough of it to broadcast.
 
 Node names are strings. A frame may hold several independent graphs, told apart by an integer `layer` column.
 """
@@ -15,16 +16,16 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators import graph_blocks
 from kerbside.operators.joins import lookup, only_keys
 from kerbside.operators.ranking import keep_first
-from kerbside.operators.shaping import union_all
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import checkpoint, new_folder, scratch_table
+from kerbside.sources.store import StoredTable
 
-# The most edges that a task holds in memory, give or take sampling error. A session setting can override it.
+# The edges that a task holds in memory at once, to within a factor of two. A session setting can override it.
 EDGES_PER_BLOCK = 250_000
 EDGES_PER_BLOCK_SETTING = "spark.kerbside.graph.edgesPerBlock"
 
@@ -41,70 +42,107 @@ def _with_defaults(rows: DataFrame, **defaults: int | str) -> DataFrame:
     )
 
 
+def _edges_per_block(spark: SparkSession) -> int:
+    return int(spark.conf.get(EDGES_PER_BLOCK_SETTING, str(EDGES_PER_BLOCK)))
+
+
 def _cut_into_blocks(edges: DataFrame, n_edges: int, *order: str) -> DataFrame:
     """One partition per block. Nearby nodes tend to have similar names, so ranges keep most paths in a block."""
-    per_block = int(edges.sparkSession.conf.get(EDGES_PER_BLOCK_SETTING, str(EDGES_PER_BLOCK)))
-    return edges.repartitionByRange(max(1, math.ceil(n_edges / per_block)), *order)
+    return edges.repartitionByRange(max(1, math.ceil(n_edges / _edges_per_block(edges.sparkSession))), *order)
 
 
 class _Blocks:
-    """Directed edges, each with the number of its `block`. Edges with a similar `place` share a block."""
+    """Directed edges, each with the number of its `block`.
+
+    If every layer fits into a block, none is cut and the blocks have nothing to tell each other. Otherwise
+    edges with a similar `place`, if given, and then a similar source share a block.
+    """
 
     def __init__(self, edges: DataFrame):
         edges = checkpoint(_with_defaults(edges, layer=0, place=""))
-        blocks = _cut_into_blocks(edges, edges.count(), "layer", "place", "src", "dst")
-        self.edges = checkpoint(blocks.withColumn("block", F.spark_partition_id()).drop("place"))
-        self._outlets = self.edges.selectExpr("block", "layer", "src as node").distinct()
+        n_edges, largest_layer = edges.groupBy("layer").count().agg(F.sum("count"), F.max("count")).first()
+        self.cuts_layers = (largest_layer or 0) > _edges_per_block(edges.sparkSession)
+        order = ["layer", "place", "src", "dst"] if self.cuts_layers else ["layer"]
+        blocks = _cut_into_blocks(edges, n_edges or 0, *order)
+        self._edges = checkpoint(blocks.withColumn("block", F.spark_partition_id()).drop("place"))
+        if self.cuts_layers:
+            self._outlets = scratch_table(self._edges.selectExpr("block", "layer", "src as node").distinct())
+        else:
+            self._outlets = self._edges.select("block", "layer").distinct()
 
     def route(self, news: DataFrame) -> DataFrame:
-        """Address news of a node to every block with an edge out of it, except to the `sender` itself."""
-        return news.join(self._outlets, NODE).where("block != sender").drop("sender")
+        """Address news of a node to every block that may have an edge out of it, except to its `sender`."""
+        return news.join(self._outlets, self._outlets.columns[1:]).where("block != sender").drop("sender")
 
     def run(self, inbox: DataFrame, work: Callable, columns: str) -> DataFrame:
         """Let each block that has news work on it, and gather what the blocks report."""
-        busy = only_keys(self.edges, inbox.select("block"))
+        busy = only_keys(self._edges, inbox.select("block")) if self.cuts_layers else self._edges
         # Both sides descend from the edges; renaming gives the inbox columns of its own.
         groups = busy.groupBy("block").cogroup(inbox.toDF(*inbox.columns).groupBy("block"))
-        return groups.applyInPandas(work, f"sender int, layer long, node string, {columns}")
+        return groups.applyInArrow(work, f"sender int, layer long, node string, {columns}")
+
+
+def _new_log(news: DataFrame) -> StoredTable:
+    """A scratch table to gather the news of all steps, so that no step has to rewrite what is already known."""
+    log = StoredTable(news.sparkSession, new_folder(news.sparkSession, "graph"), news.schema)
+    log.append(news)
+    return log
 
 
 def cheapest_paths(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """The least `cost` at which each node can be reached, and the `origin` from which; ties to the smaller one.
 
-    `seeds` has `node`, `cost` and optionally `origin`. `edges` has `src`, `dst` and an integer `length` that
-    is not negative. With `opens` and `closes`, costs are times: an edge can be entered only up to `closes`,
-    and one who comes early waits until `opens`. Nodes that cannot be reached are absent.
+    `seeds` has one row per `node`, with a `cost` and optionally an `origin`. `edges` has `src`, `dst` and an
+    integer `length` that is not negative. With `opens` and `closes`, costs are times: an edge can be entered
+    only up to `closes`, and one who comes early waits until `opens`. Nodes that cannot be reached are absent.
     """
     blocks = _Blocks(_with_defaults(edges, opens=-_FOREVER, closes=_FOREVER))
-    offers = _with_defaults(seeds, layer=0, origin="").withColumn("sender", F.lit(_NO_BLOCK))
-    while True:
+    news = _with_defaults(seeds, layer=0, origin="").withColumn("sender", F.lit(_NO_BLOCK))
+
+    def relax(inbox: DataFrame) -> DataFrame:
+        return blocks.run(inbox, graph_blocks.relax, "cost long, origin string")
+
+    def best(offers: DataFrame) -> DataFrame:
+        return keep_first(offers, NODE, ["cost", "origin", "sender"]).select(*NODE, "cost", "origin", "sender")
+
+    if not blocks.cuts_layers:
+        return best(news.unionByName(relax(blocks.route(news)))).drop("sender")
+
+    known = _new_log(news)
+    while not (inbox := scratch_table(blocks.route(known.read_latest()))).isEmpty():
+        offers = scratch_table(relax(inbox))
         # A known cost has no sender, so it wins a tie and is not announced again.
-        best = checkpoint(keep_first(offers, NODE, ["cost", "origin", "sender"]))
-        inbox = blocks.route(best)
-        if inbox.isEmpty():
-            return best.select(*NODE, "cost", "origin")
-        improvements = blocks.run(inbox, graph_blocks.relax, "cost long, origin string")
-        offers = improvements.unionByName(best.drop("sender"), allowMissingColumns=True)
+        rivals = only_keys(known.read(), offers.select(NODE)).withColumn("sender", F.lit(None))
+        known.append(best(offers.unionByName(rivals)).where("sender is not null"))
+    return best(known.read()).drop("sender")
 
 
 def total_flow(edges: DataFrame, inflow: DataFrame, tolerance: float = 0.0) -> DataFrame:
     """The `amount` that passes through each node: its own inflow plus the `share` that each edge brings it.
 
-    `inflow` has `node` and a positive `amount`; `edges` has `src`, `dst` and `share`. Without cycles the
-    result is exact. With cycles a node's shares must add up to less than 1 and `tolerance` must be positive:
-    the flow is followed until no node has more than that left to pass on.
+    `inflow` has one row per `node`, with a positive `amount`; `edges` has `src`, `dst` and `share`. Without
+    cycles the result is exact. With cycles a node's shares must add up to less than 1 and `tolerance` must be
+    positive: the flow is followed until no node has more than that left to pass on.
     """
     blocks = _Blocks(edges)
-    news = checkpoint(_with_defaults(inflow, layer=0).withColumn("sender", F.lit(_NO_BLOCK)))
-    received = [news]
+    news = _with_defaults(inflow, layer=0).withColumn("sender", F.lit(_NO_BLOCK))
+    negligible = tolerance / 1e6
+
+    def pass_on(inbox: DataFrame) -> DataFrame:
+        return blocks.run(inbox, lambda own, mail: graph_blocks.pass_on(own, mail, negligible), "amount double")
+
+    def total(amounts: DataFrame, *keys: str) -> DataFrame:
+        return amounts.groupBy(*keys, *NODE).agg(F.sum("amount").alias("amount"))
+
+    if not blocks.cuts_layers:
+        return total(news.unionByName(pass_on(blocks.route(news))))
+
+    received = _new_log(news)
     while True:
-        inbox = blocks.route(news).groupBy("block", *NODE).agg(F.sum("amount").alias("amount"))
+        inbox = scratch_table(total(blocks.route(received.read_latest()), "block"))
         if inbox.where(F.col("amount") > tolerance).isEmpty():
-            return union_all(received).groupBy(*NODE).agg(F.sum("amount").alias("amount"))
-        news = checkpoint(
-            blocks.run(inbox, lambda own, mail: graph_blocks.pass_on(own, mail, tolerance / 1e6), "amount double")
-        )
-        received.append(news)
+            return total(received.read())
+        received.append(pass_on(inbox))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -126,8 +164,10 @@ def _roots(links: DataFrame) -> DataFrame:
     n_links = links.count()
     if n_links == 0:
         return links.toDF("node", "root").limit(0)
-    blocks = _cut_into_blocks(links, n_links, "a", "b")
-    local = checkpoint(blocks.mapInPandas(graph_blocks.local_roots, "node string, root string"))
+    # Roots are chosen by hash. Chosen by name, a path whose names grow along it could lose just one node a pass.
+    ranks = {"rank_a": F.xxhash64("a"), "rank_b": F.xxhash64("b")}
+    blocks = _cut_into_blocks(links, n_links, "a", "b").withColumns(ranks)
+    local = checkpoint(blocks.mapInArrow(graph_blocks.local_roots, "node string, root string"))
     chosen = local.groupBy("node").agg(F.min("root").alias("chosen"))
     between_blocks = local.join(chosen, "node").where("root != chosen").selectExpr("root as a", "chosen as b")
     merged = _roots(checkpoint(between_blocks.distinct())).toDF("chosen", "merged")

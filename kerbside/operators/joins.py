@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import floor_div
 from kerbside.functions.text import present
-from kerbside.functions.times import HOUR, floor_div, period_number
+from kerbside.functions.times import HOUR, period_number
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import floor_div
+from kerbside.functions.numbers import floor_div
 from kerbside.operators.joins import lookup
 
 

@@ -11,10 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import DAY, MICROS, floor_div, micros_between
+from kerbside.functions.numbers import floor_div
+from kerbside.functions.times import DAY, MICROS, micros_between
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], second: str, reach: int, carry: Sequence[str] = ()) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], second: str, reach: int, carry: Sequence[str] = ()
+) -> DataFrame:
     """Add `previous`: the key's row before this one if it is at most `reach` seconds older, else NULL.
 
     `previous` is a struct of `second` and the `carry` columns. `rows` must already be condensed to one row

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.operators.shaping import union_all
 from kerbside.quality.checks import require_types
@@ -13,7 +14,7 @@ from kerbside.session import side_by_side
 from kerbside.sources.scratch import new_folder
 from kerbside.sources.store import REPLACE, CommitFolder
 from kerbside.warehouse.marts import mart_models, staging_models
-from kerbside.warehouse.staging import FeedTables, read_raw_tables, stage, stage_once
+from kerbside.warehouse.staging import FeedTables, read_raw_tables, stage_once
 
 # The column types that readers of these marts rely on.
 DECLARED_TYPES = {
@@ -49,9 +50,9 @@ class MartReleases(CommitFolder):
 
 def publish_models(raw: FeedTables, marts_dir: str) -> dict[str, DataFrame]:
     """Expose the staging views, release the marts, and return all ten models, ready to be tested."""
-    for name, rows in staging_models(stage(raw)).items():
-        rows.createOrReplaceTempView(name)
     staged = stage_once(raw)
+    for name, rows in staging_models(staged).items():
+        rows.createOrReplaceTempView(name)
     marts = MartReleases(raw.arrivals.sparkSession, marts_dir).release(mart_models(staged))
     return {**staging_models(staged), **marts}
 
@@ -62,8 +63,11 @@ def publish_marts(spark: SparkSession, data_dir: str, marts_dir: str | None = No
 
     def describe(name: str) -> DataFrame:
         stored_as, rows = ("view", spark.table(name)) if name.startswith("stg_") else ("table", models[name])
-        return rows.selectExpr(
-            f"'{name}' as model", f"'{stored_as}' as stored_as", "count(*) as n_rows", f"{len(rows.columns)} as n_columns"
+        return rows.select(
+            F.lit(name).alias("model"),
+            F.lit(stored_as).alias("stored_as"),
+            F.count("*").alias("n_rows"),
+            F.lit(len(rows.columns)).alias("n_columns"),
         )
 
     return union_all(map(describe, models))

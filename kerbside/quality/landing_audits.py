@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import floor_div
+from kerbside.functions.numbers import floor_div
 from kerbside.ingest.messages import decode
 from kerbside.operators.sequences import running_total, runs
 from kerbside.operators.shaping import union_all

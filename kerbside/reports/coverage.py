@@ -67,9 +67,8 @@ def overlapping_lines(arrivals: DataFrame, lines_per_tile: int = LINES_PER_TILE)
         .where("line_a < line_b")
         .groupBy("line_a", "line_b", "stops_a", "stops_b")
         .agg(F.count("*").alias("n_shared"))
-        .selectExpr(
-            "line_a", "line_b", "n_shared", "stops_a", "stops_b", "n_shared / (stops_a + stops_b - n_shared) as similarity"
-        )
+        .select("line_a", "line_b", "n_shared", "stops_a", "stops_b")
+        .withColumn("similarity", F.expr("n_shared / (stops_a + stops_b - n_shared)"))
     )
 
 

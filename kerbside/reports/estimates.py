@@ -67,7 +67,10 @@ def estimate_frequent_stations(raw: DataFrame, share: float = 0.005) -> DataFram
     partial_sketches = (
         raw.where(filled("stationName"))
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(stationName, {FREQUENT_ITEM_COUNTERS}) as sketch"))
+        .agg(
+            F.count("*").alias("n"),
+            F.expr(f"approx_top_k_accumulate(stationName, {FREQUENT_ITEM_COUNTERS}) as sketch"),
+        )
     )
     # Grouping by a constant gives no row for no input, where a plain aggregate would fail on an untyped sketch.
     merged = partial_sketches.groupBy(F.lit("all")).agg(

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import floor_div
 from kerbside.functions.text import present
-from kerbside.functions.times import DAY, HOUR, MICROS, floor_div, period_number
+from kerbside.functions.times import DAY, HOUR, MICROS, period_number
 from kerbside.operators.joins import asof_join, lookup
 from kerbside.operators.sequences import runs
 from kerbside.schemas import DISRUPTED, GOOD_SERVICE, STATUSES
@@ -70,7 +71,10 @@ def disruption_by_hour(periods: DataFrame, open_until: Column) -> DataFrame:
     return (
         _cut_at_multiples(_cut_at_multiples(spans, DAY), HOUR)
         .groupBy("line_id", F.timestamp_seconds(F.col("period") * HOUR).alias("hour_start"))
-        .agg((F.sum(F.col("end") - F.col("start")) / MICROS).alias("disrupted_seconds"), F.count("*").alias("n_periods"))
+        .agg(
+            (F.sum(F.col("end") - F.col("start")) / MICROS).alias("disrupted_seconds"),
+            F.count("*").alias("n_periods"),
+        )
     )
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import MICROS, MINUTE, QUARTER_HOUR, floor_div, micros_between, utc_date
+from kerbside.functions.numbers import floor_div
+from kerbside.functions.times import MICROS, MINUTE, QUARTER_HOUR, micros_between, utc_date
 from kerbside.operators.joins import lookup
 from kerbside.operators.quantiles import histogram, mean, quantile, with_ranks
 from kerbside.operators.ranking import first_places
@@ -93,9 +94,9 @@ def rebuild_boards(raw: DataFrame, length: int = BOARD_LENGTH) -> DataFrame:
 def daily_delays(calls: DataFrame) -> DataFrame:
     """Per line and day, how much later than first predicted buses came. Calls seen only once say nothing."""
     keys = ["line_id", "service_day"]
-    delays = histogram(calls.where("was_revised").withColumn("service_day", utc_date("arrived_at")), keys, "delay_seconds")
+    revised = calls.where("was_revised").withColumn("service_day", utc_date("arrived_at"))
     return (
-        with_ranks(delays, keys, "delay_seconds")
+        with_ranks(histogram(revised, keys, "delay_seconds"), keys, "delay_seconds")
         .groupBy(*keys)
         .agg(
             F.sum("n").alias("n_calls"),

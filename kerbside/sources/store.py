@@ -93,6 +93,10 @@ class StoredTable(CommitFolder):
         # The limit tells the optimiser that a table without commits is empty, so joins with it vanish.
         return rows if commits else rows.limit(0)
 
+    def read_latest(self) -> DataFrame:
+        """The rows of the most recent write."""
+        return self.read(self.commits()[-1:])
+
     def read_label(self, label: str) -> DataFrame:
         """The rows that were written under one label."""
         return self.read([commit for commit in self.commits() if commit.label == label])

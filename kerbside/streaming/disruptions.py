@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import floor_div
 from kerbside.functions.text import present
-from kerbside.functions.times import HOUR, MICROS, floor_div
+from kerbside.functions.times import HOUR, MICROS
 from kerbside.ingest.messages import good_records
 from kerbside.operators.joins import interval_join, only_keys
 from kerbside.reports.statuses import severity_runs, status_reports, status_versions
@@ -42,8 +43,10 @@ class StatusChanges(LiveTable):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         self.versions.append(status_versions(batch), label)
-        touched = self.versions.read_label(label).select("line_id")
-        ended_runs = severity_runs(only_keys(self.versions.read(), touched)).where(present("next_start"))
+        new = self.versions.read_label(label)
+        touched = new.select("line_id")
+        versions = new.union(only_keys(self.versions.read_before(label), touched))
+        ended_runs = severity_runs(versions).where(present("next_start"))
         changes = ended_runs.selectExpr(
             "line_id", "next_start as changed_at", "status_severity as old_severity", "next_value as new_severity"
         )

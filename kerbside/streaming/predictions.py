@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,7 @@ from kerbside.operators.changes import CHANGE_TYPE, DELETE, UPDATE
 from kerbside.operators.joins import lookup, only_keys
 from kerbside.operators.ranking import keep_first
 from kerbside.schemas import ARRIVALS, MESSAGES, WITHDRAWN
-from kerbside.service.calls import reading_order, readings, usable_rows
+from kerbside.service.calls import reading_order, usable_rows
 from kerbside.sources.inputs import read_for_json_work, stream_table
 from kerbside.sources.scratch import new_folder
 from kerbside.sources.store import KeyedTable, StoredTable
@@ -58,11 +58,16 @@ class LivePredictions(LiveTable):
 
 def first_slips(raw: DataFrame, after_seconds: int = ALERT_AFTER_SECONDS) -> DataFrame:
     """Per prediction, its first reading that expects the bus `after_seconds` or more later than the first did."""
+
+    def has_slipped(expected: str) -> Column:
+        return micros_between("first_expected", expected) >= after_seconds * MICROS
+
+    # Most predictions never slip, and are dropped before their rows have to be put in order.
+    rows = usable_rows(raw)
     first_expected = F.min(F.struct("timestamp", "expectedArrival"))["expectedArrival"]
-    promises = usable_rows(raw).groupBy("id").agg(first_expected.alias("first_expected"))
-    slipped = lookup(readings(raw, "naptanId"), promises, "id").where(
-        micros_between("first_expected", "expectedArrival") >= after_seconds * MICROS
-    )
+    ranges = rows.groupBy("id").agg(first_expected.alias("first_expected"), F.max("expectedArrival").alias("worst"))
+    suspects = lookup(rows, ranges.where(has_slipped("worst")), "id")
+    slipped = keep_first(suspects, ["id", "timestamp"], reading_order("naptanId")).where(has_slipped("expectedArrival"))
     return keep_first(slipped, ["id"], ["timestamp"]).selectExpr(
         "id as prediction_id",
         "lineId as line_id",
@@ -97,9 +102,10 @@ class DelayAlerts(LiveTable):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         self.readings.append(batch, label)
-        touched = self.readings.read_label(label).select("id")
-        alerts = first_slips(only_keys(self.readings.read(), touched), self.after_seconds)
-        self.table.synchronise(alerts, label, keys=touched.toDF("prediction_id"))
+        new = self.readings.read_label(label)
+        earlier = only_keys(self.readings.read_before(label), new.select("id"))
+        alerts = first_slips(new.union(earlier), self.after_seconds)
+        self.table.synchronise(alerts, label, keys=new.selectExpr("id as prediction_id"))
 
 
 def stream_live_predictions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -87,9 +87,10 @@ class BusiestStations(LiveTable):
         reach = _QUARTERS_PER_WINDOW - 1
         quarter = F.col("quarter")
         window = F.explode(F.sequence(quarter - reach, quarter)).alias("window")
-        nearby = self.sightings.read().where(quarter.between(first - reach, last + reach))
+        nearby = self.sightings.read_before(label).where(quarter.between(first - reach, last + reach))
         counts = (
             only_keys(nearby.select(window, "station_name", "id"), new.select(window))
+            .union(new.select(window, "station_name", "id"))
             .groupBy(F.timestamp_seconds(F.col("window") * QUARTER_HOUR).alias("window_start"), "station_name")
             .agg(F.count_distinct("id").alias("num_arrivals"))
         )

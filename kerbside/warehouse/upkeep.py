@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbside.functions.text import present
 from kerbside.functions.times import utc_date
@@ -101,10 +102,12 @@ def fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_dimension_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the landed stops into the staged ones, store the result and return it."""
-    merged = merge_stops(stg_stoppoints(spark, data_dir), read_for_json_work(spark, data_dir, LANDED_FILES))
-    stops = StoredTable(spark, output_dir or new_folder(spark, "stops"), merged.schema)
-    stops.replace(merged)
+    """Merge the landed stops into the stored stop table, which starts as the staged stops, and return it."""
+    staged = stg_stoppoints(spark, data_dir)
+    schema = StructType([*staged.schema]).add(CHANGE_TYPE, "string")
+    stops = StoredTable(spark, output_dir or new_folder(spark, "stops"), schema)
+    files = read_for_json_work(spark, data_dir, LANDED_FILES)
+    stops.replace(merge_stops(stops.read() if stops.commits() else staged, files))
     return stops.read()
 
 

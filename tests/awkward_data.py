@@ -10,7 +10,19 @@ import json
 import random
 from datetime import datetime, timedelta, timezone
 
-from kerbside.schemas import ARRIVALS, FEEDS, LANDED_FILES, MESSAGES, RESPONSES, STATUSES, STOPS, TEXT, TIME, Feed, Table
+from kerbside.schemas import (
+    ARRIVALS,
+    FEEDS,
+    LANDED_FILES,
+    MESSAGES,
+    RESPONSES,
+    STATUSES,
+    STOPS,
+    TEXT,
+    TIME,
+    Feed,
+    Table,
+)
 from tests.support import at
 
 LINES = ["x1", "x1", "x1", "2", "10", "N3", "n3"]
@@ -54,7 +66,8 @@ def arrivals(random_: random.Random, n_journeys: int) -> list[dict]:
             last_seen = due - random_.choice([0, 60, 60, 299, 300, 300, 301, 900])
             for earlier in range(random_.randint(1, 4)):
                 seen = last_seen - earlier * 300 + random_.choice([0, 0, 0, 0.000001, -0.5])
-                expected = due - earlier * random_.choice([-30, 0, 60, 61, 90, 179.5, 180]) + random_.choice([0, 0, 0.25])
+                expected = due - earlier * random_.choice([-30, 0, 60, 61, 90, 179.5, 180])
+                expected += random_.choice([0, 0, 0.25])
                 rows.append(
                     {name: random_.choice(NAMES) for name in ARRIVALS.columns if ARRIVALS.schema[name].dataType == TEXT}
                     | {name: at(seen - random_.choice([0, 1, 2.5, 7, 100])) for name in ARRIVALS.columns[-5:]}
@@ -99,7 +112,7 @@ def stops(random_: random.Random, n: int) -> list[dict]:
             + [(10 + north, (east + 360) % 360 - 180), (90 - abs(north), east * 40000), (0.0, 0.0), (91.0, 0.0)]
         )
         stop = random_.choice([*STOP_IDS[:-1], *(f"far{n}" for n in range(60))])
-        rows.append({"naptanId": stop, "commonName": random_.choice(NAMES), "lat": lat, "lon": lon, "placeType": "Stop"})
+        rows.append(dict(zip(STOPS.columns, [stop, random_.choice(NAMES), lat, lon, "Stop"])))
     return _tattered(random_, rows)
 
 
@@ -138,9 +151,10 @@ def landed_files(random_: random.Random) -> list[dict]:
             n, partition = random_.choice([0, 1, 5, 12, 25]), random_.choice([0, 0, 0, 1])
             hour = 3 if feed is STOPS else random_.choice([2.5, 3, 6])
             text, lines = "\n".join(lines[:n]) + random_.choice(["", "\n"]), lines[n:]
+            name = random_.choice(["f+", "_", "a b:"]) + str(len(files))
             files.append(
                 {
-                    "file_path": f"topics/{topic}/partition={partition}/{random_.choice(['f+', '_', 'a b:'])}{len(files)}.json",
+                    "file_path": f"topics/{topic}/partition={partition}/{name}.json",
                     "topic": topic,
                     "partition_id": partition,
                     "start_offset": offset,

@@ -33,7 +33,8 @@ def test_the_chain_resumes_after_a_failure_and_signals_bad_data(spark, awkward_d
     assert_as_stated(deployment.marts.read("fct_arrivals"), awkward_data, "feeds_to_marts")
     ledger = deployment.loader.ledger().where("n_files > 0")
     assert ledger.count() == len(TOPICS)
-    assert_rows(ledger.selectExpr("topic", "table_rows + n_rejected"), deployment.topics.read().groupBy("topic").count())
+    sent = deployment.topics.read().groupBy("topic").count()
+    assert_rows(ledger.selectExpr("topic", "table_rows + n_rejected"), sent)
 
     assert command("check") == 1
     assert "stg_arrivals.direction accepted_values" in capsys.readouterr().err

@@ -32,7 +32,8 @@ def test_distinct_counts_per_hour_day_and_overall(spark, data):
 
 
 def test_each_quantile_is_a_real_value_of_nearly_the_right_rank(spark, data):
-    waits = "SELECT lineId, list_sort(list(timeToStation)) FROM arrivals_native WHERE timeToStation IS NOT NULL GROUP BY 1"
+    waits = """SELECT lineId, list_sort(list(timeToStation))
+               FROM arrivals_native WHERE timeToStation IS NOT NULL GROUP BY lineId"""
     exact, found = dict(tuples(run_sql(data, waits))), tuples(estimates.approx_wait_quantiles(spark, data))
     assert {line: n for line, n, *_ in found} == {line: len(values) for line, values in exact.items()}
     for line, n, *quantiles in found:
@@ -43,7 +44,8 @@ def test_each_quantile_is_a_real_value_of_nearly_the_right_rank(spark, data):
 
 
 def test_frequent_stations(spark, data):
-    exact = dict(tuples(run_sql(data, "SELECT stationName, count(*) FROM arrivals_native WHERE stationName <> '' GROUP BY 1")))
+    counts = "SELECT stationName, count(*) FROM arrivals_native WHERE stationName <> '' GROUP BY stationName"
+    exact = dict(tuples(run_sql(data, counts)))
     total, found = sum(exact.values()), tuples(estimates.approx_frequent_stations(spark, data))
     assert {name for name, n in exact.items() if n >= 0.005 * total} <= {name for name, _, _ in found}
     for name, estimated_rows, total_rows in found:
@@ -56,7 +58,8 @@ def test_frequent_stations_among_far_more_names_than_the_sketch_has_counters(spa
     names = """case when id % 3 = 0 then 'hot' when id % 600 in (1, 2, 4) then 'just in'
                     when id % 768 in (5, 7, 8) then 'just out' else string(id) end as stationName"""
     found = estimates.estimate_frequent_stations(spark.range(0, 600_000, numPartitions=100).selectExpr(names))
-    assert dict(tuples(found, "station_name", "estimated_rows")) == pytest.approx({"hot": 200_000, "just in": 3000}, abs=600)
+    estimated = dict(tuples(found, "station_name", "estimated_rows"))
+    assert estimated == pytest.approx({"hot": 200_000, "just in": 3000}, abs=600)
 
 
 def test_rolling_vehicles_from_summaries_of_overlapping_loads(spark, data, tmp_path):

@@ -117,6 +117,13 @@ def test_a_timed_edge_can_be_waited_for_but_not_caught_late(spark):
     assert_rows(found.select("node", "cost"), [("a", 0), ("b", 15), ("c", 20)])
 
 
+@pytest.mark.parametrize("edges_per_block", [1, 10**6])
+def test_nothing_is_reached_without_seeds(spark, edges_per_block):
+    edges = frame(spark, "src string, dst string, length long", [("a", "b", 1), ("b", "c", 1)])
+    with blocks_of(spark, edges_per_block):
+        assert cheapest_paths(edges, frame(spark, "node string, cost long", [])).collect() == []
+
+
 def test_page_rank_across_blocks_with_dead_ends_and_a_trap(spark):
     edges = [*random_edges(3, 30, 50), ("n00", "trap1", 3), ("trap1", "trap2", 1), ("trap2", "trap1", 1)]
     with blocks_of(spark, 25):

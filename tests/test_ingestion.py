@@ -116,7 +116,8 @@ def test_a_load_appends_history_replaces_snapshots_and_quarantines_bad_lines(sit
     site.run(2)
 
     assert [site.keys(feed) for feed in (ARRIVALS, STATUSES, STOPS)] == [["1", "1", "2", "old"], ["L1", "L2"], ["old"]]
-    ((path, problem, line),) = tuples(site.loader.feeds[ARRIVALS].quarantine.read(), "file_path", "problem", "line_text")
+    quarantine = site.loader.feeds[ARRIVALS].quarantine.read()
+    ((path, problem, line),) = tuples(quarantine, "file_path", "problem", "line_text")
     assert (Path(path).name, problem, line) == ("a.json", "not_object", '{"id": "cut')
     assert_rows(
         site.loader.ledger(),

@@ -43,7 +43,8 @@ def late_risk(spark, medium_data, tmp_path_factory) -> tuple[pd.DataFrame, delay
 def test_the_correction_beats_the_uncorrected_feed(spark, medium_data, revised_calls):
     scored = delays.learn_arrival_correction(spark, medium_data).toArrow()
     columns = ["call_id", "line_id", "delay_seconds"]
-    assert_rows(scored.select(columns), revised_calls[revised_calls.first_seen_at >= CUT][columns].itertuples(index=False))
+    unseen = revised_calls[revised_calls.first_seen_at >= CUT]
+    assert_rows(scored.select(columns), unseen[columns].itertuples(index=False))
     truth, predicted = (scored[name].to_numpy() for name in ("delay_seconds", "predicted_delay_seconds"))
     assert mean_error(truth, predicted) < 0.7 * mean_error(truth, 0)
 
@@ -59,13 +60,15 @@ def test_the_late_risk_ranks_calls_and_beats_the_base_rate(late_risk, revised_ca
 
 def test_a_saved_model_ignores_later_readings_and_later_statuses(spark, late_risk):
     _, model = late_risk
-    first = {"id": "p", "vehicleId": "V", "lineId": "x1", "naptanId": "S", "timestamp": at(0), "expectedArrival": at(600)}
+    keys = {"id": "p", "vehicleId": "V", "lineId": "x1", "naptanId": "S"}
+    first = keys | {"timestamp": at(0), "expectedArrival": at(600)}
     status = {"id": "x1", "statusSeverity": 10, "created": at(0)}
 
     def score(later_readings: list[dict], later_statuses: list[dict]) -> list[tuple]:
         calls = infer_calls(frame(spark, ARRIVALS, [first | change for change in [{}, *later_readings]]))
         statuses = frame(spark, STATUSES, [status | change for change in [{}, *later_statuses]])
-        return tuples(model.with_risk(delays.delay_examples(calls, statuses)).select("predicted_delay_seconds", "late_risk"))
+        scored = model.with_risk(delays.delay_examples(calls, statuses))
+        return tuples(scored.select("predicted_delay_seconds", "late_risk"))
 
     calm = score([{"timestamp": at(500)}], [])
     eventful = score(
@@ -103,7 +106,8 @@ def test_severity_from_text_beats_the_commonest_severity(spark, large_data):
     commonest = known[known.created < DEFAULT_CUT].statusSeverity.mode()[0]
     scored = notices.learn_severity_from_reason(spark, large_data).toPandas()
     assert len(scored) == (known.created >= DEFAULT_CUT).sum()
-    assert (scored.predicted_severity == scored.status_severity).mean() > (scored.status_severity == commonest).mean() + 0.2
+    accuracy = (scored.predicted_severity == scored.status_severity).mean()
+    assert accuracy > (scored.status_severity == commonest).mean() + 0.2
 
 
 def test_severity_ignores_case_and_spacing(spark):
@@ -141,7 +145,8 @@ def test_sample_notices_fall_into_a_few_topics_that_they_name(spark, large_data)
 
 
 def test_stop_clusters_are_stable_and_explain_much_of_the_variation(spark, medium_data):
-    arrivals = stated(medium_data, "stg_arrivals").dropna(subset=["naptan_id", "expected_arrival"]).query("naptan_id != ''")
+    staged = stated(medium_data, "stg_arrivals")
+    arrivals = staged.dropna(subset=["naptan_id", "expected_arrival"]).query("naptan_id != ''")
     counts = pd.crosstab(arrivals.naptan_id, arrivals.expected_arrival.dt.hour)
     profiles = counts.div(counts.sum(axis=1), axis=0)
     stops = demand.cluster_stop_profiles(spark, medium_data).toPandas().set_index("naptan_id")

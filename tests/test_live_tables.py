@@ -35,7 +35,7 @@ LIVE_TABLES = [
 
 
 @pytest.mark.parametrize(("job", "streamed", "result_folder"), LIVE_TABLES, ids=[case[2] for case in LIVE_TABLES])
-def test_random_batches_with_failures_give_the_stated_result(spark, awkward_data, tmp_path, job, streamed, result_folder):
+def test_batches_and_failures_do_not_change_the_result(spark, awkward_data, tmp_path, job, streamed, result_folder):
     data = tmp_path / "data"
     parts = {table: in_random_parts(read_arrow(awkward_data, table), 3 if table in streamed else 1) for table in TABLES}
     append = StoredTable.append
@@ -81,9 +81,10 @@ def test_late_rows_create_move_and_retract_an_alert(spark, tmp_path):
 
 
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
+    just_too_late = (at(2700.000001), at(2700.000001), 1)
     for times, sessions in [
-        ([0, 0, 1800, 2700.000001], [(at(0), at(0), 2), (at(1800), at(1800), 1), (at(2700.000001), at(2700.000001), 1)]),
-        ([900], [(at(0), at(1800), 4), (at(2700.000001), at(2700.000001), 1)]),
+        ([0, 0, 1800, 2700.000001], [(at(0), at(0), 2), (at(1800), at(1800), 1), just_too_late]),
+        ([900], [(at(0), at(1800), 4), just_too_late]),
     ]:
         add_file(tmp_path, ARRIVALS, map(reading, times))
         stored = vehicles.stream_vehicle_sessions(spark, str(tmp_path), str(tmp_path / "job"))

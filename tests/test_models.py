@@ -35,7 +35,7 @@ REPORTS = [
     ("L2", 6, None),
     ("L3", 0, at(DAY)),
 ]
-PLACES = [("S1", "Oak", 51.5, -0.125), ("S1", "Oak", 51.5, -0.125), ("S2", "Oak", 51.5, -0.25), ("S3", "Ash", 51.25, 0.0)]
+PLACES = [("S1", "Oak", 51.5, -0.125)] * 2 + [("S2", "Oak", 51.5, -0.25), ("S3", "Ash", 51.25, 0.0)]
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +94,8 @@ def test_reports(spark, data, job, expected):
 def test_failed_checks_are_all_reported_and_signalled(spark, data):
     report = suite.quality_report(spark, data).checkpoint()
     assert report.count() == 21
-    with pytest.raises(suite.QualityError, match="2 checks failed: dim_lines.line_id unique: 1, stg_arrivals.direction"):
+    findings = "2 checks failed: dim_lines.line_id unique: 1, stg_arrivals.direction accepted_values: 1"
+    with pytest.raises(suite.QualityError, match=findings):
         suite.require_passed(report)
     suite.require_passed(report.where("model = 'fct_arrivals'"))
 

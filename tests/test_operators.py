@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.functions import times
+from kerbside.functions.numbers import floor_div
 from kerbside.operators.joins import asof_join, interval_join
 from kerbside.operators.quantiles import histogram, wide_range_quantiles
 from kerbside.operators.ranking import keep_first, top
@@ -46,7 +47,7 @@ def test_runs(spark, slice_width):
         found = [list(run) for _, run in groupby(rows[key], key=lambda row: row[1])]
         for run, following in zip(found, [*found[1:], [(None, None)]]):
             expected.append((key, run[0][1], len(run), run[0][0], *following[0]))
-    slice_no = times.floor_div(F.col("position"), slice_width)
+    slice_no = floor_div(F.col("position"), slice_width)
     assert_rows(runs(series_frame(spark, rows), ["key"], "position", "value", slice_no), expected)
 
 
@@ -56,7 +57,7 @@ def test_running_total(spark, slice_width):
     expected = [
         (key, *row, total) for key in rows for row, total in zip(rows[key], accumulate(value for _, value in rows[key]))
     ]
-    slice_no = times.floor_div(F.col("position"), slice_width)
+    slice_no = floor_div(F.col("position"), slice_width)
     assert_rows(running_total(series_frame(spark, rows), ["key"], "position", "value", slice_no, "total"), expected)
 
 
@@ -77,7 +78,8 @@ def test_a_long_span_keeps_its_chain_open_past_shorter_ones(spark):
 @pytest.mark.parametrize("widths", [[1], [2, 16, 64], [1000]])
 def test_interval_join(spark, widths):
     points = [(key, position) for key, rows in series(1, [0]).items() for position, _ in rows]
-    intervals = [(key, low, low + length) for key, rows in series(2, [-1, 0, 1, 15, 150]).items() for low, length in rows]
+    lengths = series(2, [-1, 0, 1, 15, 150])
+    intervals = [(key, low, low + length) for key in lengths for low, length in lengths[key]]
     joined = interval_join(
         frame(spark, "key string, at long", [*points, (None, 0)]),
         frame(spark, "key string, low long, high long", [*intervals, (None, 0, 0)]),
@@ -94,7 +96,8 @@ def _holds(span: tuple[str, int, int], point: tuple[str, int]) -> bool:
 
 
 def test_asof_join(spark):
-    changes = [(key, at(600 * position), value) for key, rows in series(3, [1, 2, None]).items() for position, value in rows]
+    values = series(3, [1, 2, None])
+    changes = [(key, at(600 * position), value) for key in values for position, value in values[key]]
     asked = [(key, at(600 * position)) for key, rows in series(4, [0]).items() for position, _ in rows]
     asked += [asked[0], (None, at(0)), ("hot", None), ("unknown", at(0))]
 

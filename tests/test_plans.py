@@ -40,7 +40,13 @@ def test_the_filters_on_readings_reach_the_scan(spark, small_data, plan):
 
 @pytest.mark.parametrize(
     ("name", "n_shuffles"),
-    [("stg_arrivals", 1), ("stop_calls", 2), ("departure_boards", 2), ("headway_regularity", 4), ("vehicle_journeys", 3)],
+    [
+        ("stg_arrivals", 1),
+        ("stop_calls", 2),
+        ("departure_boards", 2),
+        ("vehicle_journeys", 3),
+        ("headway_regularity", 4),
+    ],
 )
 def test_jobs_shuffle_no_more_than_they_must_and_stay_in_the_jvm(spark, small_data, plan, name, n_shuffles):
     text = plan(JOBS[name](spark, small_data), "simple")
@@ -54,7 +60,8 @@ def test_a_payload_is_parsed_once_although_every_field_is_checked(spark, small_d
 
 
 def test_a_hot_line_is_split_when_the_statuses_are_too_large_to_broadcast(spark, plan):
-    arrivals = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, '0', string(id % 500)) as line_id")
+    line_id = "if(id % 3 = 0, '0', string(id % 500)) as line_id"
+    arrivals = spark.range(0, 60_000, numPartitions=8).selectExpr("id", line_id)
     statuses = stage_statuses(frame(spark, STATUSES, [(str(line),) for line in range(500)]))
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -29,7 +29,8 @@ def responses(spark, feed: str, *bodies: object, **columns: object):
 
 def test_only_whole_json_arrays_give_arrivals(spark):
     # Damaged bodies, made up for the test.
-    bodies = [None, "", "oops", "[]", '{"id": "a"}', '[{"id": "a"}', '[{"id": "a"}]]', '[{"id": "a"}],[]', "[{'id': 1}]"]
+    bodies = [None, "", "oops", "[]", '{"id": "a"}']
+    bodies += ['[{"id": "a"}', '[{"id": "a"}]]', '[{"id": "a"}],[]', "[{'id': 1}]"]
     assert steps.arrival_records(responses(spark, "arrivals", *bodies)).collect() == []
 
 
