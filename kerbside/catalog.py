@@ -10,7 +10,7 @@ from kerbside.ingest import inspection, lander, messages, producer, responses
 from kerbside.learning import delays, demand, notices, run_times
 from kerbside.network import importance, reach, walking
 from kerbside.plans import backfill, chain, release
-from kerbside.quality import feed_audits, landing_audits, suite
+from kerbside.quality import dimension_audits, feed_audits, landing_audits, suite
 from kerbside.reports import coverage, dashboards, estimates, statuses
 from kerbside.service import calls, hops, journeys, predictions, waits
 from kerbside.streaming import disruptions, vehicles, windows
@@ -31,6 +31,8 @@ _ALL: list[Job] = [
     inspection.explode_statuses,
     inspection.default_reason,
     inspection.project_stops,
+    inspection.first_seen_stops,
+    inspection.load_ndjson,
     inspection.batch_counts,
     lander.land_topics,
     messages.decode_messages,
@@ -68,6 +70,10 @@ _ALL: list[Job] = [
     feed_audits.poll_gaps,
     feed_audits.feed_latency,
     feed_audits.join_loss_audit,
+    dimension_audits.line_name_history,
+    dimension_audits.station_name_variants,
+    dimension_audits.stop_conflicts,
+    landing_audits.topic_delivery_audit,
     landing_audits.landing_rejects,
     landing_audits.landing_offset_audit,
     suite.quality_report,

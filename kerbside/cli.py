@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from kerbside.catalog import JOBS
 from kerbside.ingest.lander import RECORDS_PER_FILE
 from kerbside.plans.chain import Deployment
-from kerbside.quality.suite import QualityError, rate_sources, require_passed
+from kerbside.quality.suite import QualityError, enforce_quality, rate_sources, require_passed
 from kerbside.session import build_session
 from kerbside.sources.topics import KafkaTopics
 
@@ -67,6 +67,11 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
     require_passed(stored.read())
 
 
+def validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the data tests on the raw tables of a data folder; exit with 1 if one failed."""
+    enforce_quality(spark, args.data)
+
+
 def freshness(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rate the age of the raw tables; exit with 1 if one is rated an error."""
     raw = _deployment(spark, args).raw_tables()
@@ -92,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the jobs.")
 
     options = {}
-    for action in (job, produce, land, load, build, run, check, freshness):
+    for action in (job, validate, produce, land, load, build, run, check, freshness):
         options[action] = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
         options[action].set_defaults(action=action)
 
@@ -100,9 +105,9 @@ def _parser() -> argparse.ArgumentParser:
         for action in actions:
             options[action].add_argument(*flags, **details)
 
-    on_deployment = [action for action in options if action is not job]
+    on_deployment = [action for action in options if action not in (job, validate)]
     add([job], "name", choices=sorted(JOBS), metavar="NAME", help="see the list command")
-    add([job, produce, run], "--data", required=True, help="folder of input tables, each NAME.parquet")
+    add([job, validate, produce, run], "--data", required=True, help="folder of input tables, each NAME.parquet")
     add([job], "--output", help="new folder for the result")
     add([job], "--format", default="parquet", choices=["parquet", "json", "csv"])
     add(on_deployment, "--home", required=True, help="folder that holds the installation's state")

@@ -1,4 +1,4 @@
-"""What the producer makes of the captured responses at each step, without publishing anything.
+"""Dry runs: what ingestion makes of its input at each step, without publishing or loading anything.
 
 These views answer "why is this record missing, or empty?" when the upstream service changes its payloads.
 """
@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.ingest import responses as steps
+from kerbside.ingest.messages import good_records
 from kerbside.operators.shaping import flatten, union_all
-from kerbside.schemas import RESPONSES
+from kerbside.schemas import ARRIVALS, LANDED_FILES, RESPONSES, Feed
 from kerbside.sources.inputs import read_for_json_work
+from kerbside.sources.landing import archived_lines
 
 
 def _as_json(elements: DataFrame) -> DataFrame:
@@ -73,6 +75,17 @@ def project_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.stops_as_sent(read_for_json_work(spark, data_dir, RESPONSES))
 
 
+def first_seen_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops as they would be published."""
+    return steps.stop_records(read_for_json_work(spark, data_dir, RESPONSES))
+
+
+def load_ndjson(spark: SparkSession, data_dir: str, feed: Feed = ARRIVALS) -> DataFrame:
+    """The typed rows that a load would take from the landed files, each with its file and line."""
+    lines = archived_lines(read_for_json_work(spark, data_dir, LANDED_FILES))
+    return good_records(lines, "line_text", feed, keep=["file_path", "line_no"])
+
+
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each poll would publish from each feed. Polls without any are absent."""
     responses = read_for_json_work(spark, data_dir, RESPONSES)

@@ -12,7 +12,7 @@ from kerbside.schemas import MESSAGES, TOPICS
 from kerbside.sources.inputs import stream_table
 from kerbside.sources.landing import read_lines
 from kerbside.sources.scratch import new_folder
-from kerbside.sources.streams import start_query
+from kerbside.sources.streams import start_query, state_on_disk
 
 # About 80 MB of arrival records. Files of a few dozen records work too, but make the load list millions.
 RECORDS_PER_FILE = 100_000
@@ -37,7 +37,8 @@ def start_landing(
         r"replace(replace(payload, '\r', ' '), '\n', ' ') as value", "topic", "partition_id as partition"
     )
     writer = lines.writeStream.format("text").partitionBy("topic", "partition")
-    return start_query(writer.options(path=landing_dir, maxRecordsPerFile=records_per_file), checkpoint_dir, every)
+    with state_on_disk(messages.sparkSession):
+        return start_query(writer.options(path=landing_dir, maxRecordsPerFile=records_per_file), checkpoint_dir, every)
 
 
 def land_topics(spark: SparkSession, data_dir: str) -> DataFrame:

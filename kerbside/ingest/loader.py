@@ -1,39 +1,39 @@
 """Loading landed files into the raw tables, each file exactly once.
 
 A warehouse folder holds, for each feed, its raw table, a quarantine of bad lines, the list of retired files
-and a streaming checkpoint, and one ledger of all runs.
+and a streaming checkpoint. The lists of retired files together make up the ledger of runs.
 """
 
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.ingest.messages import decode
 from kerbside.operators.shaping import union_all
-from kerbside.schemas import FEEDS, Feed
+from kerbside.schemas import FEEDS, TOPICS, Feed
 from kerbside.session import defaulting, side_by_side
 from kerbside.sources import folders
 from kerbside.sources.landing import stream_lines
-from kerbside.sources.store import APPEND, REPLACE, Commit, StoredTable
+from kerbside.sources.store import APPEND, REPLACE, StoredTable
 from kerbside.sources.streams import start_batches
 
 log = logging.getLogger(__name__)
 
 _QUARANTINE = "file_path string, problem string, field_name string, line_text string"
-_RETIRED_FILES = "file_path string, n_loaded long, n_rejected long"
-_LEDGER = "entry long, run_at timestamp, topic string, n_files long, n_loaded long, n_rejected long, table_rows long"
+_RETIRED_FILES = "topic string, run_at timestamp, load_no int, file_path string, n_loaded long, n_rejected long"
 
 
 class FeedLoader:
     """The load of one feed.
 
     The checkpoint freezes the set of files before any is read, and after a failure offers the same set
-    again under the same label, so the writes that had succeeded are skipped. Files are retired last, by
+    again under the same label, so the commits that had succeeded are skipped. Files are retired last, by
     entering them in `retired_files`; they are neither moved nor deleted.
     """
 
@@ -46,36 +46,51 @@ class FeedLoader:
         self.checkpoint_dir = f"{warehouse_dir}/checkpoints/load-{feed.topic}"
 
     def seed(self, rows: DataFrame) -> None:
-        """Start the raw table from existing rows. Only the first call has an effect."""
-        self.table.replace(rows.select(self.feed.columns), "seed")
+        """Start the raw table from a copy of existing rows, unless it has been written before."""
+        if not self.table.commits():
+            self.table.replace(rows.select(self.feed.columns), "seed")
 
-    def load(self, landing_dir: str) -> None:
+    def load(self, landing_dir: str, run_at: datetime) -> None:
         """Load, as one batch, the files that have landed since the last load."""
         lines = stream_lines(self.spark, landing_dir, self.feed.topic)
-        start_batches(lines, self._load_batch, self.checkpoint_dir, every=None).awaitTermination()
+        start_batches(lines, partial(self._load_batch, run_at), self.checkpoint_dir, every=None).awaitTermination()
+
+    def _load_batch(self, run_at: datetime, lines: DataFrame, label: str) -> None:
+        """Commit a batch's outcomes. Without a good line there is nothing to commit, so a snapshot stays whole."""
+        outcomes = self._sort_lines(lines)
+        tally = self._tally_files(outcomes, run_at)
+        for table, mode, draft in [
+            (self.quarantine, APPEND, f"{outcomes}/outcome=rejected"),
+            (self.table, APPEND if self.feed.is_history else REPLACE, f"{outcomes}/outcome=loaded"),
+            (self.retired_files, APPEND, tally),
+        ]:
+            if folders.exists(self.spark, draft) and not table.has(label):
+                table.commit(draft, mode, label)
+        log.info("%s: loaded the files of %s", label, self.feed.topic)
 
-    def _load_batch(self, lines: DataFrame, label: str) -> None:
-        """Parse the lines once, sorting them into a folder per outcome, and commit those folders."""
+    def _sort_lines(self, lines: DataFrame) -> str:
+        """Parse the lines once, into a draft with a folder for each outcome."""
         outcome = F.when(F.isnull("problem"), "loaded").when(F.col("line_text").rlike(r"\S"), "rejected")
         checked = decode(lines, "line_text", self.feed.schema).withColumns(
             {"outcome": outcome.otherwise("blank"), "line_text": F.when(F.isnotnull("problem"), F.col("line_text"))}
         )
         draft = self.table.new_draft()
         checked.write.parquet(draft, partitionBy="outcome")
-
-        tally = self.retired_files.new_draft()
-        self.spark.read.schema("file_path string, outcome string").parquet(draft).groupBy("file_path").agg(
-            F.expr("count_if(outcome = 'loaded') as n_loaded"), F.expr("count_if(outcome = 'rejected') as n_rejected")
-        ).write.parquet(tally)
-
-        for table, mode, part in [
-            (self.quarantine, APPEND, f"{draft}/outcome=rejected"),
-            (self.table, APPEND if self.feed.is_history else REPLACE, f"{draft}/outcome=loaded"),
-            (self.retired_files, APPEND, tally),
-        ]:
-            if folders.exists(self.spark, part) and not table.has(label):
-                table.commit(part, mode, label)
-        log.info("%s: loaded %s", label, self.feed.topic)
+        return draft
+
+    def _tally_files(self, outcomes: str, run_at: datetime) -> str:
+        """Count what was written for each file, into a draft of `retired_files`."""
+        written = self.spark.read.schema("file_path string, outcome string").parquet(outcomes)
+        files = written.groupBy("file_path").agg(
+            F.lit(self.feed.topic).alias("topic"),
+            F.lit(run_at).alias("run_at"),
+            F.lit(self.retired_files.next_number()).alias("load_no"),
+            F.expr("count_if(outcome = 'loaded') as n_loaded"),
+            F.expr("count_if(outcome = 'rejected') as n_rejected"),
+        )
+        draft = self.retired_files.new_draft()
+        files.write.parquet(draft)
+        return draft
 
 
 class Loader:
@@ -84,21 +99,14 @@ class Loader:
     def __init__(self, spark: SparkSession, warehouse_dir: str):
         self.spark = spark
         self.feeds = {feed: FeedLoader(spark, feed, warehouse_dir) for feed in FEEDS}
-        self._ledger = StoredTable(spark, f"{warehouse_dir}/ledger", _LEDGER)
 
-    def run(self, landing_dir: str, run_at: datetime) -> None:
-        """Load whatever has landed, and end.
+    def run(self, landing_dir: str, run_at: datetime | None = None, feeds: Sequence[Feed] = FEEDS) -> None:
+        """Load whatever has landed, and end. The ledger names the run by `run_at`, which defaults to now.
 
-        A feed that fails does not hold up the others: they are loaded and entered in the ledger before its
-        error is raised, and its files wait for the next run.
+        A feed that fails does not hold up the others: they are loaded before its error is raised, and its
+        files wait for the next run.
         """
-        try:
-            self.load(landing_dir, *FEEDS)
-        finally:
-            self._enter_in_ledger(run_at)
-
-    def load(self, landing_dir: str, *feeds: Feed) -> None:
-        """Load some of the feeds. The next full run accounts for their files in the ledger."""
+        run_at = run_at or datetime.now(timezone.utc)
         # Landed files are many and small. By default Spark would look each one up in a task of its own, and
         # then read only 32 to a task, which would litter the raw tables with tiny files in turn.
         small_files = {
@@ -106,33 +114,32 @@ class Loader:
             "spark.sql.files.openCostInBytes": "32k",
         }
         with defaulting(self.spark, small_files):
-            side_by_side(self.spark, (partial(self.feeds[feed].load, landing_dir) for feed in feeds))
+            side_by_side(self.spark, (partial(self.feeds[feed].load, landing_dir, run_at) for feed in feeds))
 
     def ledger(self) -> DataFrame:
-        """Per run and topic: the files, the good and bad lines, and the table's size afterwards."""
-        totals = (F.sum(name).alias(name) for name in ("n_files", "n_loaded", "n_rejected"))
-        runs = self._ledger.read().groupBy("run_at", "topic")
-        return runs.agg(*totals, F.max_by("table_rows", "entry").alias("table_rows"))
-
-    def _enter_in_ledger(self, run_at: datetime) -> None:
-        """Account for all loads that the ledger lacks, those of an interrupted run included.
-
-        An entry's label says how many loads of each feed have been accounted for up to it.
-        """
-        entries = self._ledger.commits()
-        entered = [int(n) for n in entries[-1].label.split("-")] if entries else [0] * len(FEEDS)
-        loads = [loader.retired_files.commits() for loader in self.feeds.values()]
-        pending = [commits[n:] for commits, n in zip(loads, entered)]
-        if any(pending):
-            rows = union_all(map(_ledger_terms, self.feeds.values(), pending)).groupBy("topic").sum()
-            entry = rows.toDF("topic", "n_files", "n_loaded", "n_rejected", "table_rows").withColumns(
-                {"entry": F.lit(len(entries)).cast("long"), "run_at": F.lit(run_at)}
-            )
-            self._ledger.append(entry, "-".join(str(len(commits)) for commits in loads))
-
-
-def _ledger_terms(loader: FeedLoader, loads: list[Commit]) -> DataFrame:
-    """Rows that add up to a feed's ledger figures: one for each file of the loads, and one for the table."""
-    files = loader.retired_files.read(loads).selectExpr("1L as n_files", "n_loaded", "n_rejected", "0L as table_rows")
-    size = loader.table.read().selectExpr("0L", "0L", "0L", "count(*)")
-    return files.union(size).withColumn("topic", F.lit(loader.feed.topic))
+        """Per run that had files and per topic: the files, their good and bad lines, and the table's size after."""
+        files = union_all(loader.retired_files.read() for loader in self.feeds.values())
+        every_topic = files.select("run_at", F.explode(F.lit(list(TOPICS))).alias("topic"))
+        counts = ["n_files", "n_loaded", "n_rejected"]
+        totals = [F.sum(F.zeroifnull(name)).alias(name) for name in counts]
+        # A run loads a feed twice if it first has to finish a load that failed, so loads are told apart.
+        loads = (
+            files.withColumn("n_files", F.lit(1))
+            .unionByName(every_topic, allowMissingColumns=True)
+            .groupBy("run_at", "topic", "load_no")
+            .agg(*totals)
+        )
+        latest_size = F.max_by("n_loaded", F.when(F.col("n_loaded") > 0, F.col("load_no")))
+        runs = loads.groupBy("run_at", "topic").agg(*totals, latest_size.alias("latest_size"))
+
+        seeds = union_all(
+            loader.table.read_label("seed")
+            .select(F.lit(feed.topic), F.lit(feed.is_history), F.count("*"))
+            .toDF("topic", "is_history", "n_seeded")
+            for feed, loader in self.feeds.items()
+        )
+        so_far = Window.partitionBy("topic").orderBy("run_at")
+        history_rows = F.col("n_seeded") + F.sum("n_loaded").over(so_far)
+        snapshot_rows = F.coalesce(F.last("latest_size", ignorenulls=True).over(so_far), "n_seeded")
+        table_rows = F.when(F.col("is_history"), history_rows).otherwise(snapshot_rows)
+        return runs.join(seeds, "topic").select("run_at", "topic", *counts, table_rows.alias("table_rows"))

@@ -21,9 +21,9 @@ _ENCODING_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# ISO 8601 date and time, and its optional zone. Spark's own cast also accepts "2026", "10:00" and the like.
-_ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
-_ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+# An ISO 8601 date and time with a zone. It is matched after adding a "Z", which either is the zone of a time
+# that had none or is left over. Spark's cast alone would also accept "2026", "10:00" and the like.
+_ISO_TIME = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?))Z?\z"
 
 
 def wire_schema(feed: Feed) -> StructType:
@@ -53,38 +53,33 @@ def decode(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
     a field does not convert; `field_name` is then the first such field. Absent and null fields are NULL, as
     is an empty time. Unknown fields are ignored, and text fields never fail.
     """
+    typed = [field for field in schema if field.dataType != TEXT]
+    # Numbers are parsed as variants, which keeps 7 apart from "7" and lets no wrong type spoil the record.
     as_sent = StructType(
         [StructField(field.name, VariantType() if field.dataType in (INTEGER, NUMBER) else TEXT) for field in schema]
     )
-    failures = (
-        f"if(`{field.name}` is null and {_sent_text(field)} is not null, '{field.name}', null)"
-        for field in schema
-        if field.dataType != TEXT
-    )
-    return (
-        with_costly_column(rows, "_sent", parse_object(text, as_sent))
-        .selectExpr("*", f"inline(array(struct({', '.join(map(_converted, schema))})))")
-        .selectExpr("*", f"coalesce({', '.join(failures)}) as field_name")
-        .withColumn("problem", F.when(F.isnull("_sent"), "not_object").when(F.isnotnull("field_name"), "bad_value"))
-        .drop("_sent")
+    parsed = with_costly_column(rows, "_sent", parse_object(text, as_sent))
+    converted = with_costly_column(parsed, "_typed", F.expr(f"struct({', '.join(map(_conversion, typed))})"))
+    return converted.selectExpr(
+        *rows.columns,
+        *(f"{'_typed' if field in typed else '_sent'}.`{field.name}`" for field in schema),
+        f"coalesce({', '.join(map(_name_if_failed, typed))}) as field_name",
+        "case when _sent is null then 'not_object' when field_name is not null then 'bad_value' end as problem",
     )
 
 
-def _sent_text(field: StructField) -> str:
-    """SQL for what a number or time field holds, NULL if nothing. Digits in quotes keep their quotes."""
+def _conversion(field: StructField) -> str:
+    """SQL for a number or time field as its declared type, NULL if it does not convert."""
+    sent = f"_sent.`{field.name}`"
+    text = f"regexp_extract({sent} || 'Z', r'{_ISO_TIME}')" if field.dataType == TIME else f"to_json({sent})"
+    return f"try_cast({text} as {field.dataType.simpleString()}) as `{field.name}`"
+
+
+def _name_if_failed(field: StructField) -> str:
+    """SQL for the field's name if something was sent in it that did not convert, else NULL."""
     sent = f"_sent.`{field.name}`"
-    return f"nullif({sent}, '')" if field.dataType == TIME else f"nullif(to_json({sent}), 'null')"
-
-
-def _converted(field: StructField) -> str:
-    """SQL for the field as its declared type, NULL if it does not convert."""
-    value = f"_sent.`{field.name}`"
-    if field.dataType == TIME:
-        value = rf"""case when {value} rlike r'{_ISO_TIME}{_ISO_ZONE}\z' then {value}
-                          when {value} rlike r'{_ISO_TIME}\z' then {value} || 'Z' end"""
-    elif field.dataType != TEXT:
-        value = f"to_json({value})"
-    return f"try_cast({value} as {field.dataType.simpleString()}) as `{field.name}`"
+    was_sent = f"{sent} != ''" if field.dataType == TIME else f"to_json({sent}) != 'null'"
+    return f"if(_typed.`{field.name}` is null and {was_sent}, '{field.name}', null)"
 
 
 def good_records(rows: DataFrame, text: str, feed: Feed, keep: Collection[str] = ()) -> DataFrame:

@@ -1,5 +1,3 @@
--- The first mention of each stop in each poll.
--- uses: project_stops
-SELECT poll_id, naptanId, commonName, lat, lon, placeType
-FROM project_stops
-QUALIFY row_number() OVER (PARTITION BY poll_id, naptanId ORDER BY request_seq, response_id, pos) = 1
+-- The records of the stops topic.
+-- uses: first_seen_stops
+SELECT * FROM first_seen_stops

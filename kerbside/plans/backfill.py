@@ -44,7 +44,7 @@ def _load_as_one_batch(spark: SparkSession, data_dir: str, feed: Feed) -> DataFr
     files = read_table(spark, data_dir, LANDED_FILES).where(F.col("topic") == feed.topic)
     seed = partial(loader.feeds[feed].seed, read_table(spark, data_dir, feed))
     side_by_side(spark, [seed, partial(unpack_archive, files, landing_dir)])
-    loader.load(landing_dir, feed)
+    loader.run(landing_dir, feeds=[feed])
     return loader.feeds[feed].table.read()
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.ingest.lander import start_landing
@@ -48,7 +46,7 @@ class Deployment:
 
     def load(self, landing_dir: str | None = None) -> None:
         """Load what has landed here, or in a folder that a sink connector fills."""
-        self.loader.run(landing_dir or self.landing_dir, datetime.now(timezone.utc))
+        self.loader.run(landing_dir or self.landing_dir)
 
     def raw_tables(self) -> FeedTables:
         return FeedTables(*(self.loader.feeds[feed].table.read() for feed in FEEDS))

@@ -1,4 +1,4 @@
-"""Audits of landed files: lines that cannot be loaded, and messages that were lost or landed twice."""
+"""Audits of topics and landed files: lines that cannot be loaded, and messages that were lost or repeated."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import floor_div
-from kerbside.ingest.messages import decode
+from kerbside.functions.text import blank_to_null
+from kerbside.ingest.messages import MESSAGE_KEY, decode
 from kerbside.operators.sequences import running_total, runs
 from kerbside.operators.shaping import union_all
-from kerbside.schemas import FEEDS, LANDED_FILES
+from kerbside.schemas import FEEDS, LANDED_FILES, MESSAGES
 from kerbside.sources.inputs import read_for_json_work, read_table
 from kerbside.sources.landing import archived_lines, non_blank_lines
 from kerbside.sources.scratch import checkpoint, new_folder
@@ -59,6 +60,26 @@ def offset_findings(files: DataFrame, offsets_per_slice: int = OFFSETS_PER_SLICE
     )
 
 
+def count_deliveries(messages: DataFrame) -> DataFrame:
+    """Per topic partition, its range of offsets and the messages that came again, came empty or never came."""
+    once = messages.groupBy(*MESSAGE_KEY).agg(
+        F.count("*").alias("n_deliveries"), F.bool_and(blank_to_null("payload").isNull()).alias("is_empty")
+    )
+    partitions = once.groupBy("topic", "partition_id").agg(
+        F.min("message_offset").alias("first_offset"),
+        F.max("message_offset").alias("last_offset"),
+        F.count("*").alias("n_messages"),
+        F.sum(F.col("n_deliveries") - 1).alias("n_redeliveries"),
+        F.count_if("is_empty").alias("n_empty"),
+    )
+    return partitions.withColumn("n_missing", F.expr("last_offset - first_offset + 1 - n_messages"))
+
+
+def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a consumer received from each topic partition, to tell losses in the topics from losses in landing."""
+    return count_deliveries(read_table(spark, data_dir, MESSAGES))
+
+
 def landing_rejects(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Write all landed lines that cannot be loaded to a quarantine table, and return that table."""
     rejects = rejected_lines(read_for_json_work(spark, data_dir, LANDED_FILES))

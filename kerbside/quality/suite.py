@@ -51,6 +51,8 @@ ESSENTIAL_ARRIVAL_COLUMNS = ["id", "naptanId", "lineId", "timing_source", "timin
 
 WARN_AFTER = timedelta(days=2)
 ERROR_AFTER = timedelta(days=5)
+
+# The dates that `source_freshness` reports on unless it is given others.
 FRESHNESS_DATES = tuple(datetime(2026, 3, day, tzinfo=timezone.utc) for day in (12, 14, 17))
 
 
@@ -93,6 +95,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks({**staging_models(staged), **mart_models(staged)})
 
 
+def enforce_quality(spark: SparkSession, data_dir: str) -> None:
+    """Run every declared check over a data folder, and raise a `QualityError` if any of them failed."""
+    require_passed(quality_report(spark, data_dir))
+
+
 def source_freshness(spark: SparkSession, data_dir: str, as_of: Sequence[datetime] = FRESHNESS_DATES) -> DataFrame:
     """How old the newest row of each raw source is at the given times."""
     return rate_sources(read_table(spark, data_dir, ARRIVALS), read_table(spark, data_dir, STATUSES), as_of)

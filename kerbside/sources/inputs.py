@@ -33,11 +33,7 @@ def read_for_json_work(spark: SparkSession, data_dir: str, table: Table, stream:
     JSON compresses twentyfold, so a table too small to give every core a file split can still be a lot of
     work. Such a table is dealt out over the cores. A larger one is read without any shuffle.
     """
-    stored = read_table(spark, data_dir, table)
-    rows = stream_table(spark, data_dir, table) if stream else stored
+    rows = (stream_table if stream else read_table)(spark, data_dir, table)
     cores = spark.sparkContext.defaultParallelism
-    too_few_splits = (
-        len(stored.inputFiles()) < cores
-        and folders.size_in_bytes(spark, f"{data_dir}/{table.name}.parquet") < cores * _SMALLEST_SPLIT_BYTES
-    )
-    return rows.repartition(cores) if too_few_splits else rows
+    n_splits = folders.size_in_bytes(spark, f"{data_dir}/{table.name}.parquet") // _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores) if n_splits < cores else rows

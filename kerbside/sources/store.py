@@ -1,6 +1,6 @@
 """Parquet output that can be written again after a failure without losing or repeating rows.
 
-Each write goes to a hidden draft folder and becomes visible through one rename, as a numbered commit such
+Each write goes to a draft folder and becomes visible through one rename, as a numbered commit such
 as `000003-append-batch-2`. The last part is a label chosen by the writer, and a label is committed only
 once: that is what makes a replayed micro-batch harmless. Readers see the latest `replace` commit and the
 `append` commits after it. Earlier commits are left in place for the storage's own expiry rules.
@@ -70,7 +70,7 @@ class CommitFolder:
 
     def new_draft(self) -> str:
         """An unused path to write to. Readers ignore it until it is committed."""
-        return f"{self.path}/_draft-{uuid.uuid4().hex}"
+        return f"{self.path}/draft-{uuid.uuid4().hex}"
 
     def commit(self, draft: str, mode: str, label: str | None = None) -> None:
         name = f"{self.next_number():06d}-{mode}-{label or uuid.uuid4().hex}"
@@ -89,9 +89,10 @@ class StoredTable(CommitFolder):
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The current rows, or the rows of the given commits."""
         commits = self.live_commits() if commits is None else commits
-        rows = self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
-        # The limit tells the optimiser that a table without commits is empty, so joins with it vanish.
-        return rows if commits else rows.limit(0)
+        if not commits:
+            # The limit tells the optimiser that there are no rows, so joins with the table vanish.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
 
     def read_latest(self) -> DataFrame:
         """The rows of the most recent write."""

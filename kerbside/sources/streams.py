@@ -3,10 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kerbside.session import defaulting
+
+# State that is never expired outgrows the heap, so it is kept on disk and only its changes are uploaded.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings under which to start a stateful query, unless the session has chosen its own."""
+    return defaulting(spark, _STATE_ON_DISK)
+
 
 def start_query(writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
     """Start a query that runs a batch `every` interval, such as "60 seconds", until it is stopped.

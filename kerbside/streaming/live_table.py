@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.sources.store import KeyedTable, StoredTable
-from kerbside.sources.streams import start_batches
+from kerbside.sources.streams import start_batches, state_on_disk
 
 
 class LiveTable(ABC):
@@ -34,7 +34,8 @@ class LiveTable(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the streams at the interval `every`, or without one until what is there now is absorbed."""
-        return start_batches(self.prepare(*streams), self.absorb, f"{self.folder}/checkpoint", every)
+        with state_on_disk(self.spark):
+            return start_batches(self.prepare(*streams), self.absorb, f"{self.folder}/checkpoint", every)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Absorb everything that is new in the streams, and return the table."""

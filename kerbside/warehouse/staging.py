@@ -66,7 +66,7 @@ def rename_arrivals(winners: DataFrame, names: dict[str, str] = ARRIVAL_NAMES) -
 
 
 def stage_arrivals(raw: DataFrame, *columns: str) -> DataFrame:
-    """The earliest row of each prediction id, with all staged columns or only the named ones.
+    """The earliest row of each prediction id, with all staged columns or only those among `columns`.
 
     Ties are broken by every column, which would force every column to be read and shuffled. But rows that
     agree up to the last wanted column look the same to the caller, so the order can stop there.

@@ -28,7 +28,7 @@ from tests.support import at
 LINES = ["x1", "x1", "x1", "2", "10", "N3", "n3"]
 STOP_IDS = ["hub", "hub", "hub", "hub", *(f"s{n}" for n in range(9))]
 # The last two sort one way by code point and the other way in UTF-16.
-NAMES = ["Oak", "oak", "Oak ", "Café", "Café", 'The "Inn"', "null", "～", "\U0001f68c"]
+NAMES = ["Oak", "oak", "Oak ", "Caf\u00e9", "Cafe\u0301", 'The "Inn"', "null", "\uff5e", "\U0001f68c"]
 STEPS = [0, 0, 1, 59, 60, 119, 120, 180, 300, 400, 401, 900, 901, 1800, 1801, 3600, 3601]
 NOT_OBJECTS = ["42", '"retry"', "[]", "null", "ping", '[{"id": "1"}]', "{'id': '1'}"]
 NOT_TIMES = ["soon", "2026-02-30T10:00:00Z", "2026-13-01T10:00:00Z", "2026-03-04", "10:00:00", 20260304]

@@ -20,6 +20,11 @@ def test_a_job_writes_its_result(spark, small_data, tmp_path):
     assert_as_stated(spark.read.parquet(output), small_data, "busiest_stations")
 
 
+def test_validate_signals_failed_checks(spark, awkward_data, empty_data):
+    assert main(["validate", "--data", awkward_data], spark) == 1
+    assert main(["validate", "--data", empty_data], spark) == 0
+
+
 def test_the_chain_resumes_after_a_failure_and_signals_bad_data(spark, awkward_data, tmp_path, capsys):
     def command(*words: str) -> int:
         return main([*words, "--home", str(tmp_path)], spark)

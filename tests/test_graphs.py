@@ -82,7 +82,7 @@ def test_components_of_long_paths_a_star_and_lone_nodes(spark, edges_per_block):
     ordered = [f"p{number:03d}" for number in range(300)]
     shuffled = random.Random(1).sample([f"q{number}" for number in range(300)], 300)
     links = [*zip(ordered, ordered[1:]), *zip(shuffled, shuffled[1:]), *((f"leaf{n}", "star") for n in range(300))]
-    links += [("", ""), ("alone", "alone"), ("\U0001f68c", "～"), ("～", "\U0001f68c")]
+    links += [("", ""), ("alone", "alone"), ("\U0001f68c", "\uff5e"), ("\uff5e", "\U0001f68c")]
     with blocks_of(spark, edges_per_block):
         assert_rows(connected_components(frame(spark, "a string, b string", links)), components_of(links))
 

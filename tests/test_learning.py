@@ -79,6 +79,17 @@ def test_a_saved_model_ignores_later_readings_and_later_statuses(spark, late_ris
     assert calm == eventful
 
 
+@pytest.mark.parametrize(("delay", "risk"), [(0, 0.0), (200, 1.0)])
+def test_a_model_learned_from_a_single_call_can_be_saved_and_used(spark, tmp_path, delay, risk):
+    keys = {"id": "p", "vehicleId": "V", "lineId": "L", "naptanId": "S"}
+    rows = [keys | {"timestamp": at(seen), "expectedArrival": at(due)} for seen, due in [(0, 600), (600, 600 + delay)]]
+    examples = delays.delay_examples(infer_calls(frame(spark, ARRIVALS, rows)), frame(spark, STATUSES, []))
+    models = CommitFolder(spark, str(tmp_path))
+    delays.DelayModel.fit(examples, with_risk=True).save(models)
+    scored = delays.DelayModel.load(models).with_risk(examples)
+    assert_rows(scored.select("predicted_delay_seconds", "late_risk"), [(float(delay), risk)])
+
+
 def test_run_times_beat_the_overall_median(spark, medium_data):
     hops, scored = stated(medium_data, "hops"), run_times.learn_run_times(spark, medium_data).toPandas()
     median = hops[hops.arrived_at < CUT].run_seconds.median()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.plans.release import MartReleases, publish_marts
 from kerbside.quality import suite
 from kerbside.quality.checks import NOT_NULL, UNIQUE, Check, ColumnTypeError, rate_freshness
+from kerbside.quality.dimension_audits import rare_spellings
 from kerbside.schemas import ARRIVALS, STATUSES, STOPS
 from kerbside.sources.inputs import read_table
 from kerbside.warehouse import marts, staging
@@ -116,6 +117,13 @@ def test_freshness_changes_just_past_each_limit(spark):
     )
 
 
+def test_rare_spellings_point_to_the_usual_one(spark):
+    composed, decomposed = "Oak Caf\u00e9", "Oak Cafe\u0301"
+    names = [composed, composed, decomposed, composed.upper(), " Oak  Caf\u00e9", "Oak Cafe", "Elm", "", None]
+    spellings = rare_spellings(frame(spark, "station_name string", [(name,) for name in names]))
+    assert_rows(spellings, [(name, 1, composed, 5) for name in names[2:5]])
+
+
 def test_publishing_again_replaces_every_model(spark, data, awkward_data, tmp_path):
     publish_marts(spark, data, str(tmp_path))
     published = publish_marts(spark, awkward_data, str(tmp_path)).collect()

@@ -15,8 +15,8 @@ from kerbside.sources.landing import archived_lines
 from kerbside.sources.scratch import new_folder, shared_folder
 from kerbside.sources.store import KeyedTable, StoredTable
 from kerbside.warehouse.marts import FACT_COLUMNS, with_status
-from kerbside.warehouse.staging import stage_arrivals, stage_statuses, stg_stoppoints
-from kerbside.warehouse.upkeep import FactStore, compact_history, merge_stops
+from kerbside.warehouse.staging import stage_arrivals, stage_statuses
+from kerbside.warehouse.upkeep import FactStore, compact_history, stop_dimension_upsert
 from tests.support import assert_as_stated, assert_rows, failing_commit, frame
 
 PAIRS = "key string, value long"
@@ -83,10 +83,9 @@ def test_the_merged_fact_equals_a_rebuilt_one_and_a_repeated_load_changes_nothin
     assert_rows(store.fact.read(), rebuilt.select(FACT_COLUMNS))
 
 
-def test_merging_the_same_stops_again_changes_nothing(spark, awkward_data):
-    files = read_table(spark, awkward_data, LANDED_FILES)
-    merged = merge_stops(stg_stoppoints(spark, awkward_data), files)
-    assert_rows(merge_stops(merged, files), merged.drop("change_type").selectExpr("*", "'none'"))
+def test_merging_the_same_stops_again_changes_nothing(spark, awkward_data, tmp_path):
+    once, twice = (stop_dimension_upsert(spark, awkward_data, str(tmp_path)) for _ in range(2))
+    assert_rows(twice, once.drop("change_type").selectExpr("*", "'none'"))
 
 
 def test_compaction_writes_a_folder_per_day_and_keeps_what_staging_sees(spark, awkward_data, tmp_path):
