@@ -13,15 +13,18 @@ from kerbside.functions.times import HOUR, period_number
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a dimension that has one row per key.
+    """Join rows to a dimension that has one row per key, and add its other columns. NULL matches nothing.
 
     Dimensions grow with the data, so no broadcast is forced. Spark broadcasts one that is under its size
-    threshold; beyond that it shuffles, and adaptive execution splits the partitions of hot keys. It can
-    split only if both sides come straight from the join's own shuffles, but a dimension that has just been
-    grouped by the key would keep that partitioning. The rebalance gives it up, and also shows the planner
-    the dimension's measured size.
+    threshold; beyond that it shuffles, and adaptive execution splits the partitions of hot keys. But it will
+    not split a join that shares its shuffle with a grouping on the same key, just before or after it. The
+    second, redundant condition gives the join a shuffle of its own, so that it can always be split.
     """
-    return rows.join(dimension.hint("rebalance"), [keys] if isinstance(keys, str) else list(keys), how)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    theirs = [f"_{key}_in_dimension" for key in keys]
+    conditions = [F.col(own) == F.col(their) for own, their in zip(keys, theirs)]
+    conditions.append(F.array(keys[0]) == F.array(theirs[0]))
+    return rows.join(dimension.withColumnsRenamed(dict(zip(keys, theirs))), conditions, how).drop(*theirs)
 
 
 def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

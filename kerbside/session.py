@@ -16,8 +16,6 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even when a later aggregate then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy default, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Read a response body whose objects repeat a field, keeping the last value.

@@ -62,19 +62,37 @@ def minutes_ahead() -> Column:
     return minutes_between("timing_source", "expected_arrival")
 
 
-def line_dimension(enriched: DataFrame) -> DataFrame:
-    """The lines that arrivals name. A renamed line has a row for each of its names."""
-    return enriched.select("line_id", "line_name").distinct()
+def _counted(arrivals: DataFrame, *columns: str) -> DataFrame:
+    """Arrivals counted per line and the given columns, so that the joins after it see no busy line or stop."""
+    return arrivals.groupBy("line_id", *columns).agg(F.count("*").alias("num_arrivals"))
 
 
-def stop_dimension(enriched: DataFrame) -> DataFrame:
-    """The stops that arrivals use."""
-    return enriched.select("naptan_id", "common_name", "latitude", "longitude").distinct()
+def _enriched_counts(staged: FeedTables, *columns: str) -> DataFrame:
+    return with_stop_and_status(staged._replace(arrivals=_counted(staged.arrivals, "naptan_id", *columns)))
 
 
-def most_arrivals(arrivals: DataFrame, by: str, k: int = REPORT_LENGTH) -> DataFrame:
-    """The `k` values of a column that have the most arrivals."""
-    return top(arrivals.groupBy(by).agg(F.count("*").alias("num_arrivals")), "num_arrivals", by, k)
+def _most_arrivals(counts: DataFrame, by: str, k: int) -> DataFrame:
+    return top(counts.groupBy(by).agg(F.sum("num_arrivals").alias("num_arrivals")), "num_arrivals", by, k)
+
+
+def line_dimension(staged: FeedTables) -> DataFrame:
+    """The lines that enriched arrivals name. A renamed line has a row for each of its names."""
+    return _enriched_counts(staged, "line_name").select("line_id", "line_name").distinct()
+
+
+def stop_dimension(staged: FeedTables) -> DataFrame:
+    """The stops that enriched arrivals use."""
+    return _enriched_counts(staged).select("naptan_id", "common_name", "latitude", "longitude").distinct()
+
+
+def rank_stations(arrivals: DataFrame, statuses: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
+    """The `k` station names with the most rows in the fact."""
+    return _most_arrivals(with_status(_counted(arrivals, "station_name"), statuses), "station_name", k)
+
+
+def rank_stops(staged: FeedTables, k: int = REPORT_LENGTH) -> DataFrame:
+    """The `k` stops with the most enriched arrivals."""
+    return _most_arrivals(_enriched_counts(staged), "naptan_id", k)
 
 
 def longest_waits(fact: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
@@ -104,18 +122,21 @@ def staging_models(staged: FeedTables) -> dict[str, DataFrame]:
 def mart_models(staged: FeedTables) -> dict[str, DataFrame]:
     """The seven marts by name."""
     fact = with_status(staged.arrivals, staged.statuses).select(FACT_COLUMNS)
-    enriched = with_stop_and_status(staged)
     return {
         "fct_arrivals": fact,
-        "dim_lines": line_dimension(enriched),
-        "dim_stoppoints": stop_dimension(enriched),
-        "busiest_stations": most_arrivals(fact, "station_name"),
-        "active_stops": most_arrivals(enriched, "naptan_id"),
+        "dim_lines": line_dimension(staged),
+        "dim_stoppoints": stop_dimension(staged),
+        "busiest_stations": rank_stations(staged.arrivals, staged.statuses),
+        "active_stops": rank_stops(staged),
         "time_to_station": longest_waits(fact),
         "line_delays": disrupted_lines(staged.arrivals, staged.statuses),
     }
 
 
+def _read_staged(spark: SparkSession, data_dir: str, *columns: str) -> FeedTables:
+    return stage(read_raw_tables(spark, data_dir), "line_id", "naptan_id", *columns)
+
+
 def read_with_status(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The rows of the fact, with the status and only the named arrival columns."""
     return with_status(stg_arrivals(spark, data_dir, "line_id", *columns), stg_line_status(spark, data_dir))
@@ -123,7 +144,7 @@ def read_with_status(spark: SparkSession, data_dir: str, *columns: str) -> DataF
 
 def read_enriched(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The enriched arrivals, with the stop, the status and only the named arrival columns."""
-    return with_stop_and_status(stage(read_raw_tables(spark, data_dir), "line_id", "naptan_id", *columns))
+    return with_stop_and_status(_read_staged(spark, data_dir, *columns))
 
 
 def arrivals_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,22 +176,22 @@ def minutes_to_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line dimension."""
-    return line_dimension(read_enriched(spark, data_dir, "line_name"))
+    return line_dimension(_read_staged(spark, data_dir, "line_name"))
 
 
 def dim_stoppoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop dimension."""
-    return stop_dimension(read_enriched(spark, data_dir))
+    return stop_dimension(_read_staged(spark, data_dir))
 
 
 def busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten station names with the most arrivals. Stops that share a name count together."""
-    return most_arrivals(read_with_status(spark, data_dir, "station_name"), "station_name")
+    return rank_stations(stg_arrivals(spark, data_dir, "line_id", "station_name"), stg_line_status(spark, data_dir))
 
 
 def active_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stops with the most arrivals."""
-    return most_arrivals(read_enriched(spark, data_dir), "naptan_id")
+    return rank_stops(_read_staged(spark, data_dir))
 
 
 def time_to_station(spark: SparkSession, data_dir: str) -> DataFrame:

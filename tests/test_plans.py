@@ -6,6 +6,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbside.catalog import JOBS
 from kerbside.ingest.messages import good_records
@@ -59,7 +60,7 @@ def test_a_payload_is_parsed_once_although_every_field_is_checked(spark, small_d
     assert plan(records.where("id is not null")).count("from_json(") == 1
 
 
-def test_a_hot_line_is_split_when_the_statuses_are_too_large_to_broadcast(spark, plan):
+def test_a_hot_line_is_split_between_two_groupings_by_line_when_nothing_is_broadcast(spark, plan):
     line_id = "if(id % 3 = 0, '0', string(id % 500)) as line_id"
     arrivals = spark.range(0, 60_000, numPartitions=8).selectExpr("id", line_id)
     statuses = stage_statuses(frame(spark, STATUSES, [(str(line),) for line in range(500)]))
@@ -70,6 +71,6 @@ def test_a_hot_line_is_split_when_the_statuses_are_too_large_to_broadcast(spark,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
     with defaulting(spark, scaled_down):
-        fact = with_status(arrivals, statuses).select("id", "status_severity")
-        assert len(fact.collect()) == 60_000
-    assert "skew=true" in plan(fact, "simple")
+        lines = with_status(arrivals, statuses).groupBy("line_id").agg(F.sum("id").alias("total"))
+        assert sum(line.total for line in lines.collect()) == sum(range(60_000))
+    assert "skew=true" in plan(lines, "simple")
