@@ -69,14 +69,13 @@ def relax(edges: pa.Table, inbox: pa.Table) -> pa.Table:
     return pa.table({**nodes, "cost": cost}).filter(improved).append_column("origin", origins.take(origin[improved]))
 
 
-def pass_on(edges: pa.Table, inbox: pa.Table, negligible: float) -> pa.Table:
-    """Push the inbox's amounts along the block's edges until they die out; return what each node received."""
+def pass_on(edges: pa.Table, inbox: pa.Table) -> pa.Table:
+    """Send the inbox's amounts down every path of the block's edges; return what each node received."""
     nodes, (src, dst, addressed) = _number_nodes(edges, inbox)
-    share, n_nodes = edges["share"].to_numpy(), len(nodes["node"])
-    wave, received = np.zeros(n_nodes), np.zeros(n_nodes)
-    wave[addressed] = inbox["amount"].to_numpy()
-    while wave.max() > negligible:
-        wave = np.bincount(dst, wave[src] * share, n_nodes)
+    received = np.zeros(len(nodes["node"]))
+    wave = np.bincount(addressed, inbox["amount"].to_numpy(), len(received))
+    while wave.any():
+        wave = np.bincount(dst, wave[src], len(received))
         received += wave
     return pa.table({**nodes, "amount": received}).filter(received > 0)
 

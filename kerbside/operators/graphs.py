@@ -1,4 +1,4 @@
-"""Connected components, cheapest paths and flows on graphs of any size.
+"""Connected components, cheapest paths and sums over paths, on graphs of any size.
 
 Road networks are deep: paths run over hundreds of edges, and a Spark job per edge would be far too slow.
 So the edges are cut into blocks of bounded size, each task takes its block as far as it can alone, and Spark
@@ -22,15 +22,20 @@ from pyspark.sql import functions as F
 from kerbside.operators import graph_blocks
 from kerbside.operators.joins import lookup, only_keys
 from kerbside.operators.ranking import keep_first
-from kerbside.sources.scratch import checkpoint, new_folder, scratch_table
+from kerbside.sources.scratch import checkpoint, checkpoint_all, new_folder, scratch_table
 from kerbside.sources.store import StoredTable
 
-# The edges that a task holds in memory at once, to within a factor of two. A session setting can override it.
+# The edges that a task holds in memory at once, roughly. A session setting can override it.
 EDGES_PER_BLOCK = 250_000
 EDGES_PER_BLOCK_SETTING = "spark.kerbside.graph.edgesPerBlock"
 
+# Even a small graph is shared among this many blocks, so that no task ever takes a whole one.
+MIN_BLOCKS = 4
+
 NODE = ["layer", "node"]
 
+Sift = Callable[[DataFrame, DataFrame], DataFrame]
+
 _NO_BLOCK = -1
 _FOREVER = 1 << 62
 
@@ -42,51 +47,75 @@ def _with_defaults(rows: DataFrame, **defaults: int | str) -> DataFrame:
     )
 
 
-def _edges_per_block(spark: SparkSession) -> int:
-    return int(spark.conf.get(EDGES_PER_BLOCK_SETTING, str(EDGES_PER_BLOCK)))
+def _blocks_needed(spark: SparkSession, n_edges: int) -> int:
+    return math.ceil(n_edges / int(spark.conf.get(EDGES_PER_BLOCK_SETTING, str(EDGES_PER_BLOCK))))
+
 
+class _WholeLayers:
+    """Blocks made of whole layers. They have nothing to tell each other, so one step finishes the work."""
 
-def _cut_into_blocks(edges: DataFrame, n_edges: int, *order: str) -> DataFrame:
-    """One partition per block. Nearby nodes tend to have similar names, so ranges keep most paths in a block."""
-    return edges.repartitionByRange(max(1, math.ceil(n_edges / _edges_per_block(edges.sparkSession))), *order)
+    def __init__(self, edges: DataFrame, starts: DataFrame, n_blocks: int):
+        # Using several times more blocks than needed keeps large layers from piling up in one.
+        block = F.pmod(F.xxhash64("layer"), F.lit(8 * n_blocks)).cast("int")
+        self.edges, self.starts = edges.withColumn("block", block), starts
+        self.inbox = starts.withColumn("block", block)
 
+    def run(self, work: Callable, columns: str, sift: Sift | None = None) -> DataFrame:
+        """The starts, and what the blocks report from them."""
+        return self.starts.unionByName(_work_on(self.edges, self.inbox, work, columns))
 
-class _Blocks:
-    """Directed edges, each with the number of its `block`.
 
-    If every layer fits into a block, none is cut and the blocks have nothing to tell each other. Otherwise
-    edges with a similar `place`, if given, and then a similar source share a block.
+class _CutLayers:
+    """Blocks that cut through layers. Edges with a similar `place`, and then a similar source, share a block.
+
+    Nearby nodes tend to have similar names, so such ranges keep most paths inside a block and the steps few.
+    The news of all steps gathers in the scratch table `log`, so that no step rewrites what is already known.
     """
 
-    def __init__(self, edges: DataFrame):
-        edges = checkpoint(_with_defaults(edges, layer=0, place=""))
-        n_edges, largest_layer = edges.groupBy("layer").count().agg(F.sum("count"), F.max("count")).first()
-        self.cuts_layers = (largest_layer or 0) > _edges_per_block(edges.sparkSession)
-        order = ["layer", "place", "src", "dst"] if self.cuts_layers else ["layer"]
-        blocks = _cut_into_blocks(edges, n_edges or 0, *order)
-        self._edges = checkpoint(blocks.withColumn("block", F.spark_partition_id()).drop("place"))
-        if self.cuts_layers:
-            self._outlets = scratch_table(self._edges.selectExpr("block", "layer", "src as node").distinct())
-        else:
-            self._outlets = self._edges.select("block", "layer").distinct()
-
-    def route(self, news: DataFrame) -> DataFrame:
-        """Address news of a node to every block that may have an edge out of it, except to its `sender`."""
-        return news.join(self._outlets, self._outlets.columns[1:]).where("block != sender").drop("sender")
-
-    def run(self, inbox: DataFrame, work: Callable, columns: str) -> DataFrame:
-        """Let each block that has news work on it, and gather what the blocks report."""
-        busy = only_keys(self._edges, inbox.select("block")) if self.cuts_layers else self._edges
-        # Both sides descend from the edges; renaming gives the inbox columns of its own.
-        groups = busy.groupBy("block").cogroup(inbox.toDF(*inbox.columns).groupBy("block"))
-        return groups.applyInArrow(work, f"sender int, layer long, node string, {columns}")
-
-
-def _new_log(news: DataFrame) -> StoredTable:
-    """A scratch table to gather the news of all steps, so that no step has to rewrite what is already known."""
-    log = StoredTable(news.sparkSession, new_folder(news.sparkSession, "graph"), news.schema)
-    log.append(news)
-    return log
+    def __init__(self, edges: DataFrame, starts: DataFrame, n_blocks: int):
+        spark = edges.sparkSession
+        blocks = edges.repartitionByRange(n_blocks, "layer", "place", "src", "dst")
+        self.edges = checkpoint(blocks.withColumn("block", F.spark_partition_id()).drop("place"))
+        self.outlets = scratch_table(self.edges.selectExpr("block", "layer", "src as node").distinct())
+        self.outnumber_cores = n_blocks > spark.sparkContext.defaultParallelism
+        self.log = StoredTable(spark, new_folder(spark, "graph"), starts.schema)
+        self.log.append(starts)
+
+    def run(self, work: Callable, columns: str, sift: Sift | None = None) -> DataFrame:
+        """The starts, and all that the blocks report until none has news for another.
+
+        News of a node goes to every other block with an edge out of it. `sift` can pick the reports that are
+        news, given the log so far.
+        """
+        while True:
+            inbox = self.log.read_latest().join(self.outlets, NODE).where("block != sender")
+            if inbox.isEmpty():
+                return self.log.read()
+            reports = _work_on(self._busy_edges(inbox), inbox, work, columns)
+            self.log.append(sift(reports, self.log.read()) if sift else reports)
+
+    def _busy_edges(self, inbox: DataFrame) -> DataFrame:
+        """Leave out the blocks without news, if they would keep others waiting for a core."""
+        if not self.outnumber_cores:
+            return self.edges
+        return only_keys(self.edges, scratch_table(inbox.select("block").distinct()))
+
+
+def _work_on(edges: DataFrame, inbox: DataFrame, work: Callable, columns: str) -> DataFrame:
+    blocks = edges.groupBy("block").cogroup(inbox.groupBy("block"))
+    return blocks.applyInArrow(work, f"sender int, layer long, node string, {columns}")
+
+
+def _into_blocks(edges: DataFrame, starts: DataFrame) -> _WholeLayers | _CutLayers:
+    """Measure the graph, and cut through its layers only if one of them is too large for a block."""
+    edges, starts = checkpoint_all(
+        _with_defaults(edges, layer=0, place=""),
+        _with_defaults(starts, layer=0).withColumn("sender", F.lit(_NO_BLOCK)),
+    )
+    layers = edges.groupBy("layer").count()
+    n_edges, largest_layer = layers.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    n_blocks = max(MIN_BLOCKS, _blocks_needed(edges.sparkSession, n_edges))
+    return (_CutLayers if largest_layer > n_edges / n_blocks else _WholeLayers)(edges, starts, n_blocks)
 
 
 def cheapest_paths(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -96,53 +125,30 @@ def cheapest_paths(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     integer `length` that is not negative. With `opens` and `closes`, costs are times: an edge can be entered
     only up to `closes`, and one who comes early waits until `opens`. Nodes that cannot be reached are absent.
     """
-    blocks = _Blocks(_with_defaults(edges, opens=-_FOREVER, closes=_FOREVER))
-    news = _with_defaults(seeds, layer=0, origin="").withColumn("sender", F.lit(_NO_BLOCK))
+    edges = _with_defaults(edges, opens=-_FOREVER, closes=_FOREVER)
+    blocks = _into_blocks(edges, _with_defaults(seeds, origin=""))
+    return _best(blocks.run(graph_blocks.relax, "cost long, origin string", _improvements)).drop("sender")
 
-    def relax(inbox: DataFrame) -> DataFrame:
-        return blocks.run(inbox, graph_blocks.relax, "cost long, origin string")
 
-    def best(offers: DataFrame) -> DataFrame:
-        return keep_first(offers, NODE, ["cost", "origin", "sender"]).select(*NODE, "cost", "origin", "sender")
+def _best(offers: DataFrame) -> DataFrame:
+    return keep_first(offers, NODE, ["cost", "origin", "sender"]).select(*NODE, "cost", "origin", "sender")
 
-    if not blocks.cuts_layers:
-        return best(news.unionByName(relax(blocks.route(news)))).drop("sender")
 
-    known = _new_log(news)
-    while not (inbox := scratch_table(blocks.route(known.read_latest()))).isEmpty():
-        offers = scratch_table(relax(inbox))
-        # A known cost has no sender, so it wins a tie and is not announced again.
-        rivals = only_keys(known.read(), offers.select(NODE)).withColumn("sender", F.lit(None))
-        known.append(best(offers.unionByName(rivals)).where("sender is not null"))
-    return best(known.read()).drop("sender")
+def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """The offers that beat what is known. A known cost is given no sender, so that it wins a tie."""
+    offers = scratch_table(offers)
+    rivals = only_keys(known, offers.select(NODE)).withColumn("sender", F.lit(None))
+    return _best(offers.unionByName(rivals)).where("sender is not null")
 
 
-def total_flow(edges: DataFrame, inflow: DataFrame, tolerance: float = 0.0) -> DataFrame:
-    """The `amount` that passes through each node: its own inflow plus the `share` that each edge brings it.
+def path_sums(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """For each node, the sum over all paths that end there of the `amount` at their start, its own included.
 
-    `inflow` has one row per `node`, with a positive `amount`; `edges` has `src`, `dst` and `share`. Without
-    cycles the result is exact. With cycles a node's shares must add up to less than 1 and `tolerance` must be
-    positive: the flow is followed until no node has more than that left to pass on.
+    `edges` has `src` and `dst` and no cycle. `starts` has one row per `node`, with a positive `amount`. With
+    an amount of 1 at a single node, this counts the paths from that node.
     """
-    blocks = _Blocks(edges)
-    news = _with_defaults(inflow, layer=0).withColumn("sender", F.lit(_NO_BLOCK))
-    negligible = tolerance / 1e6
-
-    def pass_on(inbox: DataFrame) -> DataFrame:
-        return blocks.run(inbox, lambda own, mail: graph_blocks.pass_on(own, mail, negligible), "amount double")
-
-    def total(amounts: DataFrame, *keys: str) -> DataFrame:
-        return amounts.groupBy(*keys, *NODE).agg(F.sum("amount").alias("amount"))
-
-    if not blocks.cuts_layers:
-        return total(news.unionByName(pass_on(blocks.route(news))))
-
-    received = _new_log(news)
-    while True:
-        inbox = scratch_table(total(blocks.route(received.read_latest()), "block"))
-        if inbox.where(F.col("amount") > tolerance).isEmpty():
-            return total(received.read())
-        received.append(pass_on(inbox))
+    received = _into_blocks(edges, starts).run(graph_blocks.pass_on, "amount double")
+    return received.groupBy(*NODE).agg(F.sum("amount").alias("amount"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -150,12 +156,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Link a node to itself to have it listed even if it has no neighbour.
     """
-    roots = checkpoint(_roots(checkpoint(links.select("a", "b"))))
+    roots = checkpoint(_roots(checkpoint(links.select("a", "b")), MIN_BLOCKS))
     components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(roots, components, "root").drop("root")
 
 
-def _roots(links: DataFrame) -> DataFrame:
+def _roots(links: DataFrame, min_blocks: int = 1) -> DataFrame:
     """Give the nodes of each component one common `root`.
 
     Each block shrinks its connected parts to single roots. A node that lies in several blocks links its
@@ -166,7 +172,8 @@ def _roots(links: DataFrame) -> DataFrame:
         return links.toDF("node", "root").limit(0)
     # Roots are chosen by hash. Chosen by name, a path whose names grow along it could lose just one node a pass.
     ranks = {"rank_a": F.xxhash64("a"), "rank_b": F.xxhash64("b")}
-    blocks = _cut_into_blocks(links, n_links, "a", "b").withColumns(ranks)
+    n_blocks = max(min_blocks, _blocks_needed(links.sparkSession, n_links))
+    blocks = links.repartitionByRange(n_blocks, "a", "b").withColumns(ranks)
     local = checkpoint(blocks.mapInArrow(graph_blocks.local_roots, "node string, root string"))
     chosen = local.groupBy("node").agg(F.min("root").alias("chosen"))
     between_blocks = local.join(chosen, "node").where("root != chosen").selectExpr("root as a", "chosen as b")

@@ -1,4 +1,4 @@
-"""Graph and spatial operators against brute force, in one block and cut into many."""
+"""Graph and spatial operators against brute force, cut into few blocks and into many."""
 
 from __future__ import annotations
 
@@ -124,10 +124,9 @@ def test_nothing_is_reached_without_seeds(spark, edges_per_block):
         assert cheapest_paths(edges, frame(spark, "node string, cost long", [])).collect() == []
 
 
-def test_page_rank_across_blocks_with_dead_ends_and_a_trap(spark):
+def test_page_rank_with_dead_ends_and_a_trap(spark):
     edges = [*random_edges(3, 30, 50), ("n00", "trap1", 3), ("trap1", "trap2", 1), ("trap2", "trap1", 1)]
-    with blocks_of(spark, 25):
-        scores = importance.page_rank(frame(spark, "from_stop string, to_stop string, n_hops long", edges))
+    scores = importance.page_rank(frame(spark, "from_stop string, to_stop string, n_hops long", edges))
     assert dict(tuples(scores)) == pytest.approx(exact_page_rank(edges), rel=0.002)
 
 
@@ -136,9 +135,10 @@ def test_stop_rank_solves_its_equations(spark, medium_data):
     assert dict(tuples(importance.stop_rank(spark, medium_data))) == pytest.approx(exact_page_rank(segments), rel=0.002)
 
 
-def test_betweenness_is_exact_when_every_stop_is_an_origin(spark):
+@pytest.mark.parametrize("edges_per_block", [10, 100])
+def test_betweenness_is_exact_when_every_stop_is_an_origin(spark, edges_per_block):
     edges = [*random_edges(4, 14, 45), ("x", "y", 1), ("y", "z", 1)]
-    with blocks_of(spark, 100):
+    with blocks_of(spark, edges_per_block):
         scores = importance.betweenness(frame(spark, "from_stop string, to_stop string, median_seconds long", edges))
     assert dict(tuples(scores.where("is_exact"), "naptan_id", "estimated_paths")) == pytest.approx(
         exact_betweenness(edges), abs=1e-9
