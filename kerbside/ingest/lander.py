@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.functions.numbers import floor_div
 from kerbside.functions.text import filled
 from kerbside.ingest.messages import first_deliveries
 from kerbside.schemas import MESSAGES, TOPICS
@@ -33,8 +34,11 @@ def start_landing(
     and a restart repeats nothing. Payloads are not checked here; damaged ones are quarantined by the load.
     """
     wanted = messages.where(F.col("topic").isin(*TOPICS) & filled("payload"))
-    lines = first_deliveries(wanted, redelivery_horizon).selectExpr(
-        r"replace(replace(payload, '\r', ' '), '\n', ' ') as value", "topic", "partition_id as partition"
+    # Gathering neighbouring offsets gives few, full files, and still spreads a busy partition over many tasks.
+    lines = (
+        first_deliveries(wanted, redelivery_horizon)
+        .repartition("topic", "partition_id", floor_div(F.col("message_offset"), records_per_file))
+        .selectExpr(r"replace(replace(payload, '\r', ' '), '\n', ' ') as value", "topic", "partition_id as partition")
     )
     writer = lines.writeStream.format("text").partitionBy("topic", "partition")
     with state_on_disk(messages.sparkSession):

@@ -21,30 +21,33 @@ from kerbside.sources.topics import FolderTopics, Topics
 log = logging.getLogger(__name__)
 
 
-def publish(records: DataFrame, feed: Feed, topics: Topics, label: str) -> int:
+def publish(records: DataFrame, feed: Feed, topics: Topics, label: str | None = None) -> int:
     """Send records to the feed's topic, and report and return how many were sent."""
     n_sent = topics.publish(feed.topic, encode(records, feed), label)
     if n_sent:
-        log.info("%s: sent %d records to %s", label, n_sent, feed.topic)
+        log.info("sent %d records to %s", n_sent, feed.topic)
     else:
-        log.warning("%s: no new records for %s", label, feed.topic)
+        log.warning("no new records were collected for %s", feed.topic)
     return n_sent
 
 
+def _unpublished_stops(responses: DataFrame, topics: Topics) -> DataFrame:
+    """Each poll's stops, without those that an earlier start of the producer has sent."""
+    sent = topics.read([STOPS.topic]).selectExpr(
+        "headers.poll_id as sent_poll", "get_json_object(payload, '$.naptanId') as sent_stop"
+    )
+    return stop_records(responses).join(sent, F.expr("poll_id = sent_poll and naptanId <=> sent_stop"), "left_anti")
+
+
 def start_producer(
-    spark: SparkSession,
-    data_dir: str,
-    topics: Topics,
-    checkpoint_dir: str,
-    every: str | None = None,
-    start_label: str = "start",
+    spark: SparkSession, data_dir: str, topics: Topics, checkpoint_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Publish the stops among the responses in `data_dir`, then follow them for arrivals and statuses.
 
-    Stops hardly change, so they are sent once for each `start_label`. A restart with the same checkpoint
-    goes on with the first response that was not yet published.
+    Stops hardly change, so they are sent only at the start. A restart with the same checkpoint goes on with
+    the first response that was not yet published.
     """
-    publish(stop_records(read_for_json_work(spark, data_dir, RESPONSES)), STOPS, topics, start_label)
+    publish(_unpublished_stops(read_for_json_work(spark, data_dir, RESPONSES), topics), STOPS, topics)
 
     def publish_batch(responses: DataFrame, label: str) -> None:
         publish(arrival_records(responses), ARRIVALS, topics, label)
@@ -64,7 +67,7 @@ def _publish_and_read_back(records: DataFrame, feed: Feed, origin: list[str]) ->
     """Publish records to a new folder topic and decode what arrived, with the `origin` headers in front."""
     spark = records.sparkSession
     topics = FolderTopics(spark, new_folder(spark, "topics"))
-    publish(records, feed, topics, "all")
+    publish(records, feed, topics)
     headers = (F.col("headers")[name].cast(records.schema[name].dataType).alias(name) for name in origin)
     received = topics.read([feed.topic]).select(*headers, F.from_json("payload", wire_schema(feed)).alias("record"))
     return received.select(*origin, "record.*")

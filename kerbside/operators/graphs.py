@@ -29,8 +29,8 @@ from kerbside.sources.store import StoredTable
 EDGES_PER_BLOCK = 250_000
 EDGES_PER_BLOCK_SETTING = "spark.kerbside.graph.edgesPerBlock"
 
-# Even a small graph is shared among this many blocks, so that no task ever takes a whole one.
-MIN_BLOCKS = 4
+# Even a small graph is shared among this many blocks, so that there is no separate path for small input.
+MIN_BLOCKS = 2
 
 NODE = ["layer", "node"]
 

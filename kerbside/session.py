@@ -22,6 +22,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Let Spark drop the checkpoints of an iterative job once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Adaptive execution describes the plan anew after every stage, and iterative jobs repeat their code.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -36,8 +36,14 @@ def start_query(writer: DataStreamWriter, checkpoint_dir: str, every: str | None
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint_dir: str, every: str | None
 ) -> StreamingQuery:
-    """Call `handle` with each micro-batch and its label. A batch replayed after a failure keeps its label."""
-    writer = stream.writeStream.outputMode("update")
-    return start_query(
-        writer.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}")), checkpoint_dir, every
-    )
+    """Call `handle` with each micro-batch and its label. A batch replayed after a failure keeps its label.
+
+    Batch numbers start again with a new checkpoint, so the label also has the id that the checkpoint gives
+    its query. Otherwise new batches would be taken for ones that were already written.
+    """
+
+    def handle_labelled(batch: DataFrame, number: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"batch-{number}-{query_id}")
+
+    return start_query(stream.writeStream.outputMode("update").foreachBatch(handle_labelled), checkpoint_dir, every)

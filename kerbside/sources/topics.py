@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
@@ -19,12 +19,13 @@ from kerbside.sources.store import APPEND, StoredTable
 
 _RECEIVED = StructType([*MESSAGES.schema]).add("headers", MapType(TEXT, INTEGER))
 
-# `monotonically_increasing_id` keeps a row's number within its task in this many low bits.
-_ROW_NUMBER_BITS = 33
+# In a folder topic an offset is made of the numbers of the commit, the writing task and the row in that task.
+# Offsets are thus unique and grow from batch to batch, without any coordination, but they have gaps.
+_TASK_BITS, _ROW_BITS = 16, 26
 
 
 class Topics(Protocol):
-    def publish(self, topic: str, messages: DataFrame, label: str) -> int:
+    def publish(self, topic: str, messages: DataFrame, label: str | None = None) -> int:
         """Send a batch of messages, named by `label`, and return how many were sent."""
 
     def read(self, topics: Sequence[str] = TOPICS) -> DataFrame:
@@ -37,20 +38,20 @@ class Topics(Protocol):
 class FolderTopics:
     """One folder per topic. A batch appears whole or not at all, and only once per label."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, n_partitions: int = 4):
         self.spark = spark
         self.folder = folder
+        self.n_partitions = n_partitions
 
-    def publish(self, topic: str, messages: DataFrame, label: str) -> int:
+    def publish(self, topic: str, messages: DataFrame, label: str | None = None) -> int:
         log = self._log(topic)
         if log.has(label):
             return 0
-        row_number = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
         draft = log.new_draft()
         messages.select(
             F.lit(topic).alias("topic"),
-            F.spark_partition_id().cast("long").alias("partition_id"),
-            (row_number + (log.next_number() << _ROW_NUMBER_BITS)).alias("message_offset"),
+            (F.spark_partition_id() % self.n_partitions).cast("long").alias("partition_id"),
+            self._offset(log.next_number()).alias("message_offset"),
             F.current_timestamp().alias("produced_at"),
             "payload",
             "headers",
@@ -67,6 +68,13 @@ class FolderTopics:
         committed = f"{self.folder}/{{{','.join(topics)}}}/*-{APPEND}-*"
         return self.spark.readStream.schema(_RECEIVED).parquet(committed)
 
+    def _offset(self, commit: int) -> Column:
+        task = F.floor(F.spark_partition_id() / self.n_partitions)
+        row = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+        fits = (task < 1 << _TASK_BITS) & (row < 1 << _ROW_BITS)
+        offset = F.shiftleft(task + (commit << _TASK_BITS), _ROW_BITS) + row
+        return F.when(fits, offset).otherwise(F.raise_error("too many tasks, or rows in one task, for one batch"))
+
     def _log(self, topic: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{topic}", _RECEIVED)
 
@@ -82,7 +90,7 @@ class KafkaTopics:
         self.spark = spark
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def publish(self, topic: str, messages: DataFrame, label: str) -> int:
+    def publish(self, topic: str, messages: DataFrame, label: str | None = None) -> int:
         sent = Observation()
         records = to_kafka_records(messages, topic).observe(sent, F.count("*").alias("n"))
         records.write.format("kafka").options(**self.options).save()

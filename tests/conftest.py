@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.sql.codegen.cache.maxEntries": "3000",
             # An offset of 5:45 shows up any result that depends on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

@@ -37,8 +37,7 @@ def test_publishing_reports_what_was_sent_and_skips_empty_and_repeated_batches(s
 
 
 def test_the_producer_resumes_between_two_topics_of_a_batch(spark, awkward_data, tmp_path):
-    captured = read_arrow(awkward_data, RESPONSES).to_pylist()
-    early = [row for row in captured if row["feed"] == "stops" or row["response_id"] % 2]
+    early, late = in_random_parts(read_arrow(awkward_data, RESPONSES), 2)
     topics = FolderTopics(spark, str(tmp_path / "topics"))
 
     def produce() -> None:
@@ -47,12 +46,29 @@ def test_the_producer_resumes_between_two_topics_of_a_batch(spark, awkward_data,
     add_file(tmp_path, RESPONSES, early)
     with failing_commit("line-status"):
         produce()
-    add_file(tmp_path, RESPONSES, [row for row in captured if row not in early])
+    add_file(tmp_path, RESPONSES, late)
     produce()
     produce()
     assert_as_stated(sent_per_poll(topics.read()), awkward_data, "producer_stream")
 
 
+def test_two_producers_can_take_turns_on_the_same_topics(spark, tmp_path):
+    topics = FolderTopics(spark, str(tmp_path / "topics"))
+    for poll in (1, 2):
+        add_file(tmp_path / str(poll), RESPONSES, [{"poll_id": poll, "feed": "arrivals", "body": "[{}]"}])
+        query = start_producer(spark, f"{tmp_path}/{poll}", topics, f"{tmp_path}/checkpoint{poll}", every="1 second")
+        query.processAllAvailable()
+        query.stop()
+    assert_rows(sent_per_poll(topics.read()), [("arrivals", 1, 1), ("arrivals", 2, 1)])
+
+
+def test_many_tasks_share_the_few_partitions_of_a_topic_without_sharing_an_offset(spark, tmp_path):
+    topics = FolderTopics(spark, str(tmp_path), n_partitions=2)
+    publish(frame(spark, STOPS, [{}] * 100).repartition(9), STOPS, topics)
+    keys = set(tuples(topics.read(), "partition_id", "message_offset"))
+    assert (len(keys), {partition for partition, _ in keys}) == (100, {0, 1})
+
+
 def test_a_message_lands_once_across_batches_and_restarts(spark, awkward_data, tmp_path):
     landing = tmp_path / "landing"
     first, second = in_random_parts(read_arrow(awkward_data, MESSAGES), 2)

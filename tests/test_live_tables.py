@@ -50,7 +50,7 @@ def test_batches_and_failures_do_not_change_the_result(spark, awkward_data, tmp_
 
     def append_and_fail(table: StoredTable, *args) -> None:
         append(table, *args)
-        if table.path.endswith(result_folder) and table.has("batch-1"):
+        if table.path.endswith(result_folder) and table.commits()[-1].label.startswith("batch-1-"):
             raise OSError("stopped for the test")
 
     deliver()
