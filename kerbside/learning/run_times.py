@@ -1,7 +1,7 @@
 """How long a bus takes between two stops.
 
 Traffic stretches a run by a factor, so the logarithm is learned. That also keeps every prediction positive
-and close to the median. A segment that was never run is judged by its length.
+and close to the median. A segment that was never run is estimated from its length.
 """
 
 from __future__ import annotations

@@ -68,7 +68,7 @@ class _WholeLayers:
 class _CutLayers:
     """Blocks that cut through layers. Edges with a similar `place`, and then a similar source, share a block.
 
-    Nearby nodes tend to have similar names, so such ranges keep most paths inside a block and the steps few.
+    A `place` that most edges of a path have in common keeps the steps few.
     The news of all steps gathers in the scratch table `log`, so that no step rewrites what is already known.
     """
 

@@ -119,13 +119,13 @@ def proximity_links(points: DataFrame, within_m: float, crowded: int = CROWDED /
     while True:
         gap = _length(F.greatest(*_clearances(axis), F.lit(0.0)) for axis in AXES)
         samples_apart = _length(F.col(f"one.sample.{axis}") - F.col(f"other.sample.{axis}") for axis in AXES)
-        judged = checkpoint(
+        compared = checkpoint(
             pairs.where(gap <= reach)
             .withColumn("in_reach", samples_apart <= reach)
             .selectExpr("one.leader as a", "other.leader as b", "one.box as box_a", "other.box as box_b", "in_reach")
         )
-        links.append(judged.where("in_reach").select("a", "b").distinct())
-        undecided = judged.where("not in_reach").join(links[-1], ["a", "b"], "left_anti")
+        links.append(compared.where("in_reach").select("a", "b").distinct())
+        undecided = compared.where("not in_reach").join(links[-1], ["a", "b"], "left_anti")
         if undecided.isEmpty():
             return union_all(links)
 

@@ -45,26 +45,30 @@ def _ranked_run_times(hops: DataFrame) -> DataFrame:
     return with_ranks(histogram(hops, SEGMENT, "run_seconds"), SEGMENT, "run_seconds")
 
 
-def time_segments(hops: DataFrame) -> DataFrame:
-    """Each segment's number of hops and their mean, median and 90th percentile run time."""
-    return (
+def describe_segments(hops: DataFrame) -> DataFrame:
+    """Each segment's number of hops and lines, and its mean, median and 90th percentile run time."""
+    hops = checkpoint(hops.select(*SEGMENT, "line_id", "run_seconds"))
+    usage = hops.groupBy(*SEGMENT).agg(F.count("*").alias("n_hops"), F.count_distinct("line_id").alias("n_lines"))
+    times = (
         _ranked_run_times(hops)
         .groupBy(*SEGMENT)
         .agg(
-            F.sum("n").alias("n_hops"),
             mean("run_seconds").alias("avg_seconds"),
             quantile("run_seconds", 50).alias("median_seconds"),
             quantile("run_seconds", 90).alias("p90_seconds"),
         )
     )
+    return usage.join(times, SEGMENT)
 
 
-def describe_segments(hops: DataFrame) -> DataFrame:
-    """The run times of each segment together with the number of lines that use it."""
-    hops = checkpoint(hops.select(*SEGMENT, "line_id", "run_seconds"))
-    lines = hops.groupBy(*SEGMENT).agg(F.count_distinct("line_id").alias("n_lines"))
-    described = time_segments(hops).join(lines, SEGMENT)
-    return described.select(*SEGMENT, "n_hops", "n_lines", "avg_seconds", "median_seconds", "p90_seconds")
+def segment_graph(hops: DataFrame) -> DataFrame:
+    """The segments as edges for `operators.graphs`, as long as their median run time and placed with a line."""
+    counts = hops.groupBy(*SEGMENT, "run_seconds").agg(F.count("*").alias("n"), F.min("line_id").alias("line_id"))
+    return (
+        with_ranks(counts, SEGMENT, "run_seconds")
+        .groupBy(F.col("from_stop").alias("src"), F.col("to_stop").alias("dst"))
+        .agg(quantile("run_seconds", 50).alias("length"), F.min("line_id").alias("place"))
+    )
 
 
 def find_slow_hops(hops: DataFrame, min_hops: int = 5, spreads: int = 5, min_excess_seconds: int = 120) -> DataFrame:

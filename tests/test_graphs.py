@@ -139,7 +139,7 @@ def test_stop_rank_solves_its_equations(spark, medium_data):
 def test_betweenness_is_exact_when_every_stop_is_an_origin(spark, edges_per_block):
     edges = [*random_edges(4, 14, 45), ("x", "y", 1), ("y", "z", 1)]
     with blocks_of(spark, edges_per_block):
-        scores = importance.betweenness(frame(spark, "from_stop string, to_stop string, median_seconds long", edges))
+        scores = importance.betweenness(frame(spark, "src string, dst string, length long", edges))
     assert dict(tuples(scores.where("is_exact"), "naptan_id", "estimated_paths")) == pytest.approx(
         exact_betweenness(edges), abs=1e-9
     )
