@@ -1,8 +1,4 @@
-"""Where buses can take a passenger, and how quickly.
-
-The edges of a line are kept in one block of the graph, so a search needs about one step per change of line
-rather than one per stop.
-"""
+"""Where buses can take a passenger, and how quickly."""
 
 from __future__ import annotations
 
@@ -44,7 +40,7 @@ def connected_stops(calls: DataFrame) -> DataFrame:
 def quickest_hubs(calls: DataFrame) -> DataFrame:
     """Each stop's nearest hub by median run times, found by searching backward from all hubs at once."""
     calls = _settled(calls)
-    backward = segment_graph(find_hops(calls)).selectExpr("dst as src", "src as dst", "length", "place")
+    backward = segment_graph(find_hops(calls)).selectExpr("dst as src", "src as dst", "length")
     hubs = find_hubs(calls).selectExpr("naptan_id as node", "0L as cost", "naptan_id as origin")
     rides = cheapest_paths(backward, hubs).selectExpr("node as naptan_id", "origin as hub_id", "cost as travel_seconds")
     return calls.select("naptan_id").distinct().join(rides, "naptan_id", "left")
@@ -60,8 +56,8 @@ def earliest_arrivals(calls: DataFrame, setting_out_seconds: int = SETTING_OUT_S
     hops = checkpoint(
         find_hops(calls)
         .where(day == period_number("arrived_at", DAY))
-        .withColumns({"layer": day, "opens": departure, "closes": departure, "place": F.col("line_id")})
-        .selectExpr("layer", "place", "from_stop as src", "to_stop as dst", "opens", "closes", "run_seconds as length")
+        .withColumns({"layer": day, "opens": departure, "closes": departure})
+        .selectExpr("layer", "from_stop as src", "to_stop as dst", "opens", "closes", "run_seconds as length")
     )
     # One list entry per calendar day. Every hub on every such day is itself a row of the result.
     days = hops.select(F.collect_set("layer")).scalar()
@@ -90,7 +86,7 @@ def rides_from_busiest(arrivals: DataFrame) -> DataFrame:
 
     stop, line = "'stop ' || naptan_id", "'line ' || line_id"
     boarding, alighting = f"{stop}, {line}, 1L", f"{line}, {stop}, 0L"
-    edges = served.selectExpr("line_id as place", f"stack(2, {boarding}, {alighting}) as (src, dst, length)")
+    edges = served.selectExpr("naptan_id as place", f"stack(2, {boarding}, {alighting}) as (src, dst, length)")
     rides = cheapest_paths(edges, origin.selectExpr(f"{stop} as node", "0L as cost"))
     return stops.join(rides, F.expr(f"node = {stop}"), "left").select(
         "naptan_id", origin.scalar().alias("origin_id"), F.col("cost").cast("int").alias("n_rides")

@@ -68,8 +68,9 @@ class _WholeLayers:
 class _CutLayers:
     """Blocks that cut through layers. Edges with a similar `place`, and then a similar source, share a block.
 
-    A `place` that most edges of a path have in common keeps the steps few.
-    The news of all steps gathers in the scratch table `log`, so that no step rewrites what is already known.
+    Names that begin with an area code keep most paths inside a block, and a few steps are then enough. At
+    worst a path takes one step per edge. The news of all steps gathers in the scratch table `log`, so that
+    no step rewrites what is already known.
     """
 
     def __init__(self, edges: DataFrame, starts: DataFrame, n_blocks: int):

@@ -62,13 +62,9 @@ def describe_segments(hops: DataFrame) -> DataFrame:
 
 
 def segment_graph(hops: DataFrame) -> DataFrame:
-    """The segments as edges for `operators.graphs`, as long as their median run time and placed with a line."""
-    counts = hops.groupBy(*SEGMENT, "run_seconds").agg(F.count("*").alias("n"), F.min("line_id").alias("line_id"))
-    return (
-        with_ranks(counts, SEGMENT, "run_seconds")
-        .groupBy(F.col("from_stop").alias("src"), F.col("to_stop").alias("dst"))
-        .agg(quantile("run_seconds", 50).alias("length"), F.min("line_id").alias("place"))
-    )
+    """The segments as edges from `src` to `dst`, whose `length` is their median run time."""
+    edges = _ranked_run_times(hops).groupBy(*SEGMENT).agg(quantile("run_seconds", 50))
+    return edges.toDF("src", "dst", "length")
 
 
 def find_slow_hops(hops: DataFrame, min_hops: int = 5, spreads: int = 5, min_excess_seconds: int = 120) -> DataFrame:
