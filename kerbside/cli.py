@@ -45,7 +45,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load whatever has landed into the raw tables."""
     deployment = _deployment(spark, args)
     deployment.load(args.landing)
-    deployment.loader.ledger().orderBy(["run_at", "topic"], ascending=[False, True]).show(_ROWS_SHOWN)
+    deployment.loader.ledger().orderBy(["run_at", "topic"], ascending=[False, True]).show(_ROWS_SHOWN, False)
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -69,7 +69,10 @@ class FeedLoader:
         log.info("%s: loaded the files of %s", label, self.feed.topic)
 
     def _sort_lines(self, lines: DataFrame) -> str:
-        """Parse the lines once, into a draft with a folder for each outcome."""
+        """Parse the lines once, into a draft with a folder for each outcome.
+
+        The folders share one set of columns. Each table's schema picks its own when it is read.
+        """
         outcome = F.when(F.isnull("problem"), "loaded").when(F.col("line_text").rlike(r"\S"), "rejected")
         checked = decode(lines, "line_text", self.feed.schema).withColumns(
             {"outcome": outcome.otherwise("blank"), "line_text": F.when(F.isnotnull("problem"), F.col("line_text"))}
