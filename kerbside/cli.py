@@ -36,9 +36,7 @@ def produce(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the topics' messages as newline-delimited JSON files."""
-    _deployment(spark, args).land(
-        every=args.every, records_per_file=args.records_per_file, redelivery_horizon=args.redelivery_horizon
-    )
+    _deployment(spark, args).land(every=args.every, records_per_file=args.records_per_file)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,7 +112,6 @@ def _parser() -> argparse.ArgumentParser:
     add(on_deployment, "--kafka", metavar="SERVERS", help="keep the topics in Kafka instead of folders")
     add([produce, land], "--every", metavar="INTERVAL", help='keep running, with a batch every "60 seconds" or so')
     add([land], "--records-per-file", type=int, default=RECORDS_PER_FILE)
-    add([land], "--redelivery-horizon", metavar="INTERVAL", help='forget message keys after "7 days" or so')
     add([load], "--landing", help="load this landing folder instead of the installation's own")
     add([freshness], "--as-of", type=_utc_time, help="ISO 8601 time of the check; now by default")
     return parser

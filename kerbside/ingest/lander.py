@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.functions.numbers import floor_div
 from kerbside.functions.text import filled
-from kerbside.ingest.messages import first_deliveries
-from kerbside.schemas import MESSAGES, TOPICS
+from kerbside.schemas import MESSAGE_KEY, MESSAGES, TOPICS
+from kerbside.sources.deliveries import DeliveryLog
 from kerbside.sources.inputs import stream_table
-from kerbside.sources.landing import read_lines
+from kerbside.sources.landing import read_lines, write_lines
 from kerbside.sources.scratch import new_folder
-from kerbside.sources.streams import start_query, state_on_disk
+from kerbside.sources.streams import start_batches
 
 # About 80 MB of arrival records. Files of a few dozen records work too, but make the load list millions.
 RECORDS_PER_FILE = 100_000
@@ -25,29 +24,28 @@ def start_landing(
     checkpoint_dir: str,
     records_per_file: int = RECORDS_PER_FILE,
     every: str | None = None,
-    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     """Write each message of a stream once, as one line, to the folder of its topic and partition.
 
     A file is closed at `records_per_file` lines or at the end of the `every` interval, whichever comes first.
-    Spark's file sink logs a batch's files only when all are complete, so readers never see a partial file
-    and a restart repeats nothing. Payloads are not checked here; damaged ones are quarantined by the load.
+    Payloads are not checked here; damaged ones are quarantined by the load.
     """
-    wanted = messages.where(F.col("topic").isin(*TOPICS) & filled("payload"))
-    # Gathering neighbouring offsets gives few, full files, and still spreads a busy partition over many tasks.
-    lines = (
-        first_deliveries(wanted, redelivery_horizon)
-        .repartition("topic", "partition_id", floor_div(F.col("message_offset"), records_per_file))
-        .selectExpr(r"replace(replace(payload, '\r', ' '), '\n', ' ') as value", "topic", "partition_id as partition")
-    )
-    writer = lines.writeStream.format("text").partitionBy("topic", "partition")
-    with state_on_disk(messages.sparkSession):
-        return start_query(writer.options(path=landing_dir, maxRecordsPerFile=records_per_file), checkpoint_dir, every)
-
-
-def land_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    deliveries = DeliveryLog(messages.sparkSession, f"{checkpoint_dir}/deliveries")
+
+    def land(batch: DataFrame, label: str) -> None:
+        deliveries.record(batch, label)
+        lines = deliveries.first_deliveries(batch, label).selectExpr(
+            "topic", "partition_id", r"replace(replace(payload, '\r', ' '), '\n', ' ') as line_text"
+        )
+        write_lines(lines, landing_dir, label, records_per_file)
+
+    wanted = messages.where(F.col("topic").isin(*TOPICS) & filled("payload")).select(*MESSAGE_KEY, "payload")
+    return start_batches(wanted, land, f"{checkpoint_dir}/progress", every)
+
+
+def land_topics(spark: SparkSession, data_dir: str, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
     """Land all messages of the three topics, and return the lines of the landed files."""
     folder = new_folder(spark, "lander")
     messages = stream_table(spark, data_dir, MESSAGES)
-    start_landing(messages, f"{folder}/landing", f"{folder}/checkpoint").awaitTermination()
+    start_landing(messages, f"{folder}/landing", f"{folder}/checkpoint", records_per_file).awaitTermination()
     return read_lines(spark, f"{folder}/landing")

@@ -10,11 +10,9 @@ from pyspark.sql.types import StructField, StructType, VariantType
 
 from kerbside.functions.json_text import parse_object
 from kerbside.operators.shaping import with_costly_column
-from kerbside.schemas import ARRIVALS, INTEGER, MESSAGES, NUMBER, TEXT, TIME, Feed
+from kerbside.schemas import ARRIVALS, INTEGER, MESSAGE_KEY, MESSAGES, NUMBER, TEXT, TIME, Feed
 from kerbside.sources.inputs import read_table
 
-MESSAGE_KEY = ["topic", "partition_id", "message_offset"]
-
 _ENCODING_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -88,20 +86,9 @@ def good_records(rows: DataFrame, text: str, feed: Feed, keep: Collection[str] =
     return decoded.where("problem is null").select(*keep, *feed.columns)
 
 
-def first_deliveries(messages: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
-    """Each message once, however often it is delivered.
-
-    A stream remembers the key of every message for that. Where redeliveries are known to stop after some
-    time, a horizon such as "7 days" bounds the state; messages later than that are then dropped.
-    """
-    if redelivery_horizon is None:
-        return messages.dropDuplicates(MESSAGE_KEY)
-    return messages.withWatermark("produced_at", redelivery_horizon).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-
-
 def decode_topic(messages: DataFrame, feed: Feed) -> DataFrame:
     """One row per message of the feed's topic, with times left as text. All fields of a bad one are NULL."""
-    once = first_deliveries(messages.where(F.col("topic") == feed.topic))
+    once = messages.where(F.col("topic") == feed.topic).dropDuplicates(MESSAGE_KEY)
     return decode(once, "payload", wire_schema(feed)).selectExpr(
         "partition_id",
         "message_offset",

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import floor_div
 from kerbside.functions.text import blank_to_null
-from kerbside.ingest.messages import MESSAGE_KEY, decode
+from kerbside.ingest.messages import decode
 from kerbside.operators.sequences import running_total, runs
 from kerbside.operators.shaping import union_all
-from kerbside.schemas import FEEDS, LANDED_FILES, MESSAGES
+from kerbside.schemas import FEEDS, LANDED_FILES, MESSAGE_KEY, MESSAGES
 from kerbside.sources.inputs import read_for_json_work, read_table
 from kerbside.sources.landing import archived_lines, non_blank_lines
 from kerbside.sources.scratch import checkpoint, new_folder

@@ -124,7 +124,8 @@ RESPONSES = Table(
     ),
 )
 
-# One row per delivery of a message; topic, partition and offset identify the message.
+# One row per delivery of a message, and the columns that identify the message.
+MESSAGE_KEY = ["topic", "partition_id", "message_offset"]
 MESSAGES = Table(
     name="topic_messages",
     schema=_schema(topic=TEXT, partition_id=INTEGER, message_offset=INTEGER, produced_at=TIME, payload=TEXT),

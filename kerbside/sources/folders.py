@@ -43,5 +43,6 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a folder a name that is still free. Nothing is ever overwritten."""
     file_system, located = _locate(spark, path)
     _, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(located, target):
         raise OSError(f"cannot rename {path} to {new_path}")

@@ -1,28 +1,50 @@
-"""The landing folder: newline-delimited JSON files, in one folder per topic and partition.
+"""The landing folder: newline-delimited JSON files under `topics/TOPIC/partition=N/`.
 
-Two layouts are read. A sink connector writes `topics/TOPIC/partition=N/NAME.json`. The library's own landing
-job writes `topic=TOPIC/partition=N/` through Spark's file sink, whose log says which files are complete.
+It can be filled by a sink connector, by the library's own landing job, or from an archive of such files.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.sources import folders
 
-_SINK_PATH = r"/topic=([^/]+)/partition=(-?\d+)/[^/]+$"
+
+def write_lines(lines: DataFrame, landing_dir: str, label: str, records_per_file: int) -> None:
+    """Land a batch of `line_text`, in a folder named `label` under each `topic` and `partition_id`.
+
+    The files are written elsewhere and their folders renamed into place, so readers see only complete files.
+    A batch that is written again fills in just the partitions that it had not reached.
+    """
+    spark = lines.sparkSession
+    draft = f"{landing_dir}/drafts/{uuid.uuid4().hex}"
+    # The rebalance gathers a partition's lines into few files, and splits one that is too large for a task.
+    writer = lines.hint("rebalance", "topic", "partition_id").write.partitionBy("topic", "partition_id")
+    writer.option("maxRecordsPerFile", records_per_file).text(draft)
+
+    for topic in _values_of("topic", spark, draft):
+        for partition in _values_of("partition_id", spark, f"{draft}/topic={topic}"):
+            target = f"{landing_dir}/topics/{topic}/partition={partition}/{label}"
+            if not folders.exists(spark, target):
+                folders.rename(spark, f"{draft}/topic={topic}/partition_id={partition}", target)
 
 
-def _in_sink_path(group: int) -> Column:
-    return F.regexp_extract("_metadata.file_path", _SINK_PATH, group)
+def _values_of(column: str, spark: SparkSession, folder: str) -> list[str]:
+    """The values for which a folder has a `column=value` folder."""
+    prefix = f"{column}="
+    return [name.removeprefix(prefix) for name in folders.names_in(spark, folder) if name.startswith(prefix)]
 
 
 def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every line that the landing job has written, with the topic and partition of its folder."""
-    return spark.read.text(landing_dir, lineSep="\n").select(
-        _in_sink_path(1).alias("topic"),
-        _in_sink_path(2).cast("long").alias("partition_id"),
+    """Every landed line, with the topic and partition of its folder."""
+    roots = [root for root in [f"{landing_dir}/topics"] if folders.exists(spark, root)]
+    folder = r".*/topics/([^/]+)/partition=(-?\d+)/"
+    return spark.read.text(roots, lineSep="\n", recursiveFileLookup=True).select(
+        F.regexp_extract("_metadata.file_path", folder, 1).alias("topic"),
+        F.regexp_extract("_metadata.file_path", folder, 2).cast("long").alias("partition_id"),
         F.col("value").alias("line_text"),
     )
 
@@ -30,12 +52,8 @@ def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 def stream_lines(spark: SparkSession, landing_dir: str, topic: str) -> DataFrame:
     """The `file_path` and `line_text` of every line of a topic, from all its partitions, as files appear."""
     # By default the file source passes over a file that is a week older than the newest it has seen.
-    reader = spark.readStream.options(lineSep="\n", maxFileAge="36500d")
-    if folders.exists(spark, f"{landing_dir}/_spark_metadata"):
-        # The sink's log is honoured only when reading from its root. A filter on the path skips whole files.
-        lines = reader.text(landing_dir).where(_in_sink_path(1) == topic)
-    else:
-        lines = reader.text(f"{landing_dir}/topics/{topic}/partition=*", recursiveFileLookup=True)
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    lines = reader.text(f"{landing_dir}/topics/{topic}/partition=*", lineSep="\n", recursiveFileLookup=True)
     return lines.selectExpr("_metadata.file_path", "value as line_text")
 
 

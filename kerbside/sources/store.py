@@ -76,7 +76,6 @@ class CommitFolder:
         name = f"{self.next_number():06d}-{mode}-{label or uuid.uuid4().hex}"
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        folders.create(self.spark, self.path)
         folders.rename(self.spark, draft, f"{self.path}/{name}")
 
 

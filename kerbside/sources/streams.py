@@ -3,47 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from kerbside.session import defaulting
-
-# State that is never expired outgrows the heap, so it is kept on disk and only its changes are uploaded.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """The settings under which to start a stateful query, unless the session has chosen its own."""
-    return defaulting(spark, _STATE_ON_DISK)
-
-
-def start_query(writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
-    """Start a query that runs a batch `every` interval, such as "60 seconds", until it is stopped.
-
-    Without an interval it notes what input is there when it starts, processes exactly that, and ends.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint_dir: str, every: str | None
 ) -> StreamingQuery:
-    """Call `handle` with each micro-batch and its label. A batch replayed after a failure keeps its label.
+    """Call `handle` with a micro-batch and its label `every` interval, such as "60 seconds", until stopped.
 
-    Batch numbers start again with a new checkpoint, so the label also has the id that the checkpoint gives
-    its query. Otherwise new batches would be taken for ones that were already written.
+    Without an interval the query notes what input is there when it starts, processes exactly that, and ends.
+
+    A batch that is replayed after a failure keeps its label. Batch numbers start again with a new checkpoint,
+    so the label also has the id that the checkpoint gives its query. Otherwise new batches would be taken for
+    ones that were already written.
     """
 
     def handle_labelled(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"batch-{number}-{query_id}")
 
-    return start_query(stream.writeStream.outputMode("update").foreachBatch(handle_labelled), checkpoint_dir, every)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(handle_labelled).trigger(**trigger)
+    return writer.start(checkpointLocation=checkpoint_dir)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.text import filled, present
 from kerbside.functions.times import HOUR, QUARTER_HOUR, period_number, period_start
-from kerbside.ingest.messages import MESSAGE_KEY, first_deliveries, good_records
+from kerbside.ingest.messages import good_records
 from kerbside.operators.joins import only_keys
 from kerbside.operators.ranking import first_places
-from kerbside.schemas import ARRIVALS, MESSAGES
+from kerbside.schemas import ARRIVALS, MESSAGE_KEY, MESSAGES
+from kerbside.sources.deliveries import DeliveryLog
 from kerbside.sources.inputs import read_for_json_work, stream_table
-from kerbside.sources.scratch import new_folder
+from kerbside.sources.scratch import checkpoint, new_folder
 from kerbside.sources.store import KeyedTable, StoredTable
 from kerbside.streaming.live_table import LiveTable
 from kerbside.warehouse.marts import REPORT_LENGTH
@@ -21,40 +22,44 @@ _QUARTERS_PER_WINDOW = HOUR // QUARTER_HOUR
 
 
 class LineWindows(LiveTable):
-    """Arrival messages and their waits per line and quarter hour, straight from the topic.
+    """Totals of arrival messages and their waits per line and quarter hour, straight from the topic.
 
-    Spark's state holds the message keys and the running totals; each batch upserts the totals that changed.
+    A batch adds its own totals to the stored ones of the quarter hours that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, redelivery_horizon: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.redelivery_horizon = redelivery_horizon
+        self.deliveries = DeliveryLog(spark, f"{folder}/deliveries")
         self.table = KeyedTable(
             spark,
             f"{folder}/windows",
-            "line_id string, window_start timestamp, n_messages long, avg_wait_seconds double, max_wait_seconds long",
+            """line_id string, window_start timestamp, n_messages long,
+               n_waits long, total_wait_seconds double, max_wait_seconds long""",
             key=["line_id", "window_start"],
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        delivery = [*MESSAGE_KEY, "produced_at"]
-        records = good_records(messages, "payload", ARRIVALS, keep=delivery).where(present("timestamp"))
-        return (
-            first_deliveries(records.select(*delivery, "lineId", "timestamp", "timeToStation"), self.redelivery_horizon)
-            .groupBy(F.col("lineId").alias("line_id"), period_start("timestamp", QUARTER_HOUR).alias("window_start"))
-            .agg(
-                F.count("*").alias("n_messages"),
-                F.avg("timeToStation").alias("avg_wait_seconds"),
-                F.max("timeToStation").alias("max_wait_seconds"),
-            )
-        )
+        return messages.where(F.col("topic") == ARRIVALS.topic)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        if self.table.log.has(label):
-            # Spark saves its state only as a batch is computed, so a replayed one has to run all the same.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(batch, label)
+        self.deliveries.record(batch, label)
+        records = good_records(batch, "payload", ARRIVALS, keep=MESSAGE_KEY).where(present("timestamp"))
+        terms = records.select(
+            *MESSAGE_KEY,
+            F.col("lineId").alias("line_id"),
+            period_start("timestamp", QUARTER_HOUR).alias("window_start"),
+            F.lit(1).alias("n_messages"),
+            F.isnotnull("timeToStation").cast("int").alias("n_waits"),
+            F.col("timeToStation").cast("double").alias("total_wait_seconds"),
+            F.col("timeToStation").alias("max_wait_seconds"),
+        )
+        new = checkpoint(self._add_up(self.deliveries.first_deliveries(terms, label)))
+        stored = self.table.read(new.select("window_start"))
+        self.table.upsert(self._add_up(stored.unionByName(new)), label)
+
+    def _add_up(self, terms: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n_messages", "n_waits", "total_wait_seconds"))
+        return terms.groupBy(*self.table.key).agg(*sums, F.max("max_wait_seconds").alias("max_wait_seconds"))
 
 
 class BusiestStations(LiveTable):
@@ -101,7 +106,9 @@ class BusiestStations(LiveTable):
 def stream_line_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Live arrival messages and their mean wait per line and quarter hour."""
     job = LineWindows(spark, folder or new_folder(spark, "line-windows"))
-    return job.catch_up(read_for_json_work(spark, data_dir, MESSAGES, stream=True))
+    return job.catch_up(read_for_json_work(spark, data_dir, MESSAGES, stream=True)).selectExpr(
+        *job.table.key, "n_messages", "try_divide(total_wait_seconds, n_waits) as avg_wait_seconds", "max_wait_seconds"
+    )
 
 
 def stream_busiest_stations(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from kerbside.ingest.lander import start_landing
 from kerbside.ingest.loader import Loader
 from kerbside.ingest.producer import publish, sent_per_poll, start_producer
 from kerbside.schemas import ARRIVALS, LANDED_FILES, MESSAGES, RESPONSES, STATUSES, STOPS
+from kerbside.sources import folders
+from kerbside.sources.deliveries import DeliveryLog
 from kerbside.sources.inputs import stream_table
 from kerbside.sources.landing import read_lines, unpack_archive
 from kerbside.sources.topics import FolderTopics
@@ -77,19 +80,41 @@ def test_a_message_lands_once_across_batches_and_restarts(spark, awkward_data, t
         messages = stream_table(spark, str(tmp_path), MESSAGES)
         start_landing(messages, str(landing), str(tmp_path / "checkpoint"), records_per_file=10).awaitTermination()
 
-    assert max(file.read_bytes().count(b"\n") for file in landing.glob("topic=*/partition=*/part-*")) == 10
-    (landing / "topic=arrivals/partition=0/part-unfinished.txt").write_text("left by a task that died")
+    assert max(file.read_bytes().count(b"\n") for file in landing.glob("topics/*/partition=*/*/part-*")) == 10
     assert_as_stated(read_lines(spark, str(landing)), awkward_data, "land_topics")
 
 
-def test_redeliveries_within_a_horizon_are_dropped(spark, tmp_path):
-    message = {"topic": "arrivals", "partition_id": 0, "message_offset": 0, "produced_at": at(0), "payload": "a"}
-    add_file(tmp_path, MESSAGES, [message])
-    add_file(tmp_path, MESSAGES, [message, message | {"message_offset": 1, "payload": "b"}])
-    messages = stream_table(spark, str(tmp_path), MESSAGES, files_per_batch=1)
-    landing = str(tmp_path / "landing")
-    start_landing(messages, landing, str(tmp_path / "checkpoint"), redelivery_horizon="1 day").awaitTermination()
-    assert_rows(read_lines(spark, landing), [("arrivals", 0, "a"), ("arrivals", 0, "b")])
+def test_landing_resumes_after_a_stop_between_two_partitions(spark, awkward_data, tmp_path):
+    landing, rename = tmp_path / "landing", folders.rename
+
+    def land() -> None:
+        messages = stream_table(spark, awkward_data, MESSAGES)
+        start_landing(messages, str(landing), str(tmp_path / "checkpoint")).awaitTermination()
+
+    def rename_until_one_has_landed(*args) -> None:
+        if (landing / "topics").exists():
+            raise OSError("stopped for the test")
+        rename(*args)
+
+    with patch.object(folders, "rename", rename_until_one_has_landed), pytest.raises(Exception, match="stopped"):
+        land()
+    assert read_lines(spark, str(landing)).select("topic", "partition_id").distinct().count() == 1
+    land()
+    assert_as_stated(read_lines(spark, str(landing)), awkward_data, "land_topics")
+
+
+def test_the_delivery_log_tells_every_offset_and_partition_apart(spark, tmp_path):
+    log, seen = DeliveryLog(spark, str(tmp_path)), set()
+    batches = {
+        "first": [(0, 0), (0, 0), (0, 63), (0, -1), (0, 2**62)],
+        "second": [(0, 63), (1, 63), (0, 64), (0, 31), (0, 32)],
+        "third": [(0, offset) for offset in [*range(-2, 130), 2**62, 2**62 + 1]],
+    }
+    for label, keys in batches.items():
+        messages = frame(spark, MESSAGES, [("arrivals", *key) for key in keys])
+        log.record(messages, label)
+        assert_rows(log.first_deliveries(messages, label).select("partition_id", "message_offset"), set(keys) - seen)
+        seen.update(keys)
 
 
 class Site:

@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from kerbside.schemas import ARRIVALS, LANDED_FILES, MESSAGES, STATUSES
+from kerbside.sources.inputs import stream_table
 from kerbside.sources.store import StoredTable
 from kerbside.streaming import disruptions, predictions, staging, vehicles, windows
 from tests.support import (
@@ -18,6 +19,7 @@ from tests.support import (
     failing_commit,
     in_random_parts,
     read_arrow,
+    stated_result,
 )
 
 # Each job, the tables that it reads as streams, and the folder of its result.
@@ -64,6 +66,16 @@ def test_batches_and_failures_do_not_change_the_result(spark, awkward_data, tmp_
     assert_as_stated(run(), awkward_data, job.__name__)
 
 
+def test_one_run_can_take_its_input_in_several_batches(spark, awkward_data, tmp_path):
+    for part in in_random_parts(read_arrow(awkward_data, MESSAGES), 2) * 2:
+        add_file(tmp_path, MESSAGES, part)
+    job = windows.LineWindows(spark, str(tmp_path / "job"))
+    totals = job.catch_up(stream_table(spark, str(tmp_path), MESSAGES, files_per_batch=1))
+    columns = ["line_id", "window_start", "n_messages"]
+    assert len(job.deliveries.commits()) == 4
+    assert_rows(totals.select(columns), stated_result(awkward_data, "stream_line_windows").select(columns))
+
+
 def reading(seen: float, expected: float = 0) -> dict:
     keys = {"id": "p", "vehicleId": "V", "lineId": "L", "naptanId": "S"}
     return keys | {"timestamp": at(seen), "expectedArrival": at(expected)}
