@@ -50,8 +50,8 @@ def start_producer(
     publish(_unpublished_stops(read_for_json_work(spark, data_dir, RESPONSES), topics), STOPS, topics)
 
     def publish_batch(responses: DataFrame, label: str) -> None:
-        publish(arrival_records(responses), ARRIVALS, topics, label)
-        publish(status_records(responses), STATUSES, topics, label)
+        records = {ARRIVALS: arrival_records(responses), STATUSES: status_records(responses)}
+        side_by_side(spark, (partial(publish, rows, feed, topics, label) for feed, rows in records.items()))
 
     responses = read_for_json_work(spark, data_dir, RESPONSES, stream=True)
     return start_batches(responses, publish_batch, checkpoint_dir, every)

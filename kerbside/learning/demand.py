@@ -68,6 +68,7 @@ def forecast_hours(
         .withColumn("amount", F.col("weight") * F.col("num_arrivals"))
     )
     totals = [_by_hour_of_day("amount").alias("hourly"), F.sum("amount").alias("total")]
+    # Each day has a weight of its own, so the distinct weights add up to the weighted number of days on record.
     network = past.select(F.struct(*totals, F.sum_distinct("weight").alias("days"))).scalar()
 
     days = F.col("network.days")

@@ -8,7 +8,8 @@ from kerbside.ingest.lander import start_landing
 from kerbside.ingest.loader import Loader
 from kerbside.ingest.producer import start_producer
 from kerbside.plans.release import MartReleases, publish_models
-from kerbside.quality.suite import run_checks
+from kerbside.quality.checks import run_checks
+from kerbside.quality.suite import DECLARED_CHECKS
 from kerbside.schemas import FEEDS
 from kerbside.sources.scratch import new_folder
 from kerbside.sources.store import StoredTable
@@ -53,7 +54,8 @@ class Deployment:
 
     def build(self) -> None:
         """Release the marts and write the report of their data tests."""
-        self.quality_report.replace(run_checks(publish_models(self.raw_tables(), self.marts.path)))
+        models = publish_models(self.raw_tables(), self.marts.path)
+        self.quality_report.replace(run_checks(models, DECLARED_CHECKS))
 
     def run(self, data_dir: str) -> None:
         """Take all responses that are new through every step."""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import seconds_between
+from kerbside.operators.shaping import union_all
 
 UNIQUE = "unique"
 NOT_NULL = "not_null"
@@ -18,8 +19,9 @@ ACCEPTED_VALUES = "accepted_values"
 
 @dataclass(frozen=True)
 class Check:
-    """A test of one column. NULL fails only `not_null`; the empty string is a value like any other."""
+    """A test of one column of a model. NULL fails only `not_null`; the empty string is a value like any other."""
 
+    model: str
     column: str
     name: str
     accepted: tuple[str, ...] = ()
@@ -34,7 +36,7 @@ class Check:
             broken = ~F.col("value").isin(*self.accepted)
         else:
             raise ValueError(f"unknown check {self.name!r}")
-        return (F.col("column_name") == self.column) & broken
+        return (F.col("model") == self.model) & (F.col("column_name") == self.column) & broken
 
     def failures(self) -> Column:
         """The aggregate over `value_counts` that counts failures: rows for `not_null`, else distinct values."""
@@ -42,31 +44,31 @@ class Check:
         return F.coalesce(F.sum(F.when(self.is_violated(), weight)), F.lit(0))
 
 
-def value_counts(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """How often each value occurs in each checked column: one scan and one shuffle for all checks."""
-    columns = list(dict.fromkeys(check.column for check in checks))
-    as_text = rows.select(*(F.col(name).cast("string") for name in columns))
-    values = as_text.unpivot([], columns, "column_name", "value")
-    return values.groupBy("column_name", "value").agg(F.count("*").alias("n_records"))
+def value_counts(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """How often each value occurs in each checked column: one scan of each model and one shuffle in all."""
 
+    def values_of(model: str) -> DataFrame:
+        columns = sorted({check.column for check in checks if check.model == model})
+        as_text = models[model].select(F.lit(model).alias("model"), *(F.col(name).cast("string") for name in columns))
+        return as_text.unpivot("model", columns, "column_name", "value")
 
-def bad_values(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    values = union_all(map(values_of, sorted({check.model for check in checks})))
+    return values.groupBy("model", "column_name", "value").agg(F.count("*").alias("n_records"))
+
+
+def bad_values(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """The values that break any of the checks, with how many rows have each."""
     violated = F.array_contains(F.array(*(check.is_violated() for check in checks)), True)
-    return value_counts(rows, checks).where(violated).withColumnRenamed("value", "bad_value")
+    return value_counts(models, checks).where(violated).withColumnRenamed("value", "bad_value")
 
 
-def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its number of `failures`, also when there are no rows to check."""
+def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """One row per check with its `failures`. All checks are in one plan, so a failing one stops no other."""
     results = (
-        F.struct(
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.name).alias("check_name"),
-            check.failures().alias("failures"),
-        )
-        for check in checks
+        F.struct(F.lit(check.model), F.lit(check.column), F.lit(check.name), check.failures()) for check in checks
     )
-    return value_counts(rows, checks).agg(F.array(*results).alias("results")).select(F.inline("results"))
+    report = value_counts(models, checks).agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return report.toDF("model", "column_name", "check_name", "failures").withColumn("passed", F.col("failures") == 0)
 
 
 def rows_with_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

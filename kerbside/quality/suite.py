@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,36 +15,38 @@ from kerbside.quality.checks import (
     UNIQUE,
     Check,
     bad_values,
-    count_failures,
     rate_freshness,
     rows_with_nulls,
+    run_checks,
 )
-from kerbside.schemas import ARRIVALS, STATUSES, STOPS
+from kerbside.schemas import ARRIVALS, FEEDS, STATUSES, STOPS
 from kerbside.sources.inputs import read_table
 from kerbside.warehouse.marts import dim_lines, mart_models, staging_models
 from kerbside.warehouse.staging import read_raw_tables, stage_once, stg_arrivals
 
 
-def _primary_key(column: str) -> list[Check]:
-    return [Check(column, UNIQUE), Check(column, NOT_NULL)]
+def _primary_key(model: str, column: str) -> list[Check]:
+    return [Check(model, column, UNIQUE), Check(model, column, NOT_NULL)]
 
 
 ARRIVAL_VALUE_CHECKS = [
-    Check("direction", ACCEPTED_VALUES, ("inbound", "outbound")),
-    Check("mode_name", ACCEPTED_VALUES, ("bus",)),
+    Check("stg_arrivals", "direction", ACCEPTED_VALUES, ("inbound", "outbound")),
+    Check("stg_arrivals", "mode_name", ACCEPTED_VALUES, ("bus",)),
 ]
 
-DECLARED_CHECKS = {
-    "stg_arrivals": [*_primary_key("trip_id"), *ARRIVAL_VALUE_CHECKS],
-    "stg_line_status": _primary_key("line_id"),
-    "stg_stoppoints": _primary_key("naptan_id"),
-    "fct_arrivals": _primary_key("trip_id"),
-    "dim_lines": [*_primary_key("line_id"), Check("line_name", NOT_NULL)],
-    "dim_stoppoints": _primary_key("naptan_id"),
-    "busiest_stations": _primary_key("station_name"),
-    "time_to_station": _primary_key("trip_id"),
-    "active_stops": _primary_key("naptan_id"),
-}
+DECLARED_CHECKS = [
+    *_primary_key("stg_arrivals", "trip_id"),
+    *ARRIVAL_VALUE_CHECKS,
+    *_primary_key("stg_line_status", "line_id"),
+    *_primary_key("stg_stoppoints", "naptan_id"),
+    *_primary_key("fct_arrivals", "trip_id"),
+    *_primary_key("dim_lines", "line_id"),
+    Check("dim_lines", "line_name", NOT_NULL),
+    *_primary_key("dim_stoppoints", "naptan_id"),
+    *_primary_key("busiest_stations", "station_name"),
+    *_primary_key("time_to_station", "trip_id"),
+    *_primary_key("active_stops", "naptan_id"),
+]
 
 # The raw arrival columns on which staging, the joins and the freshness rating depend.
 ESSENTIAL_ARRIVAL_COLUMNS = ["id", "naptanId", "lineId", "timing_source", "timing_read"]
@@ -60,16 +62,6 @@ class QualityError(Exception):
     """Some data tests failed."""
 
 
-def _labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
-
-
-def run_checks(models: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]] = DECLARED_CHECKS) -> DataFrame:
-    """One row per check with its failures. All checks are in one plan, so a failing one stops no other."""
-    results = _labelled("model", {model: count_failures(models[model], checks[model]) for model in checks})
-    return results.withColumn("passed", F.col("failures") == 0)
-
-
 def require_passed(report: DataFrame) -> None:
     """Raise a `QualityError` that names every failed check of a report."""
     failed = report.where("not passed").collect()
@@ -80,19 +72,17 @@ def require_passed(report: DataFrame) -> None:
 
 def rate_sources(arrivals: DataFrame, statuses: DataFrame, as_of: Sequence[datetime]) -> DataFrame:
     """The freshness of raw arrivals and statuses. Stops are sent rarely and are exempt."""
-    return _labelled(
-        "source_table",
-        {
-            ARRIVALS.name: rate_freshness(arrivals, "timing_source", as_of, WARN_AFTER, ERROR_AFTER),
-            STATUSES.name: rate_freshness(statuses, "created", as_of, WARN_AFTER, ERROR_AFTER),
-        },
+    sources = [(ARRIVALS, arrivals, "timing_source"), (STATUSES, statuses, "created")]
+    return union_all(
+        rate_freshness(rows, column, as_of, WARN_AFTER, ERROR_AFTER).select(F.lit(feed.name).alias("source_table"), "*")
+        for feed, rows, column in sources
     )
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models and run every declared check on them. `require_passed` turns failures into an error."""
     staged = stage_once(read_raw_tables(spark, data_dir))
-    return run_checks({**staging_models(staged), **mart_models(staged)})
+    return run_checks({**staging_models(staged), **mart_models(staged)}, DECLARED_CHECKS)
 
 
 def enforce_quality(spark: SparkSession, data_dir: str) -> None:
@@ -108,15 +98,9 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: Sequence[datetim
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that occur more than once in the raw tables and in the line dimension."""
     raw = read_raw_tables(spark, data_dir)
-    return _labelled(
-        "model",
-        {
-            ARRIVALS.name: bad_values(raw.arrivals, [Check("id", UNIQUE)]),
-            STATUSES.name: bad_values(raw.statuses, [Check("id", UNIQUE)]),
-            STOPS.name: bad_values(raw.stops, [Check("naptanId", UNIQUE)]),
-            "dim_lines": bad_values(dim_lines(spark, data_dir), [Check("line_id", UNIQUE)]),
-        },
-    )
+    models = {feed.name: rows for feed, rows in zip(FEEDS, raw)} | {"dim_lines": dim_lines(spark, data_dir)}
+    keys = {ARRIVALS.name: "id", STATUSES.name: "id", STOPS.name: "naptanId", "dim_lines": "line_id"}
+    return bad_values(models, [Check(model, column, UNIQUE) for model, column in keys.items()])
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +110,5 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directions and modes of staged arrivals that are not among the accepted ones."""
-    return bad_values(stg_arrivals(spark, data_dir, "direction", "mode_name"), ARRIVAL_VALUE_CHECKS)
+    models = {"stg_arrivals": stg_arrivals(spark, data_dir, "direction", "mode_name")}
+    return bad_values(models, ARRIVAL_VALUE_CHECKS).drop("model")

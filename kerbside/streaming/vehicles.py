@@ -12,7 +12,7 @@ from kerbside.operators.ranking import keep_first
 from kerbside.operators.sequences import with_chain_start
 from kerbside.schemas import ARRIVALS, WITHDRAWN
 from kerbside.sources.inputs import stream_table
-from kerbside.sources.scratch import new_folder
+from kerbside.sources.scratch import checkpoint, new_folder
 from kerbside.sources.store import KeyedTable
 from kerbside.streaming.live_table import LiveTable
 from kerbside.warehouse.staging import stg_stoppoints
@@ -72,8 +72,8 @@ class VehicleSessions(LiveTable):
         )
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        pieces = _merge_spells(batch.withColumn("spell", period_number("first_seen", self.gap_seconds)))
-        touched = batch.select("vehicle_id")
+        pieces = checkpoint(_merge_spells(batch.withColumn("spell", period_number("first_seen", self.gap_seconds))))
+        touched = pieces.select("vehicle_id")
         spells = self.table.read(touched).unionByName(pieces)
         chained = with_chain_start(spells, ["vehicle_id"], ("first_seen", "last_seen"), self.gap_seconds, "spell")
         self.table.synchronise(_merge_spells(chained), label, keys=touched)

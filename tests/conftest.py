@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # Any plan with a cross join then fails, also one that the optimiser arrives at by itself.
+            "spark.sql.crossJoin.enabled": "false",
             # An offset of 5:45 shows up any result that depends on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.plans.release import MartReleases, publish_marts
 from kerbside.quality import suite
-from kerbside.quality.checks import NOT_NULL, UNIQUE, Check, ColumnTypeError, rate_freshness
+from kerbside.quality.checks import NOT_NULL, UNIQUE, Check, ColumnTypeError, rate_freshness, run_checks
 from kerbside.quality.dimension_audits import rare_spellings
 from kerbside.schemas import ARRIVALS, STATUSES, STOPS
 from kerbside.sources.inputs import read_table
@@ -103,7 +103,7 @@ def test_failed_checks_are_all_reported_and_signalled(spark, data):
 
 def test_unique_counts_values_and_not_null_counts_rows(spark):
     rows = frame(spark, "key string", [("a",), ("a",), ("a",), ("",), ("",), (None,), (None,), (None,), ("A",)])
-    report = suite.run_checks({"m": rows}, {"m": [Check("key", UNIQUE), Check("key", NOT_NULL)]})
+    report = run_checks({"m": rows}, [Check("m", "key", UNIQUE), Check("m", "key", NOT_NULL)])
     assert_rows(report, [("m", "key", "unique", 2, False), ("m", "key", "not_null", 3, False)])
 
 
