@@ -6,7 +6,10 @@ It can be filled by a sink connector, by the library's own landing job, or from
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+from pyarrow import RecordBatch
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,16 +80,17 @@ def unpack_archive(files: DataFrame, landing_dir: str) -> None:
     """
     root_uri = folders.full_uri(files.sparkSession, landing_dir).replace("s3a://", "s3://", 1)
 
-    def write_files(batches):
-        from pyarrow.fs import FileSystem
-
+    def write_files(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
         file_system, root = FileSystem.from_uri(root_uri)
         for batch in batches:
             for folder in batch["folder"].unique():
                 file_system.create_dir(f"{root}/{folder}")
             for folder, name, text in zip(*batch.columns):
-                with file_system.open_output_stream(f"{root}/{folder}/{name}", compression=None) as file:
+                # A task can die halfway or run twice, so a file gets its name only when it is complete.
+                hidden = f"{root}/{folder}/.{uuid.uuid4().hex}"
+                with file_system.open_output_stream(hidden) as file:
                     file.write(text.as_buffer() or b"\n")
+                file_system.move(hidden, f"{root}/{folder}/{name}")
         return iter(())
 
     folder = F.format_string("topics/%s/partition=%d", F.url_encode("topic"), "partition_id")

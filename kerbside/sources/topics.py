@@ -23,6 +23,9 @@ _RECEIVED = StructType([*MESSAGES.schema]).add("headers", MapType(TEXT, INTEGER)
 # Offsets are thus unique and grow from batch to batch, without any coordination, but they have gaps.
 _TASK_BITS, _ROW_BITS = 16, 26
 
+# `monotonically_increasing_id` counts the rows of each task up from a multiple of this.
+_IDS_PER_TASK = 1 << 33
+
 
 class Topics(Protocol):
     def publish(self, topic: str, messages: DataFrame, label: str | None = None) -> int:
@@ -70,7 +73,7 @@ class FolderTopics:
 
     def _offset(self, commit: int) -> Column:
         task = F.floor(F.spark_partition_id() / self.n_partitions)
-        row = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+        row = F.monotonically_increasing_id() % _IDS_PER_TASK
         fits = (task < 1 << _TASK_BITS) & (row < 1 << _ROW_BITS)
         offset = F.shiftleft(task + (commit << _TASK_BITS), _ROW_BITS) + row
         return F.when(fits, offset).otherwise(F.raise_error("too many tasks, or rows in one task, for one batch"))

@@ -126,7 +126,8 @@ def test_nothing_is_reached_without_seeds(spark, edges_per_block):
 
 def test_page_rank_with_dead_ends_and_a_trap(spark):
     edges = [*random_edges(3, 30, 50), ("n00", "trap1", 3), ("trap1", "trap2", 1), ("trap2", "trap1", 1)]
-    scores = importance.page_rank(frame(spark, "from_stop string, to_stop string, n_hops long", edges))
+    segments = frame(spark, "from_stop string, to_stop string, n_hops long", edges)
+    scores = importance.page_rank(segments, relative_error=0.002)
     assert dict(tuples(scores)) == pytest.approx(exact_page_rank(edges), rel=0.002)
 
 
