@@ -54,6 +54,12 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
 
     Every job runs to its end even if another fails; the first failure is raised afterwards.
     """
+
+    def in_session(job: Callable[[], Result]) -> Result:
+        # A new thread has no active session, and Spark looks some things up there, such as data sources.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return job()
+
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(inheritable_thread_target(spark)(in_session), job) for job in jobs]
     return [future.result() for future in futures]

@@ -89,6 +89,8 @@ class KafkaTopics:
     Staging keeps one row per key, so the models are not affected.
     """
 
+    FORMAT = "kafka"
+
     def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
@@ -96,14 +98,14 @@ class KafkaTopics:
     def publish(self, topic: str, messages: DataFrame, label: str | None = None) -> int:
         sent = Observation()
         records = to_kafka_records(messages, topic).observe(sent, F.count("*").alias("n"))
-        records.write.format("kafka").options(**self.options).save()
+        records.write.format(self.FORMAT).options(**self.options).mode("append").save()
         return sent.get["n"]
 
     def read(self, topics: Sequence[str] = TOPICS) -> DataFrame:
-        return from_kafka_records(self.spark.read.load(format="kafka", **self._subscription(topics)))
+        return from_kafka_records(self.spark.read.load(format=self.FORMAT, **self._subscription(topics)))
 
     def subscribe(self, topics: Sequence[str] = TOPICS) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.load(format="kafka", **self._subscription(topics)))
+        return from_kafka_records(self.spark.readStream.load(format=self.FORMAT, **self._subscription(topics)))
 
     def _subscription(self, topics: Sequence[str]) -> dict[str, str]:
         return {"subscribe": ",".join(topics), "startingOffsets": "earliest", "includeHeaders": "true", **self.options}
