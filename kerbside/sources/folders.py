@@ -5,44 +5,55 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
 def create(spark: SparkSession, folder: str) -> None:
-    file_system, located = _locate(spark, folder)
+    file_system, located = locate(spark, folder)
     file_system.mkdirs(located)
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, which means the same on every machine."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    file_system, located = _locate(spark, folder)
+    file_system, located = locate(spark, folder)
     if not file_system.exists(located):
         return []
     return [entry.getPath().getName() for entry in file_system.listStatus(located)]
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file under a name that is still free."""
+    file_system, located = locate(spark, path)
+    stream = file_system.create(located, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.getContentSummary(located).getLength()
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a folder a name that is still free. Nothing is ever overwritten."""
-    file_system, located = _locate(spark, path)
-    _, target = _locate(spark, new_path)
+    file_system, located = locate(spark, path)
+    _, target = locate(spark, new_path)
     file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(located, target):
         raise OSError(f"cannot rename {path} to {new_path}")

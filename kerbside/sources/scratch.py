@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.session import side_by_side
+from kerbside.session import defaulting, side_by_side
+from kerbside.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writes rows to a scratch table and returns that table.
+Keep = Callable[[DataFrame], DataFrame]
+
+# Once rows are in a table, nothing reads the shuffles that led to them again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_shipped_to: set[str] = set()
+_shipping = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -53,6 +69,39 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     This costs a little more than `checkpoint`, but readers can skip columns and the planner sees the true
     size. It suits rows that several later jobs read.
     """
-    path = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, "rows"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with defaulting(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """Offer a `scratch_table` for intermediate rows, whose tables are removed when the block ends."""
+    folder = new_folder(spark, "work")
+    file_system, made = folders.locate(spark, folder)
+    file_system.mkdirs(made)
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system.delete(made, True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's modules to the executors, once, so that they need not have it installed."""
+    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
+    with _shipping:
+        # A package that is no folder was submitted as an archive, which the executors have too.
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        path = f"{new_folder(spark, 'code')}.zip"
+        folders.write_file(spark, path, content.getvalue())
+        context.addPyFile(folders.full_uri(spark, path))
+        _shipped_to.add(context.applicationId)
