@@ -92,11 +92,11 @@ def label_causes(notices: DataFrame, min_texts: int = 2) -> DataFrame:
         _with_phrases(texts, F.col("reason")).withColumn("is_stated", F.lit(False))
     )
     merit = [F.desc("is_stated"), (F.col("count") * F.pow("n_words", 2)).desc(), "phrase"]
-    topics = keep_first(lookup(mentions, causes, "phrase"), ["text_id"], merit).selectExpr("text_id", "phrase as topic")
+    topics = keep_first(lookup(mentions, causes, "phrase", hot=True), ["text_id"], merit).selectExpr("text_id", "phrase as topic")
 
     labelled = checkpoint(lookup(notices, topics, "text_id", "left").fillna(UNEXPLAINED, ["topic"]).drop("text_id"))
     sizes = labelled.groupBy("topic").agg(F.count("*").alias("topic_size"))
-    return lookup(labelled, sizes, "topic").select(*labelled.columns, "topic_size")
+    return lookup(labelled, sizes, "topic", hot=True).select(*labelled.columns, "topic_size")
 
 
 def learn_severity_from_reason(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:

@@ -75,7 +75,7 @@ class KeyedRegression:
         """Add the `estimate`."""
         rows = rows.withColumn("estimate", self._shared_estimate())
         for effects in self.effects.values():
-            rows = lookup(rows, effects, effects.columns[:-1], "left")
+            rows = lookup(rows, effects, effects.columns[:-1], "left", hot=True)
             rows = rows.withColumn("estimate", F.col("estimate") + F.zeroifnull("effect")).drop("effect")
         return rows
 

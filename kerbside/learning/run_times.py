@@ -35,7 +35,7 @@ def hop_examples(hops: DataFrame, raw_statuses: DataFrame, stops: DataFrame) ->
     positions = stops.where(is_located()).select("naptan_id", F.struct("latitude", "longitude"))
     hops = with_severity_at(hops.drop("vehicle_id"), raw_statuses, "left_at")
     for end in SEGMENT:
-        hops = lookup(hops, positions.toDF(end, f"{end}_at"), end, "left")
+        hops = lookup(hops, positions.toDF(end, f"{end}_at"), end, "left", hot=True)
     examples = with_conditions(hops, "left_at", great_circle_m(F.col("from_stop_at"), F.col("to_stop_at")))
     label = F.log(F.col("run_seconds") / TYPICAL_HOP_SECONDS)
     return checkpoint(examples.withColumn("label", label).drop("from_stop_at", "to_stop_at"))

@@ -12,24 +12,27 @@ from kerbside.functions.text import present
 from kerbside.functions.times import HOUR, period_number
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "inner", hot: bool = False
+) -> DataFrame:
     """Join rows to a dimension that has one row per key, and add its other columns. NULL matches nothing.
 
     Dimensions grow with the data, so no broadcast is forced. Spark broadcasts one that is under its size
     threshold; beyond that it shuffles, and adaptive execution splits the partitions of hot keys. But it will
-    not split a join that shares its shuffle with a grouping on the same key, just before or after it. The
-    second, redundant condition gives the join a shuffle of its own, so that it can always be split.
+    not split a join that shares its shuffle with a grouping on the same key, just before or after it. So where
+    one key may be `hot`, a second, redundant condition gives the join a shuffle of its own.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     theirs = [f"_{key}_in_dimension" for key in keys]
     conditions = [F.col(own) == F.col(their) for own, their in zip(keys, theirs)]
-    conditions.append(F.array(keys[0]) == F.array(theirs[0]))
+    if hot:
+        conditions.append(F.array(keys[0]) == F.array(theirs[0]))
     return rows.join(dimension.withColumnsRenamed(dict(zip(keys, theirs))), conditions, how).drop(*theirs)
 
 
 def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match some row of `keys` in all of its columns."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi")
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi", hot=True)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -106,4 +109,4 @@ def asof_join(rows: DataFrame, changes: DataFrame, key: str, at: str, since: str
         .join(openings, [key, "_hour"], "left")
         .select(key, at, F.coalesce("_latest", "_opening").alias("_answer"))
     )
-    return lookup(rows, answers, [key, at], "left").select(*rows.columns, "_answer.*")
+    return lookup(rows, answers, [key, at], "left", hot=True).select(*rows.columns, "_answer.*")

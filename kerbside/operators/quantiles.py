@@ -62,7 +62,7 @@ def wide_range_quantiles(
 
     within_band = F.sum("n").over(Window.partitionBy(*keys, "_band").orderBy(value))
     return (
-        lookup(banded, deciding, [*keys, "_band"])
+        lookup(banded, deciding, [*keys, "_band"], hot=True)
         .withColumn("n_up_to", F.col("n_before") + within_band)
         .groupBy(*keys)
         .agg(*(quantile(value, percent).alias(name) for name, percent in percents.items()))

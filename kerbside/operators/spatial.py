@@ -73,7 +73,7 @@ def nearest_neighbours(points: DataFrame, k: int, within_m: float, crowded: int
     )
     others = F.slice(F.filter("shortlist", lambda entry: entry["id"] != F.col("id")), 1, k)
     return (
-        lookup(points, shortlists, _POSITION)
+        lookup(points, shortlists, _POSITION, hot=True)
         .select("id", F.posexplode(others).alias("pos", "other"))
         .selectExpr("id", "pos + 1 as nearness", "other.id as neighbour_id", "other.distance_m")
     )
@@ -112,7 +112,7 @@ def proximity_links(points: DataFrame, within_m: float, crowded: int = CROWDED /
     side = reach / 1.75
     placed = points.withColumns(cartesian()).withColumn("box", _cell(side).cast("array<double>"))
     cells = placed.groupBy("box").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-    members = checkpoint(_subdivide(lookup(placed, cells, "box"), side, crowded))
+    members = checkpoint(_subdivide(lookup(placed, cells, "box", hot=True), side, crowded))
     links = [members.selectExpr("id as a", "leader as b")]
 
     pairs = _neighbouring_boxes(_boxes(members), reach, side)
@@ -132,7 +132,7 @@ def proximity_links(points: DataFrame, within_m: float, crowded: int = CROWDED /
         side /= 4
         open_points = only_keys(members, undecided.select(F.explode(F.array("box_a", "box_b")).alias("box")))
         sizes = open_points.groupBy("box").agg(F.count("*").alias("n"))
-        members = checkpoint(_subdivide(lookup(open_points, sizes, "box"), side, crowded))
+        members = checkpoint(_subdivide(lookup(open_points, sizes, "box", hot=True), side, crowded))
         parts = _boxes(members)
         pairs = undecided.join(parts.selectExpr("parent as box_a", "part as one"), "box_a").join(
             parts.selectExpr("parent as box_b", "part as other"), "box_b"

@@ -54,7 +54,7 @@ def disputed_stops(raw_stops: DataFrame) -> DataFrame:
     versions = rename(raw_stops, STOPS, STOP_NAMES).distinct()
     staged = stage_stops(raw_stops).select("naptan_id", position.alias("staged_position"))
     return (
-        lookup(versions, staged, "naptan_id")
+        lookup(versions, staged, "naptan_id", hot=True)
         .groupBy("naptan_id")
         .agg(
             F.count("*").alias("n_versions"),

@@ -72,7 +72,7 @@ def inventory_fields(responses: DataFrame) -> DataFrame:
         )
     )
     totals = counts.where("field_name is null").selectExpr("feed", "n_values as n_objects")
-    return lookup(counts.where("field_name is not null"), totals, "feed").selectExpr(
+    return lookup(counts.where("field_name is not null"), totals, "feed", hot=True).selectExpr(
         "feed", "field_name", "json_type", "n_values", "n_values / n_objects as share", "first_seen", "last_seen"
     )
 
@@ -122,8 +122,8 @@ def measure_latency(raw: DataFrame) -> DataFrame:
 def count_join_losses(staged: FeedTables) -> DataFrame:
     """Per line, the staged arrivals that find no status or no stop. Arrivals are counted before the joins."""
     pairs = staged.arrivals.groupBy("line_id", "naptan_id").agg(F.count("*").alias("n"))
-    pairs = lookup(pairs, staged.statuses.selectExpr("line_id", "true as has_status"), "line_id", "left")
-    pairs = lookup(pairs, staged.stops.selectExpr("naptan_id", "true as has_stop"), "naptan_id", "left")
+    pairs = lookup(pairs, staged.statuses.selectExpr("line_id", "true as has_status"), "line_id", "left", hot=True)
+    pairs = lookup(pairs, staged.stops.selectExpr("naptan_id", "true as has_stop"), "naptan_id", "left", hot=True)
     return pairs.groupBy("line_id").agg(
         F.expr("sum(n) as n_staged"),
         F.expr("sum(if(has_status, 0, n)) as n_without_status"),

@@ -47,7 +47,7 @@ def overlapping_lines(arrivals: DataFrame, lines_per_tile: int = LINES_PER_TILE)
         .where("count > 1")
         .select("naptan_id", F.ceil(F.col("count") / lines_per_tile).alias("n_groups"))
     )
-    members = lookup(lookup(served, shared_stops, "naptan_id"), sizes, "line_id").withColumn(
+    members = lookup(lookup(served, shared_stops, "naptan_id", hot=True), sizes, "line_id", hot=True).withColumn(
         "group", F.pmod(F.xxhash64("line_id"), F.col("n_groups"))
     )
 

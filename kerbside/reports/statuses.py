@@ -83,7 +83,7 @@ def severity_then_and_now(arrivals: DataFrame, raw_statuses: DataFrame) -> DataF
     columns = ["trip_id", "line_id", "trip_timestamp"]
     then = with_severity_at(arrivals.select(columns), raw_statuses, "trip_timestamp")
     now = stage_statuses(raw_statuses).selectExpr("line_id", "status_severity as severity_now")
-    return lookup(then, now, "line_id", "left").selectExpr(
+    return lookup(then, now, "line_id", "left", hot=True).selectExpr(
         *columns, "status_severity as severity_then", "valid_from as status_since", "severity_now"
     )
 

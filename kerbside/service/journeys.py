@@ -124,7 +124,7 @@ def usual_routes(calls: DataFrame, stops_per_chunk: int = STOPS_PER_CHUNK) -> Da
         patterns = leaders.join(next_chunk, [*ROUTE, "journey"], "left")
 
     totals = chunks.where("chunk_no = 0").groupBy(*ROUTE).agg(F.count("*").alias("n_journeys"))
-    places = lookup(chunks, leaders.join(totals, ROUTE), [*ROUTE, "journey"]).select(
+    places = lookup(chunks, leaders.join(totals, ROUTE), [*ROUTE, "journey"], hot=True).select(
         "*", F.posexplode("stops").alias("pos", "naptan_id")
     )
     stop_no = (F.col("chunk_no") * stops_per_chunk + F.col("pos") + 1).cast("int")
@@ -147,7 +147,7 @@ def _stop_chunks(calls: DataFrame, stops_per_chunk: int) -> DataFrame:
 
     within_leg = F.row_number().over(Window.partitionBy(*WORKING, "leg").orderBy("arrived_at", "call_id"))
     return (
-        lookup(_with_leg(calls.drop("direction")), legs, [*WORKING, "leg"])
+        lookup(_with_leg(calls.drop("direction")), legs, [*WORKING, "leg"], hot=True)
         .withColumn("place", F.col("n_before") + within_leg - 1)
         .groupBy(*ROUTE, "journey", F.expr(f"place div {stops_per_chunk} as chunk_no"))
         .agg(F.sort_array(F.collect_list(F.struct("place", "naptan_id")))["naptan_id"].alias("stops"))

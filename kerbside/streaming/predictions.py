@@ -60,7 +60,7 @@ def first_slips(raw: DataFrame, after_seconds: int = ALERT_AFTER_SECONDS) -> Dat
     """Per prediction, its first reading that expects the bus `after_seconds` or more later than the first did."""
     first_expected = F.min(F.struct("timestamp", "expectedArrival"))["expectedArrival"]
     promises = usable_rows(raw).groupBy("id").agg(first_expected.alias("first_expected"))
-    slipped = lookup(readings(raw, "naptanId"), promises, "id").where(
+    slipped = lookup(readings(raw, "naptanId"), promises, "id", hot=True).where(
         micros_between("first_expected", "expectedArrival") >= after_seconds * MICROS
     )
     return keep_first(slipped, ["id"], ["timestamp"]).selectExpr(

@@ -46,7 +46,7 @@ class VehiclePositions(LiveTable):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         latest = keep_first(batch, self.table.key, self.table.prefer)
-        self.table.upsert(lookup(latest, self.stops, "naptan_id", "left"), label)
+        self.table.upsert(lookup(latest, self.stops, "naptan_id", "left", hot=True), label)
 
 
 class VehicleSessions(LiveTable):

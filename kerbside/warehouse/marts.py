@@ -39,18 +39,18 @@ def _status_facts(statuses: DataFrame) -> DataFrame:
 
 def with_status(arrivals: DataFrame, statuses: DataFrame) -> DataFrame:
     """The arrivals whose line has a status, with that status."""
-    return lookup(arrivals, _status_facts(statuses), "line_id")
+    return lookup(arrivals, _status_facts(statuses), "line_id", hot=True)
 
 
 def with_stop_and_status(staged: FeedTables) -> DataFrame:
     """The arrivals whose line has a status and whose stop is known, with both."""
-    return lookup(with_status(staged.arrivals, staged.statuses), staged.stops, "naptan_id")
+    return lookup(with_status(staged.arrivals, staged.statuses), staged.stops, "naptan_id", hot=True)
 
 
 def with_status_if_any(arrivals: DataFrame, statuses: DataFrame) -> DataFrame:
     """All arrivals with their line's status. `line_id` is that of the status, so NULL if there is none."""
     known = _status_facts(statuses).withColumn("known_line_id", F.col("line_id"))
-    return lookup(arrivals, known, "line_id", "left").drop("line_id").withColumnRenamed("known_line_id", "line_id")
+    return lookup(arrivals, known, "line_id", "left", hot=True).drop("line_id").withColumnRenamed("known_line_id", "line_id")
 
 
 def at_severity(rows: DataFrame, severity: int = DISRUPTED) -> DataFrame:
