@@ -75,6 +75,8 @@ class Encoder:
         texts = texts.to_pylist()
         data, text_starts = b"".join(texts), offsets_of(np.fromiter(map(len, texts), np.int64, len(texts)))
         cuts = _safe_cuts(data, self._byte_kinds)
+        # What follows a text's last byte belongs to the next text and justifies no cut.
+        cuts[text_starts[1:] - 1] = False
         cuts[text_starts] = True
         cuts = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]

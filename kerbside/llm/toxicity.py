@@ -27,7 +27,7 @@ PREFIX_BYTES = range(3, 9)
 _EXPLAINED = 0.35
 
 _SLICE_BYTES = 1 << 20
-_UNICODE_PUNCTUATION = re.compile("[ -¿ -⁯　-〿]")
+_UNICODE_PUNCTUATION = re.compile("[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
 
 
 @dataclass(frozen=True)

@@ -36,7 +36,7 @@ def odd_docs(first_id: int = 9000) -> list[Doc]:
     """NULLs, blanks, repeated rows and ids, unusual characters and two very long texts."""
     rng = random.Random(first_id)
     shared, long = " ".join(prose(rng, 70)), prose(rng, 120_000)
-    texts = [None, "", " \t\n\v\f\r", "one", "ONE", "a b   🚌\x00 <|endoftext|>", "w" * 5000, " ".join(long)]
+    texts = [None, "", " \t\n\v\f\r", "one", "ONE", "a\u00a0b \u2003 🚌\x00 <|endoftext|>", "w" * 5000, " ".join(long)]
     texts.append("\n".join(long[:-2000]))
     docs = list(enumerate(texts, first_id))
     twice, other = (first_id + 20, shared), (first_id + 20, " ".join(prose(rng, 70)))
