@@ -1,27 +1,29 @@
 """Scoring texts for toxicity, after their disguised words have been restored.
 
-An insult is no milder for standing in a long text, so the classifier is a noisy-or: each *cue*, a word or the start
-of a word, has its own chance of making a text toxic, wherever it stands. Cues and chances are learned from labelled
-documents alone; there is no built-in word list.
+An insult is no milder for standing in a long text, so the classifier is a noisy-or: each *cue* has its own chance of
+making a text toxic. A cue is that a *stem*, a word or the start of one, occurs anywhere in the text. Or, for stems that
+also have harmless uses, it is that the stem is *prominent*: it occurs in several forms, and densely. Cues and chances
+are learned from labelled documents alone; there is no built-in word list.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.batches import Batches, computed, map_batches, run_bounds, slices, utf8
+from kerbside.llm.batches import Batches, computed, map_batches, offsets_of, run_bounds, slices, utf8
 from kerbside.llm.deobfuscation import CharacterModel, restored_text
 from kerbside.llm.words import NO_PUNCTUATION, Words, span_hashes
 from kerbside.sources.scratch import workspace
 
 PREFIX_BYTES = range(3, 9)
+PROMINENT_SHARE = 1 / 200
 
 # A toxic text counts this much less in the choice of further cues for each cue that it already has.
 _EXPLAINED = 0.35
@@ -32,7 +34,10 @@ _UNICODE_PUNCTUATION = re.compile("[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`cues` are sorted hashes with their `chances`; `leak` is the chance that a text without any is toxic."""
+    """Sorted `cues` with their `chances`; `leak` is the chance that a text without any is toxic.
+
+    A cue is a stem's hash, with the lowest bit set if the stem must be prominent.
+    """
 
     characters: CharacterModel
     cues: np.ndarray
@@ -40,14 +45,12 @@ class ToxicityModel:
     leak: float
 
     def score(self, batch: pa.RecordBatch) -> pa.Array:
-        texts, cues = _Features(self.characters.restore(batch["text"])).found(self.cues)
+        texts, cues = _found(self.characters.restore(batch["text"]), self.cues)
         log_clean = np.bincount(texts, np.log1p(-self.chances)[cues], len(batch))
         return pa.array(1 - (1 - self.leak) * np.exp(log_clean))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_cues: int = 4096
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_cues: int = 4096) -> ToxicityModel:
     """Count a character model over all `docs`, and learn cues from up to `max_examples` of those with `labels`.
 
     The examples are drawn by a hash of `doc_id`; only their texts are inputs. Labels with a NULL `doc_id` or `toxic`
@@ -63,18 +66,23 @@ def fit_toxicity(
     with workspace(docs.sparkSession) as keep:
         examples = keep(distinct.select("toxic", restored_text(distinct, characters).cast("binary").alias("text")))
         n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-        counts = map_batches(examples, _count_features, "feature long, n long, n_toxic long")
-        counts = keep(counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where("n > 1"))
+        counts = keep(
+            map_batches(examples, _count_features, "feature long, n long, n_toxic long")
+            .groupBy("feature")
+            .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+            .where("n > 1")
+        )
         candidates = _candidates(counts, (n_toxic + 0.5) / (n_examples + 1), max_cues)
         table = map_batches(examples, _presence, "toxic boolean, bits binary", cues=candidates).toArrow()
-        # Among so many features, some go with the toxic texts by chance. A cue must be less likely than that.
-        least_evidence = math.log(counts.count() + 1)
+        # Among so many features of its kind, some go with the toxic texts by chance. A cue must be less likely.
+        n_of_kind = counts.agg(*(F.count_if(F.col("feature").bitwiseAND(1) == kind) for kind in (0, 1))).first()
+        least_evidence = np.log1p(n_of_kind)[candidates & 1]
 
     bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(len(table), -(-len(candidates) // 8))
     rows, columns = np.nonzero(bits)
     entries, places = np.nonzero(np.unpackbits(bits[rows, columns, None], axis=1))
     texts, features, toxic = rows[entries], 8 * columns[entries] + places, table["toxic"].to_numpy()
-    chosen = _choose_cues(texts, features, toxic, len(candidates), least_evidence)
+    chosen = _choose_cues(texts, features, toxic, least_evidence)
     chances, leak = _fit_chances(texts[chosen[features]], features[chosen[features]], toxic, len(candidates))
     return ToxicityModel(characters, candidates[chosen], chances[chosen], leak)
 
@@ -87,30 +95,38 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") ->
     return docs.withColumn(name, computed(docs.sparkSession, model.score, "double", text=utf8("text")))
 
 
-class _Features:
-    """The hashes of each distinct word of some texts and of its prefixes."""
-
-    def __init__(self, texts: list[bytes]):
-        self._words = words = Words(pa.array(map(_folded, texts), pa.binary()), NO_PUNCTUATION)
-        self._numbers, examples = words.numbered()
-        # The space after a word tells the whole word from the start of a longer one.
-        starts, sizes = words.starts[examples], words.ends[examples] - words.starts[examples] + 1
-        lengths = [sizes, *(np.minimum(sizes, length) for length in PREFIX_BYTES)]
-        self.hashes = np.column_stack([span_hashes(words.data, starts, length) for length in lengths]).view(np.int64)
-
-    def found(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and the position of one of the sorted cues that it has."""
-        positions = np.searchsorted(cues, self.hashes)
-        return self.pairs(np.where(np.append(cues, 0)[positions] == self.hashes, positions, -1))
-
-    def pairs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and a feature, given a number for each of `hashes` or -1 to leave it out."""
-        wanted = np.flatnonzero((numbers >= 0).any(axis=1)[self._numbers])
-        texts = np.searchsorted(self._words.bounds, wanted, side="right") - 1
-        features = numbers[self._numbers[wanted]]
-        pairs = np.sort(((texts[:, None] << 32) | features)[features >= 0])
-        pairs = pairs[run_bounds(pairs)[:-1]]
-        return pairs >> 32, pairs & 0xFFFFFFFF
+def _features(texts: list[bytes], among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and a possible cue that it has; if asked, only for stems `among` some."""
+    words = Words(pa.array(map(_folded, texts), pa.binary()), NO_PUNCTUATION)
+    forms, examples = words.numbered()
+    starts, sizes = words.starts[examples], words.ends[examples] - words.starts[examples]
+    # A whole word is hashed with the space after it, and has as prefixes only those that are shorter.
+    lengths = [sizes + 1, *(np.minimum(sizes, length) for length in PREFIX_BYTES)]
+    stems = np.column_stack([span_hashes(words.data, starts, length) for length in lengths]).view(np.int64) & -2
+    wanted = np.column_stack([length != sizes for length in lengths])
+    if among is not None:
+        wanted &= np.asarray(pc.is_in(stems.ravel(), pa.array(among))).reshape(stems.shape)
+
+    places = np.flatnonzero(wanted.any(axis=1)[forms])
+    holders = np.searchsorted(words.bounds, places, side="right") - 1
+    uses, n_uses = np.unique((holders << 32) | forms[places], return_counts=True)
+    use, column = np.nonzero(wanted[uses & 0xFFFFFFFF])
+    holders, stems = uses[use] >> 32, stems[uses[use] & 0xFFFFFFFF, column]
+
+    # Hashes lie far apart, so this one sort brings together the uses of a stem in a text.
+    order = np.argsort(stems + holders)
+    bounds = run_bounds(stems[order], holders[order])
+    holders, stems = holders[order[bounds[:-1]]], stems[order[bounds[:-1]]]
+    n_occurrences = np.diff(offsets_of(n_uses[use[order]])[bounds])
+    prominent = (np.diff(bounds) > 1) & (n_occurrences >= PROMINENT_SHARE * words.counts[holders])
+    return np.append(holders, holders[prominent]), np.append(stems, stems[prominent] | 1)
+
+
+def _found(texts: list[bytes], cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and the position of one of the sorted cues that it has."""
+    holders, features = _features(texts, among=cues & -2)
+    is_cue = np.isin(features, cues)
+    return holders[is_cue], np.searchsorted(cues, features[is_cue])
 
 
 def _folded(text: bytes) -> bytes:
@@ -119,11 +135,10 @@ def _folded(text: bytes) -> bytes:
 
 def _count_features(batches: Batches) -> Batches:
     for batch in slices(batches, n_bytes=_SLICE_BYTES):
-        features = _Features(batch["text"].to_pylist())
-        hashes, numbers = np.unique(features.hashes, return_inverse=True)
-        texts, found = features.pairs(numbers)
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[texts]
-        n, n_toxic = (np.bincount(some, minlength=len(hashes)) for some in (found, found[toxic]))
+        holders, features = _features(batch["text"].to_pylist())
+        hashes, n = np.unique(features, return_counts=True)
+        in_toxic = features[batch["toxic"].to_numpy(zero_copy_only=False)[holders]]
+        n_toxic = np.bincount(np.searchsorted(hashes, in_toxic), minlength=len(hashes))
         yield pa.record_batch({"feature": hashes, "n": n, "n_toxic": n_toxic})
 
 
@@ -140,18 +155,17 @@ def _presence(batches: Batches, cues: np.ndarray) -> Batches:
     """Each example's label, and a bit for each cue."""
     for batch in slices(batches, n_bytes=_SLICE_BYTES):
         present = np.zeros((len(batch), len(cues)), bool)
-        present[_Features(batch["text"].to_pylist()).found(cues)] = True
+        present[_found(batch["text"].to_pylist(), cues)] = True
         bits = pa.array([row.tobytes() for row in np.packbits(present, axis=1)], pa.binary())
         yield pa.record_batch({"toxic": batch["toxic"], "bits": bits})
 
 
-def _choose_cues(
-    texts: np.ndarray, features: np.ndarray, toxic: np.ndarray, n_features: int, least_evidence: float
-) -> np.ndarray:
+def _choose_cues(texts: np.ndarray, features: np.ndarray, toxic: np.ndarray, least_evidence: np.ndarray) -> np.ndarray:
     """Greedily mark the significant features that explain most of what earlier ones left unexplained.
 
     This passes over the harmless words of a toxic text that has many near copies.
     """
+    n_features = len(least_evidence)
     n_all = np.bincount(features, minlength=n_features)
     texts, features = texts[toxic[texts]], features[toxic[texts]]
     n_toxic = np.bincount(features, minlength=n_features)
