@@ -31,7 +31,7 @@ def _deployment(spark: SparkSession, args: argparse.Namespace) -> Deployment:
 
 def produce(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish captured responses to the three topics."""
-    _deployment(spark, args).produce(args.data, every=args.every)
+    _deployment(spark, args).produce(args.data, every=args.every, lines_tracked=args.lines_tracked)
 
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -42,7 +42,7 @@ def land(spark: SparkSession, args: argparse.Namespace) -> None:
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load whatever has landed into the raw tables."""
     deployment = _deployment(spark, args)
-    deployment.load(args.landing)
+    deployment.load(args.landing, args.archive)
     deployment.loader.ledger().orderBy(["run_at", "topic"], ascending=[False, True]).show(_ROWS_SHOWN, False)
 
 
@@ -59,7 +59,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the latest build's quality report; exit with 1 if a check failed."""
     stored = _deployment(spark, args).quality_report
-    if not stored.commits():
+    if not stored.is_written():
         raise QualityError("nothing has been built yet")
     stored.read().show(_ROWS_SHOWN, truncate=False)
     require_passed(stored.read())
@@ -113,6 +113,8 @@ def _parser() -> argparse.ArgumentParser:
     add([produce, land], "--every", metavar="INTERVAL", help='keep running, with a batch every "60 seconds" or so')
     add([land], "--records-per-file", type=int, default=RECORDS_PER_FILE)
     add([load], "--landing", help="load this landing folder instead of the installation's own")
+    add([load], "--archive", action="store_true", help="move loaded files to loaded/ in the landing folder")
+    add([produce], "--lines-tracked", type=int, metavar="N", help="publish only the first N lines of each listing")
     add([freshness], "--as-of", type=_utc_time, help="ISO 8601 time of the check; now by default")
     return parser
 

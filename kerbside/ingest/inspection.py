@@ -12,7 +12,7 @@ from kerbside.ingest import responses as steps
 from kerbside.ingest.messages import good_records
 from kerbside.operators.shaping import flatten, union_all
 from kerbside.schemas import ARRIVALS, LANDED_FILES, RESPONSES, Feed
-from kerbside.sources.inputs import read_for_json_work
+from kerbside.sources.inputs import read_table
 from kerbside.sources.landing import archived_lines
 
 
@@ -21,23 +21,23 @@ def _as_json(elements: DataFrame) -> DataFrame:
 
 
 def _prediction_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    elements = steps.arrival_elements(read_for_json_work(spark, data_dir, RESPONSES))
+    elements = steps.arrival_elements(read_table(spark, data_dir, RESPONSES))
     return steps.object_fields(elements.select("response_id", "pos", "element"), steps.ARRIVAL_SHAPE)
 
 
 def arrival_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of the usable arrival responses as JSON text, objects or not."""
-    return _as_json(steps.arrival_elements(read_for_json_work(spark, data_dir, RESPONSES)))
+    return _as_json(steps.arrival_elements(read_table(spark, data_dir, RESPONSES)))
 
 
 def status_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of the usable status responses as JSON text, objects or not."""
-    return _as_json(steps.status_elements(read_for_json_work(spark, data_dir, RESPONSES)))
+    return _as_json(steps.status_elements(read_table(spark, data_dir, RESPONSES)))
 
 
 def stop_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of the usable stop responses as JSON text, objects or not."""
-    return _as_json(steps.stop_elements(read_for_json_work(spark, data_dir, RESPONSES)))
+    return _as_json(steps.stop_elements(read_table(spark, data_dir, RESPONSES)))
 
 
 def keep_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,43 +52,43 @@ def flatten_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions in the record's columns and types, before defaults hide what was missing."""
-    return steps.arrivals_as_sent(read_for_json_work(spark, data_dir, RESPONSES))
+    return steps.arrivals_as_sent(read_table(spark, data_dir, RESPONSES))
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions as they would be published."""
-    return steps.arrival_records(read_for_json_work(spark, data_dir, RESPONSES))
+    return steps.arrival_records(read_table(spark, data_dir, RESPONSES))
 
 
 def explode_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line and status, before a missing reason is filled in."""
-    return steps.statuses_as_sent(read_for_json_work(spark, data_dir, RESPONSES))
+    return steps.statuses_as_sent(read_table(spark, data_dir, RESPONSES))
 
 
 def default_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses as they would be published."""
-    return steps.status_records(read_for_json_work(spark, data_dir, RESPONSES))
+    return steps.status_records(read_table(spark, data_dir, RESPONSES))
 
 
 def project_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a stop, before all but the first in each poll are dropped."""
-    return steps.stops_as_sent(read_for_json_work(spark, data_dir, RESPONSES))
+    return steps.stops_as_sent(read_table(spark, data_dir, RESPONSES))
 
 
 def first_seen_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops as they would be published."""
-    return steps.stop_records(read_for_json_work(spark, data_dir, RESPONSES))
+    return steps.stop_records(read_table(spark, data_dir, RESPONSES))
 
 
 def load_ndjson(spark: SparkSession, data_dir: str, feed: Feed = ARRIVALS) -> DataFrame:
     """The typed rows that a load would take from the landed files, each with its file and line."""
-    lines = archived_lines(read_for_json_work(spark, data_dir, LANDED_FILES))
+    lines = archived_lines(read_table(spark, data_dir, LANDED_FILES))
     return good_records(lines, "line_text", feed, keep=["file_path", "line_no"])
 
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each poll would publish from each feed. Polls without any are absent."""
-    responses = read_for_json_work(spark, data_dir, RESPONSES)
+    responses = read_table(spark, data_dir, RESPONSES)
     feeds = {"arrivals": steps.arrival_records, "status": steps.status_records, "stops": steps.stop_records}
     records = union_all(make(responses).select(F.lit(feed).alias("feed"), "poll_id") for feed, make in feeds.items())
     return records.groupBy("feed", "poll_id").agg(F.count("*").alias("n_rows"))

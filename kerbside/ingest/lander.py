@@ -27,17 +27,17 @@ def start_landing(
 ) -> StreamingQuery:
     """Write each message of a stream once, as one line, to the folder of its topic and partition.
 
-    A file is closed at `records_per_file` lines or at the end of the `every` interval, whichever comes first.
-    Payloads are not checked here; damaged ones are quarantined by the load.
+    A file has consecutive offsets and is named by the first. It is closed after at most `records_per_file` lines, or
+    at the end of the `every` interval. Payloads are not checked here; damaged ones are quarantined by the load.
     """
     deliveries = DeliveryLog(messages.sparkSession, f"{checkpoint_dir}/deliveries")
 
     def land(batch: DataFrame, label: str) -> None:
         deliveries.record(batch, label)
         lines = deliveries.first_deliveries(batch, label).selectExpr(
-            "topic", "partition_id", r"replace(replace(payload, '\r', ' '), '\n', ' ') as line_text"
+            *MESSAGE_KEY, r"replace(replace(payload, '\r', ' '), '\n', ' ') as line_text"
         )
-        write_lines(lines, landing_dir, label, records_per_file)
+        write_lines(lines, landing_dir, records_per_file)
 
     wanted = messages.where(F.col("topic").isin(*TOPICS) & filled("payload")).select(*MESSAGE_KEY, "payload")
     return start_batches(wanted, land, f"{checkpoint_dir}/progress", every)

@@ -1,7 +1,7 @@
 """Loading landed files into the raw tables, each file exactly once.
 
-A warehouse folder holds, for each feed, its raw table, a quarantine of bad lines, the list of retired files
-and a streaming checkpoint. The lists of retired files together make up the ledger of runs.
+A warehouse folder holds, for each feed, its raw table, a quarantine of bad lines, the files of its latest load and the
+list of retired files. The lists of retired files together make up the ledger of runs.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.ingest.messages import decode
+from kerbside.operators.joins import without_keys
 from kerbside.operators.shaping import union_all
 from kerbside.schemas import FEEDS, TOPICS, Feed
-from kerbside.session import defaulting, side_by_side
+from kerbside.session import side_by_side
 from kerbside.sources import folders
-from kerbside.sources.landing import stream_lines
-from kerbside.sources.store import APPEND, REPLACE, StoredTable
-from kerbside.sources.streams import start_batches
+from kerbside.sources.landing import LISTING, archived_lines, list_files, read_files, set_aside
+from kerbside.sources.scratch import workspace
+from kerbside.sources.store import APPEND, REPLACE, StateTable, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +33,9 @@ _RETIRED_FILES = "topic string, run_at timestamp, load_no int, file_path string,
 class FeedLoader:
     """The load of one feed.
 
-    The checkpoint freezes the set of files before any is read, and after a failure offers the same set
-    again under the same label, so the commits that had succeeded are skipped. Files are retired last, by
-    entering them in `retired_files`; they are neither moved nor deleted.
+    A load first freezes its set of files, as a table. After a failure the same set is loaded again under the same
+    label, so the commits that had succeeded are skipped. Files are retired last, by entering them in `retired_files`.
+    No list of files passes through the session.
     """
 
     def __init__(self, spark: SparkSession, feed: Feed, warehouse_dir: str):
@@ -42,23 +43,41 @@ class FeedLoader:
         self.feed = feed
         self.table = StoredTable(spark, f"{warehouse_dir}/raw/{feed.name}", feed.schema)
         self.quarantine = StoredTable(spark, f"{warehouse_dir}/quarantine/{feed.topic}", _QUARANTINE)
-        self.retired_files = StoredTable(spark, f"{warehouse_dir}/retired_files/{feed.topic}", _RETIRED_FILES)
-        self.checkpoint_dir = f"{warehouse_dir}/checkpoints/load-{feed.topic}"
+        self.frozen_files = StoredTable(spark, f"{warehouse_dir}/frozen_files/{feed.topic}", LISTING)
+        self.retired_files = StateTable(
+            spark, f"{warehouse_dir}/retired_files/{feed.topic}", _RETIRED_FILES, bucket_by=["file_path"]
+        )
 
     def seed(self, rows: DataFrame) -> None:
         """Start the raw table from a copy of existing rows, unless it has been written before."""
-        if not self.table.commits():
+        if not self.table.is_written():
             self.table.replace(rows.select(self.feed.columns), "seed")
 
-    def load(self, landing_dir: str, run_at: datetime) -> None:
-        """Load, as one batch, the files that have landed since the last load."""
-        lines = stream_lines(self.spark, landing_dir, self.feed.topic)
-        start_batches(lines, partial(self._load_batch, run_at), self.checkpoint_dir, every=None).awaitTermination()
+    def load(self, landing_dir: str, run_at: datetime, archive: bool = False) -> None:
+        """Load, as one batch, the files that have landed since the last load.
 
-    def _load_batch(self, run_at: datetime, lines: DataFrame, label: str) -> None:
-        """Commit a batch's outcomes. Without a good line there is nothing to commit, so a snapshot stays whole."""
-        outcomes = self._sort_lines(lines)
-        tally = self._tally_files(outcomes, run_at)
+        With `archive`, retired files are then moved to `loaded/` in the landing folder, so that the next run lists only
+        new ones. That includes any which an earlier run left behind.
+        """
+        self._load_frozen(landing_dir, run_at)
+        with workspace(self.spark) as keep:
+            landed = keep(list_files(self.spark, landing_dir, [self.feed.topic]))
+            new = without_keys(landed, self.retired_files.read_near(landed).select("file_path"))
+            if not new.isEmpty():
+                self.frozen_files.replace(new, f"load-{self.frozen_files.next_number()}")
+                self._load_frozen(landing_dir, run_at)
+            if archive:
+                set_aside(landed, landing_dir)
+
+    def _load_frozen(self, landing_dir: str, run_at: datetime) -> None:
+        """Finish the latest load. Without a good line there is nothing to commit, so a snapshot stays whole."""
+        load_no, label, *_ = self.frozen_files.head()
+        if label is None or self.retired_files.has(label):
+            return
+        files = self.frozen_files.read()
+        outcomes = self._sort_lines(archived_lines(read_files(files, landing_dir)).select("file_path", "line_text"))
+        self.retired_files.merge_if_due()
+        tally = self._tally_files(files, outcomes, run_at, load_no)
         for table, mode, draft in [
             (self.quarantine, APPEND, f"{outcomes}/outcome=rejected"),
             (self.table, APPEND if self.feed.is_history else REPLACE, f"{outcomes}/outcome=loaded"),
@@ -73,26 +92,27 @@ class FeedLoader:
 
         The folders share one set of columns. Each table's schema picks its own when it is read.
         """
-        outcome = F.when(F.isnull("problem"), "loaded").when(F.col("line_text").rlike(r"\S"), "rejected")
+        is_bad = F.isnotnull("problem")
         checked = decode(lines, "line_text", self.feed.schema).withColumns(
-            {"outcome": outcome.otherwise("blank"), "line_text": F.when(F.isnotnull("problem"), F.col("line_text"))}
+            {"outcome": F.when(is_bad, "rejected").otherwise("loaded"), "line_text": F.when(is_bad, F.col("line_text"))}
         )
         draft = self.table.new_draft()
         checked.write.parquet(draft, partitionBy="outcome")
         return draft
 
-    def _tally_files(self, outcomes: str, run_at: datetime) -> str:
-        """Count what was written for each file, into a draft of `retired_files`."""
+    def _tally_files(self, files: DataFrame, outcomes: str, run_at: datetime, load_no: int) -> str:
+        """Count what was written for each file, also an empty one, into a draft of `retired_files`."""
         written = self.spark.read.schema("file_path string, outcome string").parquet(outcomes)
-        files = written.groupBy("file_path").agg(
+        entries = written.unionByName(files.select("file_path"), allowMissingColumns=True)
+        tally = entries.groupBy("file_path").agg(
             F.lit(self.feed.topic).alias("topic"),
             F.lit(run_at).alias("run_at"),
-            F.lit(self.retired_files.next_number()).alias("load_no"),
+            F.lit(load_no).alias("load_no"),
             F.expr("count_if(outcome = 'loaded') as n_loaded"),
             F.expr("count_if(outcome = 'rejected') as n_rejected"),
         )
         draft = self.retired_files.new_draft()
-        files.write.parquet(draft)
+        tally.write.parquet(draft)
         return draft
 
 
@@ -103,21 +123,16 @@ class Loader:
         self.spark = spark
         self.feeds = {feed: FeedLoader(spark, feed, warehouse_dir) for feed in FEEDS}
 
-    def run(self, landing_dir: str, run_at: datetime | None = None, feeds: Sequence[Feed] = FEEDS) -> None:
+    def run(
+        self, landing_dir: str, run_at: datetime | None = None, feeds: Sequence[Feed] = FEEDS, archive: bool = False
+    ) -> None:
         """Load whatever has landed, and end. The ledger names the run by `run_at`, which defaults to now.
 
         A feed that fails does not hold up the others: they are loaded before its error is raised, and its
         files wait for the next run.
         """
         run_at = run_at or datetime.now(timezone.utc)
-        # Landed files are many and small. By default Spark would look each one up in a task of its own, and
-        # then read only 32 to a task, which would litter the raw tables with tiny files in turn.
-        small_files = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
-            "spark.sql.files.openCostInBytes": "32k",
-        }
-        with defaulting(self.spark, small_files):
-            side_by_side(self.spark, (partial(self.feeds[feed].load, landing_dir, run_at) for feed in feeds))
+        side_by_side(self.spark, (partial(self.feeds[feed].load, landing_dir, run_at, archive) for feed in feeds))
 
     def ledger(self) -> DataFrame:
         """Per run that had files and per topic: the files, their good and bad lines, and the table's size after."""

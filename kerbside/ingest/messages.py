@@ -21,7 +21,11 @@ _ENCODING_OPTIONS = {
 
 # An ISO 8601 date and time with a zone. It is matched after adding a "Z", which either is the zone of a time
 # that had none or is left over. Spark's cast alone would also accept "2026", "10:00" and the like.
-_ISO_TIME = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?))Z?\z"
+_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
+_USUAL_TIME = rf"^(\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:{_ZONE}))Z?\z"
+
+# The standard also allows a decimal comma, no seconds or minutes, and no separators. The cast does not.
+_ANY_TIME = rf"^(\d{{4}})(-?)(\d\d)\2(\d\d)T(\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?)?({_ZONE})Z?\z"
 
 
 def wire_schema(feed: Feed) -> StructType:
@@ -69,8 +73,17 @@ def decode(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
 def _conversion(field: StructField) -> str:
     """SQL for a number or time field as its declared type, NULL if it does not convert."""
     sent = f"_sent.`{field.name}`"
-    text = f"regexp_extract({sent} || 'Z', r'{_ISO_TIME}')" if field.dataType == TIME else f"to_json({sent})"
-    return f"try_cast({text} as {field.dataType.simpleString()}) as `{field.name}`"
+    value = _time(sent) if field.dataType == TIME else f"try_cast(to_json({sent}) as {field.dataType.simpleString()})"
+    return f"{value} as `{field.name}`"
+
+
+def _time(text: str) -> str:
+    """SQL for ISO 8601 text as a time. Only what is not in the usual form is rewritten, with 00 for missing parts."""
+    matched = f"regexp_extract({text} || 'Z', r'{_ANY_TIME}', 0)"
+    spelled_out = f"regexp_replace({matched}, r'{_ANY_TIME}', '$1-$3-$4T$5:$7:$8.$9$10')"
+    filled_in = rf"regexp_replace({spelled_out}, r'(?<=[:.])(?!\d)', '00')"
+    usual = f"regexp_extract({text} || 'Z', r'{_USUAL_TIME}')"
+    return f"coalesce(try_cast({usual} as timestamp), try_cast({filled_in} as timestamp))"
 
 
 def _name_if_failed(field: StructField) -> str:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.ingest.messages import encode, wire_schema
-from kerbside.ingest.responses import arrival_records, status_records, stop_records
+from kerbside.ingest.responses import arrival_records, for_tracked_lines, status_records, stop_records
 from kerbside.schemas import ARRIVALS, FEEDS, RESPONSES, STATUSES, STOPS, Feed
 from kerbside.session import side_by_side
-from kerbside.sources.inputs import read_for_json_work
+from kerbside.sources.inputs import read_table, stream_table
 from kerbside.sources.scratch import new_folder
 from kerbside.sources.streams import start_batches
 from kerbside.sources.topics import FolderTopics, Topics
@@ -40,20 +40,33 @@ def _unpublished_stops(responses: DataFrame, topics: Topics) -> DataFrame:
 
 
 def start_producer(
-    spark: SparkSession, data_dir: str, topics: Topics, checkpoint_dir: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    topics: Topics,
+    checkpoint_dir: str,
+    every: str | None = None,
+    lines_tracked: int | None = None,
 ) -> StreamingQuery:
     """Publish the stops among the responses in `data_dir`, then follow them for arrivals and statuses.
 
     Stops hardly change, so they are sent only at the start. A restart with the same checkpoint goes on with
-    the first response that was not yet published.
+    the first response that was not yet published. With `lines_tracked`, arrivals and stops are published only for
+    that many lines from the head of each run's listing.
     """
-    publish(_unpublished_stops(read_for_json_work(spark, data_dir, RESPONSES), topics), STOPS, topics)
 
-    def publish_batch(responses: DataFrame, label: str) -> None:
+    def in_scope(responses: DataFrame) -> DataFrame:
+        if lines_tracked is None:
+            return responses
+        return for_tracked_lines(responses, read_table(responses.sparkSession, data_dir, RESPONSES), lines_tracked)
+
+    publish(_unpublished_stops(in_scope(read_table(spark, data_dir, RESPONSES)), topics), STOPS, topics)
+
+    def publish_batch(batch: DataFrame, label: str) -> None:
+        responses = in_scope(batch)
         records = {ARRIVALS: arrival_records(responses), STATUSES: status_records(responses)}
         side_by_side(spark, (partial(publish, rows, feed, topics, label) for feed, rows in records.items()))
 
-    responses = read_for_json_work(spark, data_dir, RESPONSES, stream=True)
+    responses = stream_table(spark, data_dir, RESPONSES)
     return start_batches(responses, publish_batch, checkpoint_dir, every)
 
 
@@ -75,19 +88,19 @@ def _publish_and_read_back(records: DataFrame, feed: Feed, origin: list[str]) ->
 
 def publish_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every captured prediction, and return the records as the topic holds them."""
-    records = arrival_records(read_for_json_work(spark, data_dir, RESPONSES))
+    records = arrival_records(read_table(spark, data_dir, RESPONSES))
     return _publish_and_read_back(records, ARRIVALS, ["response_id", "pos"])
 
 
 def publish_line_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every captured line status, and return the records as the topic holds them."""
-    records = status_records(read_for_json_work(spark, data_dir, RESPONSES))
+    records = status_records(read_table(spark, data_dir, RESPONSES))
     return _publish_and_read_back(records, STATUSES, ["response_id", "line_pos", "status_pos"])
 
 
 def publish_stop_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each poll's stops, and return the records as the topic holds them."""
-    records = stop_records(read_for_json_work(spark, data_dir, RESPONSES))
+    records = stop_records(read_table(spark, data_dir, RESPONSES))
     return _publish_and_read_back(records, STOPS, ["poll_id"])
 
 
@@ -101,7 +114,7 @@ def producer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_raw_tables(spark: SparkSession, data_dir: str, topics: Topics, label: str = "replay") -> list[int]:
     """Send every row of the three raw tables to its topic, for example to fill a new consumer."""
-    jobs = (partial(publish, read_for_json_work(spark, data_dir, feed), feed, topics, label) for feed in FEEDS)
+    jobs = (partial(publish, read_table(spark, data_dir, feed), feed, topics, label) for feed in FEEDS)
     return side_by_side(spark, jobs)
 
 

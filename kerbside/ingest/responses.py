@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.functions.json_text import as_array, parse_value
+from kerbside.functions.json_text import as_array, as_object, parse_value
 from kerbside.ingest.messages import wire_schema
 from kerbside.operators.joins import lookup, only_keys
 from kerbside.operators.ranking import keep_first
 from kerbside.operators.shaping import conform, flatten, with_costly_column
 from kerbside.schemas import ARRIVALS, INTEGER, NO_REASON, NUMBER, RESPONSES, STATUSES, STOPS
-from kerbside.sources.inputs import read_for_json_work, read_table
+from kerbside.sources.inputs import read_table
 
 HTTP_OK = 200
 LINES_TRACKED = 100
@@ -39,15 +39,20 @@ _DECIMAL_NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 
 
 def with_document(responses: DataFrame) -> DataFrame:
-    """Add `document`, the parsed body: NULL if the request failed or the body is not valid JSON."""
+    """Add `document`, the parsed body: NULL if the request failed or the body is not valid JSON.
+
+    Of a field that an object repeats, the last value counts. Spark has no option for that but a session setting, which
+    is read when the plan runs. So it is turned on here and stays on.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return with_costly_column(responses, "document", parse_value("body"))
 
 
-def array_elements(responses: DataFrame, wrap_lone_value: bool = False) -> DataFrame:
+def array_elements(responses: DataFrame, wrap_lone_object: bool = False) -> DataFrame:
     """One row per `element` of each body that is a JSON array, with its index `pos`, in place of the body."""
     elements = as_array(F.col("document"))
-    if wrap_lone_value:
-        elements = F.coalesce(elements, F.array_compact(F.array("document")))
+    if wrap_lone_object:
+        elements = F.coalesce(elements, F.when(as_object(F.col("document")).isNotNull(), F.array("document")))
     return with_document(responses).select("*", F.posexplode(elements).alias("pos", "element")).drop("body", "document")
 
 
@@ -58,7 +63,7 @@ def arrival_elements(responses: DataFrame) -> DataFrame:
 
 def status_elements(responses: DataFrame) -> DataFrame:
     """The elements of status responses. The service sends a single line without an array around it."""
-    return array_elements(responses.where(F.col("feed") == "status"), wrap_lone_value=True)
+    return array_elements(responses.where(F.col("feed") == "status"), wrap_lone_object=True)
 
 
 def stop_elements(responses: DataFrame) -> DataFrame:
@@ -129,10 +134,10 @@ def listed_lines(responses: DataFrame, n: int = LINES_TRACKED) -> DataFrame:
     return entries.select("response_id", "pos", "run_id", line_id.alias("line_id"))
 
 
-def for_tracked_lines(responses: DataFrame, n: int = LINES_TRACKED) -> DataFrame:
+def for_tracked_lines(responses: DataFrame, listings: DataFrame, n: int = LINES_TRACKED) -> DataFrame:
     """Drop the arrival and stop responses of lines that are not among the first `n` of their run's listing."""
     is_per_line = F.col("feed").isin("arrivals", "stops")
-    tracked = only_keys(responses.where(is_per_line), listed_lines(responses, n).select("run_id", "line_id"))
+    tracked = only_keys(responses.where(is_per_line), listed_lines(listings, n).select("run_id", "line_id"))
     return responses.where(~is_per_line).unionByName(tracked)
 
 
@@ -144,7 +149,7 @@ def tracked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("run_id", "line_id")
         .agg(F.count("*").alias("n_requests"))
     )
-    lines = listed_lines(read_for_json_work(spark, data_dir, RESPONSES))
+    lines = listed_lines(read_table(spark, data_dir, RESPONSES))
     return lookup(lines, requests, ["run_id", "line_id"], "left").select(
         *lines.columns, F.zeroifnull("n_requests").alias("n_requests")
     )

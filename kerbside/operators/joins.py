@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import floor_div
 from kerbside.functions.text import present
-from kerbside.functions.times import HOUR, period_number
+from kerbside.operators.sequences import SLICE, in_even_slices
 
 
 def lookup(
@@ -31,8 +31,20 @@ def lookup(
 
 
 def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match some row of `keys` in all of its columns."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi", hot=True)
+    """The rows that match some row of `keys` in all of its columns. NULL matches NULL."""
+    return _matched(rows, keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `only_keys` leaves out."""
+    return _matched(rows, keys, "left_anti")
+
+
+def _matched(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    # A null-safe join never shares its shuffle with a grouping, so hot keys can always be split.
+    theirs = [f"_{key}_wanted" for key in keys.columns]
+    conditions = [F.col(own).eqNullSafe(F.col(their)) for own, their in zip(keys.columns, theirs)]
+    return rows.join(keys.distinct().toDF(*theirs), conditions, how)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -73,7 +85,8 @@ def interval_join(
     placed = points.withColumn("_width", F.explode(F.array(widths))).withColumn(
         "_bucket", floor_div(F.col(at), width)
     )
-    pairs = placed.join(covering, [*keys, "_width", "_bucket"])
+    bucket = [*keys, "_width", "_bucket"]
+    pairs = spread(placed, *bucket).join(spread(covering, *bucket), bucket)
     return pairs.where(F.col(at).between(first, last)).drop("_width", "_bucket")
 
 
@@ -83,30 +96,27 @@ def asof_join(rows: DataFrame, changes: DataFrame, key: str, at: str, since: str
     Rows without such a change get NULLs. `changes` has one row per key and `since`.
 
     No row is compared with all changes of its key. The distinct instants that are asked for are merged
-    with the changes in time order, one hour of one key at a time. The change in force when an hour opens
-    comes from a second pass, which sees one row per key and hour.
+    with the changes in time order, in slices of even size. The change in force when a slice opens comes
+    from a second pass, which sees one row per key and slice.
     """
     added = [name for name in changes.columns if name != key]
     asked = rows.select(key, at).where(present(key, at)).distinct()
-    timeline = (
-        changes.select(key, F.col(since).alias(at), F.struct(*added).alias("_change"))
-        .unionByName(asked, allowMissingColumns=True)
-        .withColumn("_hour", period_number(at, HOUR))
-    )
+    told = changes.select(key, F.col(since).alias(at), F.struct(*added).alias("_change"))
+    timeline = in_even_slices(told.unionByName(asked, allowMissingColumns=True), key, at)
 
-    earlier_hours = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        timeline.groupBy(key, "_hour")
+        timeline.groupBy(key, SLICE)
         .agg(F.max_by("_change", f"_change.{since}").alias("_closing"))
-        .select(key, "_hour", F.last("_closing", ignorenulls=True).over(earlier_hours).alias("_opening"))
+        .select(key, SLICE, F.last("_closing", ignorenulls=True).over(earlier_slices).alias("_opening"))
     )
 
     is_question = F.col("_change").isNull()
-    so_far = Window.partitionBy(key, "_hour").orderBy(at, is_question).rowsBetween(Window.unboundedPreceding, 0)
-    within_hour = timeline.withColumn("_latest", F.last("_change", ignorenulls=True).over(so_far))
+    so_far = Window.partitionBy(key, SLICE).orderBy(at, is_question).rowsBetween(Window.unboundedPreceding, 0)
+    within_slice = timeline.withColumn("_latest", F.last("_change", ignorenulls=True).over(so_far))
     answers = (
-        within_hour.where(is_question)
-        .join(openings, [key, "_hour"], "left")
+        within_slice.where(is_question)
+        .join(openings, [key, SLICE], "left")
         .select(key, at, F.coalesce("_latest", "_opening").alias("_answer"))
     )
     return lookup(rows, answers, [key, at], "left", hot=True).select(*rows.columns, "_answer.*")

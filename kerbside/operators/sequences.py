@@ -13,6 +13,17 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import floor_div
 from kerbside.functions.times import DAY, MICROS, micros_between
+from kerbside.sources.scratch import scratch_table
+
+SLICE = "_slice"
+
+
+def in_even_slices(rows: DataFrame, *order: str) -> DataFrame:
+    """Store the rows with a `SLICE` number that grows with the order. However they crowd, slices are about equal.
+
+    Slices by the calendar cost no extra pass, but only bound the time that a slice spans and not its rows.
+    """
+    return scratch_table(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def with_previous(
@@ -44,18 +55,18 @@ def running_total(
 
     `slice_no` must not decrease as `position` grows.
     """
-    sliced = rows.withColumn("_slice", slice_no)
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sliced = rows.withColumn(SLICE, slice_no)
+    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.groupBy(*keys, SLICE)
         .agg(F.sum(value).alias("_sum"))
-        .select(*keys, "_slice", F.sum("_sum").over(earlier_slices).alias("_before"))
+        .select(*keys, SLICE, F.sum("_sum").over(earlier_slices).alias("_before"))
     )
-    within_slice = F.sum(value).over(Window.partitionBy(*keys, "_slice").orderBy(position))
+    within_slice = F.sum(value).over(Window.partitionBy(*keys, SLICE).orderBy(position))
     return (
-        sliced.join(brought_forward, [*keys, "_slice"], "left")
+        sliced.join(brought_forward, [*keys, SLICE], "left")
         .withColumn(name, F.zeroifnull("_before") + within_slice)
-        .drop("_slice", "_before")
+        .drop(SLICE, "_before")
     )
 
 
@@ -69,8 +80,8 @@ def runs(rows: DataFrame, keys: Sequence[str], position: str, value: str, slice_
     A run in the inside of a slice is final at once. Only the first and the last run of each slice meet
     those of other slices.
     """
-    pieces = rows.select(*keys, slice_no.alias("_slice"), F.col(position).alias("run_start"), value)
-    in_slice = [*keys, "_slice"]
+    pieces = rows.select(*keys, slice_no.alias(SLICE), F.col(position).alias("run_start"), value)
+    in_slice = [*keys, SLICE]
     unlinked = pieces.withColumns({"n_rows": F.lit(1), "_next": F.lit(None)})
     local = _fuse_equal_neighbours(unlinked, in_slice, value)
 
@@ -78,7 +89,7 @@ def runs(rows: DataFrame, keys: Sequence[str], position: str, value: str, slice_
     stitched = _fuse_equal_neighbours(local.where(on_border), keys, value)
     return (
         local.where(~on_border)
-        .drop("_slice")
+        .drop(SLICE)
         .unionByName(stitched)
         .select(
             *keys,

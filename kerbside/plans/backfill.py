@@ -23,19 +23,17 @@ from kerbside.sources.scratch import new_folder
 LOAD_INTERVAL = timedelta(hours=3)
 
 
-def run_times(files: DataFrame, interval: timedelta = LOAD_INTERVAL) -> list[datetime]:
-    """The scheduled runs that have files, in order. A file belongs to the first run after it landed."""
-    seconds = int(interval.total_seconds())
-    runs = files.select((period_number("landed_at", seconds) + 1) * seconds).distinct()
-    return sorted(datetime.fromtimestamp(second, timezone.utc) for (second,) in runs.collect())
-
-
 def replay_schedule(files: DataFrame, loader: Loader, landing_dir: str, interval: timedelta = LOAD_INTERVAL) -> None:
-    """Play the scheduled runs in order, letting each find only the files that had landed by its time."""
-    landed_at = F.col("landed_at")
-    for run_at in run_times(files, interval):
-        unpack_archive(files.where((landed_at >= run_at - interval) & (landed_at < run_at)), landing_dir)
-        loader.run(landing_dir, run_at)
+    """Play in order the scheduled runs that have files. A file belongs to the first run after it landed.
+
+    The archive is read once, and each run's files are unpacked into a landing folder of that run.
+    """
+    seconds = int(interval.total_seconds())
+    files = files.withColumn("run", (period_number("landed_at", seconds) + 1) * seconds)
+    unpack_archive(files, landing_dir, part=F.col("run"))
+    for run, topics in sorted(files.groupBy("run").agg(F.collect_set("topic")).collect()):
+        feeds = [feed for feed in FEEDS if feed.topic in topics]
+        loader.run(f"{landing_dir}/{run}", datetime.fromtimestamp(run, timezone.utc), feeds)
 
 
 def _load_as_one_batch(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -45,9 +45,9 @@ class Deployment:
         checkpoint_dir = f"{self.home}/checkpoints/landing"
         start_landing(self.topics.subscribe(), self.landing_dir, checkpoint_dir, **options).awaitTermination()
 
-    def load(self, landing_dir: str | None = None) -> None:
-        """Load what has landed here, or in a folder that a sink connector fills."""
-        self.loader.run(landing_dir or self.landing_dir)
+    def load(self, landing_dir: str | None = None, archive: bool = False) -> None:
+        """Load what has landed here, or in a folder that a sink connector fills. See `FeedLoader.load`."""
+        self.loader.run(landing_dir or self.landing_dir, archive=archive)
 
     def raw_tables(self) -> FeedTables:
         return FeedTables(*(self.loader.feeds[feed].table.read() for feed in FEEDS))

@@ -22,7 +22,7 @@ from kerbside.operators.quantiles import histogram, wide_range_quantiles
 from kerbside.operators.sequences import with_previous
 from kerbside.operators.shaping import with_costly_column
 from kerbside.schemas import ARRIVALS, MISSED_POLL_SECONDS, RESPONSES
-from kerbside.sources.inputs import read_for_json_work, read_table
+from kerbside.sources.inputs import read_table
 from kerbside.sources.scratch import checkpoint
 from kerbside.warehouse.staging import FeedTables, read_raw_tables, stage
 
@@ -135,12 +135,12 @@ def count_join_losses(staged: FeedTables) -> DataFrame:
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and hour, how many requests failed or brought nothing usable."""
-    return rate_responses(read_for_json_work(spark, data_dir, RESPONSES))
+    return rate_responses(read_table(spark, data_dir, RESPONSES))
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the feeds really send, to compare with the fixed schemas."""
-    return inventory_fields(read_for_json_work(spark, data_dir, RESPONSES))
+    return inventory_fields(read_table(spark, data_dir, RESPONSES))
 
 
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from kerbside.ingest.messages import decode
 from kerbside.operators.sequences import running_total, runs
 from kerbside.operators.shaping import union_all
 from kerbside.schemas import FEEDS, LANDED_FILES, MESSAGE_KEY, MESSAGES
-from kerbside.sources.inputs import read_for_json_work, read_table
+from kerbside.sources.inputs import read_table
 from kerbside.sources.landing import archived_lines, non_blank_lines
 from kerbside.sources.scratch import checkpoint, new_folder
 from kerbside.sources.store import StoredTable
@@ -82,7 +82,7 @@ def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_rejects(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Write all landed lines that cannot be loaded to a quarantine table, and return that table."""
-    rejects = rejected_lines(read_for_json_work(spark, data_dir, LANDED_FILES))
+    rejects = rejected_lines(read_table(spark, data_dir, LANDED_FILES))
     quarantine = StoredTable(spark, quarantine_dir or new_folder(spark, "quarantine"), rejects.schema)
     quarantine.replace(rejects)
     return quarantine.read()

@@ -9,7 +9,7 @@ from kerbside.functions.text import filled
 from kerbside.ingest.responses import stops_as_sent
 from kerbside.operators.joins import lookup, spread
 from kerbside.schemas import RESPONSES
-from kerbside.sources.inputs import read_for_json_work
+from kerbside.sources.inputs import read_table
 from kerbside.sources.scratch import checkpoint
 from kerbside.warehouse.staging import stg_arrivals
 
@@ -36,8 +36,8 @@ def bridge_lines_to_stops(responses: DataFrame, arrivals: DataFrame) -> DataFram
 def overlapping_lines(arrivals: DataFrame, lines_per_tile: int = LINES_PER_TILE) -> DataFrame:
     """Every two lines with a stop in common, and the Jaccard similarity of their sets of stops.
 
-    Lines meet only through a stop that they share, so each pair that is formed is a row of the result. The
-    lines of a busy stop are dealt into groups, and each two groups form a tile that is joined on its own.
+    Lines meet only through a stop that they share, so a pair is formed once for each of its common stops. The
+    lines of a busy stop are dealt into groups, and each two groups form one tile that is joined on its own.
     """
     served = checkpoint(arrivals.where(filled(*LINE_STOP)).select(LINE_STOP).distinct())
     sizes = served.groupBy("line_id").agg(F.count("*").alias("n_stops"))
@@ -51,23 +51,19 @@ def overlapping_lines(arrivals: DataFrame, lines_per_tile: int = LINES_PER_TILE)
         "group", F.pmod(F.xxhash64("line_id"), F.col("n_groups"))
     )
 
-    def side(own: str, other: str) -> DataFrame:
-        return members.selectExpr(
-            "naptan_id",
-            f"line_id as line_{own}",
-            f"n_stops as stops_{own}",
-            f"group as group_{own}",
-            f"explode(sequence(0, n_groups - 1)) as group_{other}",
-        )
-
-    tile = ["naptan_id", "group_a", "group_b"]
+    line = "struct(line_id, n_stops)"
+    up_to_own, from_own = "explode(sequence(0, group))", "explode(sequence(group, n_groups - 1))"
+    lower = members.selectExpr("naptan_id", f"{line} as one", "group as low", f"{from_own} as high")
+    upper = members.selectExpr("naptan_id", f"{line} as other", f"{up_to_own} as low", "group as high")
+    tile = ["naptan_id", "low", "high"]
     return (
-        spread(side("a", "b"), *tile)
-        .join(side("b", "a"), tile)
-        .where("line_a < line_b")
-        .groupBy("line_a", "line_b", "stops_a", "stops_b")
+        spread(lower, *tile)
+        .join(spread(upper, *tile), tile)
+        .where("low < high or one < other")
+        .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         .agg(F.count("*").alias("n_shared"))
-        .select("line_a", "line_b", "n_shared", "stops_a", "stops_b")
+        .select("a.line_id", "b.line_id", "n_shared", "a.n_stops", "b.n_stops")
+        .toDF("line_a", "line_b", "n_shared", "stops_a", "stops_b")
         .withColumn("similarity", F.expr("n_shared / (stops_a + stops_b - n_shared)"))
     )
 
@@ -75,7 +71,7 @@ def overlapping_lines(arrivals: DataFrame, lines_per_tile: int = LINES_PER_TILE)
 def line_stop_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops that the feed lists for each line, compared with those where its arrivals are predicted."""
     arrivals = stg_arrivals(spark, data_dir, *LINE_STOP, "expected_arrival")
-    return bridge_lines_to_stops(read_for_json_work(spark, data_dir, RESPONSES), arrivals)
+    return bridge_lines_to_stops(read_table(spark, data_dir, RESPONSES), arrivals)
 
 
 def line_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import floor_div
 from kerbside.functions.text import present
-from kerbside.functions.times import DAY, HOUR, MICROS, period_number
+from kerbside.functions.times import DAY, HOUR, MICROS
 from kerbside.operators.joins import asof_join, lookup
-from kerbside.operators.sequences import runs
+from kerbside.operators.sequences import SLICE, in_even_slices, runs
 from kerbside.schemas import DISRUPTED, GOOD_SERVICE, STATUSES
 from kerbside.service.calls import read_calls
 from kerbside.sources.inputs import read_table
@@ -31,8 +31,8 @@ def status_versions(reports: DataFrame) -> DataFrame:
 
 def severity_runs(reports: DataFrame) -> DataFrame:
     """Each line's longest runs of versions with one severity, as `operators.sequences.runs` gives them."""
-    hour = period_number("created_at", HOUR)
-    return runs(status_versions(reports), ["line_id"], "created_at", "status_severity", hour)
+    versions = in_even_slices(status_versions(reports), "line_id", "created_at")
+    return runs(versions, ["line_id"], "created_at", "status_severity", F.col(SLICE))
 
 
 def severity_periods(raw: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ def find_slow_hops(hops: DataFrame, min_hops: int = 5, spreads: int = 5, min_exc
     )
     excess = F.col("run_seconds") - F.col("median_seconds")
     is_slow = (excess > spreads * F.col("spread_seconds")) & (excess > min_excess_seconds)
-    return lookup(hops, usual, SEGMENT, hot=True).where(is_slow).select(*hops.columns, "median_seconds", "spread_seconds")
+    slow = lookup(hops, usual, SEGMENT, hot=True).where(is_slow)
+    return slow.select(*hops.columns, "median_seconds", "spread_seconds")
 
 
 def segment_run_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.times import DAY, date_of_day, period_number, seconds_between
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import keep_leaders
-from kerbside.operators.sequences import with_chain_start
+from kerbside.operators.sequences import SLICE, in_even_slices, running_total, with_chain_start
 from kerbside.service.calls import read_calls
 from kerbside.sources.scratch import checkpoint
 
@@ -133,7 +133,8 @@ def usual_routes(calls: DataFrame, stops_per_chunk: int = STOPS_PER_CHUNK) -> Da
 
 def _stop_chunks(calls: DataFrame, stops_per_chunk: int) -> DataFrame:
     """The stops, in order and in chunks, of each journey that has a proper direction and several calls."""
-    calls = checkpoint(calls.select(*WORKING, "arrived_at", "call_id", "naptan_id", "direction"))
+    order = [*WORKING, "arrived_at", "call_id"]
+    calls = in_even_slices(calls.select(*order, "naptan_id", "direction"), *order)
     journey = Window.partitionBy(*JOURNEY)
     legs = _legs(calls).select(
         *WORKING,
@@ -145,10 +146,11 @@ def _stop_chunks(calls: DataFrame, stops_per_chunk: int) -> DataFrame:
     )
     legs = legs.where("n_stops >= 2 and direction in ('inbound', 'outbound')")
 
-    within_leg = F.row_number().over(Window.partitionBy(*WORKING, "leg").orderBy("arrived_at", "call_id"))
+    counted = _with_leg(calls.drop("direction")).withColumns({"call": F.struct("arrived_at", "call_id"), "n": F.lit(1)})
+    numbered = running_total(counted, [*WORKING, "leg"], "call", "n", F.col(SLICE), "within_leg")
     return (
-        lookup(_with_leg(calls.drop("direction")), legs, [*WORKING, "leg"], hot=True)
-        .withColumn("place", F.col("n_before") + within_leg - 1)
+        lookup(numbered, legs, [*WORKING, "leg"], hot=True)
+        .withColumn("place", F.expr("n_before + within_leg - 1"))
         .groupBy(*ROUTE, "journey", F.expr(f"place div {stops_per_chunk} as chunk_no"))
         .agg(F.sort_array(F.collect_list(F.struct("place", "naptan_id")))["naptan_id"].alias("stops"))
     )

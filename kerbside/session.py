@@ -18,8 +18,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy default, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Read a response body whose objects repeat a field, keeping the last value.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Let Spark drop the checkpoints of an iterative job once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Adaptive execution describes the plan anew after every stage, and iterative jobs repeat their code.

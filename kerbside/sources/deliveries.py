@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.joins import lookup, only_keys
 from kerbside.schemas import MESSAGE_KEY
-from kerbside.sources.store import StoredTable
+from kerbside.sources.store import StateTable
 
 _RANGE = ["topic", "partition_id", "offset_range"]
 
@@ -23,18 +23,21 @@ def _with_bit(messages: DataFrame) -> DataFrame:
     )
 
 
-class DeliveryLog(StoredTable):
+class DeliveryLog(StateTable):
     """The offsets that a consumer has received, batch by batch."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "topic string, partition_id long, offset_range long, received long")
+        # A million neighbouring offsets share a bucket, so a batch that has no old message opens few.
+        schema = "topic string, partition_id long, offset_range long, received long"
+        super().__init__(spark, path, schema, bucket_by=["topic", "partition_id", F.shiftright("offset_range", 14)])
 
     def record(self, messages: DataFrame, label: str) -> None:
         self.append(_with_bit(messages).groupBy(*_RANGE).agg(F.bit_or("bit").alias("received")), label)
 
     def first_deliveries(self, messages: DataFrame, label: str) -> DataFrame:
         """Of messages that were recorded under this label, one copy of each that no earlier batch had."""
-        earlier = only_keys(self.read_before(label), self.read_label(label).select(_RANGE))
+        ranges = self.read_label(label).select(_RANGE)
+        earlier = only_keys(self.read_near(ranges, before=label), ranges)
         received = earlier.groupBy(*_RANGE).agg(F.bit_or("received").alias("received"))
         marked = lookup(_with_bit(messages.dropDuplicates(MESSAGE_KEY)), received, _RANGE, "left")
         return marked.where("coalesce(received, 0) & bit = 0").select(messages.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path in its terms."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -21,12 +21,23 @@ def create(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(located)
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, which means the same on every machine."""
     file_system, located = locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The `qualified` path, percent-encoded."""
+    file_system, located = locate(spark, path)
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The `full_uri` as Arrow's file systems know it."""
+    return full_uri(spark, path).rstrip("/").replace("s3a://", "s3://", 1)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, located = locate(spark, folder)
@@ -35,6 +46,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(located)]
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, located = locate(spark, path)
+    stream = file_system.open(located)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file under a name that is still free."""
     file_system, located = locate(spark, path)

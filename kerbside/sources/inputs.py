@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.schemas import Table
-from kerbside.sources import folders
-
-# By default Spark cuts no file split smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+from kerbside.sources.streams import file_stream
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -16,24 +13,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table as a stream, which picks up files as they are added."""
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
-
-
-def read_for_json_work(spark: SparkSession, data_dir: str, table: Table, stream: bool = False) -> DataFrame:
-    """Read a table whose rows will be parsed from JSON or written to it.
-
-    JSON compresses twentyfold, so a table too small to give every core a file split can still be a lot of
-    work. Such a table is dealt out over the cores. A larger one is read without any shuffle.
-    """
-    rows = (stream_table if stream else read_table)(spark, data_dir, table)
-    cores = spark.sparkContext.defaultParallelism
-    n_splits = folders.size_in_bytes(spark, f"{data_dir}/{table.name}.parquet") // _SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores) if n_splits < cores else rows
+    return file_stream(spark, f"{data_dir}/{{{table.name}.parquet}}", table.schema)

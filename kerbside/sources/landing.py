@@ -1,67 +1,96 @@
 """The landing folder: newline-delimited JSON files under `topics/TOPIC/partition=N/`.
 
-It can be filled by a sink connector, by the library's own landing job, or from an archive of such files.
+It can be filled by a sink connector, by the library's own landing job, or from an archive of such files. Tasks list,
+read and write the files themselves, through Arrow. Spark's own readers would hold every name in the session, pass
+over empty files and drop a byte-order mark, and its writers cannot name a file after its first offset.
 """
 
 from __future__ import annotations
 
+import re
+import textwrap
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby
+from urllib.parse import quote, unquote
 
-from pyarrow import RecordBatch
-from pyarrow.fs import FileSystem
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from kerbside.schemas import MESSAGE_KEY, TOPICS
 from kerbside.sources import folders
-
-
-def write_lines(lines: DataFrame, landing_dir: str, label: str, records_per_file: int) -> None:
-    """Land a batch of `line_text`, in a folder named `label` under each `topic` and `partition_id`.
-
-    The files are written elsewhere and their folders renamed into place, so readers see only complete files.
-    A batch that is written again fills in just the partitions that it had not reached.
+from kerbside.sources.scratch import ship_package
+
+Batches = Iterator[pa.RecordBatch]
+
+# `file_path` is a file's path within the landing folder, and `stored_as` where it lies if that is no safe place.
+_LISTING = pa.schema(
+    {
+        "file_path": pa.string(),
+        "stored_as": pa.string(),
+        "topic": pa.string(),
+        "partition_id": pa.int64(),
+        "start_offset": pa.int64(),
+    }
+)
+_TEXTS = _LISTING.append(pa.field("file_text", pa.binary()))
+LISTING = from_arrow_schema(_LISTING)
+
+_PIECE_BYTES = 8 << 20
+_ESCAPED = "/escaped/"
+_PARTITION_FOLDER = re.compile(r"partition=(-?\d+)")
+_START_OFFSET = re.compile(r"\+(-?\d{1,18})\.json$")
+
+
+def write_lines(messages: DataFrame, landing_dir: str, records_per_file: int) -> None:
+    """Land distinct messages' `line_text` as `TOPIC+PARTITION+START_OFFSET.json`, with consecutive offsets in a file.
+
+    A file ends at a gap in the offsets and at each multiple of `records_per_file`, which also spreads a busy partition
+    over many tasks. Names thus follow from the messages, and a batch that is written again gives the same files.
     """
-    spark = lines.sparkSession
-    draft = f"{landing_dir}/drafts/{uuid.uuid4().hex}"
-    # The rebalance gathers a partition's lines into few files, and splits one that is too large for a task.
-    writer = lines.hint("rebalance", "topic", "partition_id").write.partitionBy("topic", "partition_id")
-    writer.option("maxRecordsPerFile", records_per_file).text(draft)
+    stretches = messages.withColumn("stretch", F.expr(f"message_offset div {records_per_file}"))
+    in_order = stretches.repartition("topic", "partition_id", "stretch").sortWithinPartitions(*MESSAGE_KEY)
+    _run(_in_tasks(in_order, landing_dir, _write_runs))
+
 
-    for topic in _values_of("topic", spark, draft):
-        for partition in _values_of("partition_id", spark, f"{draft}/topic={topic}"):
-            target = f"{landing_dir}/topics/{topic}/partition={partition}/{label}"
-            if not folders.exists(spark, target):
-                folders.rename(spark, f"{draft}/topic={topic}/partition_id={partition}", target)
+def list_files(spark: SparkSession, landing_dir: str, topics: Iterable[str] = TOPICS) -> DataFrame:
+    """The landed files of some topics, in the columns of `LISTING`. Each partition is listed by a task."""
+    partitions = [
+        (topic, int(found[1]), f"topics/{topic}/{found[0]}")
+        for topic in topics
+        for found in map(_PARTITION_FOLDER.fullmatch, folders.names_in(spark, f"{landing_dir}/topics/{topic}"))
+        if found
+    ]
+    if not partitions:
+        return spark.createDataFrame([], LISTING).limit(0)
+    rows = spark.createDataFrame(pa.table(list(zip(*partitions)), ["topic", "partition_id", "folder"]))
+    return _in_tasks(rows, landing_dir, _list_partitions, _LISTING)
 
 
-def _values_of(column: str, spark: SparkSession, folder: str) -> list[str]:
-    """The values for which a folder has a `column=value` folder."""
-    prefix = f"{column}="
-    return [name.removeprefix(prefix) for name in folders.names_in(spark, folder) if name.startswith(prefix)]
+def read_files(listing: DataFrame, landing_dir: str) -> DataFrame:
+    """Add the `file_text` of listed files. A large file comes as several rows of whole lines, each with its offset."""
+    n_tasks = listing.sparkSession.sparkContext.defaultParallelism
+    texts = _in_tasks(listing.repartition(n_tasks, "file_path"), landing_dir, _read_texts, _TEXTS)
+    return texts.withColumn("file_text", F.col("file_text").cast("string"))
 
 
 def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every landed line, with the topic and partition of its folder."""
-    roots = [root for root in [f"{landing_dir}/topics"] if folders.exists(spark, root)]
-    folder = r".*/topics/([^/]+)/partition=(-?\d+)/"
-    return spark.read.text(roots, lineSep="\n", recursiveFileLookup=True).select(
-        F.regexp_extract("_metadata.file_path", folder, 1).alias("topic"),
-        F.regexp_extract("_metadata.file_path", folder, 2).cast("long").alias("partition_id"),
-        F.col("value").alias("line_text"),
-    )
+    lines = F.explode(F.array_remove(F.split("file_text", "\n"), "")).alias("line_text")
+    return read_files(list_files(spark, landing_dir), landing_dir).select("topic", "partition_id", lines)
 
 
-def stream_lines(spark: SparkSession, landing_dir: str, topic: str) -> DataFrame:
-    """The `file_path` and `line_text` of every line of a topic, from all its partitions, as files appear."""
-    # By default the file source passes over a file that is a week older than the newest it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    lines = reader.text(f"{landing_dir}/topics/{topic}/partition=*", lineSep="\n", recursiveFileLookup=True)
-    return lines.selectExpr("_metadata.file_path", "value as line_text")
+def set_aside(listing: DataFrame, landing_dir: str) -> None:
+    """Move listed files to a new folder under `loaded/` in the landing folder, where no listing looks."""
+    _run(_in_tasks(listing, landing_dir, _move_files, target=f"loaded/{uuid.uuid4().hex}"))
 
 
 def archived_lines(files: DataFrame) -> DataFrame:
-    """One row per non-blank line of a `landed_files` table, as `line_text`, with `line_no` counting from 1."""
+    """One row per non-blank line of some files' `file_text`, as `line_text`, with `line_no` counting from 1."""
     lines = files.select("*", F.posexplode(non_blank_lines("file_text")).alias("line_no", "line_text"))
     return lines.drop("file_text").withColumn("line_no", F.col("line_no") + 1)
 
@@ -70,32 +99,128 @@ def non_blank_lines(text: str) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
 
-def unpack_archive(files: DataFrame, landing_dir: str) -> None:
-    """Write the rows of a `landed_files` table back into a landing folder, one file each, on the executors.
+def unpack_archive(files: DataFrame, landing_dir: str, part: Column | None = None) -> None:
+    """Write the rows of a `landed_files` table back into a landing folder, byte for byte, one file each.
 
-    A path is never taken from the data as it stands. The folder follows from topic and partition, and a
-    file whose path is anything but a plain name in that folder is named after the hash of its path. An empty
-    file is written as one blank line, because Spark's readers pass over files without any byte, and the load
-    is to count it.
+    A path is never taken from the data as it stands. The folder follows from topic and partition, and a path that is
+    anything but a visible name in that folder is stored percent-encoded, from which a listing restores it. With a
+    number as `part`, files go to the landing folder of that name inside `landing_dir`.
     """
-    root_uri = folders.full_uri(files.sparkSession, landing_dir).replace("s3a://", "s3://", 1)
-
-    def write_files(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
-        file_system, root = FileSystem.from_uri(root_uri)
-        for batch in batches:
-            for folder in batch["folder"].unique():
-                file_system.create_dir(f"{root}/{folder}")
-            for folder, name, text in zip(*batch.columns):
-                # A task can die halfway or run twice, so a file gets its name only when it is complete.
-                hidden = f"{root}/{folder}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(hidden) as file:
-                    file.write(text.as_buffer() or b"\n")
-                file_system.move(hidden, f"{root}/{folder}/{name}")
-        return iter(())
-
-    folder = F.format_string("topics/%s/partition=%d", F.url_encode("topic"), "partition_id")
-    name = F.regexp_extract("file_path", r"/([A-Za-z0-9][\w+.-]*\.json)\z", 1)
-    is_plain = (name != "") & (F.col("file_path") == F.concat_ws("/", folder, name))
-    safe_name = F.when(is_plain, name).otherwise(F.concat(F.sha2("file_path", 256), F.lit(".json")))
-    placed = files.select(folder.alias("folder"), safe_name.alias("name"), "file_text")
-    placed.mapInArrow(write_files, "written int").write.format("noop").mode("append").save()
+    part = (F.lit(None) if part is None else part).cast("long").alias("part")
+    _run(_in_tasks(files.select("topic", "partition_id", "file_path", "file_text", part), landing_dir, _write_files))
+
+
+def _in_tasks(
+    rows: DataFrame, landing_dir: str, step: Callable[..., Batches | None], schema: pa.Schema = _LISTING, **settings
+) -> DataFrame:
+    """Call `step` with each partition's batches, the landing folder's file system and its path there."""
+    ship_package(rows.sparkSession)
+    uri = folders.arrow_uri(rows.sparkSession, landing_dir)
+    return rows.mapInArrow(
+        lambda batches: step(batches, *FileSystem.from_uri(uri), **settings) or iter(()), from_arrow_schema(schema)
+    )
+
+
+def _run(steps: DataFrame) -> None:
+    steps.write.format("noop").mode("append").save()
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
+
+
+def _folder_of(topic: str, partition_id: int) -> str:
+    return f"topics/{_encoded(topic)}/partition={partition_id}"
+
+
+def _encoded(text: str) -> str:
+    return quote(text, safe="").replace(".", "%2E").replace("_", "%5F")
+
+
+def _write_whole(file_system: FileSystem, path: str, pieces: Iterable[bytes]) -> None:
+    """A task can die halfway or run twice, so a file gets its name only when it is complete."""
+    folder = path.rpartition("/")[0]
+    hidden = f"{folder}/.{uuid.uuid4().hex}"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(hidden, compression=None) as file:
+        file.writelines(pieces)
+    file_system.move(hidden, path)
+
+
+def _named_pieces(batches: Batches) -> Iterator[tuple[str, bytes]]:
+    """The text of each run of consecutive offsets, in pieces, with the path of its file."""
+    path, awaited = "", None
+    for batch in batches:
+        topics, partitions, offsets, stretches = (
+            batch[name].to_numpy(zero_copy_only=False) for name in (*MESSAGE_KEY, "stretch")
+        )
+        ends = (topics[1:] != topics[:-1]) | (np.diff(partitions) != 0) | (np.diff(stretches) != 0)
+        bounds = [0, *np.flatnonzero(ends | (np.diff(offsets) != 1)) + 1, len(batch)]
+        lines = batch["line_text"].cast(pa.binary()).to_numpy(zero_copy_only=False)
+        for first, end in zip(bounds, bounds[1:]):
+            topic, partition, stretch = topics[first], partitions[first], stretches[first]
+            if (topic, partition, stretch, offsets[first]) != awaited:
+                path = f"{_folder_of(topic, partition)}/{_encoded(topic)}+{partition}+{offsets[first]:010d}.json"
+            awaited = topic, partition, stretch, int(offsets[end - 1]) + 1
+            yield path, b"\n".join([*lines[first:end], b""])
+
+
+def _write_runs(batches: Batches, file_system: FileSystem, root: str) -> None:
+    for path, pieces in groupby(_named_pieces(batches), key=lambda piece: piece[0]):
+        _write_whole(file_system, f"{root}/{path}", (text for _, text in pieces))
+
+
+def _write_files(batches: Batches, file_system: FileSystem, root: str) -> None:
+    for file in _rows(batches):
+        folder, path = _folder_of(file["topic"], file["partition_id"]), file["file_path"]
+        if not re.fullmatch(rf"{re.escape(folder)}/[^._/\\\0][^/\\\0]*", path) or len(path.encode()) > 250:
+            path = f"{folder}{_ESCAPED}{'/'.join(textwrap.wrap(_encoded(path), 200))}-.json"
+        landing = root if file["part"] is None else f"{root}/{file['part']}"
+        _write_whole(file_system, f"{landing}/{path}", [file["file_text"].encode()])
+
+
+def _list_partitions(batches: Batches, file_system: FileSystem, root: str) -> Batches:
+    for partition in _rows(batches):
+        files = []
+        for entry in file_system.get_file_info(FileSelector(f"{root}/{partition['folder']}", recursive=True)):
+            stored_as = entry.path.removeprefix(f"{root}/")
+            if entry.is_file and not re.search("/[._]", stored_as):
+                escaped = re.fullmatch(f"{re.escape(partition['folder'])}{_ESCAPED}(.*)-\\.json", stored_as)
+                path = unquote(escaped[1].replace("/", "")) if escaped else stored_as
+                offset = _START_OFFSET.search(path)
+                files.append({"file_path": path, "stored_as": stored_as, "start_offset": offset and int(offset[1])})
+        yield pa.RecordBatch.from_pylist([file | partition for file in files], _LISTING)
+
+
+def _read_texts(batches: Batches, file_system: FileSystem, root: str) -> Batches:
+    pieces, n_bytes = [], 0
+    for file in _rows(batches):
+        with file_system.open_input_stream(f"{root}/{file['stored_as']}") as stream:
+            for text in _whole_lines(stream):
+                pieces.append(file | {"file_text": text})
+                if file["start_offset"] is not None:
+                    file["start_offset"] += sum(1 for line in text.split(b"\n") if line.strip())
+                n_bytes += len(text) + 256
+                if n_bytes >= _PIECE_BYTES:
+                    yield pa.RecordBatch.from_pylist(pieces, _TEXTS)
+                    pieces, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(pieces, _TEXTS)
+
+
+def _whole_lines(stream: pa.NativeFile) -> Iterator[bytes]:
+    """A file in one or more pieces, each of which ends with a line."""
+    text = stream.read(_PIECE_BYTES)
+    while more := stream.read(_PIECE_BYTES):
+        end = text.rfind(b"\n") + 1
+        yield text[:end]
+        text = text[end:] + more
+    yield text
+
+
+def _move_files(batches: Batches, file_system: FileSystem, root: str, target: str) -> None:
+    for file in _rows(batches):
+        path, new_path = f"{root}/{file['stored_as']}", f"{root}/{target}/{file['stored_as']}"
+        # An earlier attempt of this task may have moved it already.
+        if file_system.get_file_info(path).is_file:
+            file_system.create_dir(new_path.rpartition("/")[0])
+            file_system.move(path, new_path)

@@ -1,41 +1,50 @@
 """Parquet output that can be written again after a failure without losing or repeating rows.
 
-Each write goes to a draft folder and becomes visible through one rename, as a numbered commit such
-as `000003-append-batch-2`. The last part is a label chosen by the writer, and a label is committed only
-once: that is what makes a replayed micro-batch harmless. Readers see the latest `replace` commit and the
-`append` commits after it. Earlier commits are left in place for the storage's own expiry rules.
+Each write goes to a draft folder and becomes visible through one rename, to the next number: `000001`, `000002` and
+so on. A small file in the newest commit says which commits make up the table, so no history is ever listed. A write
+can have a label, and a label is committed only once: that is what makes a replayed micro-batch harmless. The Parquet
+files of superseded commits are left to the storage's own expiry rules.
 
 Like Spark's streaming checkpoints, this needs a file system with atomic renames and one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
-from itertools import takewhile
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.operators.changes import CHANGE_TYPE, DELETE, changes_between
-from kerbside.operators.joins import only_keys
+from kerbside.operators.joins import only_keys, without_keys
 from kerbside.operators.ranking import keep_first
 from kerbside.sources import folders
 
 APPEND = "append"
 REPLACE = "replace"
 
-_COMMIT_NAME = re.compile(rf"(\d+)-({APPEND}|{REPLACE})-([\w.-]+)")
+_HEAD_FILE = "_commit.json"
+_LABEL = re.compile(r"\w[\w.-]*")
 
 
 class Commit(NamedTuple):
     number: int
-    mode: str
-    label: str
-    path: str
+    n_buckets: int = 1
+
+
+class Head(NamedTuple):
+    """What the newest commit says. The table is the `merged` commits and all from `since` up to this `number`."""
+
+    number: int = 0
+    label: str | None = None
+    since: int = 1
+    merged: Sequence[Commit] = ()
+    note: Any = None
 
 
 class CommitFolder:
@@ -44,44 +53,74 @@ class CommitFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._head = Head()
+
+    def head(self) -> Head:
+        """Find the newest commit, in steps that double from the last one known and then halve."""
+        number, step = self._head.number, 1
+        while step:
+            found = folders.exists(self.spark, self.path_of(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        if number != self._head.number:
+            head = Head(**json.loads(folders.read_file(self.spark, f"{self.path_of(number)}/{_HEAD_FILE}")))
+            self._head = head._replace(merged=[Commit(*commit) for commit in head.merged])
+        return self._head
 
-    def commits(self) -> list[Commit]:
-        """All commits, oldest first."""
-        names = filter(None, map(_COMMIT_NAME.fullmatch, folders.names_in(self.spark, self.path)))
-        return sorted(Commit(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names)
+    def path_of(self, number: int) -> str:
+        return f"{self.path}/{number:06d}"
+
+    def is_written(self) -> bool:
+        return self.head().number > 0
 
     def live_commits(self) -> list[Commit]:
-        """The commits that make up the current content."""
-        commits = self.commits()
-        since = max((commit.number for commit in commits if commit.mode == REPLACE), default=0)
-        return [commit for commit in commits if commit.number >= since]
+        """The commits that make up the current content, oldest first."""
+        head = self.head()
+        return [*head.merged, *map(Commit, range(head.since, head.number + 1))]
 
     def latest_path(self) -> str:
-        commits = self.commits()
-        if not commits:
+        if not self.is_written():
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return commits[-1].path
+        return self.path_of(self._head.number)
+
+    def number_of(self, label: str | None) -> int | None:
+        """The number of the commit with this label, if there is one."""
+        if label is None:
+            return None
+        if not _LABEL.fullmatch(label):
+            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
+        if self.head().label == label:
+            return self._head.number
+        return next(map(int, folders.names_in(self.spark, f"{self.path}/labels/{label}")), None)
 
     def has(self, label: str | None) -> bool:
-        return any(commit.label == label for commit in self.commits())
+        return self.number_of(label) is not None
 
     def next_number(self) -> int:
-        return max((commit.number for commit in self.commits()), default=0) + 1
+        return self.head().number + 1
 
     def new_draft(self) -> str:
         """An unused path to write to. Readers ignore it until it is committed."""
         return f"{self.path}/draft-{uuid.uuid4().hex}"
 
-    def commit(self, draft: str, mode: str, label: str | None = None) -> None:
-        name = f"{self.next_number():06d}-{mode}-{label or uuid.uuid4().hex}"
-        if not _COMMIT_NAME.fullmatch(name):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        folders.rename(self.spark, draft, f"{self.path}/{name}")
+    def commit(self, draft: str, mode: str, label: str | None = None, note: Any = None) -> None:
+        """Make a draft visible. The `note` can be anything that JSON holds, and is found in the head afterwards."""
+        head = self.head()._replace(number=self._head.number + 1, label=label, note=note)
+        self._publish(draft, head._replace(since=head.number, merged=()) if mode == REPLACE else head)
+
+    def _publish(self, draft: str, head: Head) -> None:
+        # The newest label is in the head. Any other was entered here before the commit after it could exist.
+        if self._head.label:
+            folders.create(self.spark, f"{self.path}/labels/{self._head.label}/{self._head.number}")
+        folders.write_file(self.spark, f"{draft}/{_HEAD_FILE}", json.dumps(head._asdict()).encode())
+        folders.rename(self.spark, draft, self.path_of(head.number))
+        self._head = head
 
 
 class StoredTable(CommitFolder):
     """A table that is appended to or replaced. A write under a label that is already there does nothing."""
 
+    _READ_OPTIONS: dict[str, bool] = {}
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         super().__init__(spark, path)
         self.schema = schema
@@ -89,22 +128,12 @@ class StoredTable(CommitFolder):
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The current rows, or the rows of the given commits."""
         commits = self.live_commits() if commits is None else commits
-        if not commits:
-            # The limit tells the optimiser that there are no rows, so joins with the table vanish.
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
-
-    def read_latest(self) -> DataFrame:
-        """The rows of the most recent write."""
-        return self.read(self.commits()[-1:])
+        return self._read_paths([self.path_of(commit.number) for commit in commits])
 
     def read_label(self, label: str) -> DataFrame:
         """The rows that were written under one label."""
-        return self.read([commit for commit in self.commits() if commit.label == label])
-
-    def read_before(self, label: str) -> DataFrame:
-        """The current rows that were there before the write with this label."""
-        return self.read(list(takewhile(lambda commit: commit.label != label, self.live_commits())))
+        number = self.number_of(label)
+        return self.read([Commit(number)] if number else [])
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self._write(APPEND, rows, label, ())
@@ -112,6 +141,12 @@ class StoredTable(CommitFolder):
     def replace(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> None:
         self._write(REPLACE, rows, label, partition_by)
 
+    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            # The limit tells the optimiser that there are no rows, so joins with the table vanish.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths, **self._READ_OPTIONS)
+
     def _write(self, mode: str, rows: DataFrame, label: str | None, partition_by: Sequence[str]) -> None:
         if not self.has(label):
             draft = self.new_draft()
@@ -119,19 +154,96 @@ class StoredTable(CommitFolder):
             self.commit(draft, mode, label)
 
 
+class StateTable(StoredTable):
+    """A table that every batch of an endless stream appends to and looks keys up in.
+
+    Appends are merged from time to time, with those earlier merges that are not much larger. So the table has few
+    commits at any age, and a row is rewritten only a few times. A merge is cut into buckets of bounded size by a hash
+    of `bucket_by`, and a lookup opens just the buckets of its keys.
+    """
+
+    APPENDS_BEFORE_MERGE = 8
+    BUCKET_BYTES = 64 << 20
+
+    _READ_OPTIONS = {"recursiveFileLookup": True}
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, bucket_by: Sequence[Column | str]):
+        super().__init__(spark, path, schema)
+        self._hash = F.xxhash64(*bucket_by)
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        # Merging comes first, so that a batch which is replayed still finds its own rows apart from the others.
+        if not self.has(label):
+            self.merge_if_due()
+            super().append(rows, label)
+
+    def read_near(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows in the buckets of `keys`, which has the columns to bucket by, written before a label."""
+        end = self.number_of(before) or self.next_number()
+        commits = [commit for commit in self.live_commits() if commit.number < end]
+        finest = max((commit.n_buckets for commit in commits), default=1)
+        wanted = keys.select(self._bucket(finest)).distinct().collect() if finest > 1 else []
+        paths = []
+        for number, n_buckets in commits:
+            buckets = {f"{self.path_of(number)}/_bucket={bucket % n_buckets}" for (bucket,) in wanted}
+            present = (path for path in sorted(buckets) if folders.exists(self.spark, path))
+            paths += present if n_buckets > 1 else [self.path_of(number)]
+        return self._read_paths(paths)
+
+    def merge_if_due(self) -> None:
+        kept = list(self.head().merged)
+        merging = self.live_commits()[len(kept) :]
+        if len(merging) < self.APPENDS_BEFORE_MERGE:
+            return
+        n_bytes = sum(map(self._bytes_of, merging))
+        while kept and (older := self._bytes_of(kept[-1])) <= 2 * n_bytes:
+            merging.append(kept.pop())
+            n_bytes += older
+        # With powers of two, a key's bucket in one commit tells its bucket in every smaller one.
+        merged, draft = Commit(self.next_number(), 1 << (n_bytes // self.BUCKET_BYTES).bit_length()), self.new_draft()
+        rows = self._condensed(self.read(merging)).withColumn("_bucket", self._bucket(merged.n_buckets))
+        rows.hint("rebalance", "_bucket").write.parquet(draft, partitionBy="_bucket")
+        self._publish(draft, Head(merged.number, since=merged.number + 1, merged=[*kept, merged]))
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(self._hash, F.lit(n_buckets))
+
+    def _bytes_of(self, commit: Commit) -> int:
+        return folders.size_in_bytes(self.spark, self.path_of(commit.number))
+
+
+class _ChangeLog(StateTable):
+    """The changes of a keyed table. Of a key's changes, merging keeps the one that stands."""
+
+    def __init__(self, *location, key: list[str], order: list[Column | str], bucket_by: Sequence[Column | str]):
+        super().__init__(*location, bucket_by)
+        self._key, self._order = key, order
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        return keep_first(rows, self._key, self._order)
+
+    def standing(self, keys: DataFrame | None) -> DataFrame:
+        """Each key's standing change. The oldest commit, the largest, is ranked only where a later one has its key."""
+        if keys is not None:
+            return self._condensed(only_keys(self.read_near(keys), keys))
+        commits = self.live_commits()
+        oldest, later = self.read(commits[:1]), self.read(commits[1:])
+        changed = later.select(self._key)
+        return without_keys(oldest, changed).union(self._condensed(only_keys(oldest, changed).union(later)))
+
+
 class KeyedTable:
     """A table with one row per key, changed by upserts and deletes.
 
     A change writes only its own rows, so its cost does not grow with the table. Reading settles which row of
     a key stands: the first in the `prefer` order, then the one written last. With such an order the content
     is the same in whatever sequence the rows came. Deleted rows stay as markers, so that a less preferred
-    row cannot bring its key back.
+    row cannot bring its key back. Lookups name the key columns `looked_up_by`, which default to all.
     """
 
-    # The table is rewritten as one commit once this many changes have piled up and together weigh half as
-    # much as the commit they follow. Each row is thus rewritten only a few times, however large the table.
-    CHANGES_BEFORE_COMPACTION = 8
-
     def __init__(
         self,
         spark: SparkSession,
@@ -139,17 +251,19 @@ class KeyedTable:
         schema: StructType | str,
         key: Sequence[str],
         prefer: Sequence[Column | str] = (),
+        looked_up_by: Sequence[str] = (),
     ):
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.columns = fields.fieldNames()
         self.key = list(key)
         self.prefer = list(prefer)
-        self.log = StoredTable(spark, path, StructType([*fields]).add(CHANGE_TYPE, "string").add("_commit", "long"))
+        logged = StructType([*fields]).add(CHANGE_TYPE, "string").add("_commit", "long")
+        order = [*prefer, F.desc("_commit")]
+        self.log = _ChangeLog(spark, path, logged, key=self.key, order=order, bucket_by=looked_up_by or key)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `keys`, a frame of some of the key columns, only the rows that match it."""
-        rows = self.log.read() if keys is None else only_keys(self.log.read(), keys)
-        return self._settled(rows).where(F.col(CHANGE_TYPE) != DELETE).select(self.columns)
+        """The current rows; with `keys`, only the rows that match one of its rows."""
+        return self.log.standing(keys).where(F.col(CHANGE_TYPE) != DELETE).select(self.columns)
 
     def read_changes(self, label: str) -> DataFrame:
         """The changes that were applied under one label."""
@@ -164,21 +278,7 @@ class KeyedTable:
         if self.prefer:
             changes = keep_first(changes, self.key, self.prefer)
         self.log.append(changes.withColumn("_commit", F.lit(self.log.next_number()).cast("long")), label)
-        if self._is_due_for_compaction():
-            self.log.replace(self._settled(self.log.read()))
 
     def synchronise(self, rows: DataFrame, label: str | None = None, keys: DataFrame | None = None) -> None:
         """Insert, update and delete so that the table, or its part that matches `keys`, equals `rows`."""
         self.apply(changes_between(self.read(keys), rows, self.key), label)
-
-    def _settled(self, rows: DataFrame) -> DataFrame:
-        if len(self.log.live_commits()) <= 1:
-            return rows
-        return keep_first(rows, self.key, [*self.prefer, F.desc("_commit")])
-
-    def _is_due_for_compaction(self) -> bool:
-        commits = self.log.live_commits()
-        if len(commits) <= self.CHANGES_BEFORE_COMPACTION:
-            return False
-        base, *changes = (folders.size_in_bytes(self.log.spark, commit.path) for commit in commits)
-        return 2 * sum(changes) >= base

@@ -4,8 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+# A backlog is worked off in micro-batches of about this size. A session setting can override it.
+BYTES_PER_BATCH = 64 << 30
+BYTES_PER_BATCH_SETTING = "spark.kerbside.stream.bytesPerBatch"
+
+
+def bytes_per_batch(spark: SparkSession) -> int:
+    return int(spark.conf.get(BYTES_PER_BATCH_SETTING, str(BYTES_PER_BATCH)))
+
+
+def file_stream(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
+    """The Parquet files that match a pattern, as they appear. What does not fit a batch waits for the next."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch(spark)).parquet(pattern)
 
 
 def start_batches(

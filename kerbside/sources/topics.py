@@ -6,22 +6,24 @@ A received message has the columns of `schemas.MESSAGES` as well.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from kerbside.operators.shaping import union_all
 from kerbside.schemas import INTEGER, MESSAGES, TEXT, TOPICS
+from kerbside.sources.scratch import workspace
 from kerbside.sources.store import APPEND, StoredTable
+from kerbside.sources.streams import bytes_per_batch, file_stream
 
 _RECEIVED = StructType([*MESSAGES.schema]).add("headers", MapType(TEXT, INTEGER))
 
-# In a folder topic an offset is made of the numbers of the commit, the writing task and the row in that task.
-# Offsets are thus unique and grow from batch to batch, without any coordination, but they have gaps.
-_TASK_BITS, _ROW_BITS = 16, 26
+# Kafka limits a batch by messages, not bytes. An arrival record is about this long.
+_MESSAGE_BYTES = 800
 
 # `monotonically_increasing_id` counts the rows of each task up from a multiple of this.
 _IDS_PER_TASK = 1 << 33
@@ -39,7 +41,11 @@ class Topics(Protocol):
 
 
 class FolderTopics:
-    """One folder per topic. A batch appears whole or not at all, and only once per label."""
+    """One folder per topic. A batch appears whole or not at all, and only once per label.
+
+    A partition's offsets are consecutive from 0. Each task's messages are counted, and the sums of those counts tell
+    the tasks where to start. A commit notes where each partition stands.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, n_partitions: int = 4):
         self.spark = spark
@@ -50,33 +56,34 @@ class FolderTopics:
         log = self._log(topic)
         if log.has(label):
             return 0
-        draft = log.new_draft()
-        messages.select(
-            F.lit(topic).alias("topic"),
-            (F.spark_partition_id() % self.n_partitions).cast("long").alias("partition_id"),
-            self._offset(log.next_number()).alias("message_offset"),
-            F.current_timestamp().alias("produced_at"),
-            "payload",
-            "headers",
-        ).write.parquet(draft)
-        n_sent = self.spark.read.schema(_RECEIVED).parquet(draft).count()
-        if n_sent:
-            log.commit(draft, APPEND, label)
-        return n_sent
+        place = {"task": F.spark_partition_id(), "row": F.monotonically_increasing_id() % _IDS_PER_TASK}
+        with workspace(self.spark) as keep:
+            numbered = keep(messages.withColumns(place))
+            counts = Counter(dict(numbered.groupBy("task").count().collect()))
+            if not counts:
+                return 0
+            next_offsets, task_starts = Counter(dict(log.head().note or ())), []
+            for task in range(max(counts) + 1):
+                task_starts.append(next_offsets[task % self.n_partitions])
+                next_offsets[task % self.n_partitions] += counts[task]
+            starts = F.from_json(F.lit(str(task_starts)), "array<long>")
+            draft = log.new_draft()
+            numbered.select(
+                F.lit(topic).alias("topic"),
+                (F.col("task") % self.n_partitions).cast("long").alias("partition_id"),
+                (starts[F.col("task")] + F.col("row")).alias("message_offset"),
+                F.current_timestamp().alias("produced_at"),
+                "payload",
+                "headers",
+            ).write.parquet(draft)
+        log.commit(draft, APPEND, label, note=list(next_offsets.items()))
+        return counts.total()
 
     def read(self, topics: Sequence[str] = TOPICS) -> DataFrame:
         return union_all(self._log(topic).read() for topic in topics)
 
     def subscribe(self, topics: Sequence[str] = TOPICS) -> DataFrame:
-        committed = f"{self.folder}/{{{','.join(topics)}}}/*-{APPEND}-*"
-        return self.spark.readStream.schema(_RECEIVED).parquet(committed)
-
-    def _offset(self, commit: int) -> Column:
-        task = F.floor(F.spark_partition_id() / self.n_partitions)
-        row = F.monotonically_increasing_id() % _IDS_PER_TASK
-        fits = (task < 1 << _TASK_BITS) & (row < 1 << _ROW_BITS)
-        offset = F.shiftleft(task + (commit << _TASK_BITS), _ROW_BITS) + row
-        return F.when(fits, offset).otherwise(F.raise_error("too many tasks, or rows in one task, for one batch"))
+        return file_stream(self.spark, f"{self.folder}/{{{','.join(topics)}}}/[0-9]*", _RECEIVED)
 
     def _log(self, topic: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{topic}", _RECEIVED)
@@ -105,7 +112,8 @@ class KafkaTopics:
         return from_kafka_records(self.spark.read.load(format=self.FORMAT, **self._subscription(topics)))
 
     def subscribe(self, topics: Sequence[str] = TOPICS) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.load(format=self.FORMAT, **self._subscription(topics)))
+        reader = self.spark.readStream.option("maxOffsetsPerTrigger", bytes_per_batch(self.spark) // _MESSAGE_BYTES + 1)
+        return from_kafka_records(reader.load(format=self.FORMAT, **self._subscription(topics)))
 
     def _subscription(self, topics: Sequence[str]) -> dict[str, str]:
         return {"subscribe": ",".join(topics), "startingOffsets": "earliest", "includeHeaders": "true", **self.options}

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import floor_div
 from kerbside.functions.text import present
-from kerbside.functions.times import HOUR, MICROS
+from kerbside.functions.times import HOUR, MICROS, period_number
 from kerbside.ingest.messages import good_records
-from kerbside.operators.joins import interval_join, only_keys
+from kerbside.operators.joins import interval_join, only_keys, without_keys
 from kerbside.reports.statuses import severity_runs, status_reports, status_versions
 from kerbside.schemas import ARRIVALS, DISRUPTED, MESSAGES, STATUSES
 from kerbside.sources.inputs import stream_table
-from kerbside.sources.scratch import new_folder
-from kerbside.sources.store import KeyedTable, StoredTable
+from kerbside.sources.scratch import checkpoint, new_folder
+from kerbside.sources.store import KeyedTable, StateTable
 from kerbside.streaming.live_table import LiveTable
 from kerbside.warehouse.staging import stg_line_status
 
@@ -24,14 +24,14 @@ class StatusChanges(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.versions = StoredTable(
-            spark, f"{folder}/versions", "line_id string, created_at timestamp, status_severity long"
-        )
+        schema = "line_id string, created_at timestamp, status_severity long"
+        self.versions = StateTable(spark, f"{folder}/versions", schema, bucket_by=["line_id"])
         self.table = KeyedTable(
             spark,
             f"{folder}/changes",
             "line_id string, changed_at timestamp, old_severity long, new_severity long",
             key=["line_id", "changed_at"],
+            looked_up_by=["line_id"],
         )
 
     def seed(self, staged_statuses: DataFrame) -> None:
@@ -45,7 +45,7 @@ class StatusChanges(LiveTable):
         self.versions.append(status_versions(batch), label)
         new = self.versions.read_label(label)
         touched = new.select("line_id")
-        versions = new.union(only_keys(self.versions.read_before(label), touched))
+        versions = new.union(only_keys(self.versions.read_near(touched, before=label), touched))
         ended_runs = severity_runs(versions).where(present("next_start"))
         changes = ended_runs.selectExpr(
             "line_id", "next_start as changed_at", "status_severity as old_severity", "next_value as new_severity"
@@ -64,11 +64,17 @@ class DisruptedArrivals(LiveTable):
         super().__init__(spark, folder)
         self.reach = within_seconds * MICROS
         # Times are in microseconds. An event without `prediction_id` is a report.
-        self.events = StoredTable(
-            spark, f"{folder}/events", "line_id string, prediction_id string, earliest long, latest long"
+        self.events = StateTable(
+            spark,
+            f"{folder}/events",
+            "period long, line_id string, prediction_id string, earliest long, latest long",
+            bucket_by=["period"],
         )
-        self.table = StoredTable(
-            spark, f"{folder}/matches", "line_id string, reported_at timestamp, prediction_id string"
+        self.table = StateTable(
+            spark,
+            f"{folder}/matches",
+            "line_id string, reported_at timestamp, prediction_id string",
+            bucket_by=[period_number("reported_at", within_seconds)],
         )
 
     def prepare(self, arrivals: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -78,24 +84,19 @@ class DisruptedArrivals(LiveTable):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         # Revisions of a prediction that lie within one reach of each other match one unbroken span of reports.
-        spans = batch.groupBy("line_id", "prediction_id", self._condensing_key()).agg(
+        period = floor_div(F.col("at"), self.reach).alias("period")
+        report_time = F.when(F.isnull("prediction_id"), F.col("at")).alias("report_time")
+        spans = batch.groupBy(period, "line_id", "prediction_id", report_time).agg(
             F.min("at").alias("earliest"), F.max("at").alias("latest")
         )
-        self.events.append(spans.drop("span"), label)
+        self.events.append(spans.drop("report_time"), label)
         new = self.events.read_label(label)
-        earliest, latest = new.agg(F.min("earliest"), F.max("latest")).first()
-        if earliest is None:
-            return
-
-        since, until = earliest - self.reach, latest + self.reach
-        old = self.events.read_before(label).where(f"latest > {since} and earliest < {until}")
-        matches = self._match(reports=new, due=new.union(old)).union(self._match(reports=old, due=new)).distinct()
-        written = self.table.read().where(F.col("reported_at") > F.timestamp_micros(F.lit(since)))
-        self.table.append(matches.join(written, matches.columns, "left_anti"), label)
-
-    def _condensing_key(self) -> Column:
-        at = F.col("at")
-        return F.when(F.isnull("prediction_id"), at).otherwise(floor_div(at, self.reach)).alias("span")
+
+        in_reach = new.select("period").distinct().selectExpr("explode(sequence(period - 1, period + 1)) as period")
+        old = only_keys(self.events.read_near(in_reach, before=label), in_reach)
+        pairs = self._match(reports=new, due=new.union(old)).union(self._match(reports=old, due=new))
+        matches = checkpoint(pairs.distinct())
+        self.table.append(without_keys(matches, self.table.read_near(matches)), label)
 
     def _match(self, reports: DataFrame, due: DataFrame) -> DataFrame:
         points = reports.where("prediction_id is null").selectExpr("line_id", "earliest as reported")

@@ -14,9 +14,9 @@ from kerbside.operators.joins import lookup, only_keys
 from kerbside.operators.ranking import keep_first
 from kerbside.schemas import ARRIVALS, MESSAGES, WITHDRAWN
 from kerbside.service.calls import reading_order, readings, usable_rows
-from kerbside.sources.inputs import read_for_json_work, stream_table
+from kerbside.sources.inputs import stream_table
 from kerbside.sources.scratch import new_folder
-from kerbside.sources.store import KeyedTable, StoredTable
+from kerbside.sources.store import KeyedTable, StateTable
 from kerbside.streaming.live_table import LiveTable
 
 ALERT_AFTER_SECONDS = 180
@@ -81,9 +81,8 @@ class DelayAlerts(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, after_seconds: int = ALERT_AFTER_SECONDS):
         super().__init__(spark, folder)
         self.after_seconds = after_seconds
-        self.readings = StoredTable(
-            spark, f"{folder}/readings", StructType([ARRIVALS.schema[name] for name in self._READING])
-        )
+        schema = StructType([ARRIVALS.schema[name] for name in self._READING])
+        self.readings = StateTable(spark, f"{folder}/readings", schema, bucket_by=["id"])
         self.table = KeyedTable(
             spark,
             f"{folder}/alerts",
@@ -98,7 +97,7 @@ class DelayAlerts(LiveTable):
     def absorb(self, batch: DataFrame, label: str) -> None:
         self.readings.append(batch, label)
         new = self.readings.read_label(label)
-        earlier = only_keys(self.readings.read_before(label), new.select("id"))
+        earlier = only_keys(self.readings.read_near(new, before=label), new.select("id"))
         alerts = first_slips(new.union(earlier), self.after_seconds)
         self.table.synchronise(alerts, label, keys=new.selectExpr("id as prediction_id"))
 
@@ -106,7 +105,7 @@ class DelayAlerts(LiveTable):
 def stream_live_predictions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A serving table of predictions, with upserts for revisions and deletes for withdrawals."""
     job = LivePredictions(spark, folder or new_folder(spark, "live-predictions"))
-    return job.catch_up(read_for_json_work(spark, data_dir, MESSAGES, stream=True)).drop(*_ORIGIN)
+    return job.catch_up(stream_table(spark, data_dir, MESSAGES)).drop(*_ORIGIN)
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.ingest.messages import good_records
 from kerbside.schemas import ARRIVALS, LANDED_FILES
-from kerbside.sources.inputs import read_for_json_work, read_table
+from kerbside.sources.inputs import read_table, stream_table
 from kerbside.sources.landing import archived_lines
 from kerbside.sources.scratch import new_folder
 from kerbside.streaming.live_table import LiveTable
@@ -35,4 +35,4 @@ def late_data_refresh(spark: SparkSession, data_dir: str, folder: str | None = N
     """The staged arrivals after all landed files, in which a late row read earlier replaces the stored one."""
     job = LiveStagedArrivals(spark, folder or new_folder(spark, "staged-arrivals"))
     job.seed(read_table(spark, data_dir, ARRIVALS))
-    return job.catch_up(read_for_json_work(spark, data_dir, LANDED_FILES, stream=True))
+    return job.catch_up(stream_table(spark, data_dir, LANDED_FILES))

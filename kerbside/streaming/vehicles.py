@@ -60,6 +60,7 @@ class VehicleSessions(LiveTable):
             f"{folder}/sessions",
             "vehicle_id string, first_seen timestamp, last_seen timestamp, n_rows long, max_wait_seconds long",
             key=["vehicle_id", "first_seen"],
+            looked_up_by=["vehicle_id"],
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from kerbside.operators.joins import only_keys
 from kerbside.operators.ranking import first_places
 from kerbside.schemas import ARRIVALS, MESSAGE_KEY, MESSAGES
 from kerbside.sources.deliveries import DeliveryLog
-from kerbside.sources.inputs import read_for_json_work, stream_table
+from kerbside.sources.inputs import stream_table
 from kerbside.sources.scratch import checkpoint, new_folder
-from kerbside.sources.store import KeyedTable, StoredTable
+from kerbside.sources.store import KeyedTable, StateTable
 from kerbside.streaming.live_table import LiveTable
 from kerbside.warehouse.marts import REPORT_LENGTH
 
@@ -36,6 +36,7 @@ class LineWindows(LiveTable):
             """line_id string, window_start timestamp, n_messages long,
                n_waits long, total_wait_seconds double, max_wait_seconds long""",
             key=["line_id", "window_start"],
+            looked_up_by=["window_start"],
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -68,7 +69,9 @@ class BusiestStations(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, k: int = REPORT_LENGTH):
         super().__init__(spark, folder)
         self.k = k
-        self.sightings = StoredTable(spark, f"{folder}/sightings", "quarter long, station_name string, id string")
+        self.sightings = StateTable(
+            spark, f"{folder}/sightings", "quarter long, station_name string, id string", bucket_by=["quarter"]
+        )
         self.table = KeyedTable(
             spark,
             f"{folder}/lists",
@@ -84,17 +87,16 @@ class BusiestStations(LiveTable):
     def absorb(self, batch: DataFrame, label: str) -> None:
         self.sightings.append(batch.distinct(), label)
         new = self.sightings.read_label(label)
-        first, last = new.agg(F.min("quarter"), F.max("quarter")).first()
-        if first is None:
-            return
 
-        # The range lets the scan skip the files of other times. Lists only grow, so nothing is deleted.
+        # Lists only grow, so nothing is deleted.
         reach = _QUARTERS_PER_WINDOW - 1
         quarter = F.col("quarter")
         window = F.explode(F.sequence(quarter - reach, quarter)).alias("window")
-        nearby = self.sightings.read_before(label).where(quarter.between(first - reach, last + reach))
+        quarters = new.select("quarter").distinct()
+        in_reach = quarters.select(F.explode(F.sequence(quarter - reach, quarter + reach)).alias("quarter"))
+        nearby = self.sightings.read_near(in_reach, before=label)
         counts = (
-            only_keys(nearby.select(window, "station_name", "id"), new.select(window))
+            only_keys(nearby.select(window, "station_name", "id"), quarters.select(window))
             .union(new.select(window, "station_name", "id"))
             .groupBy(F.timestamp_seconds(F.col("window") * QUARTER_HOUR).alias("window_start"), "station_name")
             .agg(F.count_distinct("id").alias("num_arrivals"))
@@ -106,7 +108,7 @@ class BusiestStations(LiveTable):
 def stream_line_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Live arrival messages and their mean wait per line and quarter hour."""
     job = LineWindows(spark, folder or new_folder(spark, "line-windows"))
-    return job.catch_up(read_for_json_work(spark, data_dir, MESSAGES, stream=True)).selectExpr(
+    return job.catch_up(stream_table(spark, data_dir, MESSAGES)).selectExpr(
         *job.table.key, "n_messages", "try_divide(total_wait_seconds, n_waits) as avg_wait_seconds", "max_wait_seconds"
     )
 

@@ -12,12 +12,13 @@ from kerbside.functions.text import present
 from kerbside.functions.times import utc_date
 from kerbside.ingest.messages import good_records
 from kerbside.operators.changes import CHANGE_TYPE, DELETE, UNCHANGED, compare_states
+from kerbside.operators.joins import only_keys
 from kerbside.operators.ranking import keep_first
 from kerbside.schemas import ARRIVALS, LANDED_FILES, STATUSES, STOPS
 from kerbside.session import side_by_side
-from kerbside.sources.inputs import read_for_json_work, read_table
+from kerbside.sources.inputs import read_table
 from kerbside.sources.landing import archived_lines
-from kerbside.sources.scratch import new_folder
+from kerbside.sources.scratch import new_folder, workspace
 from kerbside.sources.store import KeyedTable, StoredTable
 from kerbside.warehouse.marts import FACT_COLUMNS, with_status
 from kerbside.warehouse.staging import (
@@ -50,26 +51,42 @@ class FactStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._arrivals = StagedArrivals(spark, f"{folder}/arrivals")
-        self._statuses = StoredTable(spark, f"{folder}/statuses", STATUSES.schema)
-        self.fact = KeyedTable(spark, f"{folder}/fact", self._current_fact().schema, key=["trip_id"])
+        staged_statuses = stage_statuses(spark.createDataFrame([], STATUSES.schema))
+        self._statuses = KeyedTable(spark, f"{folder}/statuses", staged_statuses.schema, key=["line_id"])
+        self.fact = KeyedTable(spark, f"{folder}/fact", self._fact_rows().schema, key=["trip_id"])
 
     def merge(self, arrivals: DataFrame, statuses: DataFrame, label: str) -> DataFrame:
         """Merge a load of raw rows, and return the fact's inserts, updates and deletes.
 
         Arrivals add to the history. Statuses, unless there are none, replace the snapshot: a new status
-        rewrites all rows of its line, and a line that is missing from it loses them.
+        rewrites all rows of its line, and a line that is missing from it loses them. Only the predictions that were
+        loaded, or whose line's status changed, are ranked, joined and compared.
         """
+        is_first = not self.fact.log.is_written()
         updates = [partial(self._arrivals.upsert, arrivals, label), partial(self._replace_statuses, statuses, label)]
         side_by_side(self.spark, updates)
-        self.fact.synchronise(self._current_fact(), label)
+        if is_first:
+            self.fact.synchronise(self._fact_rows(), label)
+        else:
+            with workspace(self.spark) as keep:
+                touched = keep(self._touched_ids(label))
+                self.fact.synchronise(self._fact_rows(touched), label, keys=touched.toDF("trip_id"))
         return self.fact.read_changes(label)
 
     def _replace_statuses(self, statuses: DataFrame, label: str) -> None:
         if not statuses.isEmpty():
-            self._statuses.replace(statuses, label)
+            self._statuses.synchronise(stage_statuses(statuses), label)
 
-    def _current_fact(self) -> DataFrame:
-        return with_status(self._arrivals.read(), stage_statuses(self._statuses.read())).select(FACT_COLUMNS)
+    def _touched_ids(self, label: str) -> DataFrame:
+        ids = self._arrivals.read_changes(label).select("id")
+        lines = self._statuses.read_changes(label).selectExpr("line_id as lineId")
+        if lines.isEmpty():
+            return ids
+        # Superseded rows may name a prediction that has left the line. It is then compared and found unchanged.
+        return ids.union(only_keys(self._arrivals.log.read(), lines).select("id")).distinct()
+
+    def _fact_rows(self, ids: DataFrame | None = None) -> DataFrame:
+        return with_status(self._arrivals.read(ids), self._statuses.read()).select(FACT_COLUMNS)
 
 
 def merge_stops(staged_stops: DataFrame, files: DataFrame) -> DataFrame:
@@ -97,7 +114,7 @@ def fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of the raw tables, merge all landed files into it, and return what changed."""
     store = FactStore(spark, new_folder(spark, "fact"))
     store.merge(read_table(spark, data_dir, ARRIVALS), read_table(spark, data_dir, STATUSES), "seed")
-    lines = archived_lines(read_for_json_work(spark, data_dir, LANDED_FILES))
+    lines = archived_lines(read_table(spark, data_dir, LANDED_FILES))
     return store.merge(good_records(lines, "line_text", ARRIVALS), good_records(lines, "line_text", STATUSES), "landed")
 
 
@@ -106,8 +123,8 @@ def stop_dimension_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     staged = stg_stoppoints(spark, data_dir)
     schema = StructType([*staged.schema]).add(CHANGE_TYPE, "string")
     stops = StoredTable(spark, output_dir or new_folder(spark, "stops"), schema)
-    files = read_for_json_work(spark, data_dir, LANDED_FILES)
-    stops.replace(merge_stops(stops.read() if stops.commits() else staged, files))
+    files = read_table(spark, data_dir, LANDED_FILES)
+    stops.replace(merge_stops(stops.read() if stops.is_written() else staged, files))
     return stops.read()
 
 

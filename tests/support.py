@@ -129,15 +129,28 @@ def failing_commit(folder_name: str) -> Iterator[None]:
     """Expect the block to be stopped by a failure just before it commits to a folder with this name."""
     commit = CommitFolder.commit
 
-    def commit_or_fail(folder: CommitFolder, *args) -> None:
+    def commit_or_fail(folder: CommitFolder, *args, **options) -> None:
         if folder.path.endswith(folder_name):
             raise OSError("stopped for the test")
-        commit(folder, *args)
+        commit(folder, *args, **options)
 
     with patch.object(CommitFolder, "commit", commit_or_fail), pytest.raises(Exception, match="stopped for the test"):
         yield
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Fill a list with the number of rows that each task of the block has read from shuffles."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        tasks = context.statusStore().taskList(stage, 0, 10_000)
+        metrics = (tasks.apply(n).taskMetrics() for n in range(tasks.size()))
+        counts += [own.get().shuffleReadMetrics().recordsRead() for own in metrics if own.isDefined()]
+
+
 def in_random_parts(table: pa.Table, n: int) -> list[pa.Table]:
     order = random.Random(n).sample(range(len(table)), len(table))
     return [table.take(order[part::n]) for part in range(n)]

@@ -9,14 +9,16 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.ingest import lander
 from kerbside.ingest.lander import start_landing
 from kerbside.ingest.loader import Loader
 from kerbside.ingest.producer import publish, sent_per_poll, start_producer
+from kerbside.plans.backfill import load_arrivals_history
+from kerbside.quality.landing_audits import count_deliveries, landing_rejects, offset_findings
 from kerbside.schemas import ARRIVALS, LANDED_FILES, MESSAGES, RESPONSES, STATUSES, STOPS
-from kerbside.sources import folders
 from kerbside.sources.deliveries import DeliveryLog
 from kerbside.sources.inputs import stream_table
-from kerbside.sources.landing import read_lines, unpack_archive
+from kerbside.sources.landing import archived_lines, list_files, read_files, read_lines, unpack_archive, write_lines
 from kerbside.sources.topics import FolderTopics
 from tests.support import (
     add_file,
@@ -28,6 +30,7 @@ from tests.support import (
     in_random_parts,
     read_arrow,
     tuples,
+    write_tables,
 )
 
 
@@ -65,6 +68,15 @@ def test_two_producers_can_take_turns_on_the_same_topics(spark, tmp_path):
     assert_rows(sent_per_poll(topics.read()), [("arrivals", 1, 1), ("arrivals", 2, 1)])
 
 
+def test_the_producer_can_keep_to_the_first_lines_of_the_listing(spark, tmp_path):
+    listing = {"run_id": 1, "feed": "lines", "body": '[{"id": "A"}, {"id": "B"}]'}
+    polls = [{"run_id": 1, "poll_id": n, "feed": "arrivals", "line_id": "AB"[n], "body": "[{}]"} for n in range(2)]
+    add_file(tmp_path, RESPONSES, [listing, *polls])
+    topics = FolderTopics(spark, str(tmp_path / "topics"))
+    start_producer(spark, str(tmp_path), topics, str(tmp_path / "checkpoint"), lines_tracked=1).awaitTermination()
+    assert_rows(sent_per_poll(topics.read()), [("arrivals", 0, 1)])
+
+
 def test_many_tasks_share_the_few_partitions_of_a_topic_without_sharing_an_offset(spark, tmp_path):
     topics = FolderTopics(spark, str(tmp_path), n_partitions=2)
     publish(frame(spark, STOPS, [{}] * 100).repartition(9), STOPS, topics)
@@ -78,29 +90,51 @@ def test_a_message_lands_once_across_batches_and_restarts(spark, awkward_data, t
     for delivery in (first, second, first):
         add_file(tmp_path, MESSAGES, delivery)
         messages = stream_table(spark, str(tmp_path), MESSAGES)
-        start_landing(messages, str(landing), str(tmp_path / "checkpoint"), records_per_file=10).awaitTermination()
+        start_landing(messages, str(landing), str(tmp_path / "checkpoint"), records_per_file=5).awaitTermination()
 
-    assert max(file.read_bytes().count(b"\n") for file in landing.glob("topics/*/partition=*/*/part-*")) == 10
+    assert max(file.read_bytes().count(b"\n") for file in landing.glob("topics/*/partition=*/*.json")) == 5
     assert_as_stated(read_lines(spark, str(landing)), awkward_data, "land_topics")
 
 
-def test_landing_resumes_after_a_stop_between_two_partitions(spark, awkward_data, tmp_path):
-    landing, rename = tmp_path / "landing", folders.rename
+def test_landing_resumes_after_a_stop_between_two_topics(spark, awkward_data, tmp_path):
+    landing = str(tmp_path / "landing")
 
     def land() -> None:
         messages = stream_table(spark, awkward_data, MESSAGES)
-        start_landing(messages, str(landing), str(tmp_path / "checkpoint")).awaitTermination()
+        start_landing(messages, landing, str(tmp_path / "checkpoint")).awaitTermination()
 
-    def rename_until_one_has_landed(*args) -> None:
-        if (landing / "topics").exists():
-            raise OSError("stopped for the test")
-        rename(*args)
+    def write_one_topic(messages, *args) -> None:
+        write_lines(messages.where("topic = 'arrivals'"), *args)
+        raise OSError("stopped for the test")
 
-    with patch.object(folders, "rename", rename_until_one_has_landed), pytest.raises(Exception, match="stopped"):
+    with patch.object(lander, "write_lines", write_one_topic), pytest.raises(Exception, match="stopped"):
         land()
-    assert read_lines(spark, str(landing)).select("topic", "partition_id").distinct().count() == 1
+    assert_rows(read_lines(spark, landing).select("topic").distinct(), [("arrivals",)])
     land()
-    assert_as_stated(read_lines(spark, str(landing)), awkward_data, "land_topics")
+    assert_as_stated(read_lines(spark, landing), awkward_data, "land_topics")
+
+
+def test_both_audits_find_no_loss_after_two_clean_batches_and_do_find_a_lost_file(spark, tmp_path):
+    topics, landing = FolderTopics(spark, str(tmp_path / "topics"), n_partitions=2), str(tmp_path / "landing")
+    for label in ("one", "two"):
+        publish(frame(spark, STOPS, [{}] * 100).repartition(5), STOPS, topics, label)
+        start_landing(topics.subscribe(), landing, str(tmp_path / "checkpoint"), records_per_file=16).awaitTermination()
+
+    assert_rows(count_deliveries(topics.read()).groupBy().sum("n_messages", "n_missing"), [(200, 0)])
+    files = read_files(list_files(spark, landing), landing)
+    assert offset_findings(files).collect() == []
+    remaining = files.where("file_path != 'topics/stoppoints/partition=1/stoppoints+1+0000000016.json'")
+    assert_rows(offset_findings(remaining), [("stoppoints", 1, 16, 31, "gap", 16)])
+
+
+def test_a_byte_order_mark_is_landed_and_is_then_rejected_by_load_and_audit_alike(spark, tmp_path):
+    marked = '\ufeff{"id": "a"}'
+    file = dict(zip(LANDED_FILES.columns, ("topics/arrivals/partition=0/a.json", "arrivals", 0, 0, at(0))))
+    message = {"topic": "arrivals", "partition_id": 0, "message_offset": 0, "payload": marked}
+    data = write_tables(tmp_path, {LANDED_FILES: [file | {"file_text": marked + '\n{"id": "b"}'}], MESSAGES: [message]})
+    assert_rows(lander.land_topics(spark, data), [("arrivals", 0, marked)])
+    assert_rows(load_arrivals_history(spark, data).select("id"), [("b",)])
+    assert_rows(landing_rejects(spark, data).select("line_text"), [(marked,)])
 
 
 def test_the_delivery_log_tells_every_offset_and_partition_apart(spark, tmp_path):
@@ -193,13 +227,38 @@ def test_a_failing_feed_keeps_its_old_table_and_does_not_block_the_others(site):
     )
 
 
-def test_unpacking_keeps_plain_names_and_never_leaves_the_landing_folder(spark, tmp_path):
+def test_archiving_leaves_only_new_files_to_list_and_a_stop_before_it_loads_nothing_twice(spark, site):
+    site.land(ARRIVALS, "a", "1")
+    site.land(ARRIVALS, "empty")
+    with patch("kerbside.ingest.loader.set_aside", side_effect=OSError("stopped")), pytest.raises(OSError):
+        site.loader.run(str(site.landing), at(1), archive=True)
+    site.land(ARRIVALS, "b", "2")
+    site.loader.run(str(site.landing), at(2), archive=True)
+    site.land(ARRIVALS, "c", "3")
+
+    assert site.keys(ARRIVALS) == ["1", "2", "old"]
+    assert_rows(site.loader.ledger().where("topic = 'arrivals'").select("n_files", "n_loaded"), [(2, 1), (1, 1)])
+    assert_rows(list_files(spark, str(site.landing)).select("file_path"), [("topics/arrivals/partition=0/c.json",)])
+    assert sorted(file.stem for file in site.landing.glob("loaded/**/*.json")) == ["a", "b", "empty"]
+
+
+def test_unpacking_changes_no_path_or_byte_and_never_leaves_the_landing_folder(spark, tmp_path):
     # Hostile paths, made up for the test.
-    paths = ["topics/arrivals/partition=0/a+0+1.json", "../../escaped.json", "topics/arrivals/partition=0/_hidden.json"]
-    files = frame(spark, LANDED_FILES, [(path, "arrivals", 0, 0, at(0), f"Île {path}") for path in paths])
-    unpack_archive(files.union(files.limit(1).withColumn("topic", F.lit("../.."))), str(tmp_path / "my landing"))
+    folder, landing = "topics/arrivals/partition=0", tmp_path / "my landing"
+    names = ["a+0+1.json", "copy (2).json", "_hidden.json", "..", "escaped/x-.json", "é-." * 200]
+    paths = [*(f"{folder}/{name}" for name in names), "../../escaped.json", ""]
+    files = frame(spark, LANDED_FILES, [(path, "arrivals", 0, 0, at(0), path) for path in paths])
+    unpack_archive(files.union(files.limit(1).withColumn("topic", F.lit(".."))), str(landing))
 
     written = [file for file in tmp_path.rglob("*") if file.is_file()]
-    assert len(written) == 4
-    assert all(file.is_relative_to(tmp_path / "my landing/topics") and file.name[0] != "_" for file in written)
-    assert (tmp_path / "my landing" / paths[0]).read_text(encoding="utf-8") == f"Île {paths[0]}"
+    assert len(written) == len(paths) + 1 and all(file.is_relative_to(landing / "topics") for file in written)
+    assert (landing / paths[1]).read_text(encoding="utf-8") == paths[1]
+    found = read_files(list_files(spark, str(landing)), str(landing))
+    assert_rows(found.select("file_path", "file_text"), zip(paths, paths))
+
+
+def test_a_large_file_is_read_in_pieces_of_whole_lines(spark, site):
+    site.land(ARRIVALS, "large+0+7", *["x" * 990] * 20_000)
+    pieces = read_files(list_files(spark, str(site.landing)), str(site.landing))
+    assert pieces.count() == 3 and offset_findings(pieces).collect() == []
+    assert_rows(archived_lines(pieces).groupBy(F.length("line_text")).count(), [(1000, 20_000)])

@@ -7,8 +7,10 @@ from unittest.mock import patch
 import pytest
 
 from kerbside.schemas import ARRIVALS, LANDED_FILES, MESSAGES, STATUSES
+from kerbside.session import defaulting
 from kerbside.sources.inputs import stream_table
-from kerbside.sources.store import StoredTable
+from kerbside.sources.store import StateTable, StoredTable
+from kerbside.sources.streams import BYTES_PER_BATCH_SETTING
 from kerbside.streaming import disruptions, predictions, staging, vehicles, windows
 from tests.support import (
     TABLES,
@@ -36,6 +38,7 @@ LIVE_TABLES = [
 ]
 
 
+@patch.multiple(StateTable, APPENDS_BEFORE_MERGE=2, BUCKET_BYTES=4000)
 @pytest.mark.parametrize(("job", "streamed", "result_folder"), LIVE_TABLES, ids=[case[2] for case in LIVE_TABLES])
 def test_batches_and_failures_do_not_change_the_result(spark, awkward_data, tmp_path, job, streamed, result_folder):
     data = tmp_path / "data"
@@ -52,7 +55,7 @@ def test_batches_and_failures_do_not_change_the_result(spark, awkward_data, tmp_
 
     def append_and_fail(table: StoredTable, *args) -> None:
         append(table, *args)
-        if table.path.endswith(result_folder) and table.commits()[-1].label.startswith("batch-1-"):
+        if table.path.endswith(result_folder) and table.head().label.startswith("batch-1-"):
             raise OSError("stopped for the test")
 
     deliver()
@@ -70,9 +73,10 @@ def test_one_run_can_take_its_input_in_several_batches(spark, awkward_data, tmp_
     for part in in_random_parts(read_arrow(awkward_data, MESSAGES), 2) * 2:
         add_file(tmp_path, MESSAGES, part)
     job = windows.LineWindows(spark, str(tmp_path / "job"))
-    totals = job.catch_up(stream_table(spark, str(tmp_path), MESSAGES, files_per_batch=1))
+    with defaulting(spark, {BYTES_PER_BATCH_SETTING: "1"}):
+        totals = job.catch_up(stream_table(spark, str(tmp_path), MESSAGES))
     columns = ["line_id", "window_start", "n_messages"]
-    assert len(job.deliveries.commits()) == 4
+    assert len(job.deliveries.live_commits()) == 4
     assert_rows(totals.select(columns), stated_result(awkward_data, "stream_line_windows").select(columns))
 
 

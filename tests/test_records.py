@@ -34,6 +34,18 @@ def test_only_whole_json_arrays_give_arrivals(spark):
     assert steps.arrival_records(responses(spark, "arrivals", *bodies)).collect() == []
 
 
+def test_a_repeated_field_loses_no_element_whatever_the_session_was_set_to(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    body = '[{"id": "a"}, {"id": "b", "x": 1, "x": 2}, {"id": "old", "id": "c"}]'
+    assert_rows(steps.arrival_records(responses(session, "arrivals", body)).select("id"), [("a",), ("b",), ("c",)])
+
+
+def test_only_an_object_can_be_a_lone_status(spark):
+    elements = steps.status_elements(responses(spark, "status", "7", "null", '"oops"', '"{}"', "{}"))
+    assert_rows(elements.select("response_id"), [(4,)])
+
+
 def test_elements_that_are_no_objects_are_skipped_but_counted(spark):
     body = [{"id": "a"}, 7, None, '{"id": "text"}', [{"id": "nested"}], {"id": "b"}]
     records = steps.arrival_records(responses(spark, "arrivals", body, status_code=500))
@@ -81,7 +93,7 @@ def test_the_first_lines_of_a_listing_scope_arrivals_and_stops_but_not_statuses(
     captured = listing.union(responses(spark, "status", []))
     for line in ("L20", "L19"):
         captured = captured.union(responses(spark, "arrivals", [], line_id=line))
-    scoped = steps.for_tracked_lines(captured).select("feed", "line_id")
+    scoped = steps.for_tracked_lines(captured, captured).select("feed", "line_id")
     assert_rows(scoped, [("lines", None), ("status", None), ("arrivals", "L20")])
 
 
@@ -102,7 +114,8 @@ def test_elements_are_those_that_the_standard_parser_finds(spark, awkward_data,
             body = json.loads(response["body"] or "")
         except ValueError:
             continue
-        elements = body if isinstance(body, list) else [body] if feed == "status" else []
+        is_lone_status = feed == "status" and isinstance(body, dict)
+        elements = body if isinstance(body, list) else [body] if is_lone_status else []
         expected |= {(response["response_id"], pos): element for pos, element in enumerate(elements)}
     assert {(response, pos): json.loads(text) for response, pos, text in tuples(job(spark, awkward_data))} == expected
 
@@ -119,10 +132,16 @@ def test_times_are_strict_iso_8601_and_utc_unless_they_say_otherwise(spark):
         "2026-03-04T00:00:01": at(1),
         "2026-03-04T01:00:01.5+01:00": at(1.5),
         "2026-03-03T20:30:00-0330": at(0),
+        "2026-03-04T10:00Z": at(36_000),
+        "2026-03-04T10:00:00,5Z": at(36_000.5),
+        "20260304T100000Z": at(36_000),
+        "20260304T1130+0130": at(36_000),
+        "2026-03-04T10": at(36_000),
         "0001-01-01T00:00:00": datetime(1, 1, 1, tzinfo=timezone.utc),
         "": None,
     }
     bad = ["junk", " ", "2026", "2026-03-04", "10:00:00", "2026-02-30T00:00:00Z", "2026-03-04T25:00:00", "now"]
+    bad += ["20260230T000000Z", "2026-0304T10:00", "2026-03-04T10:0000", "2026-03-04T10:61Z"]
     lines = frame(spark, "sent string, line string", [(text, json.dumps({"created": text})) for text in [*good, *bad]])
     assert_rows(
         decode(lines, "line", STATUSES.schema).select("sent", "created", "field_name"),

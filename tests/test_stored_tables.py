@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.ingest.messages import good_records
 from kerbside.schemas import ARRIVALS, LANDED_FILES, STATUSES
 from kerbside.session import defaulting, side_by_side
+from kerbside.sources import folders
 from kerbside.sources.inputs import read_table
 from kerbside.sources.landing import archived_lines
-from kerbside.sources.scratch import new_folder, shared_folder
-from kerbside.sources.store import KeyedTable, StoredTable
+from kerbside.sources.scratch import new_folder, shared_folder, workspace
+from kerbside.sources.store import KeyedTable, StateTable, StoredTable
 from kerbside.warehouse.marts import FACT_COLUMNS, with_status
 from kerbside.warehouse.staging import stage_arrivals, stage_statuses
 from kerbside.warehouse.upkeep import FactStore, compact_history, stop_dimension_upsert
-from tests.support import assert_as_stated, assert_rows, failing_commit, frame
+from tests.support import assert_as_stated, assert_rows, at, failing_commit, frame, shuffled_rows
 
 PAIRS = "key string, value long"
 CHANGES = f"{PAIRS}, change_type string"
@@ -34,7 +37,9 @@ def test_readers_see_whole_commits_since_the_last_replacement(spark, tmp_path):
         table.replace(frame(spark, PAIRS, [("lost", 4)]))
 
     assert_rows(table.read(), [("b", 2), ("c", 3)])
-    assert_rows(table.read_before("third"), [("b", 2)])
+    reopened = StoredTable(spark, table.path, PAIRS)
+    assert_rows(reopened.read(), [("b", 2), ("c", 3)])
+    assert_rows(reopened.read_label("first"), [("a", 1)])
 
 
 def test_a_label_cannot_point_outside_the_table(spark, tmp_path):
@@ -58,15 +63,44 @@ def test_synchronising_writes_only_the_difference(spark, tmp_path):
 def test_a_preferred_delete_outlasts_compaction_and_late_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], prefer=["value"])
     table.apply(frame(spark, CHANGES, [("a", 5, "delete"), ("a", 6, "update"), ("b", 5, "delete")]))
-    for value in range(KeyedTable.CHANGES_BEFORE_COMPACTION):
+    for value in range(StateTable.APPENDS_BEFORE_MERGE):
         table.upsert(frame(spark, PAIRS, [("c", value)]), f"load-{value}")
-    assert len(table.log.live_commits()) == 1
+    assert len(table.log.live_commits()) == 2
 
     table.upsert(frame(spark, PAIRS, [("c", -1)]), "load-0")
     table.upsert(frame(spark, PAIRS, [("a", 7), ("b", 4)]))
     assert_rows(table.read(), [("b", 4), ("c", 0)])
 
 
+def test_a_batch_lists_and_reads_no_more_as_its_state_ages(spark, tmp_path):
+    listed, read = [], []
+    with patch.multiple(StateTable, APPENDS_BEFORE_MERGE=3, BUCKET_BYTES=8000):
+        for batch in range(36):
+            table, label = StateTable(spark, str(tmp_path), PAIRS, ["key"]), f"batch-{batch}"
+            key = f"if(id = 0, 'a', id || '-{batch}') as key"
+            rows = spark.range(0, 1000, numPartitions=1).selectExpr(key, "id as value")
+            with patch.object(folders, "names_in", wraps=folders.names_in) as names_in:
+                table.append(rows, label)
+                earlier = table.read_near(frame(spark, PAIRS, [("a", 0)]), before=label)
+            assert earlier.where("key = 'a'").count() == batch
+            listed.append(sum(len(folders.names_in(*call.args)) for call in names_in.call_args_list))
+            read.append((len(earlier.inputFiles()), earlier.count()))
+
+    assert table.read().count() == 36_000 and max(listed) <= 1
+    assert all(n_files <= 5 and n_rows <= 5000 for n_files, n_rows in read)
+
+
+def test_merging_one_row_shuffles_only_its_own_key(spark, tmp_path):
+    one = frame(spark, ARRIVALS, [{"id": "7", "lineId": "L", "timeToStation": 5, "timing_read": at(0)}])
+    history = one.withColumns({"id": F.explode(F.sequence(F.lit(1), F.lit(5000)).cast("array<string>"))})
+    statuses, store = frame(spark, STATUSES, [("L",)]), FactStore(spark, str(tmp_path))
+    store.merge(history.withColumns({"timing_read": F.lit(at(9)), "timeToStation": F.expr("9L")}), statuses, "seed")
+    with shuffled_rows(spark) as counts:
+        changes = store.merge(one, statuses, "load")
+    assert_rows(changes.select("change_type", "trip_id", "time_to_station"), [("update", "7", 5)])
+    assert 0 < sum(counts) < 50
+
+
 def test_the_merged_fact_equals_a_rebuilt_one_and_a_repeated_load_changes_nothing(spark, awkward_data, tmp_path):
     history = read_table(spark, awkward_data, ARRIVALS)
     lines = archived_lines(read_table(spark, awkward_data, LANDED_FILES))
@@ -103,6 +137,14 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with workspace(spark) as keep:
+        lasting = keep(spark.range(3))
+        with workspace(spark) as keep_briefly:
+            passing = keep_briefly(spark.range(3)).inputFiles()
+        assert lasting.count() == 3 and not any(folders.exists(spark, file) for file in passing)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
