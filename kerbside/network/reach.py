@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.text import filled
 from kerbside.functions.times import DAY, HOUR, date_of_day, period_number
-from kerbside.operators.graphs import cheapest_paths, connected_components
+from kerbside.operators.components import connected_components
+from kerbside.operators.graphs import cheapest_paths
 from kerbside.operators.ranking import top
 from kerbside.service.calls import read_calls
 from kerbside.service.hops import SEGMENT, find_hops, segment_graph
@@ -86,7 +87,7 @@ def rides_from_busiest(arrivals: DataFrame) -> DataFrame:
 
     stop, line = "'stop ' || naptan_id", "'line ' || line_id"
     boarding, alighting = f"{stop}, {line}, 1L", f"{line}, {stop}, 0L"
-    edges = served.selectExpr("naptan_id as place", f"stack(2, {boarding}, {alighting}) as (src, dst, length)")
+    edges = served.selectExpr(f"stack(2, {boarding}, {alighting}) as (src, dst, length)")
     rides = cheapest_paths(edges, origin.selectExpr(f"{stop} as node", "0L as cost"))
     return stops.join(rides, F.expr(f"node = {stop}"), "left").select(
         "naptan_id", origin.scalar().alias("origin_id"), F.col("cost").cast("int").alias("n_rides")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.functions.geo import is_located
 from kerbside.functions.text import present
-from kerbside.operators.graphs import connected_components
+from kerbside.operators.components import connected_components
 from kerbside.operators.spatial import nearest_neighbours, proximity_links
 from kerbside.sources.scratch import checkpoint
 from kerbside.warehouse.staging import stg_stoppoints

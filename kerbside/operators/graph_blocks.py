@@ -5,16 +5,9 @@ Spark cuts the graph into blocks and carries messages between them; see `kerbsid
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# These functions travel with their tasks, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _UNREACHED = np.iinfo(np.int64).max
 
@@ -27,72 +20,77 @@ def _codes(values: pa.Array) -> np.ndarray:
     return values.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def _number_nodes(edges: pa.Table, inbox: pa.Table) -> tuple[dict[str, pa.Array], list[np.ndarray]]:
-    """The columns that name the block's nodes, and the node numbers of the edges' two ends and of the inbox."""
-    columns = {
-        "sender": _joined(edges["block"], edges["block"], inbox["block"]),
-        "layer": _joined(edges["layer"], edges["layer"], inbox["layer"]),
-        "node": _joined(edges["src"], edges["dst"], inbox["node"]),
-    }
-    keys = (_codes(columns["layer"]) << 32) | _codes(columns["node"])
-    _, first, numbers = np.unique(keys, return_index=True, return_inverse=True)
-    nodes = {name: column.take(first) for name, column in columns.items()}
-    return nodes, np.split(numbers, [len(edges), 2 * len(edges)])
+class _States:
+    """Numbers for the block's nodes and for their *states*, one in each search: search number * nodes + node."""
+
+    def __init__(self, edges: pa.Table, inbox: pa.Table):
+        layers = _joined(edges["layer"], edges["layer"], inbox["layer"])
+        names = _joined(edges["src"], edges["dst"], inbox["node"])
+        _, first, numbers = np.unique((_codes(layers) << 32) | _codes(names), return_index=True, return_inverse=True)
+        self._block, self._layers, self._names = inbox["block"][0], layers.take(first), names.take(first)
+        self._searches, search_numbers = np.unique(inbox["search"].to_numpy(), return_inverse=True)
+        self.n_nodes, self.count = len(first), len(first) * len(self._searches)
+        self.src, self.dst, addressed = np.split(numbers, [len(edges), 2 * len(edges)])
+        self.addressed = search_numbers * self.n_nodes + addressed
+
+    def report(self, states: np.ndarray, **values) -> pa.Table:
+        searches, nodes = np.divmod(states, self.n_nodes)
+        named = {"layer": self._layers.take(nodes), "search": self._searches[searches], "node": self._names.take(nodes)}
+        return pa.table({**named, "sender": pa.repeat(self._block, len(states)), **values})
+
+
+class _Outgoing:
+    """Finds the edges out of some sources."""
+
+    def __init__(self, sources: np.ndarray, n_sources: int):
+        self._edges, self._degrees = np.argsort(sources), np.bincount(sources, minlength=n_sources)
+        self._ends = np.cumsum(self._degrees)
+
+    def of(self, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The edges, and for each the position of its source among those given."""
+        degrees = self._degrees[sources]
+        positions = np.repeat(np.arange(len(sources)), degrees)
+        return self._edges[(self._ends[sources] - np.cumsum(degrees))[positions] + np.arange(len(positions))], positions
 
 
 def relax(edges: pa.Table, inbox: pa.Table) -> pa.Table:
-    """Carry the inbox's costs along the block's edges until none improves; return the nodes that improved."""
-    nodes, (src, dst, addressed) = _number_nodes(edges, inbox)
+    """Carry the inbox's costs along the block's edges until none improves; return the states that improved."""
+    states, origins = _States(edges, inbox), inbox["origin"].unique().sort()
+    outgoing = _Outgoing(states.src, states.n_nodes)
     length, opens, closes = (edges[name].to_numpy() for name in ("length", "opens", "closes"))
-    origins = inbox["origin"].unique().sort()
-    cost = np.full(len(nodes["node"]), _UNREACHED)
-    origin = np.zeros_like(cost)
-    cost[addressed], origin[addressed] = inbox["cost"].to_numpy(), pc.index_in(inbox["origin"], origins).to_numpy()
-
-    active = cost < _UNREACHED
-    improved = np.zeros_like(active)
-    while active.any():
-        taken = np.flatnonzero(active[src])
-        taken = taken[cost[src[taken]] <= closes[taken]]
-        target, via = dst[taken], origin[src[taken]]
-        offer = np.maximum(cost[src[taken]], opens[taken]) + length[taken]
-
-        order = np.lexsort((via, offer, target))
-        best = order[np.unique(target[order], return_index=True)[1]]
-        target, via, offer = target[best], via[best], offer[best]
-        wins = (offer < cost[target]) | ((offer == cost[target]) & (via < origin[target]))
-
-        active = np.zeros_like(active)
-        active[target[wins]] = True
-        cost[target[wins]], origin[target[wins]] = offer[wins], via[wins]
-        improved |= active
-    return pa.table({**nodes, "cost": cost}).filter(improved).append_column("origin", origins.take(origin[improved]))
+    cost, origin = np.full(states.count, _UNREACHED), np.zeros(states.count, np.int32)
+    active, improved = states.addressed, np.zeros(states.count, bool)
+    cost[active], origin[active] = inbox["cost"].to_numpy(), pc.index_in(inbox["origin"], origins).to_numpy()
+
+    while len(active):
+        taken, positions = outgoing.of(active % states.n_nodes)
+        source = active[positions]
+        target, via = source - states.src[taken] + states.dst[taken], origin[source]
+        offer = np.maximum(cost[source], opens[taken]) + length[taken]
+        is_better = (offer < cost[target]) | ((offer == cost[target]) & (via < origin[target]))
+        better = np.flatnonzero(is_better & (cost[source] <= closes[taken]))
+
+        order = better[np.lexsort((via[better], offer[better], target[better]))]
+        active, first = np.unique(target[order], return_index=True)
+        cost[active], origin[active], improved[active] = offer[order[first]], via[order[first]], True
+    return states.report(np.flatnonzero(improved), cost=cost[improved], origin=origins.take(origin[improved]))
 
 
 def pass_on(edges: pa.Table, inbox: pa.Table) -> pa.Table:
-    """Send the inbox's amounts down every path of the block's edges; return what each node received."""
-    nodes, (src, dst, addressed) = _number_nodes(edges, inbox)
-    received = np.zeros(len(nodes["node"]))
-    wave = np.bincount(addressed, inbox["amount"].to_numpy(), len(received))
-    while wave.any():
-        wave = np.bincount(dst, wave[src], len(received))
-        received += wave
-    return pa.table({**nodes, "amount": received}).filter(received > 0)
-
-
-def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of the block's links, its `root`: the node of least rank that it is connected to there."""
-    batches = list(batches)
-    if not batches:
-        return
-    links = pa.Table.from_batches(batches)
-    ends = pa.table({"node": _joined(links["a"], links["b"]), "rank": _joined(links["rank_a"], links["rank_b"])})
-    names = ends.sort_by([("rank", "ascending"), ("node", "ascending")])["node"].unique()
-    a, b = pc.index_in(ends["node"], names).to_numpy().reshape(2, -1)
-
-    root = np.arange(len(names))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": names, "root": names.take(root)})
+    """Send the inbox's amounts down the edges that its costs show to lie on cheapest paths; return what arrived."""
+    states, has_cost = _States(edges, inbox), inbox["cost"].is_valid().to_numpy()
+    cost = np.full((states.count // states.n_nodes, states.n_nodes), np.nan)
+    cost.flat[states.addressed[has_cost]] = inbox["cost"].drop_null().to_numpy()
+    searches, tight = np.nonzero(cost[:, states.src] + edges["length"].to_numpy() == cost[:, states.dst])
+    source, target = (searches * states.n_nodes + end[tight] for end in (states.src, states.dst))
+
+    # A state passes its amount on once everything before it has arrived.
+    own = np.bincount(states.addressed, inbox["amount"].fill_null(0).to_numpy(), states.count)
+    outgoing, awaited = _Outgoing(source, states.count), np.bincount(target, minlength=states.count)
+    received, ready = np.zeros(states.count), np.flatnonzero(awaited == 0)
+    while len(ready):
+        taken, _ = outgoing.of(ready)
+        np.add.at(received, target[taken], own[source[taken]] + received[source[taken]])
+        np.subtract.at(awaited, target[taken], 1)
+        ready = np.unique(target[taken][awaited[target[taken]] == 0])
+    return states.report(np.flatnonzero(received), amount=received[received != 0])

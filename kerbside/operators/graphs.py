@@ -1,182 +1,118 @@
-"""Connected components, cheapest paths and sums over paths, on graphs of any size.
+"""Cheapest paths and sums over them, on graphs of any size.
 
-Road networks are deep: paths run over hundreds of edges, and a Spark job per edge would be far too slow.
-So the edges are cut into blocks of bounded size, each task takes its block as far as it can alone, and Spark
-shuffles only what crosses from one block to another (Tian et al., "From 'Think Like a Vertex' to 'Think Like
-a Graph'", 2013). Edges are divided, not nodes, so a node with a huge degree simply lies in many blocks. The
-results do not depend on how the edges are cut, and every loop runs until it is done, with no cap on its
-steps. Each step writes its news to the shared folder, which cuts the lineage and lets the planner see when
-there is little enough of it to broadcast.
+Road networks are deep: paths run over hundreds of edges, and a Spark job per edge would be far too slow. So the edges
+are cut into connected blocks of bounded size, each task takes its block as far as it can alone, and Spark shuffles only
+what crosses from one block to another (Tian et al., "From 'Think Like a Vertex' to 'Think Like a Graph'", 2013). The
+results do not depend on how the edges are cut, and every loop runs until it is done, with no cap on its steps. Each
+step writes its news to the shared folder, and only blocks with news have work in the next.
 
-Node names are strings. A frame may hold several independent graphs, told apart by an integer `layer` column.
+Node names are strings. A frame may hold several independent graphs, told apart by an integer `layer` column. Several
+independent searches, told apart by an integer `search` column, share one copy of the edges.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators import graph_blocks
-from kerbside.operators.joins import lookup, only_keys
+from kerbside.operators.graph_cuts import with_blocks
 from kerbside.operators.ranking import keep_first
-from kerbside.sources.scratch import checkpoint, checkpoint_all, new_folder, scratch_table
-from kerbside.sources.store import StoredTable
-
-# The edges that a task holds in memory at once, roughly. A session setting can override it.
-EDGES_PER_BLOCK = 250_000
-EDGES_PER_BLOCK_SETTING = "spark.kerbside.graph.edgesPerBlock"
-
-# Even a small graph is shared among this many blocks, so that there is no separate path for small input.
-MIN_BLOCKS = 2
+from kerbside.operators.shaping import union_all
+from kerbside.sources.scratch import Keep, new_folder, workspace
+from kerbside.sources.store import KeyedTable
 
 NODE = ["layer", "node"]
+STATE = ["layer", "search", "node"]
 
-Sift = Callable[[DataFrame, DataFrame], DataFrame]
+# Searches whose numbers differ only in this many low bits run in one task, which holds a cost for each at each node.
+SEARCH_GROUP_BITS = 16
 
+_STATE_TYPES = "layer long, search long, node string, sender int"
 _NO_BLOCK = -1
 _FOREVER = 1 << 62
 
 
-def _with_defaults(rows: DataFrame, **defaults: int | str) -> DataFrame:
-    missing = {name: value for name, value in defaults.items() if name not in rows.columns}
-    return rows.withColumns(
-        {name: F.lit(value).cast("long" if isinstance(value, int) else "string") for name, value in missing.items()}
-    )
-
-
-def _blocks_needed(spark: SparkSession, n_edges: int) -> int:
-    return math.ceil(n_edges / int(spark.conf.get(EDGES_PER_BLOCK_SETTING, str(EDGES_PER_BLOCK))))
-
-
-class _WholeLayers:
-    """Blocks made of whole layers. They have nothing to tell each other, so one step finishes the work."""
-
-    def __init__(self, edges: DataFrame, starts: DataFrame, n_blocks: int):
-        # Using several times more blocks than needed keeps large layers from piling up in one.
-        block = F.pmod(F.xxhash64("layer"), F.lit(8 * n_blocks)).cast("int")
-        self.edges, self.starts = edges.withColumn("block", block), starts
-        self.inbox = starts.withColumn("block", block)
-
-    def run(self, work: Callable, columns: str, sift: Sift | None = None) -> DataFrame:
-        """The starts, and what the blocks report from them."""
-        return self.starts.unionByName(_work_on(self.edges, self.inbox, work, columns))
+def cheapest_paths(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """One search of a `Graph`: the `layer`, `node`, `cost` and `origin` of each node that it reaches."""
+    with workspace(edges.sparkSession) as keep:
+        return Graph(edges, keep).cheapest_paths(seeds).drop("search")
 
 
-class _CutLayers:
-    """Blocks that cut through layers. Edges with a similar `place`, and then a similar source, share a block.
+class Graph:
+    """Edges of `src`, `dst` and an integer `length` that is not negative, stored in blocks by `keep`.
 
-    Names that begin with an area code keep most paths inside a block, and a few steps are then enough. At
-    worst a path takes one step per edge. The news of all steps gathers in the scratch table `log`, so that
-    no step rewrites what is already known.
+    With `opens` and `closes`, costs are times: an edge can be entered only up to `closes`, and one who comes early
+    waits until `opens`.
     """
 
-    def __init__(self, edges: DataFrame, starts: DataFrame, n_blocks: int):
-        spark = edges.sparkSession
-        blocks = edges.repartitionByRange(n_blocks, "layer", "place", "src", "dst")
-        self.edges = checkpoint(blocks.withColumn("block", F.spark_partition_id()).drop("place"))
-        self.outlets = scratch_table(self.edges.selectExpr("block", "layer", "src as node").distinct())
-        self.outnumber_cores = n_blocks > spark.sparkContext.defaultParallelism
-        self.log = StoredTable(spark, new_folder(spark, "graph"), starts.schema)
-        self.log.append(starts)
+    def __init__(self, edges: DataFrame, keep: Keep):
+        self._keep = keep
+        blocks = keep(with_blocks(_with_defaults(edges, layer=0), keep))
+        self.edges = _with_defaults(blocks, opens=-_FOREVER, closes=_FOREVER)
 
-    def run(self, work: Callable, columns: str, sift: Sift | None = None) -> DataFrame:
-        """The starts, and all that the blocks report until none has news for another.
+    def cheapest_paths(self, seeds: DataFrame) -> DataFrame:
+        """The least `cost` at which each node can be reached, and the `origin` from which; ties to the smaller one.
 
-        News of a node goes to every other block with an edge out of it. `sift` can pick the reports that are
-        news, given the log so far.
+        `seeds` has one row per `node`, with a `cost` and optionally an `origin`. Nodes out of reach are absent.
         """
-        while True:
-            inbox = self.log.read_latest().join(self.outlets, NODE).where("block != sender")
+        spark, columns = seeds.sparkSession, "cost long, origin string"
+        best = KeyedTable(spark, new_folder(spark, "costs"), f"{_STATE_TYPES}, {columns}", key=STATE)
+        news = _with_defaults(seeds, layer=0, search=0, origin="").withColumn("sender", F.lit(_NO_BLOCK))
+        for step in map(str, count()):
+            best.upsert(news, step)
+            inbox = self._addressed(best.read_changes(step), self.edges)
             if inbox.isEmpty():
-                return self.log.read()
-            reports = _work_on(self._busy_edges(inbox), inbox, work, columns)
-            self.log.append(sift(reports, self.log.read()) if sift else reports)
+                return best.read().drop("sender")
+            offers = self._step(self.edges, inbox, graph_blocks.relax, columns)
+            # A known cost is given no sender, so that it wins a tie.
+            rivals = best.read(offers.select(STATE)).withColumn("sender", F.lit(None))
+            news = keep_first(offers.union(rivals), STATE, ["cost", "origin", "sender"]).where("sender is not null")
 
-    def _busy_edges(self, inbox: DataFrame) -> DataFrame:
-        """Leave out the blocks without news, if they would keep others waiting for a core."""
-        if not self.outnumber_cores:
-            return self.edges
-        return only_keys(self.edges, scratch_table(inbox.select("block").distinct()))
+    def path_sums(self, costs: DataFrame, starts: DataFrame, backward: bool = False) -> DataFrame:
+        """For each node, the sum over the cheapest paths that end there of the `amount` at their start, its own too.
 
-
-def _work_on(edges: DataFrame, inbox: DataFrame, work: Callable, columns: str) -> DataFrame:
-    blocks = edges.groupBy("block").cogroup(inbox.groupBy("block"))
-    return blocks.applyInArrow(work, f"sender int, layer long, node string, {columns}")
+        `costs` are those of `cheapest_paths`, over lengths above 0. With an amount of 1 at a search's seed, this counts
+        the cheapest paths from there. Going `backward`, amounts flow against the edges.
+        """
+        edges = self.edges
+        if backward:
+            edges = edges.withColumns({"src": F.col("dst"), "dst": F.col("src"), "length": -F.col("length")})
+        members = edges.select("block", "layer", F.explode(F.array("src", "dst")).alias("node")).distinct()
+        known = _with_group(costs.select(*STATE, "cost").join(members, NODE))
+
+        starts = _with_defaults(starts, layer=0, search=0)
+        received = [starts.select(*STATE, F.lit(_NO_BLOCK).alias("sender"), "amount")]
+        while not (inbox := self._addressed(received[-1], edges)).isEmpty():
+            received.append(self._step(edges, inbox, graph_blocks.pass_on, "amount double", known))
+        return union_all(received).groupBy(*STATE).agg(F.sum("amount").alias("amount"))
+
+    def _addressed(self, news: DataFrame, edges: DataFrame) -> DataFrame:
+        """News of a node goes to every other block with an edge out of it."""
+        outlets = edges.selectExpr("block", "layer", "src as node").distinct()
+        return _with_group(self._keep(news.join(outlets, NODE).where("block != sender")))
+
+    def _step(
+        self, edges: DataFrame, inbox: DataFrame, work: Callable, columns: str, known: DataFrame | None = None
+    ) -> DataFrame:
+        """Let each block work on its news, and on what is `known` of its nodes, one group of searches at a time."""
+        tile = ["block", "group"]
+        busy = inbox.select(tile).distinct()
+        if known is not None:
+            inbox = inbox.unionByName(known.join(busy, tile, "left_semi"), allowMissingColumns=True)
+        tiles = edges.join(busy.toDF(*tile), "block").groupBy(tile).cogroup(inbox.toDF(*inbox.columns).groupBy(tile))
+        return self._keep(tiles.applyInArrow(work, f"{_STATE_TYPES}, {columns}"))
+
+
+def _with_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("group", F.shiftright("search", SEARCH_GROUP_BITS))
 
 
-def _into_blocks(edges: DataFrame, starts: DataFrame) -> _WholeLayers | _CutLayers:
-    """Measure the graph, and cut through its layers only if one of them is too large for a block."""
-    edges, starts = checkpoint_all(
-        _with_defaults(edges, layer=0, place=""),
-        _with_defaults(starts, layer=0).withColumn("sender", F.lit(_NO_BLOCK)),
+def _with_defaults(rows: DataFrame, **defaults: int | str) -> DataFrame:
+    missing = {name: value for name, value in defaults.items() if name not in rows.columns}
+    return rows.withColumns(
+        {name: F.lit(value).cast("long" if isinstance(value, int) else "string") for name, value in missing.items()}
     )
-    layers = edges.groupBy("layer").count()
-    n_edges, largest_layer = layers.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
-    n_blocks = max(MIN_BLOCKS, _blocks_needed(edges.sparkSession, n_edges))
-    return (_CutLayers if largest_layer > n_edges / n_blocks else _WholeLayers)(edges, starts, n_blocks)
-
-
-def cheapest_paths(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The least `cost` at which each node can be reached, and the `origin` from which; ties to the smaller one.
-
-    `seeds` has one row per `node`, with a `cost` and optionally an `origin`. `edges` has `src`, `dst` and an
-    integer `length` that is not negative. With `opens` and `closes`, costs are times: an edge can be entered
-    only up to `closes`, and one who comes early waits until `opens`. Nodes that cannot be reached are absent.
-    """
-    edges = _with_defaults(edges, opens=-_FOREVER, closes=_FOREVER)
-    blocks = _into_blocks(edges, _with_defaults(seeds, origin=""))
-    return _best(blocks.run(graph_blocks.relax, "cost long, origin string", _improvements)).drop("sender")
-
-
-def _best(offers: DataFrame) -> DataFrame:
-    return keep_first(offers, NODE, ["cost", "origin", "sender"]).select(*NODE, "cost", "origin", "sender")
-
-
-def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
-    """The offers that beat what is known. A known cost is given no sender, so that it wins a tie."""
-    offers = scratch_table(offers)
-    rivals = only_keys(known, offers.select(NODE)).withColumn("sender", F.lit(None))
-    return _best(offers.unionByName(rivals)).where("sender is not null")
-
-
-def path_sums(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """For each node, the sum over all paths that end there of the `amount` at their start, its own included.
-
-    `edges` has `src` and `dst` and no cycle. `starts` has one row per `node`, with a positive `amount`. With
-    an amount of 1 at a single node, this counts the paths from that node.
-    """
-    received = _into_blocks(edges, starts).run(graph_blocks.pass_on, "amount double")
-    return received.groupBy(*NODE).agg(F.sum("amount").alias("amount"))
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """For each `node` of the links `a` - `b`: the smallest node of its `component`, and that component's `size`.
-
-    Link a node to itself to have it listed even if it has no neighbour.
-    """
-    roots = checkpoint(_roots(checkpoint(links.select("a", "b")), MIN_BLOCKS))
-    components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(roots, components, "root").drop("root")
-
-
-def _roots(links: DataFrame, min_blocks: int = 1) -> DataFrame:
-    """Give the nodes of each component one common `root`.
-
-    Each block shrinks its connected parts to single roots. A node that lies in several blocks links its
-    roots there, and those links form a much smaller graph, to which the same is done.
-    """
-    n_links = links.count()
-    if n_links == 0:
-        return links.toDF("node", "root").limit(0)
-    # Roots are chosen by hash. Chosen by name, a path whose names grow along it could lose just one node a pass.
-    ranks = {"rank_a": F.xxhash64("a"), "rank_b": F.xxhash64("b")}
-    n_blocks = max(min_blocks, _blocks_needed(links.sparkSession, n_links))
-    blocks = links.repartitionByRange(n_blocks, "a", "b").withColumns(ranks)
-    local = checkpoint(blocks.mapInArrow(graph_blocks.local_roots, "node string, root string"))
-    chosen = local.groupBy("node").agg(F.min("root").alias("chosen"))
-    between_blocks = local.join(chosen, "node").where("root != chosen").selectExpr("root as a", "chosen as b")
-    merged = _roots(checkpoint(between_blocks.distinct())).toDF("chosen", "merged")
-    return lookup(chosen, merged, "chosen", "left").selectExpr("node", "coalesce(merged, chosen) as root")

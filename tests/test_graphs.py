@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
+import heapq
 import math
 import random
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from kerbside.network import importance, reach
-from kerbside.operators.graphs import EDGES_PER_BLOCK_SETTING, cheapest_paths, connected_components
+from kerbside.operators.components import EDGES_PER_BLOCK_SETTING, connected_components
+from kerbside.operators.graphs import Graph, cheapest_paths
 from kerbside.operators.spatial import nearest_neighbours, proximity_links
 from kerbside.session import defaulting
 from tests.support import assert_as_stated, assert_rows, frame, stated_result, tuples
@@ -146,12 +151,54 @@ def test_betweenness_is_exact_when_every_stop_is_an_origin(spark, edges_per_bloc
     )
 
 
-def test_sampled_betweenness_follows_the_exact_one(spark, medium_data):
+def betweenness_origin_by_origin(edges) -> Counter:
+    """Exact scores for graphs too large for `exact_betweenness`."""
+    leaving, scores = defaultdict(list), Counter()
+    for src, dst, length in edges:
+        leaving[src].append((dst, length))
+    for origin in list(leaving):
+        costs, paths, before, queue = {}, Counter({origin: 1}), defaultdict(list), [(0, origin, origin)]
+        while queue:
+            cost, node, previous = heapq.heappop(queue)
+            if node not in costs:
+                costs[node] = cost
+                for dst, length in leaving[node]:
+                    heapq.heappush(queue, (cost + length, dst, node))
+            if cost == costs[node] and node != origin:
+                paths[node] += paths[previous]
+                before[node].append(previous)
+        behind = Counter()
+        for node in reversed(costs):
+            for previous in before[node]:
+                behind[previous] += paths[previous] / paths[node] * (1 + behind[node])
+        scores.update({node: share for node, share in behind.items() if node != origin})
+    return scores
+
+
+def test_critical_stops_of_a_small_network_are_exact(spark, medium_data):
     segments = tuples(stated_result(medium_data, "segment_run_times"), "from_stop", "to_stop", "median_seconds")
-    exact = exact_betweenness(segments)
     estimated = dict(tuples(importance.critical_stops(spark, medium_data), "naptan_id", "estimated_paths"))
-    assert np.corrcoef([estimated[stop] for stop in exact], list(exact.values()))[0, 1] > 0.9
-    assert sum(estimated.values()) == pytest.approx(sum(exact.values()), rel=0.15)
+    assert estimated == pytest.approx(exact_betweenness(segments), abs=1e-6)
+
+
+def test_every_stop_of_a_large_component_is_within_its_stated_error(spark):
+    random_, stops = random.Random(6), [f"s{number}" for number in range(1000)]
+    roads = [*pairwise(stops), *((stop, stops[n + 20]) for n, stop in enumerate(stops[:-20]) if n % 7 == 0)]
+    edges = [(*ends, random_.randint(1, 3)) for road in roads for ends in (road, road[::-1])]
+    exact = betweenness_origin_by_origin(edges)
+    found = importance.betweenness(frame(spark, "src string, dst string, length long", edges), tolerance=0.15).collect()
+    assert len(found) == 1000 and not any(row.is_exact for row in found)
+    assert all(abs(row.path_share - exact[row.naptan_id] / 999_000) <= row.share_error <= 0.15 for row in found)
+
+
+@pytest.mark.parametrize("spelling", [lambda n: f"{n:03d}", lambda n: hashlib.md5(bytes([n])).hexdigest()])
+def test_a_long_route_takes_about_one_step_per_block_however_its_stops_are_spelled(spark, spelling):
+    stops = [spelling(n) for n in range(161)]
+    edges = frame(spark, "src string, dst string, length long", [(*ends, 1) for ends in pairwise(stops)])
+    with blocks_of(spark, 20), patch.object(Graph, "_step", autospec=True, side_effect=Graph._step) as step:
+        found = cheapest_paths(edges, frame(spark, "node string, cost long", [(stops[0], 0)]))
+    assert_rows(found.select("cost", "node"), enumerate(stops))
+    assert 8 <= step.call_count <= 15
 
 
 def metres_apart(one: tuple, other: tuple) -> float:
