@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
 from functools import partial
 
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from kerbside.operators.shaping import union_all
 from kerbside.quality.checks import require_types
 from kerbside.session import side_by_side
-from kerbside.sources.scratch import new_folder
+from kerbside.sources import folders
+from kerbside.sources.scratch import new_folder, workspace
 from kerbside.sources.store import REPLACE, CommitFolder
 from kerbside.warehouse.marts import mart_models, staging_models
-from kerbside.warehouse.staging import FeedTables, read_raw_tables, stage_once
+from kerbside.warehouse.staging import FeedTables, read_raw_tables, stage
 
 # The column types that readers of these marts rely on.
 DECLARED_TYPES = {
@@ -29,32 +31,66 @@ DECLARED_TYPES = {
     "time_to_station": {"trip_id": "string"},
 }
 
+_REGISTERING = threading.Lock()
+
 
 class MartReleases(CommitFolder):
     """A folder of marts. Each release holds all of them, so readers never see two states of the raw tables."""
 
-    def release(self, marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Check the declared types, write the marts, make them current, and return them as stored."""
-        for name, rows in marts.items():
+    def store(self, models: Mapping[str, DataFrame], draft: str) -> dict[str, DataFrame]:
+        """Check the declared types, write the models into a draft, and return them as stored there."""
+        for name, rows in models.items():
             require_types(name, rows, DECLARED_TYPES.get(name, {}))
-        draft = self.new_draft()
-        side_by_side(self.spark, (partial(rows.write.parquet, f"{draft}/{name}") for name, rows in marts.items()))
+        side_by_side(self.spark, (partial(rows.write.parquet, f"{draft}/{name}") for name, rows in models.items()))
+        return self.stored(models, draft)
+
+    def stored(self, models: Mapping[str, DataFrame], path: str) -> dict[str, DataFrame]:
+        return {name: self.spark.read.schema(rows.schema).parquet(f"{path}/{name}") for name, rows in models.items()}
+
+    def release(self, marts: Mapping[str, DataFrame], draft: str | None = None) -> None:
+        """Store the marts, beside whatever the draft holds already, and make them current."""
+        draft = draft or self.new_draft()
+        self.store(marts, draft)
         self.commit(draft, REPLACE)
-        path = self.latest_path()
-        return {name: self.spark.read.schema(rows.schema).parquet(f"{path}/{name}") for name, rows in marts.items()}
 
     def read(self, mart: str) -> DataFrame:
         """A mart of the current release."""
         return self.spark.read.parquet(f"{self.latest_path()}/{mart}")
 
+    def register(self, models: Mapping[str, DataFrame]) -> None:
+        """Enter the current release's models in the catalog, where every session that shares it finds them by name.
+
+        Marts are external tables, whose files the catalog never removes. A staging model is a view of such a table.
+        """
+        path = self.latest_path()
+        with _REGISTERING:
+            for name, rows in models.items():
+                table = f"{name}_rows" if _is_view(name) else name
+                if self.spark.catalog.tableExists(table):
+                    if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                        raise ValueError(f"the catalog already has a {table} that is not from a release")
+                    self.spark.sql(f"DROP TABLE {table}")
+                self.spark.catalog.createTable(table, f"{path}/{name}", "parquet", rows.schema)
+                if _is_view(name):
+                    self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
+
+
+def _is_view(model: str) -> bool:
+    return model.startswith("stg_")
+
 
 def publish_models(raw: FeedTables, marts_dir: str) -> dict[str, DataFrame]:
-    """Expose the staging views, release the marts, and return all ten models, ready to be tested."""
-    staged = stage_once(raw)
-    for name, rows in staging_models(staged).items():
-        rows.createOrReplaceTempView(name)
-    marts = MartReleases(raw.arrivals.sparkSession, marts_dir).release(mart_models(staged))
-    return {**staging_models(staged), **marts}
+    """Release all ten models, enter them in the session's current database, and return them, ready to be tested."""
+    spark = raw.arrivals.sparkSession
+    releases = MartReleases(spark, folders.qualified(spark, marts_dir))
+    draft = releases.new_draft()
+    staging = releases.store(staging_models(stage(raw)), draft)
+    with workspace(spark) as keep:
+        marts = mart_models(FeedTables(*staging.values()), keep)
+        releases.release(marts, draft)
+    models = releases.stored({**staging, **marts}, releases.latest_path())
+    releases.register(models)
+    return models
 
 
 def publish_marts(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
@@ -62,10 +98,10 @@ def publish_marts(spark: SparkSession, data_dir: str, marts_dir: str | None = No
     models = publish_models(read_raw_tables(spark, data_dir), marts_dir or new_folder(spark, "marts"))
 
     def describe(name: str) -> DataFrame:
-        stored_as, rows = ("view", spark.table(name)) if name.startswith("stg_") else ("table", models[name])
+        rows = models[name]
         return rows.select(
             F.lit(name).alias("model"),
-            F.lit(stored_as).alias("stored_as"),
+            F.lit("view" if _is_view(name) else "table").alias("stored_as"),
             F.count("*").alias("n_rows"),
             F.lit(len(rows.columns)).alias("n_columns"),
         )

@@ -21,8 +21,9 @@ from kerbside.quality.checks import (
 )
 from kerbside.schemas import ARRIVALS, FEEDS, STATUSES, STOPS
 from kerbside.sources.inputs import read_table
+from kerbside.sources.scratch import scratch_table, workspace
 from kerbside.warehouse.marts import dim_lines, mart_models, staging_models
-from kerbside.warehouse.staging import read_raw_tables, stage_once, stg_arrivals
+from kerbside.warehouse.staging import read_raw_tables, stage_arrivals, stage_once, stg_arrivals
 
 
 def _primary_key(model: str, column: str) -> list[Check]:
@@ -48,6 +49,9 @@ DECLARED_CHECKS = [
     *_primary_key("active_stops", "naptan_id"),
 ]
 
+# The staged arrival columns that the declared checks test, or on which the rows of a tested mart depend.
+CHECKED_ARRIVAL_COLUMNS = "trip_id direction mode_name line_id line_name naptan_id station_name time_to_station".split()
+
 # The raw arrival columns on which staging, the joins and the freshness rating depend.
 ESSENTIAL_ARRIVAL_COLUMNS = ["id", "naptanId", "lineId", "timing_source", "timing_read"]
 
@@ -81,8 +85,12 @@ def rate_sources(arrivals: DataFrame, statuses: DataFrame, as_of: Sequence[datet
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models and run every declared check on them. `require_passed` turns failures into an error."""
-    staged = stage_once(read_raw_tables(spark, data_dir))
-    return run_checks({**staging_models(staged), **mart_models(staged)}, DECLARED_CHECKS)
+    with workspace(spark) as keep:
+        raw = read_raw_tables(spark, data_dir)
+        staged = stage_once(raw, keep, *CHECKED_ARRIVAL_COLUMNS)
+        # The marts name further columns, which no check reads. They can be NULL.
+        staged = staged._replace(arrivals=staged.arrivals.to(stage_arrivals(raw.arrivals).schema.toNullable()))
+        return scratch_table(run_checks({**staging_models(staged), **mart_models(staged, keep)}, DECLARED_CHECKS))
 
 
 def enforce_quality(spark: SparkSession, data_dir: str) -> None:

@@ -13,6 +13,7 @@ from kerbside.functions.times import DAY, minutes_between, period_start
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import top
 from kerbside.schemas import DISRUPTED
+from kerbside.sources.scratch import Keep
 from kerbside.warehouse.staging import FeedTables, read_raw_tables, stage, stg_arrivals, stg_line_status
 
 REPORT_LENGTH = 10
@@ -31,6 +32,7 @@ FACT_COLUMNS = """
     trip_id operation_type vehicle_id station_name platform_name direction destination_name bearing
     timing_source expected_arrival time_to_station status_severity severity_description reason created_at
 """.split()
+STOP_COLUMNS = ["naptan_id", "common_name", "latitude", "longitude"]
 
 
 def _status_facts(statuses: DataFrame) -> DataFrame:
@@ -50,7 +52,8 @@ def with_stop_and_status(staged: FeedTables) -> DataFrame:
 def with_status_if_any(arrivals: DataFrame, statuses: DataFrame) -> DataFrame:
     """All arrivals with their line's status. `line_id` is that of the status, so NULL if there is none."""
     known = _status_facts(statuses).withColumn("known_line_id", F.col("line_id"))
-    return lookup(arrivals, known, "line_id", "left", hot=True).drop("line_id").withColumnRenamed("known_line_id", "line_id")
+    joined = lookup(arrivals, known, "line_id", "left", hot=True)
+    return joined.drop("line_id").withColumnRenamed("known_line_id", "line_id")
 
 
 def at_severity(rows: DataFrame, severity: int = DISRUPTED) -> DataFrame:
@@ -67,7 +70,8 @@ def _counted(arrivals: DataFrame, *columns: str) -> DataFrame:
     return arrivals.groupBy("line_id", *columns).agg(F.count("*").alias("num_arrivals"))
 
 
-def _enriched_counts(staged: FeedTables, *columns: str) -> DataFrame:
+def enriched_counts(staged: FeedTables, *columns: str) -> DataFrame:
+    """The enriched arrivals counted per line, stop and the given columns."""
     return with_stop_and_status(staged._replace(arrivals=_counted(staged.arrivals, "naptan_id", *columns)))
 
 
@@ -75,14 +79,14 @@ def _most_arrivals(counts: DataFrame, by: str, k: int) -> DataFrame:
     return top(counts.groupBy(by).agg(F.sum("num_arrivals").alias("num_arrivals")), "num_arrivals", by, k)
 
 
-def line_dimension(staged: FeedTables) -> DataFrame:
-    """The lines that enriched arrivals name. A renamed line has a row for each of its names."""
-    return _enriched_counts(staged, "line_name").select("line_id", "line_name").distinct()
+def line_dimension(counts: DataFrame) -> DataFrame:
+    """The lines that `enriched_counts` name. A renamed line has a row for each of its names."""
+    return counts.select("line_id", "line_name").distinct()
 
 
-def stop_dimension(staged: FeedTables) -> DataFrame:
-    """The stops that enriched arrivals use."""
-    return _enriched_counts(staged).select("naptan_id", "common_name", "latitude", "longitude").distinct()
+def stop_dimension(counts: DataFrame) -> DataFrame:
+    """The stops that `enriched_counts` use."""
+    return counts.select(STOP_COLUMNS).distinct()
 
 
 def rank_stations(arrivals: DataFrame, statuses: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
@@ -90,9 +94,9 @@ def rank_stations(arrivals: DataFrame, statuses: DataFrame, k: int = REPORT_LENG
     return _most_arrivals(with_status(_counted(arrivals, "station_name"), statuses), "station_name", k)
 
 
-def rank_stops(staged: FeedTables, k: int = REPORT_LENGTH) -> DataFrame:
+def rank_stops(counts: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
     """The `k` stops with the most enriched arrivals."""
-    return _most_arrivals(_enriched_counts(staged), "naptan_id", k)
+    return _most_arrivals(counts, "naptan_id", k)
 
 
 def longest_waits(fact: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
@@ -119,15 +123,16 @@ def staging_models(staged: FeedTables) -> dict[str, DataFrame]:
     return {"stg_arrivals": staged.arrivals, "stg_line_status": staged.statuses, "stg_stoppoints": staged.stops}
 
 
-def mart_models(staged: FeedTables) -> dict[str, DataFrame]:
-    """The seven marts by name."""
+def mart_models(staged: FeedTables, keep: Keep) -> dict[str, DataFrame]:
+    """The seven marts by name. The counts that three of them share are computed now, and stored by `keep`."""
+    counts = keep(enriched_counts(staged, "line_name").select("line_id", "line_name", *STOP_COLUMNS, "num_arrivals"))
     fact = with_status(staged.arrivals, staged.statuses).select(FACT_COLUMNS)
     return {
         "fct_arrivals": fact,
-        "dim_lines": line_dimension(staged),
-        "dim_stoppoints": stop_dimension(staged),
+        "dim_lines": line_dimension(counts),
+        "dim_stoppoints": stop_dimension(counts),
         "busiest_stations": rank_stations(staged.arrivals, staged.statuses),
-        "active_stops": rank_stops(staged),
+        "active_stops": rank_stops(counts),
         "time_to_station": longest_waits(fact),
         "line_delays": disrupted_lines(staged.arrivals, staged.statuses),
     }
@@ -176,12 +181,12 @@ def minutes_to_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line dimension."""
-    return line_dimension(_read_staged(spark, data_dir, "line_name"))
+    return line_dimension(enriched_counts(_read_staged(spark, data_dir, "line_name"), "line_name"))
 
 
 def dim_stoppoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop dimension."""
-    return stop_dimension(_read_staged(spark, data_dir))
+    return stop_dimension(enriched_counts(_read_staged(spark, data_dir)))
 
 
 def busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +196,7 @@ def busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stops with the most arrivals."""
-    return rank_stops(_read_staged(spark, data_dir))
+    return rank_stops(enriched_counts(_read_staged(spark, data_dir)))
 
 
 def time_to_station(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from kerbside.operators.ranking import keep_first
 from kerbside.schemas import ARRIVALS, FEEDS, STATUSES, STOPS, Feed
 from kerbside.session import side_by_side
 from kerbside.sources.inputs import read_table
-from kerbside.sources.scratch import scratch_table
+from kerbside.sources.scratch import Keep
 
 UNKNOWN_PLATFORM = "other"
 
@@ -94,10 +94,10 @@ def stage(raw: FeedTables, *arrival_columns: str) -> FeedTables:
     )
 
 
-def stage_once(raw: FeedTables) -> FeedTables:
-    """Stage into scratch tables, for jobs that build several models: the history is then ranked only once."""
+def stage_once(raw: FeedTables, keep: Keep, *arrival_columns: str) -> FeedTables:
+    """Stage into tables, for jobs that build several models: the history is then ranked only once."""
     spark = raw.arrivals.sparkSession
-    return FeedTables(*side_by_side(spark, (partial(scratch_table, rows) for rows in stage(raw))))
+    return FeedTables(*side_by_side(spark, (partial(keep, rows) for rows in stage(raw, *arrival_columns))))
 
 
 def stg_arrivals(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

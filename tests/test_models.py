@@ -127,10 +127,11 @@ def test_rare_spellings_point_to_the_usual_one(spark):
 def test_publishing_again_replaces_every_model(spark, data, awkward_data, tmp_path):
     publish_marts(spark, data, str(tmp_path))
     published = publish_marts(spark, awkward_data, str(tmp_path)).collect()
-    releases = MartReleases(spark, str(tmp_path))
-    for model in published:
-        stored = spark.table(model.model) if model.stored_as == "view" else releases.read(model.model)
-        assert_as_stated(stored, awkward_data, model.model)
+    assert len(published) == 10
+    for session in (spark, spark.newSession()):
+        for model in published:
+            assert_as_stated(session.table(model.model), awkward_data, model.model)
+            assert (session.catalog.getTable(model.model).tableType == "VIEW") == (model.stored_as == "view")
 
 
 def test_a_release_with_a_wrong_type_or_a_failing_mart_leaves_the_old_one_whole(spark, tmp_path):

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from kerbside.catalog import JOBS
 from kerbside.ingest.messages import good_records
+from kerbside.quality import suite
+from kerbside.quality.checks import run_checks
+from kerbside.reports.statuses import with_severity_at
 from kerbside.schemas import ARRIVALS, MESSAGES, STATUSES
 from kerbside.session import defaulting
 from kerbside.sources.inputs import read_table
-from kerbside.warehouse.marts import with_status
-from kerbside.warehouse.staging import stage_statuses
-from tests.support import frame
+from kerbside.sources.scratch import workspace
+from kerbside.warehouse.marts import mart_models, staging_models, with_status
+from kerbside.warehouse.staging import read_raw_tables, stage_once, stage_statuses
+from tests.support import frame, shuffled_rows
 
 
 @pytest.fixture
@@ -35,6 +39,26 @@ def test_the_flagship_report_reads_seven_columns_and_ranks_before_it_shuffles(sp
     assert "TakeOrderedAndProject" in text
 
 
+def test_three_marts_share_one_aggregate_and_the_checks_read_few_columns(spark, small_data, plan):
+    with workspace(spark) as keep:
+        staged = stage_once(read_raw_tables(spark, small_data), keep)
+        models = {**staging_models(staged), **mart_models(staged, keep)}
+        assert len({tuple(models[name].inputFiles()) for name in ("dim_lines", "dim_stoppoints", "active_stops")}) == 1
+        scans = re.findall(r"ReadSchema: struct<(.*)>", plan(run_checks(models, suite.DECLARED_CHECKS)))
+    read = {column.split(":")[0] for scan in scans for column in scan.split(",")}
+    assert len(scans) <= 12 and read & set(staged.arrivals.columns) <= set(suite.CHECKED_ARRIVAL_COLUMNS)
+
+
+def test_no_task_holds_a_line_that_has_a_third_of_all_instants_in_one_hour(spark):
+    line_id = "if(id % 3 = 0, 'hot', string(id % 500))"
+    moments = spark.range(0, 30_000, numPartitions=8).selectExpr(f"{line_id} as line", "id as n")
+    statuses = moments.selectExpr("line as id", "timestamp_millis(2 * n) as created", "n div 4500 as statusSeverity")
+    rows = moments.selectExpr("line as line_id", "timestamp_millis(2 * n + 1) as at", "n div 4500 as expected")
+    with defaulting(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), shuffled_rows(spark) as counts:
+        assert with_severity_at(rows, statuses, "at").where("status_severity = expected").count() == 30_000
+    assert 0 < max(counts) < rows.where("line_id = 'hot'").count()
+
+
 def test_the_filters_on_readings_reach_the_scan(spark, small_data, plan):
     assert re.search(r"PushedFilters: .*IsNotNull\(expectedArrival\)", plan(JOBS["stop_calls"](spark, small_data)))
 
