@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +28,6 @@ _CAUSE_CLAUSE = rf"\b(?:{'|'.join(_CONNECTIVES)}) (.+?)(?=[,.;:!?()]| (?:{'|'.jo
 
 # A phrase neither begins nor ends with one of these.
 _FUNCTION_WORDS = ["a", "an", "and", "by", "for", "is", "of", "or", "some", "the", "to", "very", "with"]
-_LONGEST_PHRASE = 3
 
 
 def find_notices(raw_statuses: DataFrame) -> DataFrame:
@@ -40,33 +39,32 @@ def find_notices(raw_statuses: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def predict_severities(training: DataFrame, notices: DataFrame, min_share: float = 0.01) -> DataFrame:
+def predict_severities(training: DataFrame, notices: DataFrame, n_features: int = 1 << 15) -> DataFrame:
     """Add the `predicted_severity` that a logistic regression gives each notice's words; NULL without training.
 
-    Words in less than `min_share` of the training notices, mostly place names, are ignored.
+    Every word counts, hashed into `n_features`. All weights are penalised alike, so a rare word gets little.
     """
     if training.isEmpty():
         return notices.withColumn("predicted_severity", F.lit(None).cast("long"))
-    # The extra word keeps the vocabulary from being empty.
-    terms = F.array_append(F.array_distinct(words("reason")), "")
+    terms = F.array_distinct(words("reason"))
     model = Pipeline(
         stages=[
             StringIndexer(inputCol="status_severity", outputCol="label"),
-            CountVectorizer(inputCol="terms", outputCol="features", minDF=min_share),
-            LogisticRegression(regParam=0.1, maxIter=25, tol=1e-4),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True),
+            LogisticRegression(regParam=0.01, standardization=False, maxIter=25, tol=1e-4),
         ]
     ).fit(training.withColumn("terms", terms))
-    severities, vocabulary, classifier = model.stages
-    predicted = classifier.transform(vocabulary.transform(notices.withColumn("terms", terms)))
+    severities, hashing, classifier = model.stages
+    predicted = classifier.transform(hashing.transform(notices.withColumn("terms", terms)))
     named = IndexToString(inputCol="prediction", outputCol="severity", labels=severities.labels).transform(predicted)
     return named.select(*notices.columns, F.col("severity").cast("long").alias("predicted_severity"))
 
 
-def _with_phrases(rows: DataFrame, text: Column) -> DataFrame:
-    """One row for each `phrase` of `n_words` consecutive words, up to three, anywhere in the text."""
+def _with_phrases(rows: DataFrame, text: Column, longest_phrase: int) -> DataFrame:
+    """One row for each `phrase` of `n_words` consecutive words, up to `longest_phrase`, anywhere in the text."""
     spans = (
         with_costly_column(rows, "words", words(text))
-        .withColumn("n_words", F.explode(F.sequence(F.lit(1), F.lit(_LONGEST_PHRASE))))
+        .withColumn("n_words", F.explode(F.sequence(F.lit(1), F.lit(longest_phrase))))
         .withColumn("span", F.explode(F.transform("words", lambda _, at: F.slice("words", at + 1, "n_words"))))
     )
     edges = F.array(F.get("span", 0), F.try_element_at("span", F.lit(-1)))
@@ -74,25 +72,27 @@ def _with_phrases(rows: DataFrame, text: Column) -> DataFrame:
     return spans.where(is_phrase).select("text_id", "n_words", F.array_join("span", " ").alias("phrase"))
 
 
-def label_causes(notices: DataFrame, min_texts: int = 2) -> DataFrame:
+def label_causes(notices: DataFrame, min_texts: int = 2, longest_phrase: int = 3) -> DataFrame:
     """Give each notice a `topic`, a recurring cause, and count that topic's notices as `topic_size`.
 
     No list of causes is given. A phrase becomes one by standing in the cause clauses ("owing to ...") of at
     least `min_texts` different texts. A text gets the cause that is most specific and most common, taken
     from its own cause clause if possible and from anywhere in it otherwise, or "unexplained" if it has none.
+    A cause has at most `longest_phrase` words.
     """
     notices = checkpoint(notices.withColumn("text_id", F.unhex(F.md5("reason"))))
     texts = notices.select("text_id", "reason").distinct()
     flowing = F.regexp_replace(F.lower("reason"), r"\s+", " ")
     clauses = texts.withColumn("clause", F.explode(F.regexp_extract_all(flowing, F.lit(_CAUSE_CLAUSE))))
 
-    stated = _with_phrases(clauses, F.col("clause")).distinct()
+    stated = _with_phrases(clauses, F.col("clause"), longest_phrase).distinct()
     causes = stated.groupBy("phrase").count().where(F.col("count") >= min_texts)
     mentions = stated.withColumn("is_stated", F.lit(True)).unionByName(
-        _with_phrases(texts, F.col("reason")).withColumn("is_stated", F.lit(False))
+        _with_phrases(texts, F.col("reason"), longest_phrase).withColumn("is_stated", F.lit(False))
     )
     merit = [F.desc("is_stated"), (F.col("count") * F.pow("n_words", 2)).desc(), "phrase"]
-    topics = keep_first(lookup(mentions, causes, "phrase", hot=True), ["text_id"], merit).selectExpr("text_id", "phrase as topic")
+    known = lookup(mentions, causes, "phrase", hot=True)
+    topics = keep_first(known, ["text_id"], merit).selectExpr("text_id", "phrase as topic")
 
     labelled = checkpoint(lookup(notices, topics, "text_id", "left").fillna(UNEXPLAINED, ["topic"]).drop("text_id"))
     sizes = labelled.groupBy("topic").agg(F.count("*").alias("topic_size"))
@@ -106,6 +106,6 @@ def learn_severity_from_reason(spark: SparkSession, data_dir: str, cut: datetime
     return predict_severities(notices.where(is_earlier), notices.where(~is_earlier))
 
 
-def disruption_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def disruption_topics(spark: SparkSession, data_dir: str, longest_phrase: int = 3) -> DataFrame:
     """Every disruption notice labelled with a recurring cause, such as "resurfacing" or "burst pipe"."""
-    return label_causes(find_notices(read_table(spark, data_dir, STATUSES)))
+    return label_causes(find_notices(read_table(spark, data_dir, STATUSES)), longest_phrase=longest_phrase)
