@@ -18,7 +18,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.batches import Batches, map_batches, offsets_of, ranges, run_bounds, slices, text_key, unused_name, utf8
+from kerbside.llm.batches import (
+    Batches,
+    map_batches,
+    offsets_of,
+    ranges,
+    run_bounds,
+    slices,
+    text_key,
+    unused_name,
+    utf8,
+)
 from kerbside.llm.words import NO_PUNCTUATION, Words
 from kerbside.sources.scratch import scratch_table, workspace
 

@@ -25,7 +25,7 @@ def prepare_folder(spark: SparkSession, folder: str) -> str:
     if folders.exists(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} has been written already")
     folders.create(spark, folder)
-    return folders.full_uri(spark, folder).rstrip("/")
+    return folders.arrow_uri(spark, folder)
 
 
 def attempt_name() -> str:

@@ -75,9 +75,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces, with its `ids` and the `doc_ids` and `offsets` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return packed.groupBy("sequence_id").agg(pieces).select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    )
+    sequences = packed.groupBy("sequence_id").agg(pieces).withColumn("ids", ids)
+    return sequences.selectExpr("sequence_id", "ids", "pieces.doc_id as doc_ids", "pieces.offset as offsets")
 
 
 class Placement(NamedTuple):

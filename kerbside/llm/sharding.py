@@ -112,6 +112,8 @@ def _count_up_to(splitters: list[str], key: Column) -> Column:
     """How many of the sorted splitters are at most `key`, by binary search."""
     table = F.split(F.lit(",".join(splitters)), ",")
     steps = F.lit([1 << bit for bit in reversed(range(len(splitters).bit_length()))]).cast("array<int>")
-    return F.aggregate(
-        steps, F.lit(0), lambda count, step: F.when(F.get(table, count + step - 1) <= key, count + step).otherwise(count)
-    )
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(table, count + step - 1) <= key, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -47,9 +47,9 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_path:
         .sortWithinPartitions("doc_id", "text_key")
     )
     schema = "part long, name string, kind string, n_docs long, n_unnamed long, n_tokens long"
+    parts = map_batches(in_order, _write_part, schema, uri=uri, vocabulary=vocabulary, end_id=end_id, kind=kind)
     with workspace(spark) as keep:
-        parts = keep(map_batches(in_order, _write_part, schema, uri=uri, vocabulary=vocabulary, end_id=end_id, kind=kind))
-        summed = running_total(parts, [], "part", "n_tokens", F.expr("part div 4096"), "through")
+        summed = running_total(keep(parts), [], "part", "n_tokens", F.expr("part div 4096"), "through")
         manifest = summed.withColumn("base", F.expr("through - n_tokens")).drop("through")
         manifest.write.parquet(f"{folder}/{files.MANIFEST}")
 
@@ -58,7 +58,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's `doc_id`, `start` in the corpus, `n_tokens` and `ids`, as little-endian unsigned 32 bits."""
     parts = files.dealt_out(spark.read.parquet(f"{folder}/{files.MANIFEST}"))
     schema = "doc_id long, start long, n_tokens long, ids binary"
-    return map_batches(parts, _read_parts, schema, uri=folders.full_uri(spark, folder).rstrip("/"))
+    return map_batches(parts, _read_parts, schema, uri=folders.arrow_uri(spark, folder))
 
 
 def _write_part(batches: Batches, uri: str, vocabulary: Vocabulary, end_id: int, kind: str) -> Batches:

@@ -59,8 +59,9 @@ def test_no_text_or_role_can_forge_a_turn_even_across_parts(spark):
 
 def test_nulls_ties_repeats_and_a_very_long_text(spark):
     long = "é<|" * 300_000
-    messages = [(1, None, "user", said("last")), (1, 0, "user", said("b")), (1, 0, "user", said("a")), (1, 1, None, None)]
-    messages += [(None, 0, "assistant", said(long))] * 2 + [(2, 0, "assistant", [None, *said(None), {"text": "x"}])]
+    messages = [(1, None, "user", said("last")), (1, 0, "user", said("b")), (1, 0, "user", said("a"))]
+    messages += [(None, 0, "assistant", said(long))] * 2
+    messages += [(1, 1, None, None), (2, 0, "assistant", [None, *said(None), {"text": "x"}])]
     assert read_back(chat.format_conversations(frame(spark, MESSAGES, messages))) == {
         1: ([("user", "a"), ("user", "b"), ("", ""), ("user", "last")], ""),
         None: ([("assistant", long)] * 2, long * 2),

@@ -13,7 +13,7 @@ from tests.llm.corpora import CLASHING, documents, edited, odd_docs, prose, simi
 from tests.support import assert_rows
 
 
-@pytest.mark.parametrize("scheme", [SignatureScheme(), SignatureScheme(n_chunks=6, chunk_size=7, chunk_errors=2, bits=4)])
+@pytest.mark.parametrize("scheme", [SignatureScheme(), SignatureScheme(6, 7, chunk_errors=2, bits=4)])
 def test_signatures_at_the_greatest_distance_share_a_key_however_the_errors_are_spread(scheme):
     rng = np.random.default_rng(1)
     for _ in range(200):

@@ -63,7 +63,8 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, ids_of):
 
 
 def test_other_columns_are_carried_whatever_their_names(spark):
-    pieces = frame(spark, "length int, rank string, part string, offset string", [(6, "a", "b", "c"), (4, None, "", "")])
+    schema = "length int, rank string, part string, offset string"
+    pieces = frame(spark, schema, [(6, "a", "b", "c"), (4, None, "", "")])
     assert_rows(pack_pieces(pieces, 10), [(6, "a", "b", 0, 0), (4, None, "", 0, 6)])
 
 

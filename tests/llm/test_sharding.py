@@ -59,7 +59,8 @@ def test_the_files_hold_the_same_slots_whatever_the_partitioning(spark, tmp_path
     docs = [(n, "x" * (n % 50)) for n in range(400)]
     write_shards(sharded(spark, docs[::-1], 3, n_partitions=1), str(tmp_path / "shards"))
     written = pq.read_table(tmp_path / "shards")
-    assert tuples(written, "shard", "slot", "doc_id") == sorted(tuples(sharded(spark, docs, 3), "shard", "slot", "doc_id"))
+    places = "shard", "slot", "doc_id"
+    assert tuples(written, *places) == sorted(tuples(sharded(spark, docs, 3), *places))
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -14,7 +14,8 @@ from kerbside.sources.scratch import scratch_table
 from tests.support import assert_rows, frame, tuples
 
 PAGES = "page_id long, url string, html string, payload string, digest string, original string"
-RESPONSE = b"HTTP/1.1 404 Gone\r\ntransfer-encoding: Chunked\r\n\r\n4;x=1\r\nbus \r\nA\r\nstop\r\n0\r\n!\r\n0\r\nA: b\r\n\r\n"
+HEAD = b"HTTP/1.1 404 Gone\r\ntransfer-encoding: Chunked\r\n\r\n"
+RESPONSE = HEAD + b"4;x=1\r\nbus \r\nA\r\nstop\r\n0\r\n!\r\n0\r\nA: b\r\n\r\n"
 
 
 def record(block: bytes, *fields: str) -> bytes:
@@ -49,7 +50,7 @@ def test_pages_come_back_whole_from_segments_in_many_files(spark, tmp_path):
         ((13, "u", "long " * 40_000), "response", None),
     ]
     pages = frame(spark, PAGES, [row for row, _, _ in expected]).coalesce(2)
-    manifest = write_archives(pages, str(tmp_path / "web archive"), segment_bytes=150, chunk_bytes=37, file_bytes=60_000)
+    manifest = write_archives(pages, f"{tmp_path}/web archive", segment_bytes=150, chunk_bytes=37, file_bytes=60_000)
     records = scratch_table(read_archives(manifest))
     found = resolve_revisits(records, "payload", "payload_digest")
 
@@ -57,7 +58,8 @@ def test_pages_come_back_whole_from_segments_in_many_files(spark, tmp_path):
     for (page_id, _, html), kind, original in expected:
         payload = (html or "").encode()
         wanted.append((page_id, payload, hashlib.sha256(payload).hexdigest(), kind, original, None))
-    assert_rows(tuples(found, "page_id", "payload", "payload_digest", "record_type", "original_page_id", "problem"), wanted)
+    columns = "page_id", "payload", "payload_digest", "record_type", "original_page_id", "problem"
+    assert_rows(tuples(found, *columns), wanted)
     assert manifest.count() > 4 and max(tuples(records, "n_segments")) > (1000,)
 
 
