@@ -121,7 +121,8 @@ def _requests_to_leaders(members: DataFrame, scheme: SignatureScheme) -> DataFra
     """Ask to compare each node with its most frequent leader, if they share enough buckets for a likely link."""
     votes = members.where("node != leader").groupBy("node", "leader").count()
     likely = votes.where(F.col("count") >= len(scheme.probes) // 8)
-    pairs = likely.groupBy(F.col("node").alias("tile")).agg(F.max_by("leader", "count").alias("leader"))
+    favourite = F.max(F.struct("count", "leader")).leader
+    pairs = likely.groupBy(F.col("node").alias("tile")).agg(favourite.alias("leader"))
     return pairs.withColumn("node", F.explode(F.array("tile", "leader"))).selectExpr(
         "tile", "node", "node as family", "array_remove(array(leader), node) as partners"
     )
@@ -157,7 +158,8 @@ def _requests_across_families(
         .withColumn("tile", F.expr("shiftleft(least(block, other), 32) + greatest(block, other)"))
         .select("key", "tile", "block", "other", "node", "family", "signature")
         .repartition("key", "tile")
-        .sortWithinPartitions("key", "tile", "block")
+        # In a full order, a task that is run again gives each pair to the same one of its two nodes.
+        .sortWithinPartitions("key", "tile", "block", "node")
     )
     return map_batches(tiles, _close_pairs, "tile long, node long, family long, partners array<long>", scheme=scheme)
 

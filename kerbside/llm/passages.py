@@ -51,7 +51,7 @@ def remove_repeated_passages(
     spans = (
         repeated_spans(docs, window, bucket_size)
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_list(F.array("start", "end")).alias("spans"))
+        .agg(F.collect_set(F.array("start", "end")).alias("spans"))
         .select(F.struct("*").alias(found))
     )
     own = (F.col("doc_id") == F.col(found).doc_id) & (text_key() == F.col(found).text_key)
