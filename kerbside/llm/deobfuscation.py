@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.batches import Batches, computed, map_batches, ranges, run_bounds, slices, utf8
+from kerbside.llm.batches import Batches, computed, map_batches, ranges, slices, utf8
 from kerbside.llm.words import Words, spelling
 
 # The letters that digits and symbols commonly stand for.
@@ -26,6 +26,9 @@ STAND_INS = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": "aeiou",
 }
 
+# Marks that are put between the letters of a word to break it up.
+SPACERS = b".-_*+|"
+
 # What the channel charges, in nats, for each way of reading a character.
 SUBSTITUTED, STRETCHED, DOUBLED, GAP_CLOSED, GAP_KEPT, SYMBOL_KEPT = 1.0, 2.0, 5.0, 0.2, 2.0, 4.0
 
@@ -62,7 +65,7 @@ class CharacterModel:
         words = Words(texts, _DISGUISED_WORDS)
         pieces: list[list[bytes]] = [[] for _ in range(len(texts))]
         done = words.text_starts[:-1].tolist()
-        for row, start, end in _suspicious_spans(words).tolist():
+        for row, start, end in _suspicious_spans(words, self._counts.value).tolist():
             span = words.data[start:end]
             if (reading := self._decoder.decode(span)) != span:
                 pieces[row] += words.written[done[row] : start], reading
@@ -138,6 +141,8 @@ def _readings(code: int, n_times: int) -> list[tuple[bytes, float]]:
     elif code in _SYMBOLS:
         letters = [letter.encode() for letter in STAND_INS[chr(code)]]
         cost, readings = SUBSTITUTED + math.log(len(letters)), [(written * n_times, SYMBOL_KEPT)]
+        if code in SPACERS:
+            readings.append((b"", SUBSTITUTED + GAP_CLOSED))
         if n_times == 2:
             readings += [(first + second, 2 * cost) for first, second in permutations(letters, 2)]
     else:
@@ -146,27 +151,38 @@ def _readings(code: int, n_times: int) -> list[tuple[bytes, float]]:
     return readings + [(letter * length, cost + extra) for letter in letters for length, extra in lengths.items()]
 
 
-def _suspicious_spans(words: Words) -> np.ndarray:
-    """Text, start and end of words with a symbol beside a letter or a tripled letter, and of spaced-out letters."""
+def _suspicious_spans(words: Words, counts: np.ndarray) -> np.ndarray:
+    """The text, start and end of each word that looks disguised, and of each chain of words that may be just one."""
     data = np.frombuffer(words.data, np.uint8)
     letter, symbol = (np.frombuffer(words.data.translate(table), bool) for table in (_IS_LETTER, _IS_SYMBOL))
     # An exclamation mark after a word is just that.
-    odd = (symbol[:-2] & letter[1:-1]) | (letter[:-2] & symbol[1:-1] & (data[1:-1] != ord("!")))
-    odd |= letter[:-2] & (data[:-2] == data[1:-1]) & (data[:-2] == data[2:])
-    odd_words = np.searchsorted(words.starts, np.flatnonzero(odd), side="right") - 1
+    mixed = np.flatnonzero((symbol[:-1] & letter[1:]) | (letter[:-1] & symbol[1:] & (data[1:] != ord("!"))))
+    odd_bytes = np.append(mixed, _unlikely_repeats(data, letter, counts))
 
     sizes = words.ends - words.starts
-    single = np.flatnonzero((sizes == 1) | ((sizes == 2) & (data[words.starts] >= 0xC0)))
-    bounds = run_bounds(single - np.arange(len(single)), np.searchsorted(words.bounds, single, side="right"))
-    spaced = np.diff(bounds) >= 3
-    odd_words = np.unique(odd_words)
-    firsts = np.concatenate([odd_words, single[bounds[:-1][spaced]]])
-    lasts = np.concatenate([odd_words, single[bounds[1:][spaced] - 1]])
-    firsts, lasts = np.sort(firsts), np.sort(lasts)
+    single = (sizes == 1) | ((sizes == 2) & (data[words.starts] >= 0xC0))
+    three_singles = np.flatnonzero(single[:-2] & single[1:-1] & single[2:])
+    split = np.flatnonzero(np.isin(np.frombuffer(words.written, np.uint8)[words.ends], list(SPACERS)))
+    split = split[letter[words.ends[split] + 1]]
+    # The words that continue the one before them, within one text.
+    continuing = np.setdiff1d(np.concatenate([three_singles + 1, three_singles + 2, split + 1]), words.bounds)
+
+    members = np.concatenate([continuing - 1, continuing, np.searchsorted(words.starts, odd_bytes, side="right") - 1])
+    firsts, lasts = np.setdiff1d(members, continuing), np.setdiff1d(members, continuing - 1)
     texts = np.searchsorted(words.bounds, firsts, side="right") - 1
     return np.column_stack([texts, words.starts[firsts], words.ends[lasts]])
 
 
+def _unlikely_repeats(data: np.ndarray, letter: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Where a letter is tripled, or is doubled between neighbours that the corpus nearly always has it once between."""
+    places = np.flatnonzero(letter[:-1] & (data[:-1] == data[1:]))
+    plain = np.frombuffer(_PLAIN_WORDS, np.uint8).astype(np.uint64)
+    before, own, after = (plain[data[places + step]] for step in (-1, 0, 2))
+    n_once = counts[_cell(before << 16 | own << 8 | after)]
+    n_twice = counts[_cell(before << 24 | own << 16 | own << 8 | after)]
+    return places[(own == after) | (n_twice * math.exp(DOUBLED) < n_once)]
+
+
 def _count_grams(batches: Batches) -> Batches:
     """Count the n-grams of each distinct word, from the space before it to the space after it, by its frequency."""
     counts = np.zeros(1 << _CELL_BITS)

@@ -26,6 +26,9 @@ DISGUISES = {
     "n i t w i t": "nitwit",
     "b.u.f.f.o.o.n": "buffoon",
     "n-1-7-w-1-7": "nitwit",
+    "b*u*f*f*o*o*n": "buffoon",
+    "imbe-cile": "imbecile",
+    "nitwwit": "nitwit",
     "niiiitwiiit": "nitwit",
     "bufffffooooon": "buffoon",
     "sp1n333lessss": "spineless",
