@@ -88,9 +88,13 @@ class Decoder:
 
     def __init__(self, counts: np.ndarray):
         self._counts = memoryview(counts)
-        self.decode = lru_cache(1 << 16)(self._decode)
+        self._remembered = lru_cache(1 << 16)(self._decode)
         self._advance = lru_cache(1 << 17)(self._advanced)
 
+    def decode(self, span: bytes) -> bytes:
+        """The most likely original of a span. Short spans recur, and are remembered."""
+        return self._remembered(span) if len(span) <= 64 else self._decode(span)
+
     def _decode(self, span: bytes) -> bytes:
         # Each state keeps its cheapest path, as a cost and a linked list of readings.
         paths: dict[bytes, tuple[float, tuple]] = {b" ": (0.0, ())}

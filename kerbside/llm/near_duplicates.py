@@ -36,7 +36,7 @@ from kerbside.llm.signatures import SignatureScheme
 from kerbside.llm.words import LOWER_CASE, Words, window_ranks
 from kerbside.operators.components import component_roots
 from kerbside.operators.joins import lookup
-from kerbside.operators.ranking import keep_first
+from kerbside.operators.ranking import first_places, keep_first
 from kerbside.sources.scratch import Keep, scratch_table, workspace
 
 # A side of a tile holds about this many shingles, and each node counts for at least the second number.
@@ -100,10 +100,10 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, with all their columns. A repeated row with an id stays once."""
-    key = unused_name(docs, "text_key")
+    key, copy = unused_name(docs, "text_key"), unused_name(docs, "copy")
     kept = near_duplicate_groups(docs, **settings).where("kept").select("doc_id", F.col("text_key").alias(key))
-    named = keep_first(docs.withColumn(key, text_key()), ["doc_id", key], [key])
-    chosen = named.join(kept, ["doc_id", key], "left_semi").drop(key)
+    named = first_places(docs.withColumn(key, text_key()), ["doc_id", key], [key], 1, copy)
+    chosen = named.join(kept, ["doc_id", key], "left_semi").drop(key, copy)
     return docs.where("doc_id is null").unionByName(chosen)
 
 

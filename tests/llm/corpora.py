@@ -15,7 +15,7 @@ from tests.support import frame
 Doc = tuple[int | None, str | None]
 
 # Names that the operators use for their own columns.
-CLASHING = "text_key found spans row node key size range rank start count n_words score length part piece".split()
+CLASHING = "text_key found copy _place row node key size range rank start count n_words score length part piece".split()
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _SYLLABLES = "ba de fi go ku la me ni po ru sa te vi wo zu ré ßa ñu".split()
