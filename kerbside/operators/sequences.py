@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import floor_div
 from kerbside.functions.times import DAY, MICROS, micros_between
-from kerbside.sources.scratch import scratch_table
+from kerbside.sources.scratch import checkpoint
 
 SLICE = "_slice"
 
@@ -23,7 +23,7 @@ def in_even_slices(rows: DataFrame, *order: str) -> DataFrame:
 
     Slices by the calendar cost no extra pass, but only bound the time that a slice spans and not its rows.
     """
-    return scratch_table(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def with_previous(
