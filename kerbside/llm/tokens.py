@@ -7,11 +7,12 @@ import os
 import string
 import uuid
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -27,6 +28,14 @@ _FRAGMENTS_PER_CALL = 4096
 
 _WHITE, _VISIBLE, _ALPHANUMERIC, _STOP, _LINE_FEED = 1, 2, 4, 8, 16
 
+# A fragment that the byte-level split pattern leaves whole: Latin letters, perhaps after a space.
+_ONE_WORD = r"^ ?[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}]+$"
+
+# A byte-level model spells a byte as the character of that number, or from 256 on if that one is invisible.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = np.arange(256, dtype="<u2")
+_BYTE_CHARACTERS[_INVISIBLE_BYTES] = range(256, 256 + len(_INVISIBLE_BYTES))
+
 
 def _byte_kinds(added_tokens: list[bytes]) -> bytes:
     kinds = np.zeros(256, np.uint8)
@@ -99,8 +108,19 @@ class Encoder:
         return self._ids.take(numbered.indices[n_known:]).take(distinct.indices)
 
     def _tokenize(self, fragments: pa.Array) -> pa.LargeListArray:
-        texts = [fragment.decode(errors="replace") for fragment in fragments.to_numpy(zero_copy_only=False)]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """Single words go straight to the tokenizer's model, which is three times as fast as its whole pipeline."""
+        texts = fragments.to_numpy(zero_copy_only=False)
+        is_word = np.asarray(pc.match_substring_regex(fragments.view(pa.large_string()), _ONE_WORD))
+        is_word = is_word & any(self._byte_kinds)
+        others = [text.decode(errors="replace") for text in texts[~is_word]]
+        encodings = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+
+        spelled = _BYTE_CHARACTERS[np.frombuffer(b"".join(texts), np.uint8)].tobytes().decode("utf-16-le")
+        spans, tokenize = pairwise(offsets_of(pc.binary_length(fragments)).tolist()), self._tokenizer.model.tokenize
+        ids = [
+            [token.id for token in tokenize(spelled[start:end])] if word else next(encodings).ids
+            for word, (start, end) in zip(is_word.tolist(), spans)
+        ]
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
         return pa.LargeListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32, offsets[-1]))
 

@@ -18,7 +18,7 @@ from kerbside.session import defaulting
 from tests.llm.corpora import documents, odd_docs
 from tests.support import assert_rows, tuples
 
-BITS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000.,!#*'_1aZé日🚌", "  ", "'s", "'re", "the", "<|endoftext|>"]
+BITS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000.,!#*'_1aZé×íɏ日🚌", "  ", "'s", "'re", "the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", [tokens.DEFAULT_VOCABULARY, "word_bpe_49k.json"])
