@@ -44,19 +44,18 @@ def assign_shards(
 
     with workspace(rows.sparkSession) as keep:
         in_ranges, weights = _cut_into_ranges(keyed, total / n_ranges, keep)
-        earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-        bases = (F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_before") for name in ("weight", "n_rows"))
-        range_bases = scratch_table(weights.select("range", *bases))
+        range_bases = scratch_table(_bases(weights))
 
     by_key = Window.partitionBy("range").orderBy("group", "key")
-    through_row = F.sum("size").over(by_key.rowsBetween(Window.unboundedPreceding, 0))
-    through_group = F.sum("size").over(Window.partitionBy("range").orderBy("group"))
-    group_size = F.sum("size").over(Window.partitionBy("range", "group"))
+    before = F.col("weight_before")
+    through_row = before + F.sum("size").over(by_key.rowsBetween(Window.unboundedPreceding, 0))
+    through_group = F.coalesce("lone_end", before + F.sum("size").over(Window.partitionBy("range").orderBy("group")))
+    group_size = F.coalesce("lone_size", F.sum("size").over(Window.partitionBy("range", "group")))
     stays_whole = group_size <= max(largest, slack * total / n_shards)
     middle = F.when(stays_whole, through_group - group_size / 2).otherwise(through_row - F.col("size") / 2)
     placed = in_ranges.join(F.broadcast(range_bases), "range").select(
         "row",
-        F.floor((F.col("weight_before") + middle) * n_shards / total).cast("int").alias("shard"),
+        F.floor(middle * n_shards / total).cast("int").alias("shard"),
         (F.col("n_rows_before") + F.row_number().over(by_key)).alias("rank"),
     )
     first_ranks = placed.groupBy("shard").agg(F.min("rank").alias("first_rank"))
@@ -69,6 +68,19 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
+def _bases(weights: DataFrame) -> DataFrame:
+    """The weight and rows before each range. A lone group may fill several ranges, so it is measured here too."""
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"{name}_before": F.zeroifnull(F.sum(name).over(earlier)) for name in ("weight", "n_rows")}
+    lone_weight, same_group = F.when(F.isnotnull("lone_group"), F.col("weight")), Window.partitionBy("lone_group")
+    return weights.withColumns(before).select(
+        "range",
+        *before,
+        F.sum(lone_weight).over(same_group).alias("lone_size"),
+        F.max(F.col("weight_before") + lone_weight).over(same_group).alias("lone_end"),
+    )
+
+
 def _cut_into_ranges(keyed: DataFrame, target: float, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """The rows with their `range`, and each range's `weight` and `n_rows`. None of several rows weighs over 2 targets.
 
@@ -82,7 +94,7 @@ def _cut_into_ranges(keyed: DataFrame, target: float, keep: Keep) -> tuple[DataF
             in_ranges.groupBy("range").agg(
                 F.sum("size").alias("weight"),
                 F.count("*").alias("n_rows"),
-                (F.min(group_number) == F.max(group_number)).alias("one_group"),
+                F.when(F.min(group_number) == F.max(group_number), F.min(group_number)).alias("lone_group"),
             )
         )
         overfull = weights.where((F.col("weight") > 2 * target) & (F.col("n_rows") > 1))
@@ -103,7 +115,7 @@ def _sampled_quantiles(overfull: DataFrame, target: float, seed: int) -> list[st
         overfull.where(chance * unit < F.col("size"))
         .withColumn("passes", F.floor(through / target) > F.floor((through - stands_for) / target))
         .where("passes")
-        .select(F.when(F.col("one_group"), F.col("key")).otherwise(F.col("group")))
+        .select(F.when(F.isnotnull("lone_group"), F.col("key")).otherwise(F.col("group")))
     )
     return [cut for (cut,) in quantiles.collect()]
 

@@ -63,5 +63,12 @@ def test_the_files_hold_the_same_slots_whatever_the_partitioning(spark, tmp_path
     assert tuples(written, *places) == sorted(tuples(sharded(spark, docs, 3), *places))
 
 
+def test_groups_get_the_same_places_however_finely_their_ranges_were_cut(spark):
+    docs = list(enumerate(["long" * 200, *["whole" * 20] * 7, *["cut" * 10] * 100, *map(str, range(300))]))
+    finer = spark.newSession()
+    finer.conf.set("spark.sql.shuffle.partitions", "100")
+    assert_rows(sharded(finer, docs, 9), sharded(spark, docs, 9))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert sharded(spark, [], 4).collect() == []
