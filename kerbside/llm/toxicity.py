@@ -74,6 +74,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000,
         )
         candidates = _candidates(counts, (n_toxic + 0.5) / (n_examples + 1), max_cues)
         table = map_batches(examples, _presence, "toxic boolean, bits binary", cues=candidates).toArrow()
+        # In a fixed order, the fit rounds alike however the examples were partitioned.
+        table = table.sort_by([("toxic", "ascending"), ("bits", "ascending")])
         # Among so many features of its kind, some go with the toxic texts by chance. A cue must be less likely.
         n_of_kind = counts.agg(*(F.count_if(F.col("feature").bitwiseAND(1) == kind) for kind in (0, 1))).first()
         least_evidence = np.log1p(n_of_kind)[candidates & 1]
