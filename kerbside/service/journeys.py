@@ -21,6 +21,7 @@ LONGEST_HOP_SECONDS = 1800
 
 JOURNEY = [*WORKING, "started_at"]
 ROUTE = ["line_id", "direction"]
+PATTERN = [*ROUTE, "n_stops", "fingerprint"]
 STOPS_PER_CHUNK = 256
 
 
@@ -103,35 +104,43 @@ def usual_routes(calls: DataFrame, stops_per_chunk: int = STOPS_PER_CHUNK) -> Da
     of any length, so stops are only ever collected in chunks, and whole sequences are compared by a 128-bit
     fingerprint. Real routes fit the first chunk, which then settles every tie.
     """
-    chunks = checkpoint(_stop_chunks(calls, stops_per_chunk))
+    chunks = checkpoint(stop_chunks(calls, stops_per_chunk))
+    leaders = usual_patterns(distinct_patterns(journey_patterns(chunks)), chunks)
+    totals = chunks.where("chunk_no = 0").groupBy(*ROUTE).agg(F.count("*").alias("n_journeys"))
+    places = lookup(chunks, leaders.join(totals, ROUTE), [*ROUTE, "journey"], hot=True).select(
+        "*", F.posexplode("stops").alias("pos", "naptan_id")
+    )
+    stop_no = (F.col("chunk_no") * stops_per_chunk + F.col("pos") + 1).cast("int")
+    return places.select(*ROUTE, stop_no.alias("stop_no"), "naptan_id", "n_matching", "n_journeys")
+
+
+def journey_patterns(chunks: DataFrame) -> DataFrame:
+    """Each journey with the columns that identify its `PATTERN`, and its first chunk of `stops`."""
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "chunk_no", "stops")) for seed in (1, 2)]
-    patterns = (
-        chunks.groupBy(*ROUTE, "journey")
-        .agg(
-            F.sum(F.size("stops")).alias("n_stops"),
-            F.array(fingerprint).alias("fingerprint"),
-            F.min_by("stops", "chunk_no").alias("stops"),
-        )
-        .groupBy(*ROUTE, "n_stops", "fingerprint", "stops")
-        .agg(F.count("*").alias("n_matching"), F.min("journey").alias("journey"))
+    return chunks.groupBy(*ROUTE, "journey").agg(
+        F.sum(F.size("stops")).alias("n_stops"),
+        F.array(fingerprint).alias("fingerprint"),
+        F.min_by("stops", "chunk_no").alias("stops"),
     )
+
+
+def distinct_patterns(journeys: DataFrame) -> DataFrame:
+    """Each of the `journey_patterns` once, with the number of journeys that match it and one `journey` as example."""
+    return journeys.groupBy(*PATTERN, "stops").agg(F.count("*").alias("n_matching"), F.min("journey").alias("journey"))
+
+
+def usual_patterns(patterns: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The one of each route's `distinct_patterns` that leads. Ties are settled by one more chunk at a time."""
     order = [F.desc("n_matching"), F.desc("n_stops"), "stops"]
     for chunk_no in count(1):
         leaders = checkpoint(keep_leaders(patterns, ROUTE, order).drop("stops", "fingerprint"))
         if leaders.groupBy(*ROUTE).count().where("count > 1").isEmpty():
-            break
+            return leaders
         next_chunk = chunks.where(F.col("chunk_no") == chunk_no).drop("chunk_no")
         patterns = leaders.join(next_chunk, [*ROUTE, "journey"], "left")
 
-    totals = chunks.where("chunk_no = 0").groupBy(*ROUTE).agg(F.count("*").alias("n_journeys"))
-    places = lookup(chunks, leaders.join(totals, ROUTE), [*ROUTE, "journey"], hot=True).select(
-        "*", F.posexplode("stops").alias("pos", "naptan_id")
-    )
-    stop_no = (F.col("chunk_no") * stops_per_chunk + F.col("pos") + 1).cast("int")
-    return places.select(*ROUTE, stop_no.alias("stop_no"), "naptan_id", "n_matching", "n_journeys")
-
 
-def _stop_chunks(calls: DataFrame, stops_per_chunk: int) -> DataFrame:
+def stop_chunks(calls: DataFrame, stops_per_chunk: int) -> DataFrame:
     """The stops, in order and in chunks, of each journey that has a proper direction and several calls."""
     order = [*WORKING, "arrived_at", "call_id"]
     calls = in_even_slices(calls.select(*order, "naptan_id", "direction"), *order)
