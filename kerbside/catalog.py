@@ -11,8 +11,8 @@ from kerbside.learning import delays, demand, notices, run_times
 from kerbside.network import importance, reach, walking
 from kerbside.plans import backfill, chain, release
 from kerbside.quality import dimension_audits, feed_audits, landing_audits, suite
-from kerbside.reports import coverage, dashboards, estimates, statuses
-from kerbside.service import calls, hops, journeys, predictions, waits
+from kerbside.reports import coverage, dashboards, estimates, notice_stops, statuses
+from kerbside.service import adherence, calls, hops, journeys, predictions, waits
 from kerbside.streaming import disruptions, vehicles, windows
 from kerbside.streaming import predictions as live_predictions
 from kerbside.streaming import staging as live_staging
@@ -35,6 +35,7 @@ _ALL: list[Job] = [
     inspection.load_ndjson,
     inspection.batch_counts,
     lander.land_topics,
+    lander.landing_lineage,
     messages.decode_messages,
     producer.publish_arrivals,
     producer.publish_line_status,
@@ -46,8 +47,10 @@ _ALL: list[Job] = [
     backfill.load_status_snapshot,
     backfill.load_stops_snapshot,
     backfill.incremental_load,
+    backfill.replay_quarantine,
     chain.feeds_to_marts,
     release.publish_marts,
+    release.catalog_models,
     marts.arrivals_enriched,
     marts.line_health,
     marts.disrupted_arrivals,
@@ -94,12 +97,14 @@ _ALL: list[Job] = [
     statuses.hourly_line_disruptions,
     statuses.arrivals_status_asof,
     statuses.disruption_impact,
+    notice_stops.notice_stop_links,
     calls.stop_calls,
     hops.segment_run_times,
     hops.slow_hop_incidents,
     journeys.vehicle_journeys,
     journeys.peak_fleet,
     journeys.route_patterns,
+    adherence.route_adherence,
     predictions.prediction_accuracy,
     predictions.vanished_predictions,
     predictions.departure_boards,

@@ -46,9 +46,19 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     deployment.loader.ledger().orderBy(["run_at", "topic"], ascending=[False, True]).show(_ROWS_SHOWN, False)
 
 
+def drain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the landed files aside, load them, and clear those whose load succeeded."""
+    _deployment(spark, args).drain(args.landing)
+
+
+def recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append quarantined arrivals to the history, without their unreadable values."""
+    _deployment(spark, args).recovery.run()
+
+
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Release the marts and write the quality report."""
-    _deployment(spark, args).build()
+    _deployment(spark, args).build(args.namespace)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the jobs.")
 
     options = {}
-    for action in (job, validate, produce, land, load, build, run, check, freshness):
+    for action in (job, validate, produce, land, load, drain, recover, build, run, check, freshness):
         options[action] = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
         options[action].set_defaults(action=action)
 
@@ -112,8 +122,9 @@ def _parser() -> argparse.ArgumentParser:
     add(on_deployment, "--kafka", metavar="SERVERS", help="keep the topics in Kafka instead of folders")
     add([produce, land], "--every", metavar="INTERVAL", help='keep running, with a batch every "60 seconds" or so')
     add([land], "--records-per-file", type=int, default=RECORDS_PER_FILE)
-    add([load], "--landing", help="load this landing folder instead of the installation's own")
+    add([load, drain], "--landing", help="load this landing folder instead of the installation's own")
     add([load], "--archive", action="store_true", help="move loaded files to loaded/ in the landing folder")
+    add([build], "--namespace", help="enter the models in this database instead of the current one")
     add([produce], "--lines-tracked", type=int, metavar="N", help="publish only the first N lines of each listing")
     add([freshness], "--as-of", type=_utc_time, help="ISO 8601 time of the check; now by default")
     return parser

@@ -10,13 +10,16 @@ from kerbside.functions.text import filled
 from kerbside.schemas import MESSAGE_KEY, MESSAGES, TOPICS
 from kerbside.sources.deliveries import DeliveryLog
 from kerbside.sources.inputs import stream_table
-from kerbside.sources.landing import read_lines, write_lines
+from kerbside.sources.landing import list_files, numbered_lines, read_lines, write_lines
 from kerbside.sources.scratch import new_folder
 from kerbside.sources.streams import start_batches
 
 # About 80 MB of arrival records. Files of a few dozen records work too, but make the load list millions.
 RECORDS_PER_FILE = 100_000
 
+# Files that are to be traced are short enough to be read through by hand.
+RECORDS_PER_TRACED_FILE = 50
+
 
 def start_landing(
     messages: DataFrame,
@@ -49,3 +52,17 @@ def land_topics(spark: SparkSession, data_dir: str, records_per_file: int = RECO
     messages = stream_table(spark, data_dir, MESSAGES)
     start_landing(messages, f"{folder}/landing", f"{folder}/checkpoint", records_per_file).awaitTermination()
     return read_lines(spark, f"{folder}/landing")
+
+
+def landing_lineage(
+    spark: SparkSession, data_dir: str, folder: str | None = None, records_per_file: int = RECORDS_PER_TRACED_FILE
+) -> DataFrame:
+    """Land the three topics, and trace each line back to its message by the file's name and its place there alone.
+
+    A payload of white space is left out, because a blank line has no offset and would shift those after it. Called
+    again with the same `folder`, the job lands only the messages that are new.
+    """
+    folder = folder or new_folder(spark, "lander")
+    messages = stream_table(spark, data_dir, MESSAGES).where(F.col("payload").rlike(r"\S"))
+    start_landing(messages, f"{folder}/landing", f"{folder}/checkpoint", records_per_file).awaitTermination()
+    return numbered_lines(list_files(spark, f"{folder}/landing"), f"{folder}/landing")

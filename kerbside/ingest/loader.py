@@ -20,28 +20,30 @@ from kerbside.operators.shaping import union_all
 from kerbside.schemas import FEEDS, TOPICS, Feed
 from kerbside.session import side_by_side
 from kerbside.sources import folders
-from kerbside.sources.landing import LISTING, archived_lines, list_files, read_files, set_aside
+from kerbside.sources.catalog_tables import NamedTable
+from kerbside.sources.landing import LISTING, list_files, numbered_lines, set_aside
 from kerbside.sources.scratch import workspace
 from kerbside.sources.store import APPEND, REPLACE, StateTable, StoredTable
 
 log = logging.getLogger(__name__)
 
-_QUARANTINE = "file_path string, problem string, field_name string, line_text string"
+_QUARANTINE = "file_path string, line_no int, problem string, field_name string, line_text string"
 _RETIRED_FILES = "topic string, run_at timestamp, load_no int, file_path string, n_loaded long, n_rejected long"
 
 
 class FeedLoader:
     """The load of one feed.
 
-    A load first freezes its set of files, as a table. After a failure the same set is loaded again under the same
-    label, so the commits that had succeeded are skipped. Files are retired last, by entering them in `retired_files`.
-    No list of files passes through the session.
+    A load first freezes its set of files, as a table. If it fails halfway, the same set is loaded again under the same
+    label, so the commits that had succeeded are skipped. If it fails before it has stored anything, its files join the
+    next batch. Files are retired last, by entering them in `retired_files`. No list of files passes through the
+    session.
     """
 
     def __init__(self, spark: SparkSession, feed: Feed, warehouse_dir: str):
         self.spark = spark
         self.feed = feed
-        self.table = StoredTable(spark, f"{warehouse_dir}/raw/{feed.name}", feed.schema)
+        self.table = NamedTable(spark, f"{warehouse_dir}/raw/{feed.name}", feed.schema)
         self.quarantine = StoredTable(spark, f"{warehouse_dir}/quarantine/{feed.topic}", _QUARANTINE)
         self.frozen_files = StoredTable(spark, f"{warehouse_dir}/frozen_files/{feed.topic}", LISTING)
         self.retired_files = StateTable(
@@ -53,29 +55,30 @@ class FeedLoader:
         if not self.table.is_written():
             self.table.replace(rows.select(self.feed.columns), "seed")
 
-    def load(self, landing_dir: str, run_at: datetime, archive: bool = False) -> None:
+    def load(self, landing_dir: str, run_at: datetime, archive_dir: str | None = None) -> None:
         """Load, as one batch, the files that have landed since the last load.
 
-        With `archive`, retired files are then moved to `loaded/` in the landing folder, so that the next run lists only
-        new ones. That includes any which an earlier run left behind.
+        With an `archive_dir`, retired files are then moved there, so that the next run lists only new ones. That
+        includes any which an earlier run left behind.
         """
-        self._load_frozen(landing_dir, run_at)
+        latest = self.frozen_files.head().label
+        if not self.retired_files.has(latest) and (self.quarantine.has(latest) or self.table.has(latest)):
+            self.table.update_entries()
+            self._load_frozen(landing_dir, run_at)
         with workspace(self.spark) as keep:
             landed = keep(list_files(self.spark, landing_dir, [self.feed.topic]))
             new = without_keys(landed, self.retired_files.read_near(landed).select("file_path"))
             if not new.isEmpty():
                 self.frozen_files.replace(new, f"load-{self.frozen_files.next_number()}")
                 self._load_frozen(landing_dir, run_at)
-            if archive:
-                set_aside(landed, landing_dir)
+            if archive_dir:
+                set_aside(landed, landing_dir, archive_dir)
 
     def _load_frozen(self, landing_dir: str, run_at: datetime) -> None:
         """Finish the latest load. Without a good line there is nothing to commit, so a snapshot stays whole."""
         load_no, label, *_ = self.frozen_files.head()
-        if label is None or self.retired_files.has(label):
-            return
         files = self.frozen_files.read()
-        outcomes = self._sort_lines(archived_lines(read_files(files, landing_dir)).select("file_path", "line_text"))
+        outcomes = self._sort_lines(numbered_lines(files, landing_dir).select("file_path", "line_no", "line_text"))
         self.retired_files.merge_if_due()
         tally = self._tally_files(files, outcomes, run_at, load_no)
         for table, mode, draft in [
@@ -123,8 +126,15 @@ class Loader:
         self.spark = spark
         self.feeds = {feed: FeedLoader(spark, feed, warehouse_dir) for feed in FEEDS}
 
+    def tables(self) -> dict[Feed, NamedTable]:
+        return {feed: loader.table for feed, loader in self.feeds.items()}
+
     def run(
-        self, landing_dir: str, run_at: datetime | None = None, feeds: Sequence[Feed] = FEEDS, archive: bool = False
+        self,
+        landing_dir: str,
+        run_at: datetime | None = None,
+        feeds: Sequence[Feed] = FEEDS,
+        archive_dir: str | None = None,
     ) -> None:
         """Load whatever has landed, and end. The ledger names the run by `run_at`, which defaults to now.
 
@@ -132,11 +142,18 @@ class Loader:
         files wait for the next run.
         """
         run_at = run_at or datetime.now(timezone.utc)
-        side_by_side(self.spark, (partial(self.feeds[feed].load, landing_dir, run_at, archive) for feed in feeds))
+        side_by_side(self.spark, (partial(self.feeds[feed].load, landing_dir, run_at, archive_dir) for feed in feeds))
+
+    def retired_files(self) -> DataFrame:
+        """Every file that has been loaded, with its run and its numbers of good and bad lines."""
+        return union_all(loader.retired_files.read() for loader in self.feeds.values())
 
     def ledger(self) -> DataFrame:
-        """Per run that had files and per topic: the files, their good and bad lines, and the table's size after."""
-        files = union_all(loader.retired_files.read() for loader in self.feeds.values())
+        """Per run that had files and per topic: the files, their good and bad lines, and the table's size after.
+
+        The size counts seeded and loaded rows, not those that were later recovered from the quarantine.
+        """
+        files = self.retired_files()
         every_topic = files.select("run_at", F.explode(F.lit(list(TOPICS))).alias("topic"))
         counts = ["n_files", "n_loaded", "n_rejected"]
         totals = [F.sum(F.zeroifnull(name)).alias(name) for name in counts]

@@ -48,14 +48,16 @@ def encode(records: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def decode(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
+def decode(rows: DataFrame, text: str, schema: StructType, all_failures: str | None = None) -> DataFrame:
     """Add the schema's columns, read from the JSON in the column `text`, and a verdict on each row.
 
     `problem` is NULL for a good record, "not_object" if the text is not one JSON object, or "bad_value" if
     a field does not convert; `field_name` is then the first such field. Absent and null fields are NULL, as
-    is an empty time. Unknown fields are ignored, and text fields never fail.
+    is an empty time and a field that does not convert. Unknown fields are ignored, and text fields never fail.
+    If a column is named as `all_failures`, it lists every field that does not convert, joined by commas.
     """
     typed = [field for field in schema if field.dataType != TEXT]
+    failed = ", ".join(map(_name_if_failed, typed))
     # Numbers are parsed as variants, which keeps 7 apart from "7" and lets no wrong type spoil the record.
     as_sent = StructType(
         [StructField(field.name, VariantType() if field.dataType in (INTEGER, NUMBER) else TEXT) for field in schema]
@@ -65,8 +67,9 @@ def decode(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
     return converted.selectExpr(
         *rows.columns,
         *(f"{'_typed' if field in typed else '_sent'}.`{field.name}`" for field in schema),
-        f"coalesce({', '.join(map(_name_if_failed, typed))}) as field_name",
+        f"coalesce({failed}) as field_name",
         "case when _sent is null then 'not_object' when field_name is not null then 'bad_value' end as problem",
+        *([f"concat_ws(',', {failed}) as {all_failures}"] if all_failures else []),
     )
 
 

@@ -23,11 +23,12 @@ WITH typed_fields (topic, place, field_name, kind) AS (
           SELECT DISTINCT 'topic' AS origin, topic, partition_id, message_offset, payload AS line_text
           FROM topic_messages)
 ), sent AS (
-    SELECT topic, line_text, place, field_name, kind,
+    SELECT DISTINCT topic, line_text, place, field_name, kind,
            json_type(record, '$.' || field_name) AS sent_type, record ->> ('$.' || field_name) AS text
     FROM parsed JOIN typed_fields USING (topic)
 ), failures AS (
-    SELECT topic, line_text, arg_min(field_name, place) AS field_name
+    SELECT topic, line_text, arg_min(field_name, place) AS field_name,
+           string_agg(field_name, ',' ORDER BY place) AS failed_fields
     FROM sent
     WHERE text IS NOT NULL AND NOT CASE kind
         WHEN 'integer' THEN sent_type IN ('BIGINT', 'UBIGINT') AND try_cast(text AS BIGINT) IS NOT NULL
@@ -37,7 +38,7 @@ WITH typed_fields (topic, place, field_name, kind) AS (
     END
     GROUP BY topic, line_text
 )
-SELECT parsed.*, field_name,
+SELECT parsed.*, field_name, failed_fields,
        CASE WHEN json_type(record) IS DISTINCT FROM 'OBJECT' THEN 'not_object'
             WHEN field_name IS NOT NULL THEN 'bad_value' END AS problem
 FROM parsed LEFT JOIN failures USING (topic, line_text)

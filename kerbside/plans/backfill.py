@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import period_number
-from kerbside.ingest.loader import Loader
+from kerbside.ingest.loader import FeedLoader, Loader
+from kerbside.ingest.recovery import Recovery
 from kerbside.schemas import ARRIVALS, FEEDS, LANDED_FILES, STATUSES, STOPS, TOPICS, Feed
 from kerbside.session import side_by_side
 from kerbside.sources.inputs import read_table
@@ -36,36 +37,50 @@ def replay_schedule(files: DataFrame, loader: Loader, landing_dir: str, interval
         loader.run(f"{landing_dir}/{run}", datetime.fromtimestamp(run, timezone.utc), feeds)
 
 
-def _load_as_one_batch(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    folder = new_folder(spark, "load")
+def seeded_loader(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Loader:
+    """A loader whose three raw tables start as copies of those in a data folder."""
+    loader = Loader(spark, warehouse_dir)
+    side_by_side(spark, (partial(loader.feeds[feed].seed, read_table(spark, data_dir, feed)) for feed in FEEDS))
+    return loader
+
+
+def _load_as_one_batch(spark: SparkSession, data_dir: str, feed: Feed, folder: str | None = None) -> FeedLoader:
+    folder = folder or new_folder(spark, "load")
     landing_dir, loader = f"{folder}/landing", Loader(spark, f"{folder}/warehouse")
     files = read_table(spark, data_dir, LANDED_FILES).where(F.col("topic") == feed.topic)
     seed = partial(loader.feeds[feed].seed, read_table(spark, data_dir, feed))
     side_by_side(spark, [seed, partial(unpack_archive, files, landing_dir)])
     loader.run(landing_dir, feeds=[feed])
-    return loader.feeds[feed].table.read()
+    return loader.feeds[feed]
 
 
 def load_arrivals_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrival history after all landed arrival files have been appended to it."""
-    return _load_as_one_batch(spark, data_dir, ARRIVALS)
+    return _load_as_one_batch(spark, data_dir, ARRIVALS).table.read()
 
 
 def load_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status table after all landed status files have replaced it; unchanged if none has a good line."""
-    return _load_as_one_batch(spark, data_dir, STATUSES)
+    return _load_as_one_batch(spark, data_dir, STATUSES).table.read()
 
 
 def load_stops_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop table after all landed stop files have replaced it; unchanged if none has a good line."""
-    return _load_as_one_batch(spark, data_dir, STOPS)
+    return _load_as_one_batch(spark, data_dir, STOPS).table.read()
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed files in three-hourly runs, and return the ledger of those runs."""
     folder = new_folder(spark, "load")
-    loader = Loader(spark, f"{folder}/warehouse")
-    side_by_side(spark, (partial(loader.feeds[feed].seed, read_table(spark, data_dir, feed)) for feed in FEEDS))
+    loader = seeded_loader(spark, data_dir, f"{folder}/warehouse")
     files = read_table(spark, data_dir, LANDED_FILES).where(F.col("topic").isin(*TOPICS))
     replay_schedule(files, loader, f"{folder}/landing")
     return loader.ledger()
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed arrivals, recover those with unreadable values, and return the rows that the history gained."""
+    folder = new_folder(spark, "load")
+    recovery = Recovery(_load_as_one_batch(spark, data_dir, ARRIVALS, folder), f"{folder}/warehouse")
+    recovery.run()
+    return recovery.recovered.read()

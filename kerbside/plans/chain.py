@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.ingest.drain import Drain
 from kerbside.ingest.lander import start_landing
 from kerbside.ingest.loader import Loader
 from kerbside.ingest.producer import start_producer
-from kerbside.plans.release import MartReleases, publish_models
+from kerbside.ingest.recovery import Recovery
+from kerbside.plans.release import MartReleases, publish_warehouse
 from kerbside.quality.checks import run_checks
 from kerbside.quality.suite import DECLARED_CHECKS
-from kerbside.schemas import FEEDS
+from kerbside.schemas import ARRIVALS, FEEDS
 from kerbside.sources.scratch import new_folder
 from kerbside.sources.store import StoredTable
 from kerbside.sources.topics import FolderTopics, Topics
@@ -32,6 +34,7 @@ class Deployment:
         self.topics = topics or FolderTopics(spark, f"{home}/topics")
         self.landing_dir = f"{home}/landing"
         self.loader = Loader(spark, home)
+        self.recovery = Recovery(self.loader.feeds[ARRIVALS], home)
         self.marts = MartReleases(spark, f"{home}/marts")
         self.quality_report = StoredTable(spark, f"{home}/quality_report", _QUALITY_REPORT)
 
@@ -47,14 +50,19 @@ class Deployment:
 
     def load(self, landing_dir: str | None = None, archive: bool = False) -> None:
         """Load what has landed here, or in a folder that a sink connector fills. See `FeedLoader.load`."""
-        self.loader.run(landing_dir or self.landing_dir, archive=archive)
+        landing_dir = landing_dir or self.landing_dir
+        self.loader.run(landing_dir, archive_dir=f"{landing_dir}/loaded" if archive else None)
+
+    def drain(self, landing_dir: str | None = None) -> None:
+        """Load by way of a processing folder, and leave the landing folder empty. See `Drain`."""
+        Drain(self.loader, landing_dir or self.landing_dir, self.home).run()
 
     def raw_tables(self) -> FeedTables:
         return FeedTables(*(self.loader.feeds[feed].table.read() for feed in FEEDS))
 
-    def build(self) -> None:
-        """Release the marts and write the report of their data tests."""
-        models = publish_models(self.raw_tables(), self.marts.path)
+    def build(self, namespace: str | None = None) -> None:
+        """Release the marts, enter all models in the catalog, and write the report of their data tests."""
+        models = publish_warehouse(self.loader.tables(), self.marts, namespace)
         self.quality_report.replace(run_checks(models, DECLARED_CHECKS))
 
     def run(self, data_dir: str) -> None:

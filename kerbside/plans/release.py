@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.shaping import union_all
+from kerbside.plans.backfill import seeded_loader
 from kerbside.quality.checks import require_types
+from kerbside.schemas import FEEDS, LANDED_FILES, TOPICS, Feed
 from kerbside.session import side_by_side
-from kerbside.sources import folders
+from kerbside.sources.catalog_tables import NamedTable, full_name, location, point_table
+from kerbside.sources.inputs import read_table
+from kerbside.sources.landing import unpack_archive
 from kerbside.sources.scratch import new_folder, workspace
-from kerbside.sources.store import REPLACE, CommitFolder
-from kerbside.warehouse.marts import mart_models, staging_models
-from kerbside.warehouse.staging import FeedTables, read_raw_tables, stage
+from kerbside.sources.store import REPLACE, CommitFolder, StoredTable
+from kerbside.warehouse.marts import STAGING_MODELS, mart_models, staging_models
+from kerbside.warehouse.staging import FeedTables, read_raw_tables, stage, staging_query
 
 # The column types that readers of these marts rely on.
 DECLARED_TYPES = {
@@ -57,42 +62,68 @@ class MartReleases(CommitFolder):
         """A mart of the current release."""
         return self.spark.read.parquet(f"{self.latest_path()}/{mart}")
 
-    def register(self, models: Mapping[str, DataFrame]) -> None:
-        """Enter the current release's models in the catalog, where every session that shares it finds them by name.
+    def build(self, raw: FeedTables) -> dict[str, DataFrame]:
+        """Release the marts with the staged rows that they were built from, and return all ten, ready to be tested."""
+        draft = self.new_draft()
+        staging = self.store(staging_models(stage(raw)), draft)
+        with workspace(self.spark) as keep:
+            marts = mart_models(FeedTables(*staging.values()), keep)
+            self.release(marts, draft)
+        return self.stored({**staging, **marts}, self.latest_path())
 
-        Marts are external tables, whose files the catalog never removes. A staging model is a view of such a table.
-        """
-        path = self.latest_path()
-        with _REGISTERING:
-            for name, rows in models.items():
-                table = f"{name}_rows" if _is_view(name) else name
-                if self.spark.catalog.tableExists(table):
-                    if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                        raise ValueError(f"the catalog already has a {table} that is not from a release")
-                    self.spark.sql(f"DROP TABLE {table}")
-                self.spark.catalog.createTable(table, f"{path}/{name}", "parquet", rows.schema)
-                if _is_view(name):
-                    self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
 
+def publish_models(raw: FeedTables, marts_dir: str) -> dict[str, DataFrame]:
+    """Release all ten models, enter them in the session's current database, and return them.
 
-def _is_view(model: str) -> bool:
-    return model.startswith("stg_")
+    The staging views show the release's own staged rows, so all ten keep showing one state of the raw tables.
+    """
+    spark = raw.arrivals.sparkSession
+    releases = MartReleases(spark, marts_dir)
+    models = releases.build(raw)
+    with _REGISTERING:
+        for name, rows in models.items():
+            table = f"{name}_rows" if name in STAGING_MODELS else name
+            point_table(spark, table, f"{releases.latest_path()}/{name}", rows.schema)
+            if name in STAGING_MODELS:
+                spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
+    return models
 
 
-def publish_models(raw: FeedTables, marts_dir: str) -> dict[str, DataFrame]:
-    """Release all ten models, enter them in the session's current database, and return them, ready to be tested."""
-    spark = raw.arrivals.sparkSession
-    releases = MartReleases(spark, folders.qualified(spark, marts_dir))
-    draft = releases.new_draft()
-    staging = releases.store(staging_models(stage(raw)), draft)
-    with workspace(spark) as keep:
-        marts = mart_models(FeedTables(*staging.values()), keep)
-        releases.release(marts, draft)
-    models = releases.stored({**staging, **marts}, releases.latest_path())
-    releases.register(models)
+def publish_warehouse(
+    raw: Mapping[Feed, NamedTable], releases: MartReleases, namespace: str | None = None
+) -> dict[str, DataFrame]:
+    """Release the models of stored raw tables, enter them in a namespace of the catalog, and return them as built.
+
+    The staging views read the raw tables themselves, so they follow each load at once. The marts change only when this
+    is called again; a session that has read one before sees the old release until it runs `REFRESH TABLE`.
+    """
+    spark = releases.spark
+    named = partial(full_name, spark, namespace)
+    raw_names = [named(feed.name) for feed in FEEDS]
+    models = releases.build(FeedTables(*(raw[feed].read() for feed in FEEDS)))
+    with _REGISTERING:
+        if namespace:
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        for feed, table, view in zip(FEEDS, raw_names, STAGING_MODELS):
+            raw[feed].enter(table)
+            spark.sql(f"CREATE OR REPLACE VIEW {named(view)} AS {staging_query(feed, table)}")
+        for name, rows in models.items():
+            if name not in STAGING_MODELS:
+                point_table(spark, named(name), f"{releases.latest_path()}/{name}", rows.schema)
     return models
 
 
+def read_by_name(spark: SparkSession, namespace: str, models: Iterable[str]) -> DataFrame:
+    """Each model's kind as the catalog lists it, and the number of rows that a reader gets."""
+
+    def describe(model: str) -> DataFrame:
+        name = full_name(spark, namespace, model)
+        kind = "view" if spark.catalog.getTable(name).tableType == "VIEW" else "table"
+        return spark.table(name).select(F.lit(model), F.lit(kind), F.count("*")).toDF("model", "stored_as", "n_rows")
+
+    return union_all(map(describe, models))
+
+
 def publish_marts(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Publish all models of a data folder, and list what was published with its size."""
     models = publish_models(read_raw_tables(spark, data_dir), marts_dir or new_folder(spark, "marts"))
@@ -101,9 +132,34 @@ def publish_marts(spark: SparkSession, data_dir: str, marts_dir: str | None = No
         rows = models[name]
         return rows.select(
             F.lit(name).alias("model"),
-            F.lit("view" if _is_view(name) else "table").alias("stored_as"),
+            F.lit("view" if name in STAGING_MODELS else "table").alias("stored_as"),
             F.count("*").alias("n_rows"),
             F.lit(len(rows.columns)).alias("n_columns"),
         )
 
     return union_all(map(describe, models))
+
+
+def catalog_models(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Build, load the landed files and build again, and list what another session finds by name after each stage.
+
+    The job works on its own copy of the raw tables. Without a `namespace` it makes a new one.
+    """
+    folder = new_folder(spark, "warehouse")
+    if namespace is None:
+        namespace = f"kerbside_{uuid.uuid4().hex}"
+        spark.sql(f"CREATE NAMESPACE {namespace} {location(spark, f'{folder}/namespace')}")
+    loader, releases = seeded_loader(spark, data_dir, folder), MartReleases(spark, f"{folder}/marts")
+    report = StoredTable(spark, f"{folder}/report", "stage string, model string, stored_as string, n_rows long")
+
+    def note(stage_name: str) -> None:
+        report.append(read_by_name(spark.newSession(), namespace, models).withColumn("stage", F.lit(stage_name)))
+
+    models = publish_warehouse(loader.tables(), releases, namespace)
+    note("built")
+    unpack_archive(read_table(spark, data_dir, LANDED_FILES).where(F.col("topic").isin(*TOPICS)), f"{folder}/landing")
+    loader.run(f"{folder}/landing")
+    note("loaded")
+    publish_warehouse(loader.tables(), releases, namespace)
+    note("rebuilt")
+    return report.read()

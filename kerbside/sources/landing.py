@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import textwrap
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from itertools import chain, groupby
 from urllib.parse import quote, unquote
 
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from kerbside.functions.numbers import floor_div
 from kerbside.schemas import MESSAGE_KEY, TOPICS
 from kerbside.sources import folders
 from kerbside.sources.scratch import ship_package
@@ -37,11 +38,12 @@ _LISTING = pa.schema(
         "start_offset": pa.int64(),
     }
 )
-_TEXTS = _LISTING.append(pa.field("file_text", pa.binary()))
+_TEXTS = pa.schema([*_LISTING, ("lines_before", pa.int32()), ("file_text", pa.binary())])
 LISTING = from_arrow_schema(_LISTING)
 
 _PIECE_BYTES = 8 << 20
 _ESCAPED = "/escaped/"
+_NO_NAME = "%"
 _PARTITION_FOLDER = re.compile(r"partition=(-?\d+)")
 _START_OFFSET = re.compile(r"\+(-?\d{1,18})\.json$")
 
@@ -52,17 +54,20 @@ def write_lines(messages: DataFrame, landing_dir: str, records_per_file: int) ->
     A file ends at a gap in the offsets and at each multiple of `records_per_file`, which also spreads a busy partition
     over many tasks. Names thus follow from the messages, and a batch that is written again gives the same files.
     """
-    stretches = messages.withColumn("stretch", F.expr(f"message_offset div {records_per_file}"))
+    stretches = messages.withColumn("stretch", floor_div(F.col("message_offset"), records_per_file))
     in_order = stretches.repartition("topic", "partition_id", "stretch").sortWithinPartitions(*MESSAGE_KEY)
     _run(_in_tasks(in_order, landing_dir, _write_runs))
 
 
-def list_files(spark: SparkSession, landing_dir: str, topics: Iterable[str] = TOPICS) -> DataFrame:
-    """The landed files of some topics, in the columns of `LISTING`. Each partition is listed by a task."""
+def list_files(spark: SparkSession, landing_dir: str, topics: Collection[str] | None = TOPICS) -> DataFrame:
+    """The landed files of some topics, or with None of all, in the columns of `LISTING`. A task lists a partition."""
+    names = folders.names_in(spark, f"{landing_dir}/topics")
+    present = {name: "" if name == _NO_NAME else unquote(name) for name in names}
     partitions = [
-        (topic, int(found[1]), f"topics/{topic}/{found[0]}")
-        for topic in topics
-        for found in map(_PARTITION_FOLDER.fullmatch, folders.names_in(spark, f"{landing_dir}/topics/{topic}"))
+        (topic, int(found[1]), f"topics/{name}/{found[0]}")
+        for name, topic in present.items()
+        if topics is None or topic in topics
+        for found in map(_PARTITION_FOLDER.fullmatch, folders.names_in(spark, f"{landing_dir}/topics/{name}"))
         if found
     ]
     if not partitions:
@@ -72,7 +77,10 @@ def list_files(spark: SparkSession, landing_dir: str, topics: Iterable[str] = TO
 
 
 def read_files(listing: DataFrame, landing_dir: str) -> DataFrame:
-    """Add the `file_text` of listed files. A large file comes as several rows of whole lines, each with its offset."""
+    """Add the `file_text` of listed files.
+
+    A large file comes as several rows of whole lines, each with its offset and the number of non-blank `lines_before`.
+    """
     n_tasks = listing.sparkSession.sparkContext.defaultParallelism
     texts = _in_tasks(listing.repartition(n_tasks, "file_path"), landing_dir, _read_texts, _TEXTS)
     return texts.withColumn("file_text", F.col("file_text").cast("string"))
@@ -84,9 +92,26 @@ def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     return read_files(list_files(spark, landing_dir), landing_dir).select("topic", "partition_id", lines)
 
 
-def set_aside(listing: DataFrame, landing_dir: str) -> None:
-    """Move listed files to a new folder under `loaded/` in the landing folder, where no listing looks."""
-    _run(_in_tasks(listing, landing_dir, _move_files, target=f"loaded/{uuid.uuid4().hex}"))
+def numbered_lines(listing: DataFrame, landing_dir: str) -> DataFrame:
+    """The non-blank lines of listed files, with their `line_no` and, if the name tells it, their `message_offset`."""
+    return archived_lines(read_files(listing, landing_dir)).selectExpr(
+        "topic",
+        "partition_id",
+        "start_offset + line_no - 1 as message_offset",
+        "file_path",
+        "lines_before + line_no as line_no",
+        "line_text",
+    )
+
+
+def move_files(listing: DataFrame, landing_dir: str, target_dir: str) -> None:
+    """Move listed files to their places in another folder of the same file system. One whose place is taken stays."""
+    _run(_in_tasks(listing, landing_dir, _move_files, target_uri=folders.arrow_uri(listing.sparkSession, target_dir)))
+
+
+def set_aside(listing: DataFrame, landing_dir: str, archive_dir: str) -> None:
+    """Move listed files to a new folder in an archive."""
+    move_files(listing, landing_dir, f"{archive_dir}/{uuid.uuid4().hex}")
 
 
 def archived_lines(files: DataFrame) -> DataFrame:
@@ -130,7 +155,7 @@ def _rows(batches: Batches) -> Iterator[dict]:
 
 
 def _folder_of(topic: str, partition_id: int) -> str:
-    return f"topics/{_encoded(topic)}/partition={partition_id}"
+    return f"topics/{_encoded(topic) or _NO_NAME}/partition={partition_id}"
 
 
 def _encoded(text: str) -> str:
@@ -195,11 +220,13 @@ def _list_partitions(batches: Batches, file_system: FileSystem, root: str) -> Ba
 def _read_texts(batches: Batches, file_system: FileSystem, root: str) -> Batches:
     pieces, n_bytes = [], 0
     for file in _rows(batches):
+        previous, lines_before = b"", 0
         with file_system.open_input_stream(f"{root}/{file['stored_as']}") as stream:
             for text in _whole_lines(stream):
-                pieces.append(file | {"file_text": text})
-                if file["start_offset"] is not None:
-                    file["start_offset"] += sum(1 for line in text.split(b"\n") if line.strip())
+                lines_before += sum(1 for line in previous.split(b"\n") if line.strip())
+                offset = None if file["start_offset"] is None else file["start_offset"] + lines_before
+                pieces.append(file | {"start_offset": offset, "lines_before": lines_before, "file_text": text})
+                previous = text
                 n_bytes += len(text) + 256
                 if n_bytes >= _PIECE_BYTES:
                     yield pa.RecordBatch.from_pylist(pieces, _TEXTS)
@@ -217,10 +244,12 @@ def _whole_lines(stream: pa.NativeFile) -> Iterator[bytes]:
     yield text
 
 
-def _move_files(batches: Batches, file_system: FileSystem, root: str, target: str) -> None:
+def _move_files(batches: Batches, file_system: FileSystem, root: str, target_uri: str) -> None:
+    _, target = FileSystem.from_uri(target_uri)
     for file in _rows(batches):
-        path, new_path = f"{root}/{file['stored_as']}", f"{root}/{target}/{file['stored_as']}"
+        path, new_path = f"{root}/{file['stored_as']}", f"{target}/{file['stored_as']}"
+        here, there = file_system.get_file_info([path, new_path])
         # An earlier attempt of this task may have moved it already.
-        if file_system.get_file_info(path).is_file:
+        if here.is_file and not there.is_file:
             file_system.create_dir(new_path.rpartition("/")[0])
             file_system.move(path, new_path)

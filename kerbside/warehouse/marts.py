@@ -18,6 +18,9 @@ from kerbside.warehouse.staging import FeedTables, read_raw_tables, stage, stg_a
 
 REPORT_LENGTH = 10
 
+# The names of the staged feeds, in the order of `FeedTables`.
+STAGING_MODELS = ["stg_arrivals", "stg_line_status", "stg_stoppoints"]
+
 # The columns of the three joined models, in order.
 ENRICHED_COLUMNS = """
     vehicle_id naptan_id station_name line_id line_name platform_name direction status_severity bearing
@@ -120,7 +123,7 @@ def disrupted_lines(arrivals: DataFrame, statuses: DataFrame) -> DataFrame:
 
 
 def staging_models(staged: FeedTables) -> dict[str, DataFrame]:
-    return {"stg_arrivals": staged.arrivals, "stg_line_status": staged.statuses, "stg_stoppoints": staged.stops}
+    return dict(zip(STAGING_MODELS, staged))
 
 
 def mart_models(staged: FeedTables, keep: Keep) -> dict[str, DataFrame]:

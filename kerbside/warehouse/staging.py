@@ -39,6 +39,33 @@ STOP_NAMES = _staged_names(STOPS, lat="latitude", lon="longitude")
 # Which row of a prediction is staged: the one read earliest, then by the other columns; NULL sorts first.
 EARLIEST_READ = ["timing_read", *(name for name in ARRIVALS.columns if name not in ("id", "timing_read"))]
 
+_ASCENDING = "asc nulls first"
+_DIRECTIONS = {_ASCENDING: F.asc_nulls_first, "asc nulls last": F.asc_nulls_last, "desc nulls last": F.desc_nulls_last}
+
+
+class _Rule(NamedTuple):
+    """Of the rows with one `key`, the first in `order` is staged. Columns ascend unless `directions` names them."""
+
+    names: dict[str, str]
+    key: str
+    order: list[str]
+    directions: dict[str, str]
+
+    def sorting(self) -> list[tuple[str, str]]:
+        return [(name, self.directions.get(name, _ASCENDING)) for name in self.order]
+
+
+_RULES = {
+    ARRIVALS: _Rule(ARRIVAL_NAMES, "id", EARLIEST_READ, {}),
+    STATUSES: _Rule(
+        STATUS_NAMES,
+        "id",
+        ["created", "statusSeverity", "name", "modeName", "statusSeverityDescription", "reason"],
+        {"created": "desc nulls last", "statusSeverity": "asc nulls last"},
+    ),
+    STOPS: _Rule(STOP_NAMES, "naptanId", ["commonName", "lat", "lon", "placeType"], {}),
+}
+
 
 class FeedTables(NamedTuple):
     """One DataFrame per feed, raw or staged."""
@@ -78,14 +105,28 @@ def stage_arrivals(raw: DataFrame, *columns: str) -> DataFrame:
 
 def stage_statuses(raw: DataFrame) -> DataFrame:
     """The latest status of each line. Of several at that time the worst, which has the lowest severity."""
-    order = [F.desc_nulls_last("created"), F.asc_nulls_last("statusSeverity")]
-    tie_break = ["name", "modeName", "statusSeverityDescription", "reason"]
-    return rename(keep_first(raw, ["id"], [*order, *tie_break]), STATUSES, STATUS_NAMES)
+    return _by_rule(raw, STATUSES)
 
 
 def stage_stops(raw: DataFrame) -> DataFrame:
     """One row of each stop: the first in the order of its other columns."""
-    return rename(keep_first(raw, ["naptanId"], ["commonName", "lat", "lon", "placeType"]), STOPS, STOP_NAMES)
+    return _by_rule(raw, STOPS)
+
+
+def _by_rule(raw: DataFrame, feed: Feed) -> DataFrame:
+    rule = _RULES[feed]
+    order = [_DIRECTIONS[direction](name) for name, direction in rule.sorting()]
+    return rename(keep_first(raw, [rule.key], order), feed, rule.names)
+
+
+def staging_query(feed: Feed, raw_table: str) -> str:
+    """A feed's staging as Spark SQL over a table of the catalog. A lasting view can only be made from such text."""
+    rule = _RULES[feed]
+    defaults = {"platformName": f"coalesce(platformName, '{UNKNOWN_PLATFORM}')"}
+    columns = ", ".join(f"{defaults.get(raw, f'`{raw}`')} AS {staged}" for raw, staged in rule.names.items())
+    order = ", ".join(f"`{name}` {direction}" for name, direction in rule.sorting())
+    place = f"row_number() OVER (PARTITION BY `{rule.key}` ORDER BY {order})"
+    return f"SELECT {columns} FROM (SELECT *, {place} AS place FROM {raw_table}) WHERE place = 1"
 
 
 def stage(raw: FeedTables, *arrival_columns: str) -> FeedTables:

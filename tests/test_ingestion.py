@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
 
@@ -10,15 +11,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.ingest import lander
+from kerbside.ingest.drain import Drain
 from kerbside.ingest.lander import start_landing
 from kerbside.ingest.loader import Loader
 from kerbside.ingest.producer import publish, sent_per_poll, start_producer
+from kerbside.ingest.recovery import Recovery
 from kerbside.plans.backfill import load_arrivals_history
 from kerbside.quality.landing_audits import count_deliveries, landing_rejects, offset_findings
-from kerbside.schemas import ARRIVALS, LANDED_FILES, MESSAGES, RESPONSES, STATUSES, STOPS
+from kerbside.schemas import ARRIVALS, LANDED_FILES, MESSAGES, RESPONSES, STATUSES, STOPS, TOPICS
 from kerbside.sources.deliveries import DeliveryLog
 from kerbside.sources.inputs import stream_table
-from kerbside.sources.landing import archived_lines, list_files, read_files, read_lines, unpack_archive, write_lines
+from kerbside.sources.landing import (
+    archived_lines,
+    list_files,
+    numbered_lines,
+    read_files,
+    read_lines,
+    unpack_archive,
+    write_lines,
+)
 from kerbside.sources.topics import FolderTopics
 from tests.support import (
     add_file,
@@ -127,6 +138,27 @@ def test_both_audits_find_no_loss_after_two_clean_batches_and_do_find_a_lost_fil
     assert_rows(offset_findings(remaining), [("stoppoints", 1, 16, 31, "gap", 16)])
 
 
+def test_every_landed_line_leads_back_to_its_message_across_restarts(spark, awkward_data, tmp_path):
+    payloads = {offset: "{}" for offset in range(130)} | {60: " \t\n", 61: None, 70: "two\r\nlines"}
+    unbroken = [dict(zip(MESSAGES.columns, ("arrivals", 99, offset, at(0), text))) for offset, text in payloads.items()]
+    first, second = in_random_parts(read_arrow(awkward_data, MESSAGES), 2)
+    for deliveries in ([first, unbroken], [second, first]):
+        for delivery in deliveries:
+            add_file(tmp_path, MESSAGES, delivery)
+        lines = lander.landing_lineage(spark, str(tmp_path), str(tmp_path)).toArrow()
+
+    sent = tuples(read_arrow(str(tmp_path), MESSAGES), "topic", "partition_id", "message_offset", "payload")
+    landed = {row for row in sent if row[0] in TOPICS and (row[3] or "").strip()}
+    expected = [(*key, text.replace("\r", " ").replace("\n", " ")) for *key, text in landed]
+    assert_rows(lines.drop_columns(["file_path", "line_no"]), expected)
+    for topic, partition, offset, path, line_no, _ in tuples(lines):
+        assert path == f"topics/{topic}/partition={partition}/{topic}+{partition}+{offset - line_no + 1:010d}.json"
+    assert max(tuples(lines, "line_no")) == (50,)
+
+    findings = offset_findings(read_files(list_files(spark, f"{tmp_path}/landing"), f"{tmp_path}/landing"))
+    assert_rows(findings.where("partition_id = 99 or finding = 'overlap'"), [("arrivals", 99, 60, 61, "gap", 2)])
+
+
 def test_a_byte_order_mark_is_landed_and_is_then_rejected_by_load_and_audit_alike(spark, tmp_path):
     marked = '\ufeff{"id": "a"}'
     file = dict(zip(LANDED_FILES.columns, ("topics/arrivals/partition=0/a.json", "arrivals", 0, 0, at(0))))
@@ -157,6 +189,8 @@ class Site:
     def __init__(self, spark, folder: Path):
         self.landing = folder / "landing"
         self.loader = Loader(spark, str(folder / "warehouse"))
+        self.drain = Drain(self.loader, str(self.landing), str(folder))
+        self.recovery = Recovery(self.loader.feeds[ARRIVALS], str(folder / "warehouse"))
         for feed, loader in self.loader.feeds.items():
             loader.seed(frame(spark, feed, [("old",)]))
 
@@ -171,6 +205,9 @@ class Site:
     def keys(self, feed) -> list[str]:
         return sorted(key for (key,) in tuples(self.loader.feeds[feed].table.read(), feed.columns[0]))
 
+    def waiting(self) -> dict[str, str]:
+        return {Path(path).stem: location for path, _, location in tuples(self.drain.waiting_files())}
+
     def retired(self, feed) -> list[str]:
         return sorted(Path(path).stem for (path,) in tuples(self.loader.feeds[feed].retired_files.read(), "file_path"))
 
@@ -231,9 +268,9 @@ def test_archiving_leaves_only_new_files_to_list_and_a_stop_before_it_loads_noth
     site.land(ARRIVALS, "a", "1")
     site.land(ARRIVALS, "empty")
     with patch("kerbside.ingest.loader.set_aside", side_effect=OSError("stopped")), pytest.raises(OSError):
-        site.loader.run(str(site.landing), at(1), archive=True)
+        site.loader.run(str(site.landing), at(1), archive_dir=f"{site.landing}/loaded")
     site.land(ARRIVALS, "b", "2")
-    site.loader.run(str(site.landing), at(2), archive=True)
+    site.loader.run(str(site.landing), at(2), archive_dir=f"{site.landing}/loaded")
     site.land(ARRIVALS, "c", "3")
 
     assert site.keys(ARRIVALS) == ["1", "2", "old"]
@@ -242,6 +279,54 @@ def test_archiving_leaves_only_new_files_to_list_and_a_stop_before_it_loads_noth
     assert sorted(file.stem for file in site.landing.glob("loaded/**/*.json")) == ["a", "b", "empty"]
 
 
+def test_draining_keeps_the_files_of_a_failed_feed_and_loads_them_with_the_next_batch(site, tmp_path):
+    site.land(ARRIVALS, "a", "1")
+    site.land(STATUSES, "b", "L1")
+    site.land(replace(STOPS, topic="road works"), "unknown", "S")
+    with failing_commit(f"raw/{STATUSES.name}"):
+        site.drain.run(at(1))
+    site.land(STATUSES, "c", "L2")
+    assert site.waiting() == {"b": "processing", "c": "landing", "unknown": "landing"}
+    assert (site.keys(ARRIVALS), site.keys(STATUSES)) == (["1", "old"], ["old"])
+
+    site.drain.run(at(2))
+    assert (site.waiting(), site.keys(STATUSES)) == ({"unknown": "landing"}, ["L1", "L2"])
+    assert sorted(file.stem for file in tmp_path.glob("cleared/**/*.json")) == ["a", "b", "c"]
+
+
+def test_draining_loads_a_file_once_though_it_stops_before_clearing_and_the_file_lands_again(site):
+    site.land(ARRIVALS, "a", "1")
+    with patch("kerbside.ingest.loader.set_aside", side_effect=OSError("stopped")), pytest.raises(OSError):
+        site.drain.run(at(1))
+    assert site.waiting() == {"a": "processing"}
+    site.land(ARRIVALS, "a", "1")
+    site.drain.run(at(2))
+    site.drain.run(at(3))
+    assert (site.waiting(), site.keys(ARRIVALS)) == ({}, ["1", "old"])
+
+
+def test_recovery_empties_every_unreadable_field_and_appends_each_line_once(site):
+    # The damaged lines are made up for the test.
+    damaged = '{"id": "2", "timing_read": "noon", "timeToStation": "due", "timeToLive": "", "operationType": 1}\n'
+    site.land(ARRIVALS, "a", "1", extra=f"{damaged}\n[]\n{damaged}")
+    site.run(1)
+    assert site.recovery.still_quarantined().count() == 3
+    with failing_commit(f"raw/{ARRIVALS.name}"):
+        site.recovery.run()
+    site.land(ARRIVALS, "b", extra='{"id": "3", "operationType": 1.5}')
+    site.run(2)
+    site.recovery.run()
+    site.recovery.run()
+
+    assert site.keys(ARRIVALS) == ["1", "2", "2", "3", "old"]
+    both = "timeToStation,timing_read"
+    assert_rows(
+        site.recovery.recovered.read().select("line_no", "cleared_fields", "operationType", "timeToStation"),
+        [(2, both, 1, None), (4, both, 1, None), (1, "operationType", None, None)],
+    )
+    assert_rows(site.recovery.still_quarantined().select("line_no", "line_text"), [(3, "[]")])
+
+
 def test_unpacking_changes_no_path_or_byte_and_never_leaves_the_landing_folder(spark, tmp_path):
     # Hostile paths, made up for the test.
     folder, landing = "topics/arrivals/partition=0", tmp_path / "my landing"
@@ -262,3 +347,5 @@ def test_a_large_file_is_read_in_pieces_of_whole_lines(spark, site):
     pieces = read_files(list_files(spark, str(site.landing)), str(site.landing))
     assert pieces.count() == 3 and offset_findings(pieces).collect() == []
     assert_rows(archived_lines(pieces).groupBy(F.length("line_text")).count(), [(1000, 20_000)])
+    lines = numbered_lines(list_files(spark, str(site.landing)), str(site.landing))
+    assert_rows(lines.select("line_no", "message_offset"), [(n + 1, n + 7) for n in range(20_000)])
