@@ -35,6 +35,12 @@ def test_job_gives_the_rows_of_its_statement(comparisons, data, name):
     comparisons[data, name].result()
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in (*STATED, "catalog_models")])
 def test_job_without_a_statement_gives_nothing_for_empty_tables(spark, empty_data, name):
     assert JOBS[name](spark, empty_data).collect() == []
+
+
+def test_the_catalog_lists_every_model_at_every_stage_for_empty_tables(spark, empty_data):
+    rows = JOBS["catalog_models"](spark, empty_data).collect()
+    assert len({(row.stage, row.model) for row in rows}) == 30
+    assert [row.n_rows for row in rows] == [0] * 30
