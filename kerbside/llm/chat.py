@@ -24,6 +24,9 @@ PART_FIELDS = {
     "pages": "int",
 }
 
+# A position in UTF-8 is found by reading all before it, so spans are looked up in stretches of this many code points.
+_STRETCH = 512
+
 # For each type of attachment, the number of tokens that its placeholder expands to.
 Visitor = Mapping[str, Callable[[Column], Column]]
 
@@ -120,12 +123,19 @@ def read_turns(formatted: Column) -> Column:
 
 
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
-    """All the text that the spans cover, unescaped, with nothing between."""
-    return F.array_join(F.transform(loss_spans, lambda span: unescape(formatted.substr(_first(span), span.length))), "")
+    """All the text that the spans cover, unescaped, with nothing between. The time is linear in the text's length."""
+
+    def covered(stretches: Column) -> Column:
+        return F.array_join(F.transform(loss_spans, lambda span: unescape(_excerpt(stretches, span))), "")
+
+    # As a lambda's argument, the text is cut once and not once for each span.
+    return F.transform(F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_STRETCH}}}"), 0)), covered)[0]
 
 
-def _first(span: Column) -> Column:
-    return (span.start + 1).cast("int")
+def _excerpt(stretches: Column, span: Column) -> Column:
+    first, last = (F.floor(place / _STRETCH).cast("int") for place in (span.start, span.start + span.length))
+    around = F.array_join(F.transform(F.sequence(first, last), lambda number: F.get(stretches, number)), "")
+    return around.substr((span.start % _STRETCH + 1).cast("int"), span.length)
 
 
 def _total(numbers: Column) -> Column:

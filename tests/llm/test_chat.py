@@ -69,6 +69,19 @@ def test_nulls_ties_repeats_and_a_very_long_text(spark):
     }
 
 
+def test_a_conversation_of_very_many_turns_reads_back(spark):
+    roles, n_turns = ["user", "assistant"], 100_000
+    text = F.expr("repeat('é🚌\\n', int(id % 23)) || id")
+    messages = spark.range(n_turns).select(
+        F.lit(1).alias("conv_id"),
+        F.col("id").alias("turn"),
+        F.get(F.lit(roles), (F.col("id") % 2).cast("int")).alias("role"),
+        F.array(chat.content_part("text", text=text)).alias("parts"),
+    )
+    turns = [(roles[turn % 2], "é🚌\n" * (turn % 23) + str(turn)) for turn in range(n_turns)]
+    assert read_back(chat.format_conversations(messages)) == {1: (turns, "".join(text for _, text in turns[1::2]))}
+
+
 def test_an_endless_conversation_can_be_cut_into_segments(spark):
     messages = frame(spark, MESSAGES, [(1, turn, "user", said("hello")) for turn in range(250)])
     rendered = chat.format_conversations(messages, turns_per_segment=100)
