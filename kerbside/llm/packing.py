@@ -21,16 +21,18 @@ from kerbside.llm.tokens import ENCODING_BYTES, Vocabulary, as_binary
 from kerbside.sources.scratch import scratch_table
 
 
-def cut_into_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path: str | None = None) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, capacity: int, end_id: int, tokenizer_path: str | None = None, special_as_text: bool = False
+) -> DataFrame:
     """Tokenise each `text`, append `end_id`, and cut what exceeds `capacity` into full pieces after a first one.
 
     A piece has `doc_id`, its number `piece`, the `start` in its document, its `length` and its `ids`, as
     little-endian unsigned 32-bit integers. An empty or NULL text is just the end id. Every row is cut, also a
-    repeated one or one without an id. Other columns are not read.
+    repeated one or one without an id. Other columns are not read. See `Vocabulary` for the last two arguments.
     """
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    vocabulary = Vocabulary(docs.sparkSession, tokenizer_path)
+    vocabulary = Vocabulary(docs.sparkSession, tokenizer_path, special_as_text)
     return map_batches(texts, _cut, schema, vocabulary=vocabulary, capacity=capacity, end_id=end_id)
 
 

@@ -32,14 +32,17 @@ _KINDS = ("tokens", "offsets", "docs")
 _DOCS_AT_ONCE, _TOKENS_AT_ONCE = 1 << 16, 1 << 20
 
 
-def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_path: str | None = None) -> None:
+def write_token_files(
+    docs: DataFrame, folder: str, end_id: int, tokenizer_path: str | None = None, special_as_text: bool = False
+) -> None:
     """Tokenise each whole `text`, append `end_id`, and write the documents in the order of their `doc_id`.
 
     An empty or NULL text is just the end id. Every row is written: those without an id first, and those that share
     one in the order of a hash of their text. An empty table gives an empty manifest. Other columns are not read.
+    See `Vocabulary` for the last two arguments.
     """
     spark = docs.sparkSession
-    vocabulary, uri = Vocabulary(spark, tokenizer_path), files.prepare_folder(spark, folder)
+    vocabulary, uri = Vocabulary(spark, tokenizer_path, special_as_text), files.prepare_folder(spark, folder)
     kind = "<u2" if max(vocabulary.largest_id, end_id) < 1 << 16 else "<u4"
     in_order = (
         docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), utf8("text").alias("text"))

@@ -71,8 +71,9 @@ class Encoder:
     them too, and only fragments that were not seen lately are passed to it. Other tokenizers get whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._byte_kinds = _cutting_table(self._tokenizer)
@@ -141,25 +142,29 @@ def _cutting_table(tokenizer: Tokenizer) -> bytes:
 
 
 class Vocabulary:
-    """A tokenizer file, read once and sent to the executors. It defaults to one in the folder TOKENIZER_DIR."""
+    """A tokenizer file, read once and sent to the executors. It defaults to one in the folder TOKENIZER_DIR.
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    A text that spells out a special token gets that token's id, as from the tokenizer itself. With `special_as_text`
+    it is encoded like any other text, so that no document can forge its own end.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None, special_as_text: bool = False):
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         definition = Path(path).read_text(encoding="utf-8")
         self.largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
         self._definition = spark.sparkContext.broadcast(definition)
-        self._name = uuid.uuid4().hex
+        self._name, self._special_as_text = uuid.uuid4().hex, special_as_text
 
     def encoder(self) -> Encoder:
         """The calling process's encoder, which the tasks that it runs for this vocabulary share."""
-        return _encoder(self._name, self._definition.value)
+        return _encoder(self._name, self._definition.value, self._special_as_text)
 
 
 @lru_cache(maxsize=1)
-def _encoder(name: str, definition: str) -> Encoder:
+def _encoder(name: str, definition: str, special_as_text: bool) -> Encoder:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    return Encoder(definition, special_as_text)
 
 
 def as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from kerbside.llm import tokens
+from kerbside.llm.packing import cut_into_pieces
 from kerbside.llm.token_files import read_token_files, write_token_files
 from kerbside.session import defaulting
 from tests.llm.corpora import documents, odd_docs
@@ -22,10 +23,12 @@ BITS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000.,!#*'_1aZé×íɏ日
 
 
 @pytest.mark.parametrize("name", [tokens.DEFAULT_VOCABULARY, "word_bpe_49k.json"])
-def test_cutting_and_remembering_fragments_never_changes_an_id(name, monkeypatch):
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_cutting_and_remembering_fragments_never_changes_an_id(name, special_as_text, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 20_000)
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    encoder, whole, rng = tokens.Encoder(definition), Tokenizer.from_str(definition), random.Random(1)
+    encoder, whole, rng = tokens.Encoder(definition, special_as_text), Tokenizer.from_str(definition), random.Random(1)
+    whole.encode_special_tokens = special_as_text
     for _ in range(10):
         texts = ["".join(rng.choices(BITS, k=rng.randrange(14))) for _ in range(1500)]
         ids, offsets = encoder.encode(pa.array(texts).cast(pa.binary()), 7)
@@ -53,6 +56,15 @@ def test_files_hold_every_row_in_order_and_read_back(spark, tmp_path, ids_of, en
     assert len(parts) > 4 and flat.tolist() == [token for _, ids in found for token in ids]
 
 
+def test_a_text_cannot_forge_its_end_if_special_tokens_are_read_as_text(spark, tmp_path, tokenizer):
+    text, end_id = "before<|endoftext|>after", tokenizer.token_to_id("<|endoftext|>")
+    docs = documents(spark, [(1, text)])
+    write_token_files(docs, str(tmp_path), end_id, special_as_text=True)
+    for encoded in read_token_files(spark, str(tmp_path)), cut_into_pieces(docs, 64, end_id, special_as_text=True):
+        *ids, last = np.frombuffer(encoded.first().ids, "<u4").tolist()
+        assert last == end_id and end_id not in ids and tokenizer.decode(ids) == text
+
+
 def test_an_empty_table_gives_an_empty_corpus_that_is_not_overwritten(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), 0)
     assert read_token_files(spark, str(tmp_path)).collect() == []
