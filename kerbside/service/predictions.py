@@ -22,10 +22,10 @@ BOARD_MEMORY_SECONDS = 300
 
 def measure_accuracy(raw: DataFrame) -> DataFrame:
     """Per line and horizon, the error of each earlier reading of a call. Positive means the bus came later."""
-    endings = usable_rows(raw).groupBy("id").agg(last_reading("lineId").alias("last")).where(is_call(F.col("last")))
-    earlier = lookup(readings(raw, "timeToStation").where("timeToStation >= 0"), endings, "id", hot=True).where(
-        "timestamp < last.timestamp"
-    )
+    # Both sides of the join start from the same readings, so they share one scan of the history and its shuffle.
+    seen = readings(raw, "timeToStation")
+    endings = seen.groupBy("id").agg(last_reading("lineId").alias("last")).where(is_call(F.col("last")))
+    earlier = lookup(seen.where("timeToStation >= 0"), endings, "id", hot=True).where("timestamp < last.timestamp")
     horizon = floor_div(F.col("timeToStation"), HORIZON_STEP_MINUTES * MINUTE) * HORIZON_STEP_MINUTES
     error = F.unix_seconds("last.expectedArrival") - F.unix_seconds("expectedArrival")
     return earlier.groupBy(

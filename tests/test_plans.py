@@ -79,6 +79,14 @@ def test_jobs_shuffle_no_more_than_they_must_and_stay_in_the_jvm(spark, small_da
     assert not re.search("Python|Pandas|Arrow|SinglePartition", text)
 
 
+def test_prediction_accuracy_scans_the_history_once(spark, small_data, plan):
+    with defaulting(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        accuracy = JOBS["prediction_accuracy"](spark, small_data)
+        assert accuracy.collect()
+    as_run = plan(accuracy, "simple").partition("== Initial Plan ==")[0]
+    assert as_run.count("FileScan") == 1 and "ReusedExchange" in as_run
+
+
 def test_a_payload_is_parsed_once_although_every_field_is_checked(spark, small_data, plan):
     records = good_records(read_table(spark, small_data, MESSAGES), "payload", ARRIVALS)
     assert plan(records.where("id is not null")).count("from_json(") == 1
