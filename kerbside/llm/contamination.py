@@ -5,12 +5,14 @@ with shingles ordered by their rarity in the corpus, a prefix of one is enough t
 primitive operator for similarity joins in data cleaning", 2006). A match must leave room for the whole window, by
 length and by position, and is then verified word for word.
 
-The corpus is read once and never shuffled. A bitmap of the benchmark's shingles, of bounded size, reduces each
+The corpus is scanned but never shuffled. A bitmap of the benchmark's shingles, of bounded size, reduces each
 document to the *stretches* in which a window could lie. It may let too much through but never too little.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.batches import (
     Batches,
+    computed,
     map_batches,
     offsets_of,
     ranges,
@@ -51,7 +54,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     Every row of `docs` is judged on its own, also a repeated one or one without an id. Other columns are not read.
     """
     width = min(SHINGLE_WORDS, window)
-    items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
     texts = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("long"),
@@ -59,7 +61,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
         utf8("text").alias("text"),
     )
     with workspace(docs.sparkSession) as keep:
-        windows = keep(map_batches(items, _item_windows, f"item_id string, {_RUN}", window=window, width=width))
+        windows = keep(_windows(benchmark, window, width))
         schema = f"row long, doc_id long, text_key int, n_words long, start int, {_RUN}"
         scanned = keep(map_batches(texts, _scan, schema, **_sieve(windows, width)))
         tokens = _tokens(scanned.where("start is not null"), window, width)
@@ -73,16 +75,29 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows in which `find_contamination` hits no word, with all their columns."""
-    name = unused_name(docs, "contaminated")
-    found = find_contamination(docs, benchmark, window).where(F.size("hit_words") > 0)
+    """The rows in which `find_contamination` hits no word, with all their columns.
+
+    Only the rows that have a stretch are stored and joined. All others pass straight from the scan to the result.
+    """
+    name, width = unused_name(docs, "contaminated"), min(SHINGLE_WORDS, window)
+    has_stretch = partial(_has_stretch, **_sieve(_windows(benchmark, window, width), width))
+    is_suspect = computed(docs.sparkSession, has_stretch, "boolean", text=utf8("text"))
+    suspects = scratch_table(docs.where(is_suspect))
+    found = find_contamination(suspects, benchmark, window).where(F.size("hit_words") > 0)
     own = F.col("doc_id").eqNullSafe(F.col(name).doc_id) & (text_key() == F.col(name).text_key)
-    return docs.join(found.select(F.struct("doc_id", "text_key").alias(name)), own, "left_anti")
+    cleared = suspects.join(found.select(F.struct("doc_id", "text_key").alias(name)), own, "left_anti")
+    return docs.where(~is_suspect).union(cleared)
+
+
+def _windows(benchmark: DataFrame, window: int, width: int) -> DataFrame:
+    items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
+    return map_batches(items, _item_windows, f"item_id string, {_RUN}", window=window, width=width)
 
 
 def _sieve(windows: DataFrame, width: int) -> dict:
-    """The shingle widths that the windows use, and a bitmap addressed by the top bits of their shingles."""
-    n_windows, widths = windows.agg(F.count("*"), F.collect_set(F.least(F.size("words"), F.lit(width)))).first()
+    """For each shingle width in use the fewest shingles of a window, and a bitmap addressed by shingles' top bits."""
+    n_windows, lengths = windows.agg(F.count("*"), F.collect_set(F.size("words"))).first()
+    shortest = {min(length, width): max(length - width, 0) + 1 for length in sorted(lengths, reverse=True)}
     address_bits = min(n_windows.bit_length() + 10, _MOST_ADDRESS_BITS)
     cells = (
         windows.select(F.explode("shingles").alias("shingle"))
@@ -94,7 +109,7 @@ def _sieve(windows: DataFrame, width: int) -> dict:
     bitmap = np.zeros(1 << (address_bits - 6), "<i8")
     bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     shared = windows.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
-    return {"widths": widths, "bitmap": shared, "address_bits": address_bits}
+    return {"shortest": shortest, "bitmap": shared, "address_bits": address_bits}
 
 
 def _tokens(stretches: DataFrame, window: int, width: int) -> DataFrame:
@@ -157,7 +172,29 @@ def _item_windows(batches: Batches, window: int, width: int) -> Batches:
             yield pa.record_batch({"item_id": batch["item_id"].take(items), **runs})
 
 
-def _scan(batches: Batches, widths: list[int], bitmap: Broadcast, address_bits: int) -> Batches:
+def _stretches(
+    words: Words, shingles: np.ndarray, width: int, shortest: dict[int, int], bitmap: Broadcast, address_bits: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word and number of shingles of each run that passes the bitmap and can hold a window."""
+    addresses = (shingles >> (64 - address_bits)).view(np.int64)
+    firsts = np.flatnonzero((bitmap.value[addresses >> 3] >> (addresses & 7).astype(np.uint8)) & 1)
+    texts = np.searchsorted(words.bounds, firsts, side="right") - 1
+    inside = firsts + width <= words.bounds[texts + 1]
+    firsts, texts = firsts[inside], texts[inside]
+
+    bounds = run_bounds(texts, firsts - np.arange(len(firsts)))
+    runs = np.flatnonzero(np.diff(bounds) >= shortest[width])
+    return texts[bounds[runs]], firsts[bounds[runs]], np.diff(bounds)[runs]
+
+
+def _has_stretch(batch: pa.RecordBatch, **sieve) -> pa.Array:
+    words, found = Words(batch["text"], NO_PUNCTUATION), np.zeros(len(batch), bool)
+    for width in sieve["shortest"]:
+        found[_stretches(words, words.shingle_hashes(width), width, **sieve)[0]] = True
+    return pa.array(found)
+
+
+def _scan(batches: Batches, **sieve) -> Batches:
     """A row for each document, without a `start`, and one for each of its stretches."""
     for batch in slices(batches):
         words = Words(batch["text"], NO_PUNCTUATION)
@@ -165,18 +202,11 @@ def _scan(batches: Batches, widths: list[int], bitmap: Broadcast, address_bits:
         kinds = {"start": pa.int32(), "words": pa.list_(pa.binary()), "shingles": pa.list_(pa.int64())}
         yield pa.record_batch(documents | {name: pa.nulls(len(batch), kind) for name, kind in kinds.items()})
 
-        for width in widths:
+        for width in sieve["shortest"]:
             shingles = words.shingle_hashes(width)
-            addresses = (shingles >> (64 - address_bits)).view(np.int64)
-            firsts = np.flatnonzero((bitmap.value[addresses >> 3] >> (addresses & 7).astype(np.uint8)) & 1)
-            texts = np.searchsorted(words.bounds, firsts, side="right") - 1
-            inside = firsts + width <= words.bounds[texts + 1]
-            firsts, texts = firsts[inside], texts[inside]
-
-            bounds = run_bounds(texts, firsts - np.arange(len(firsts)))
-            firsts, texts = firsts[bounds[:-1]], texts[bounds[:-1]]
+            texts, firsts, n_shingles = _stretches(words, shingles, width, **sieve)
             yield pa.record_batch(
                 {name: column.take(texts) for name, column in documents.items()}
                 | {"start": (firsts - words.bounds[texts]).astype(np.int32)}
-                | _runs(words, shingles, firsts, np.diff(bounds), width)
+                | _runs(words, shingles, firsts, n_shingles, width)
             )

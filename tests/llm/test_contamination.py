@@ -7,8 +7,9 @@ import random
 import pytest
 
 from kerbside.llm.contamination import drop_contaminated, find_contamination
+from kerbside.session import defaulting
 from tests.llm.corpora import CLASHING, benchmark_hits, documents, edited, odd_docs, prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, shuffled_rows, tuples
 
 ITEMS = "item_id long, text string"
 
@@ -16,6 +17,8 @@ ITEMS = "item_id long, text string"
 def assert_as_brute_force(spark, docs, items, window=10):
     found = find_contamination(documents(spark, docs), frame(spark, ITEMS, items), window)
     assert_rows(found.drop("text_key"), benchmark_hits(docs, items, window))
+    kept = drop_contaminated(documents(spark, docs), frame(spark, ITEMS, items), window)
+    assert_rows(kept.select("doc_id"), tuples(found.where("size(hit_words) = 0"), "doc_id"))
 
 
 def test_odd_rows_short_items_and_partial_quotes(spark):
@@ -45,3 +48,15 @@ def test_only_contaminated_rows_are_dropped(spark):
 def test_either_table_may_be_empty(spark):
     assert_as_brute_force(spark, [], [(1, "a b")])
     assert_as_brute_force(spark, [(1, "a b")], [])
+
+
+def test_clean_documents_are_not_shuffled_even_if_nothing_can_be_broadcast(spark):
+    question = "which of these ten words is the last one here"
+    docs = spark.range(0, 20_000, numPartitions=4).selectExpr(
+        "id as doc_id", f"if(id % 1000 = 0, '{question}', repeat(id || ' is a clean text ', 5)) as text"
+    )
+    benchmark = frame(spark, "item_id long, text string", [(1, question)])
+    with defaulting(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_rows(spark) as counts:
+        kept = tuples(drop_contaminated(docs, benchmark), "doc_id")
+    assert sorted(kept) == [(n,) for n in range(20_000) if n % 1000]
+    assert 0 < sum(counts) < 2000
