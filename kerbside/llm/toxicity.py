@@ -50,12 +50,17 @@ class ToxicityModel:
         return pa.array(1 - (1 - self.leak) * np.exp(log_clean))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_cues: int = 4096) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, features_per_pass: int = 4096
+) -> ToxicityModel:
     """Count a character model over all `docs`, and learn cues from up to `max_examples` of those with `labels`.
 
     The examples are drawn by a hash of `doc_id`; only their texts are inputs. Labels with a NULL `doc_id` or `toxic`
     are passed over. Equal texts are one example, which is toxic if any of its labels says so. Without examples of
     both kinds there are no cues, and every text gets the smoothed share of toxic examples.
+
+    Each pass ranks all features by what the cues so far leave unexplained, and chooses among the best
+    `features_per_pass`. That bounds only the memory: passes go on until no feature is left that is worth choosing.
     """
     characters = CharacterModel(docs)
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id")
@@ -72,21 +77,32 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000,
             .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
             .where("n > 1")
         )
-        candidates = _candidates(counts, (n_toxic + 0.5) / (n_examples + 1), max_cues)
-        table = map_batches(examples, _presence, "toxic boolean, bits binary", cues=candidates).toArrow()
-        # In a fixed order, the fit rounds alike however the examples were partitioned.
-        table = table.sort_by([("toxic", "ascending"), ("bits", "ascending")])
         # Among so many features of its kind, some go with the toxic texts by chance. A cue must be less likely.
         n_of_kind = counts.agg(*(F.count_if(F.col("feature").bitwiseAND(1) == kind) for kind in (0, 1))).first()
-        least_evidence = np.log1p(n_of_kind)[candidates & 1]
-
-    bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(len(table), -(-len(candidates) // 8))
-    rows, columns = np.nonzero(bits)
-    entries, places = np.nonzero(np.unpackbits(bits[rows, columns, None], axis=1))
-    texts, features, toxic = rows[entries], 8 * columns[entries] + places, table["toxic"].to_numpy()
-    chosen = _choose_cues(texts, features, toxic, least_evidence)
-    chances, leak = _fit_chances(texts[chosen[features]], features[chosen[features]], toxic, len(candidates))
-    return ToxicityModel(characters, candidates[chosen], chances[chosen], leak)
+        least_evidence = np.log1p(n_of_kind)
+        base_rate = (n_toxic + 0.5) / (n_examples + 1)
+        mostly_toxic = counts.where((F.col("n_toxic") + 0.5) / (F.col("n") + 1) > max(base_rate, 0.5))
+
+        cues, n_unexplained = np.empty(0, np.int64), n_toxic
+        while n_toxic:
+            surprises = np.log(n_examples / np.array([n_toxic, max(n_unexplained, 1)]))
+            ranked = _ranked(examples, mostly_toxic, cues, surprises, least_evidence)
+            best = ranked.limit(features_per_pass).toArrow()
+            if not pc.any(best["significant"]).as_py():
+                break
+            candidates = np.union1d(cues, best["feature"].to_numpy())
+            texts, features, toxic = _occurrences(examples, candidates)
+            # Gains only fall, so down to the last one's gain no significant feature that is left out can be better.
+            crowded = len(best) == features_per_pass and best["significant"][-1].as_py()
+            least_gain = best["gain"][-1].as_py() if crowded else _EXPLAINED
+            earlier = np.isin(candidates, cues)
+            chosen = _choose_cues(texts, features, toxic, least_evidence[candidates & 1], earlier, least_gain)
+            if chosen.sum() == len(cues):
+                break
+            cues, n_unexplained = candidates[chosen], n_toxic - toxic[np.unique(texts[chosen[features]])].sum()
+        texts, features, toxic = _occurrences(examples, cues)
+
+    return ToxicityModel(characters, cues, *_fit_chances(texts, features, toxic, len(cues)))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -144,13 +160,55 @@ def _count_features(batches: Batches) -> Batches:
         yield pa.record_batch({"feature": hashes, "n": n, "n_toxic": n_toxic})
 
 
-def _candidates(counts: DataFrame, base_rate: float, max_cues: int) -> np.ndarray:
-    """The features whose texts are mostly toxic, by the log-likelihood ratio of their rate to the base rate."""
-    n, n_toxic = F.col("n"), F.col("n_toxic")
-    rate = (n_toxic + 0.5) / (n + 1)
-    ratio = n_toxic * F.log(rate / base_rate) + (n - n_toxic) * F.log((1 - rate) / (1 - base_rate))
-    best = counts.where(rate > max(base_rate, 0.5)).orderBy(ratio.desc(), "feature").limit(max_cues)
-    return np.sort(best.select("feature").toArrow()["feature"].to_numpy())
+def _weights(n_cues: np.ndarray) -> np.ndarray:
+    """What toxic texts with so many cues still count. As binary fractions, they add up alike in any order."""
+    return np.ceil(_EXPLAINED**n_cues * 2**30) / 2**30
+
+
+def _count_unexplained(batches: Batches, cues: np.ndarray) -> Batches:
+    """For each feature that is no cue yet, the weight of the texts that have it, and how many of them have no cue."""
+    for batch in slices(batches, n_bytes=_SLICE_BYTES):
+        holders, features = _features(batch["text"].to_pylist())
+        is_cue = np.isin(features, cues)
+        n_cues = np.bincount(holders[is_cue], minlength=len(batch))
+        holders, (hashes, numbers) = holders[~is_cue], np.unique(features[~is_cue], return_inverse=True)
+        weight = np.bincount(numbers, _weights(n_cues)[holders]).astype(np.float64)
+        n_unexplained = np.bincount(numbers[n_cues[holders] == 0], minlength=len(hashes))
+        yield pa.record_batch({"feature": hashes, "weight": weight, "n_unexplained": n_unexplained})
+
+
+def _ranked(
+    examples: DataFrame, counts: DataFrame, cues: np.ndarray, surprises: np.ndarray, least_evidence: np.ndarray
+) -> DataFrame:
+    """The counted features that would add to `cues`, as `_choose_cues` judges them: the significant first, by gain.
+
+    `surprises` are those of meeting a toxic text that has a cue, and one that has none.
+    """
+    schema = "feature long, weight double, n_unexplained long"
+    left = (
+        map_batches(examples.where("toxic"), _count_unexplained, schema, cues=cues)
+        .groupBy("feature")
+        .agg(F.sum("weight").alias("weight"), F.sum("n_unexplained").alias("n_unexplained"))
+    )
+    n, n_toxic, n_unexplained = F.col("n"), F.col("n_toxic"), F.col("n_unexplained")
+    rate, (explained, unexplained), (anywhere, prominent) = n_toxic / n, surprises.tolist(), least_evidence.tolist()
+    fit = n_toxic * F.log(rate + 1e-12) + (n - n_toxic) * F.log(1 - rate + 1e-12)
+    evidence = fit + (n_toxic - n_unexplained) * explained + n_unexplained * unexplained
+    significant = evidence >= F.when(F.col("feature").bitwiseAND(1) == 1, prominent).otherwise(anywhere)
+    gain = F.col("weight") * rate - (n - n_toxic) * (1 - rate)
+    judged = counts.join(left, "feature").select("feature", significant.alias("significant"), gain.alias("gain"))
+    return judged.where(F.col("gain") >= _EXPLAINED).orderBy(F.desc("significant"), F.desc("gain"), "feature")
+
+
+def _occurrences(examples: DataFrame, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of an example's number and the position of one of the sorted cues that it has, and the labels."""
+    table = map_batches(examples, _presence, "toxic boolean, bits binary", cues=cues).toArrow()
+    # In a fixed order, the fit rounds alike however the examples were partitioned.
+    table = table.sort_by([("toxic", "ascending"), ("bits", "ascending")])
+    bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(len(table), -(-len(cues) // 8))
+    rows, columns = np.nonzero(bits)
+    entries, places = np.nonzero(np.unpackbits(bits[rows, columns, None], axis=1))
+    return rows[entries], 8 * columns[entries] + places, table["toxic"].to_numpy()
 
 
 def _presence(batches: Batches, cues: np.ndarray) -> Batches:
@@ -162,8 +220,15 @@ def _presence(batches: Batches, cues: np.ndarray) -> Batches:
         yield pa.record_batch({"toxic": batch["toxic"], "bits": bits})
 
 
-def _choose_cues(texts: np.ndarray, features: np.ndarray, toxic: np.ndarray, least_evidence: np.ndarray) -> np.ndarray:
-    """Greedily mark the significant features that explain most of what earlier ones left unexplained.
+def _choose_cues(
+    texts: np.ndarray,
+    features: np.ndarray,
+    toxic: np.ndarray,
+    least_evidence: np.ndarray,
+    earlier: np.ndarray,
+    least_gain: float,
+) -> np.ndarray:
+    """Greedily mark, besides the `earlier` ones, the significant features that explain most of what is unexplained.
 
     This passes over the harmless words of a toxic text that has many near copies.
     """
@@ -174,18 +239,19 @@ def _choose_cues(texts: np.ndarray, features: np.ndarray, toxic: np.ndarray, lea
     rate = n_toxic / np.maximum(n_all, 1)
     fit = n_toxic * np.log(rate + 1e-12) + (n_all - n_toxic) * np.log(1 - rate + 1e-12)
 
-    chosen, weights = np.zeros(n_features, bool), toxic.astype(np.float64)
+    chosen, n_cues = earlier.copy(), np.bincount(texts[earlier[features]], minlength=len(toxic))
     while not chosen.all():
+        weights = toxic * _weights(n_cues)
         # It is more surprising to meet one of the few texts that are still unexplained than just any toxic one.
         unexplained = weights == 1
         surprise = -np.log(np.where(unexplained, unexplained.mean(), toxic.mean()))
         significant = fit + np.bincount(features, surprise[texts], n_features) >= least_evidence
         gain = np.bincount(features, weights[texts], n_features) * rate - (n_all - n_toxic) * (1 - rate)
         best = np.argmax(np.where(significant & ~chosen, gain, -np.inf))
-        if not significant[best] or chosen[best] or gain[best] < _EXPLAINED:
+        if not significant[best] or chosen[best] or gain[best] < least_gain:
             break
         chosen[best] = True
-        weights[texts[features == best]] *= _EXPLAINED
+        n_cues[texts[features == best]] += 1
     return chosen
 
 

@@ -97,6 +97,29 @@ def test_odd_rows_and_the_harmless_words_of_a_much_copied_toxic_text_are_clean(s
     assert len(found) == len(docs) and all(0 < score < 0.1 for (score,) in found)
 
 
+@pytest.fixture(scope="module")
+def rant_scores(spark, corpus):
+    """With sixty near copies of a long toxic text: the scores of the insults, and of that text without its insult."""
+    rng = random.Random(4)
+    # Made up for the test: a rant of 7,000 harmless stems, each in more toxic texts than the insults that it lacks.
+    rant = ["".join(rng.choices("chjqxy", k=12)) for _ in range(2000)]
+    assert len({word[:length] for word in rant for length in (3, 4, 5, 6, 7, 8, 12)}) > 7000
+    rows = [*corpus[:600], *((1000 + n, " ".join([*edited(rng, rant, 1), INSULTS[0]]), 1) for n in range(60))]
+    labels = frame(spark, LABELS, [(n, toxic) for n, _, toxic in rows])
+    fitted = fit_toxicity(documents(spark, [row[:2] for row in rows]), labels)
+    found = scores(spark, fitted, enumerate([*INSULTS, " ".join(rant)]))
+    return [found[insult] for insult in INSULTS], found[" ".join(rant)]
+
+
+def test_a_much_copied_long_toxic_text_does_not_crowd_out_other_insults(rant_scores):
+    assert min(rant_scores[0]) >= 0.7
+
+
+@pytest.mark.xfail(strict=True, reason="with one short insult, so many copies add up to a gain for a harmless stem")
+def test_a_much_copied_long_toxic_text_is_clean_without_its_insult(rant_scores):
+    assert rant_scores[1] < 0.7
+
+
 def test_without_labels_or_documents_nothing_is_rejected(spark):
     blank = fit_toxicity(documents(spark, []), frame(spark, LABELS, []))
     assert scores(spark, blank, [(1, "n1twit")]) == {"n1twit": 0.5}
