@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby, permutations
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.batches import Batches, computed, map_batches, ranges, slices, utf8
-from kerbside.llm.words import Words, spelling
+from kerbside.llm.words import SPACE, WHITE_SPACE, Words, spelling
 
 # The letters that digits and symbols commonly stand for.
 STAND_INS = {
@@ -32,6 +34,9 @@ SPACERS = b".-_*+|"
 # What the channel charges, in nats, for each way of reading a character.
 SUBSTITUTED, STRETCHED, DOUBLED, GAP_CLOSED, GAP_KEPT, SYMBOL_KEPT = 1.0, 2.0, 5.0, 0.2, 2.0, 4.0
 
+# What it charges for joining two pieces that could as well be words of their own.
+WORD_BROKEN = 5.0
+
 ORDER = 5
 
 _LETTERS = string.ascii_letters.encode() + bytes(range(128, 256))
@@ -39,7 +44,10 @@ _SYMBOLS = "".join(STAND_INS).encode()
 _PLAIN_WORDS = spelling(set(range(128)) - set(_LETTERS), lower_case=True)
 _DISGUISED_WORDS = spelling(set(range(128)) - set(_LETTERS + _SYMBOLS), lower_case=True)
 _IS_LETTER, _IS_SYMBOL = (bytes(code in members for code in range(256)) for members in (_LETTERS, _SYMBOLS))
+_IS_BLANK, _IS_SPACER = (bytes(code in members for code in range(256)) for members in (WHITE_SPACE, SPACERS))
+_USUAL_LETTERS = bytes.maketrans(_SYMBOLS, "".join(letters[0] for letters in STAND_INS.values()).encode())
 
+_CONTEXT_MASK = (1 << 8 * (ORDER - 1)) - 1
 _CELL_BITS, _ODD, _SMOOTHING = 22, 0x9E3779B97F4A7C15, 5.0
 
 
@@ -170,6 +178,7 @@ def _suspicious_spans(words: Words, counts: np.ndarray) -> np.ndarray:
     split = split[letter[words.ends[split] + 1]]
     # The words that continue the one before them, within one text.
     continuing = np.setdiff1d(np.concatenate([three_singles + 1, three_singles + 2, split + 1]), words.bounds)
+    continuing = np.union1d(continuing, _likely_continuations(words, _joining_costs(words, letter, continuing), counts))
 
     members = np.concatenate([continuing - 1, continuing, np.searchsorted(words.starts, odd_bytes, side="right") - 1])
     firsts, lasts = np.setdiff1d(members, continuing), np.setdiff1d(members, continuing - 1)
@@ -177,6 +186,90 @@ def _suspicious_spans(words: Words, counts: np.ndarray) -> np.ndarray:
     return np.column_stack([texts, words.starts[firsts], words.ends[lasts]])
 
 
+def _joining_costs(words: Words, letter: np.ndarray, continuing: np.ndarray) -> np.ndarray:
+    """What the channel charges for joining each word to the one before. Only white space and spacers break a word."""
+    costs = np.full(len(words.starts) + 1, np.inf)
+    if len(words.starts):
+        blank, spacer = (np.frombuffer(words.written.translate(table), bool) for table in (_IS_BLANK, _IS_SPACER))
+        edges = np.column_stack([words.starts, words.ends]).ravel()
+        kinds = np.bitwise_or.reduceat(letter | blank * np.uint8(2) | ~(blank | spacer) * np.uint8(4), edges)
+        has_letter, gaps = (kinds[::2] & 1) > 0, kinds[1:-1:2]
+        # A number that stands apart is just that, and an exclamation mark ends a word.
+        pieces = np.where(gaps & 2, has_letter[:-1] & has_letter[1:], has_letter[:-1] | has_letter[1:])
+        exclaimed = np.frombuffer(words.data, np.uint8)[words.ends[:-1] - 1] == ord("!")
+        costs[1:-1][pieces & ~exclaimed & ((gaps & 4) == 0)] = WORD_BROKEN
+    costs[continuing], costs[words.bounds] = GAP_CLOSED - GAP_KEPT, np.inf
+    return costs[:-1]
+
+
+def _likely_continuations(words: Words, joining: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The words that continue the one before them, in the cheapest of all ways to close gaps.
+
+    This is a Viterbi search over the gaps alone, with each stand-in read as its usual letter. A word's state is how
+    many gaps in a row are closed before it, as far back as the model can tell.
+    """
+    data, sizes = np.frombuffer(words.data.translate(_USUAL_LETTERS), np.uint8), words.ends - words.starts
+    # By state: what a word's first bytes cost, and what ending after the word costs.
+    opening, ending = np.full((2, ORDER, len(sizes)), np.inf)
+    joinable = np.append(np.isfinite(joining), False)
+    at, contexts = np.arange(len(sizes)), np.full(len(sizes), SPACE, np.uint64)
+    for state in range(ORDER):
+        grams = [(contexts << 8) | data[words.starts[at]]]
+        for depth in range(1, ORDER - 1):
+            grams.append(((grams[-1] & _CONTEXT_MASK) << 8) | data[words.starts[at] + depth])
+        grams, within = np.array(grams), np.arange(ORDER - 1)[:, None] < sizes[at]
+        if state:
+            # Between two spellings that the corpus never has, smoothing alone would decide, and glue noise to words.
+            known = ((counts[_cell(grams)] > 0) | ~within).all(axis=0)
+            at, grams, within = at[known], grams[:, known], within[:, known]
+        contexts = grams[within.sum(axis=0) - 1, np.arange(len(at))] & _CONTEXT_MASK
+        longer = sizes[at] >= ORDER
+        lasts = words.ends[at[longer]] - 1
+        contexts[longer] = sum(data[lasts - back].astype(np.uint64) << (8 * back) for back in range(ORDER - 1))
+        costs = np.zeros(grams.shape)
+        costs[within] = _gram_costs(grams[within], counts)
+        opening[state, at] = costs.sum(axis=0) + (joining[at] if state else 0)
+        ending[state, at] = _gram_costs((contexts << 8) | SPACE, counts)
+        at, contexts = at[joinable[at + 1]] + 1, contexts[joinable[at + 1]]
+
+    # Where no step of any path is cheaper than it is with all gaps kept, there is nothing to search for.
+    at = np.flatnonzero(np.isfinite(opening[1:]).any(axis=0))
+    joined = (opening[1:, at] + np.minimum(ending[1:, at] - ending[0, at], 0)).min(axis=0)
+    promising = at[joined < ending[0, at - 1] + opening[0, at]]
+    bounds, continuing = np.delete(np.arange(len(sizes) + 1), at), []
+    for stretch in np.unique(np.searchsorted(bounds, promising)).tolist():
+        first, end = bounds[stretch - 1 : stretch + 1].tolist()
+        continuing += (first + word for word in _cheapest_joins(opening[:, first:end], ending[:, first:end]))
+    return np.array(continuing, np.int64)
+
+
+def _cheapest_joins(opening: np.ndarray, ending: np.ndarray) -> Iterator[int]:
+    """The words of a stretch that the cheapest path joins to the one before."""
+    # Each state keeps its cheapest path, as a cost and a linked list of joined words.
+    paths, ended, cost_of = [(math.inf, ())] * ORDER, (0.0, ()), itemgetter(0)
+    for word, (openings, endings) in enumerate(zip(opening.T.tolist(), ending.T.tolist())):
+        before = [ended, *((cost, (word, trail)) for cost, trail in [*paths[:-2], min(paths[-2:], key=cost_of)])]
+        paths = [(cost + more, trail) for (cost, trail), more in zip(before, openings)]
+        ended = min(((cost + more, trail) for (cost, trail), more in zip(paths, endings)), key=cost_of)
+    trail = ended[1]
+    while trail:
+        word, trail = trail
+        yield word
+
+
+def _gram_costs(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What `Decoder` charges for the last byte of each n-gram, given as its bytes in one number."""
+    encoded = pa.array(grams).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    probability = np.full(len(distinct), 1 / 256)
+    for order in range(1, ORDER + 1):
+        number = distinct & ((1 << 8 * order) - 1)
+        n_context = counts[_cell(number >> 8)]
+        smoothed = (np.minimum(counts[_cell(number)], n_context) + _SMOOTHING * probability) / (n_context + _SMOOTHING)
+        probability = np.where(number >> 8 * (order - 1), smoothed, probability)
+    return -np.log(probability)[encoded.indices.to_numpy()]
+
+
 def _unlikely_repeats(data: np.ndarray, letter: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Where a letter is tripled, or is doubled between neighbours that the corpus nearly always has it once between."""
     places = np.flatnonzero(letter[:-1] & (data[:-1] == data[1:]))

@@ -64,6 +64,18 @@ def test_disguised_words_are_restored_and_nothing_else_changes(spark, model):
     assert [text for _, text in sorted(tuples(restored))] == expected
 
 
+def test_words_broken_into_pieces_are_joined_and_whole_words_stay_apart(spark, model):
+    # The broken spellings are made up for the test.
+    broken = dict.fromkeys(["nit wit", "n it wit", "ni tw it", "nit--wit", "nitw.1t", "n1t w1t", "nit - wit"], "nitwit")
+    broken |= {"im be ci le": "imbecile", "buf foon spine less": "buffoon spineless"}
+    whole = " ".join(word for pair in zip(prose(random.Random(5), 400), [*INSULTS, "la", "ni"] * 70) for word in pair)
+    texts = [*(f"Kula {text} bade" for text in broken), whole, "nit", "wit"]
+    docs = documents(spark, enumerate(texts), n_partitions=1)
+    restored = sorted(tuples(docs.select("doc_id", deobfuscation.restored_text(docs, model.characters))))
+    assert [text for _, text in restored] == [*(f"Kula {word} bade" for word in broken.values()), *texts[-3:]]
+    assert min(scores(spark, model, enumerate(broken)).values()) >= 0.7
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(corpus):
     batch = pa.record_batch({"text": pa.array([text.encode() for _, text, _ in corpus])})
     (cells,), counts = deobfuscation._count_grams(iter([batch])), np.zeros(1 << 22, np.float32)
