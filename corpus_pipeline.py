@@ -49,8 +49,8 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and return each piece's place in the training sequences."""
-    return queries.packing_layout(docs)
+    """Tokenise the documents, and return each piece's token `ids` and its place in the training sequences."""
+    return queries.packed_pieces(docs)
 
 
 STAGES = [

@@ -81,6 +81,12 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0")).drop("hamming")
 
 
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Each piece of the documents with its `ids`, their checksum, and its place in the training sequences."""
+    pieces = cut_into_pieces(docs, SEQUENCE_TOKENS, end_id=2)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents lies in the training sequences, with a checksum in place of its ids."""
     pieces = cut_into_pieces(docs, SEQUENCE_TOKENS, end_id=2)

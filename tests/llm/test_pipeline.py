@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from kerbside.llm.packing import assemble_sequences
 from kerbside.sources.scratch import scratch_table
 from tests.llm.corpora import CLASHING, documents, edited, prose
 from tests.support import assert_rows, frame, tuples
@@ -50,5 +52,16 @@ def test_each_stage_takes_its_own_cases_and_leaves_everything_else(spark, tmp_pa
     assert dict(tuples(packed)) == {n: len(ids_of(text)) + 1 for n, text in expected["decontamination"]}
 
 
+def test_training_sequences_can_be_built_from_the_result_alone(spark, tmp_path, ids_of):
+    rng = random.Random(2)
+    docs = [(n, " ".join(prose(rng, n_words))) for n, n_words in enumerate([5, 40, 90, 1500])]
+    packed = corpus_pipeline.run(spark, write_data(spark, tmp_path, docs, [], []))
+    sequences = dict(tuples(assemble_sequences(packed), "sequence_id", "ids"))
+    read_back = {n: [] for n, _ in docs}
+    for n, _, sequence, offset, length in sorted(tuples(packed, "doc_id", "piece", "sequence_id", "offset", "length")):
+        read_back[n] += np.frombuffer(sequences[sequence], "<u4")[offset : offset + length].tolist()
+    assert read_back == {n: [*ids_of(text), 2] for n, text in docs}
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_data(spark, tmp_path, [], [], [])).collect() == []
