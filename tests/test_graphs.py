@@ -18,7 +18,7 @@ from kerbside.operators.components import EDGES_PER_BLOCK_SETTING, connected_com
 from kerbside.operators.graphs import Graph, cheapest_paths
 from kerbside.operators.spatial import nearest_neighbours, proximity_links
 from kerbside.session import defaulting
-from tests.support import assert_as_stated, assert_rows, frame, stated_result, tuples
+from tests.support import assert_as_stated, assert_rows, frame, shuffled_rows, stated_result, tuples
 
 POINTS = "id string, latitude double, longitude double"
 
@@ -191,6 +191,28 @@ def test_every_stop_of_a_large_component_is_within_its_stated_error(spark):
     assert all(abs(row.path_share - exact[row.naptan_id] / 999_000) <= row.share_error <= 0.15 for row in found)
 
 
+def test_betweenness_shuffles_no_row_for_each_pair_of_an_origin_and_a_stop(spark):
+    stops = [f"s{number}" for number in range(600)]
+    edges = [(*ends, 1 + n % 3) for n, road in enumerate(pairwise(stops)) for ends in (road, road[::-1])]
+    with shuffled_rows(spark) as counts:
+        scores = importance.betweenness(frame(spark, "src string, dst string, length long", edges))
+    exact = {stop: 2 * n * (len(stops) - 1 - n) for n, stop in enumerate(stops)}
+    assert dict(tuples(scores, "naptan_id", "estimated_paths")) == pytest.approx(exact)
+    assert sum(counts) < len(stops) ** 2 / 4
+
+
+def test_a_part_too_large_for_a_task_is_searched_in_blocks_beside_one_that_fits(spark):
+    edges = [*random_edges(4, 8, 24), ("x", "y", 1), ("y", "z", 1)]
+    with (
+        blocks_of(spark, 10),
+        patch.object(importance, "_BLOCKS_PER_TASK", 1),
+        patch.object(Graph, "_step", autospec=True, side_effect=Graph._step) as step,
+    ):
+        scores = importance.betweenness(frame(spark, "src string, dst string, length long", edges))
+    assert step.called
+    assert dict(tuples(scores, "naptan_id", "estimated_paths")) == pytest.approx(exact_betweenness(edges), abs=1e-9)
+
+
 @pytest.mark.parametrize("spelling", [lambda n: f"{n:03d}", lambda n: hashlib.md5(bytes([n])).hexdigest()])
 def test_a_long_route_takes_about_one_step_per_block_however_its_stops_are_spelled(spark, spelling):
     stops = [spelling(n) for n in range(161)]
