@@ -5,7 +5,8 @@
 3. Each node is compared with the one node that leads most of its buckets. That joins a family of near copies,
    however large, with one comparison per member.
 4. What is left are pairs that share a bucket but no family yet. All of them are compared, in tiles of bounded
-   size: first the signatures and then, for close ones, the full shingle sets. No pair ever becomes a row.
+   size: first the signatures and then, for close ones, the full shingle sets. No pair ever becomes a row, and large
+   buckets that hold much the same nodes are pooled, so that these meet once and not under each of their keys.
 """
 
 from __future__ import annotations
@@ -45,6 +46,9 @@ _LEAST_SHINGLES = 1000
 
 _PAIRS_AT_ONCE = 4096
 
+# How a bucket is cut: its largest family, and its numbers of mixed blocks and of blocks for that family alone.
+_LAYOUT = ["largest", "n_mixed", "n_apart"]
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -133,30 +137,20 @@ def _requests_across_families(
 ) -> DataFrame:
     """Ask to compare all nodes of different families that have close signatures.
 
-    A bucket is cut into blocks, and a tile is a pair of blocks. If its largest family fills several blocks, they
-    are kept apart from the *mixed* ones and are not paired with each other.
+    A bucket or pool is cut into blocks, and a tile is a pair of blocks. If its largest family fills several blocks,
+    they are kept apart from the *mixed* ones and are not paired with each other.
     """
     share = F.greatest("n_shingles", F.lit(_LEAST_SHINGLES)) / block_shingles
-    buckets = keep(
-        members.join(nodes.select("node", "family", share.alias("share")), "node")
-        .groupBy("key", "family")
-        .agg(F.sum("share").alias("share"))
-        .groupBy("key")
-        .agg(F.sum("share").alias("total"), F.max("share").alias("most"), F.max_by("family", "share").alias("largest"))
-        .where("total > most")
-        .withColumn("apart", F.expr("if(most > 1, most, 0)"))
-        .selectExpr("key", "largest", "ceil(total - apart) as n_mixed", "ceil(apart) as n_apart")
-    )
     is_apart = F.expr("n_apart > 0 and family = largest")
     block = F.when(is_apart, F.expr("n_mixed + pmod(xxhash64(node), n_apart)"))
     n_others = F.when(is_apart, F.col("n_mixed")).otherwise(F.expr("n_mixed + n_apart"))
     tiles = (
-        members.join(buckets, "key")
+        _pooled_members(members, nodes.select("node", "family", share.alias("share")), scheme, keep)
         .join(nodes, "node")
         .withColumn("block", block.otherwise(F.expr("pmod(xxhash64(node), n_mixed)")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
         .withColumn("tile", F.expr("shiftleft(least(block, other), 32) + greatest(block, other)"))
-        .select("key", "tile", "block", "other", "node", "family", "signature")
+        .select("key", "tile", "block", "other", "node", "family", "signature", "probes")
         .repartition("key", "tile")
         # In a full order, a task that is run again gives each pair to the same one of its two nodes.
         .sortWithinPartitions("key", "tile", "block", "node")
@@ -164,6 +158,44 @@ def _requests_across_families(
     return map_batches(tiles, _close_pairs, "tile long, node long, family long, partners array<long>", scheme=scheme)
 
 
+def _pooled_members(members: DataFrame, nodes: DataFrame, scheme: SignatureScheme, keep: Keep) -> DataFrame:
+    """Each `node` of a bucket or pool with several families, the `probes` that put it there, and the `_LAYOUT` there.
+
+    Texts that are alike fill many buckets with much the same nodes. So the buckets of more than one block whose leaders
+    are of one family become a pool, wherever that leaves fewer pairs to compare. A pool's `key` is negative.
+    """
+    probe = (F.col("key") % len(scheme.probes)).cast("int")
+    weighed = members.join(nodes, "node")
+    buckets = keep(_layouts(weighed, "key", "leader"))
+    leaders = nodes.selectExpr("node as leader", "~shiftrightunsigned(xxhash64(family), 1) as pool")
+    large = keep(lookup(buckets.where("n_mixed + n_apart > 1"), leaders, "leader").select("key", "pool", "pairs"))
+    pooled = keep(
+        lookup(weighed.withColumn("probe", probe), large, "key", hot=True)
+        .groupBy(F.col("pool").alias("key"), "node", "family", "share")
+        .agg(F.collect_list("probe").alias("probes"))
+    )
+    unpooled = large.groupBy(F.col("pool").alias("key")).agg(F.sum("pairs").alias("pairs_unpooled"))
+    pools = keep(_layouts(pooled, "key").join(unpooled, "key").where("pairs < pairs_unpooled"))
+    replaced = large.join(pools.selectExpr("key as pool"), "pool", "left_semi")
+    alone = members.withColumn("probes", F.array(probe)).join(keep(buckets.join(replaced, "key", "left_anti")), "key")
+    columns = ["key", "node", "probes", *_LAYOUT]
+    return alone.select(columns).union(lookup(pooled, pools, "key", hot=True).select(columns))
+
+
+def _layouts(members: DataFrame, *bucket: str) -> DataFrame:
+    """The `_LAYOUT` of each bucket with several families, and a measure of the `pairs` that its tiles hold."""
+    return (
+        members.groupBy(*bucket, "family")
+        .agg(F.sum("share").alias("share"))
+        .groupBy(*bucket)
+        .agg(F.sum("share").alias("total"), F.max("share").alias("most"), F.max_by("family", "share").alias("largest"))
+        .where("total > most")
+        .withColumn("apart", F.expr("if(most > 1, most, 0)"))
+        .withColumn("pairs", F.expr("(total - apart) * (total + apart)"))
+        .selectExpr(*bucket, "largest", "ceil(total - apart) as n_mixed", "ceil(apart) as n_apart", "pairs")
+    )
+
+
 def _confirmed_links(requests: DataFrame, contested: DataFrame, **settings) -> DataFrame:
     """Links `a` - `b` that span the similar pairs among those requested. A text travels once to each of its tiles."""
     tiles = lookup(requests, contested, "node", hot=True).repartition("tile").sortWithinPartitions("tile")
@@ -216,12 +248,15 @@ def _close_pairs(batches: Batches, scheme: SignatureScheme) -> Batches:
     for batch in whole_groups(slices(batches, "signature"), "key", "tile"):
         key, tile, node, family = (batch[name].to_numpy() for name in ("key", "tile", "node", "family"))
         signatures = scheme.unpack(batch["signature"].to_pylist())
+        meets_here = np.zeros((len(batch), len(scheme.probes)), bool)
+        owners = np.repeat(np.arange(len(batch)), batch["probes"].value_lengths().to_numpy())
+        meets_here[owners, batch["probes"].flatten().to_numpy()] = True
         found = []
         for pairs in map(np.array, _tile_pairs(batch)):
             pairs = pairs[:, family[pairs[0]] != family[pairs[1]]]
             agreements = signatures[pairs[0]] == signatures[pairs[1]]
             close = np.flatnonzero(scheme.are_close(agreements))
-            found.append(pairs[:, close[scheme.first_meet_at(agreements[close], key[pairs[0, close]])]])
+            found.append(pairs[:, close[meets_here[pairs[0, close], scheme.first_shared_probe(agreements[close])]]])
         askers, partners = np.hstack(found)
         rows = np.union1d(askers, partners)
         offsets = np.append(np.searchsorted(askers, rows), len(askers)).astype(np.int32)

@@ -73,6 +73,6 @@ class SignatureScheme:
         """Whether pairs of signatures, given by the symbols in which they agree, are within `max_distance`."""
         return agreements.sum(axis=-1, dtype=np.int16) >= self.n_symbols - self.max_distance
 
-    def first_meet_at(self, agreements: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Whether each key is the first that its pair shares. Only there is the pair taken up."""
-        return agreements[:, self.probes].all(axis=2).argmax(axis=1) == keys % len(self.probes)
+    def first_shared_probe(self, agreements: np.ndarray) -> np.ndarray:
+        """The number of the first probe in which each close pair agrees. Only under that key is the pair taken up."""
+        return agreements[:, self.probes].all(axis=2).argmax(axis=1)

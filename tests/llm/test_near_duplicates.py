@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from kerbside.llm.batches import map_batches
 from kerbside.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from kerbside.llm.signatures import SignatureScheme
 from tests.llm.corpora import CLASHING, documents, edited, odd_docs, prose, similar_groups
@@ -58,6 +60,22 @@ def test_large_families_and_their_fringes_are_compared_in_tiles_without_losing_a
     assert_rows(groups.drop("text_key"), similar_groups(docs))
 
 
+def test_texts_that_are_alike_but_not_linked_are_not_tiled_again_for_each_key_they_share(spark):
+    rng, tiled = random.Random(5), []
+    passage = prose(rng, 100)
+    docs = list(enumerate(" ".join(passage + prose(rng, rng.randint(15, 30))) for _ in range(300)))
+
+    def counting(rows, *step, **settings):
+        if "block" in rows.columns:
+            tiled.append(rows.count())
+        return map_batches(rows, *step, **settings)
+
+    with patch("kerbside.llm.near_duplicates.map_batches", counting):
+        groups = near_duplicate_groups(documents(spark, docs), block_shingles=20_000)
+    assert_rows(groups.drop("text_key"), similar_groups(docs))
+    assert 0 < sum(tiled) < len(docs) * len(SignatureScheme().probes)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = [(2, "a b c"), (1, "A b c"), (1, "A b c"), (1, "d e f"), (3, None), (4, ""), (None, "a b c")]
     expected = [(1, "A b c"), (1, "d e f"), (3, None), (4, ""), (None, "a b c")]
