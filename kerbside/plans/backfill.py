@@ -16,7 +16,7 @@ from kerbside.functions.times import period_number
 from kerbside.ingest.loader import FeedLoader, Loader
 from kerbside.ingest.recovery import Recovery
 from kerbside.schemas import ARRIVALS, FEEDS, LANDED_FILES, STATUSES, STOPS, TOPICS, Feed
-from kerbside.session import side_by_side
+from kerbside.session import NATIVE_TIMES, defaulting, side_by_side
 from kerbside.sources.inputs import read_table
 from kerbside.sources.landing import unpack_archive
 from kerbside.sources.scratch import new_folder
@@ -40,7 +40,8 @@ def replay_schedule(files: DataFrame, loader: Loader, landing_dir: str, interval
 def seeded_loader(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Loader:
     """A loader whose three raw tables start as copies of those in a data folder."""
     loader = Loader(spark, warehouse_dir)
-    side_by_side(spark, (partial(loader.feeds[feed].seed, read_table(spark, data_dir, feed)) for feed in FEEDS))
+    with defaulting(spark, NATIVE_TIMES):
+        side_by_side(spark, (partial(loader.feeds[feed].seed, read_table(spark, data_dir, feed)) for feed in FEEDS))
     return loader
 
 

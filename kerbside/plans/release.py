@@ -14,7 +14,7 @@ from kerbside.operators.shaping import union_all
 from kerbside.plans.backfill import seeded_loader
 from kerbside.quality.checks import require_types
 from kerbside.schemas import FEEDS, LANDED_FILES, TOPICS, Feed
-from kerbside.session import side_by_side
+from kerbside.session import NATIVE_TIMES, defaulting, side_by_side
 from kerbside.sources.catalog_tables import NamedTable, full_name, location, point_table
 from kerbside.sources.inputs import read_table
 from kerbside.sources.landing import unpack_archive
@@ -46,7 +46,9 @@ class MartReleases(CommitFolder):
         """Check the declared types, write the models into a draft, and return them as stored there."""
         for name, rows in models.items():
             require_types(name, rows, DECLARED_TYPES.get(name, {}))
-        side_by_side(self.spark, (partial(rows.write.parquet, f"{draft}/{name}") for name, rows in models.items()))
+        writes = (partial(rows.write.parquet, f"{draft}/{name}") for name, rows in models.items())
+        with defaulting(self.spark, NATIVE_TIMES):
+            side_by_side(self.spark, writes)
         return self.stored(models, draft)
 
     def stored(self, models: Mapping[str, DataFrame], path: str) -> dict[str, DataFrame]:

@@ -120,10 +120,18 @@ def _by_rule(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def staging_query(feed: Feed, raw_table: str) -> str:
-    """A feed's staging as Spark SQL over a table of the catalog. A lasting view can only be made from such text."""
+    """A feed's staging as Spark SQL over a table of the catalog. A lasting view can only be made from such text.
+
+    Where all columns ascend, a key's first row is its least one. Unlike a ranking, that aggregate is dropped for a
+    reader who only counts rows or asks for keys, so that just the key column is scanned and nothing is sorted.
+    """
     rule = _RULES[feed]
     defaults = {"platformName": f"coalesce(platformName, '{UNKNOWN_PLATFORM}')"}
     columns = ", ".join(f"{defaults.get(raw, f'`{raw}`')} AS {staged}" for raw, staged in rule.names.items())
+    if not rule.directions:
+        least = f"min(struct({', '.join(f'`{name}`' for name in rule.order)})) AS chosen"
+        groups = f"SELECT `{rule.key}`, {least} FROM {raw_table} GROUP BY `{rule.key}`"
+        return f"SELECT {columns} FROM (SELECT `{rule.key}`, chosen.* FROM ({groups}))"
     order = ", ".join(f"`{name}` {direction}" for name, direction in rule.sorting())
     place = f"row_number() OVER (PARTITION BY `{rule.key}` ORDER BY {order})"
     return f"SELECT {columns} FROM (SELECT *, {place} AS place FROM {raw_table}) WHERE place = 1"

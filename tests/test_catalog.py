@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from unittest.mock import patch
 
 import pytest
 
 from kerbside.ingest.loader import Loader
 from kerbside.plans.release import catalog_models
-from kerbside.schemas import FEEDS, STOPS
+from kerbside.schemas import ARRIVALS, FEEDS, STOPS
 from kerbside.sources.catalog_tables import NamedTable, full_name, point_table
-from tests.support import assert_as_stated, assert_rows, frame, stated_result, tuples, write_tables
+from kerbside.warehouse.staging import stage_arrivals, staging_query
+from tests.support import assert_as_stated, assert_rows, at, frame, stated_result, tuples, write_tables
 
 
 def test_views_follow_a_load_and_marts_follow_a_rebuild(spark, awkward_data, tmp_path):
@@ -30,6 +32,18 @@ def test_views_follow_a_load_and_marts_follow_a_rebuild(spark, awkward_data, tmp
         assert_as_stated(spark.newSession().table(f"buses.{model}"), loaded_data, model)
 
 
+def test_counting_the_staged_arrivals_reads_only_their_ids(spark, tmp_path, capsys):
+    rows = [{"id": key, "timing_read": time} for key in ("a", None) for time in (at(2), at(1))] + [{"id": "a"}]
+    history = NamedTable(spark, str(tmp_path), ARRIVALS.schema)
+    history.append(frame(spark, ARRIVALS, rows))
+    history.enter("default.counted")
+    staged = spark.sql(staging_query(ARRIVALS, "default.counted"))
+    assert_rows(staged, stage_arrivals(history.read()))
+    staged.groupBy().count().explain("formatted")
+    assert re.findall("ReadSchema: (.*)", capsys.readouterr().out) == ["struct<id:string>"]
+    assert staged.count() == 2
+
+
 def test_a_reader_sees_each_commit_of_another_writer_without_refreshing(spark, tmp_path):
     path, reader = str(tmp_path / "it's here"), spark.newSession()
     NamedTable(spark, path, "n int").enter("default.followed")
