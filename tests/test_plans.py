@@ -14,12 +14,12 @@ from kerbside.quality import suite
 from kerbside.quality.checks import run_checks
 from kerbside.reports.statuses import with_severity_at
 from kerbside.schemas import ARRIVALS, MESSAGES, STATUSES
-from kerbside.session import defaulting
+from kerbside.session import BYTES_PER_TASK_SETTING, defaulting
 from kerbside.sources.inputs import read_table
 from kerbside.sources.scratch import workspace
 from kerbside.warehouse.marts import mart_models, staging_models, with_status
 from kerbside.warehouse.staging import read_raw_tables, stage_once, stage_statuses
-from tests.support import frame, shuffled_rows
+from tests.support import add_file, frame, shuffled_rows
 
 
 @pytest.fixture
@@ -39,6 +39,38 @@ def test_the_flagship_report_reads_seven_columns_and_ranks_before_it_shuffles(sp
     assert "TakeOrderedAndProject" in text
 
 
+@pytest.mark.parametrize("n_files", [8, 32])
+def test_the_rows_that_a_task_sorts_do_not_grow_with_the_history(spark, tmp_path, n_files):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set(BYTES_PER_TASK_SETTING, "32k")
+    for file in range(n_files):
+        add_file(tmp_path, ARRIVALS, [{"id": f"{file}-{n}"} for n in range(1000)])
+    splits = read_table(session, str(tmp_path), ARRIVALS).groupBy(F.spark_partition_id()).count()
+    assert max(n_rows for _, n_rows in splits.collect()) <= 3000
+    assert JOBS["stg_arrivals"](session, str(tmp_path)).count() == 1000 * n_files
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stg_arrivals",
+    ],
+)
+def test_jobs_that_rank_the_history_scan_it_in_small_splits(spark, empty_data, name):
+    session = spark.newSession()
+    JOBS[name](session, empty_data)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == str(16 << 20)
+
+
+def test_a_smaller_split_size_of_the_session_stays(spark, empty_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2MB")
+    read_table(session, empty_data, ARRIVALS)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "2MB"
+
+
 def test_three_marts_share_one_aggregate_and_the_checks_read_few_columns(spark, small_data, plan):
     with workspace(spark) as keep:
         staged = stage_once(read_raw_tables(spark, small_data), keep)
