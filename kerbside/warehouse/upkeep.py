@@ -30,6 +30,9 @@ from kerbside.warehouse.staging import (
     stg_stoppoints,
 )
 
+# The rows that one task of a compaction holds and writes, roughly.
+ROWS_PER_FILE = 300_000
+
 
 class StagedArrivals(KeyedTable):
     """The staged arrivals as a stored table, in which a late row replaces the stored one if it was read earlier.
@@ -99,17 +102,28 @@ def merge_stops(staged_stops: DataFrame, files: DataFrame) -> DataFrame:
     return merged.replace(DELETE, UNCHANGED, CHANGE_TYPE).select(*latest.columns, CHANGE_TYPE)
 
 
-def compact_history(raw: DataFrame, output_dir: str) -> DataFrame:
+def compact_history(raw: DataFrame, output_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Store the history without its exact copies, in one folder per `feed_day`, and return it as stored.
 
-    The rebalance gathers a day's rows into few files, and splits a day that is too large for one task.
+    One shuffle, into even ranges of time, brings copies together, gathers a day's rows into few files, and splits a day
+    that is too large for one task.
     """
-    once = raw.distinct().withColumn("feed_day", utc_date("timestamp"))
+    order = ["timestamp", *(name for name in raw.columns if name != "timestamp")]
+    in_ranges = _thinned(raw, rows_per_file).repartitionByRange(raw.count() // rows_per_file + 1, *order)
+    once = in_ranges.distinct().withColumn("feed_day", utc_date("timestamp"))
     history = StoredTable(raw.sparkSession, output_dir, once.schema)
-    history.replace(once.hint("rebalance", "feed_day"), partition_by=["feed_day"])
+    history.replace(once, partition_by=["feed_day"])
     return history.read()
 
 
+def _thinned(raw: DataFrame, most_copies: int) -> DataFrame:
+    """Drop the copies at instants with more than `most_copies` rows, because no range can split a row's copies."""
+    instant = F.xxhash64("timestamp")
+    crowded = raw.groupBy(instant).count().where(F.col("count") > most_copies).collect()
+    is_crowded = instant.isin([key for key, _ in crowded])
+    return raw.where(~is_crowded).union(raw.where(is_crowded).distinct()) if crowded else raw
+
+
 def fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of the raw tables, merge all landed files into it, and return what changed."""
     store = FactStore(spark, new_folder(spark, "fact"))

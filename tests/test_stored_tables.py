@@ -133,6 +133,15 @@ def test_compaction_writes_a_folder_per_day_and_keeps_what_staging_sees(spark, a
     assert_as_stated(stage_arrivals(compacted), awkward_data, "stg_arrivals")
 
 
+def test_compaction_shuffles_a_row_once_and_splits_a_large_day_and_a_flood_of_copies(spark, tmp_path):
+    spread_out = spark.range(20_000).selectExpr("string(id) as id", "timestamp_seconds(id div 100) as timestamp")
+    raw = spread_out.union(spark.range(20_000).selectExpr("string(null)", "timestamp(null)"))
+    with shuffled_rows(spark) as counts:
+        compacted = compact_history(raw, str(tmp_path), rows_per_file=4000)
+    assert_rows(compacted.drop("feed_day"), raw.distinct())
+    assert sum(counts) < 21_000 and max(counts) < 4000
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
