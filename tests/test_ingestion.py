@@ -349,3 +349,16 @@ def test_a_large_file_is_read_in_pieces_of_whole_lines(spark, site):
     assert_rows(archived_lines(pieces).groupBy(F.length("line_text")).count(), [(1000, 20_000)])
     lines = numbered_lines(list_files(spark, str(site.landing)), str(site.landing))
     assert_rows(lines.select("line_no", "message_offset"), [(n + 1, n + 7) for n in range(20_000)])
+
+
+def test_a_task_unpacks_an_archive_a_few_megabytes_at_a_time(spark, tmp_path):
+    def note_sizes(batches, file_system, root):
+        Path(root, "sizes").write_text(json.dumps([batch.nbytes for batch in batches]))
+
+    files = spark.range(0, 400, numPartitions=1).selectExpr(
+        "'arrivals' as topic", "0L as partition_id", "string(id) as file_path", "repeat('x', 50000) as file_text"
+    )
+    with patch("kerbside.sources.landing._write_files", note_sizes):
+        unpack_archive(files, str(tmp_path))
+    sizes = json.loads((tmp_path / "sizes").read_text())
+    assert sum(sizes) > 20_000_000 and max(sizes) < 3_000_000
