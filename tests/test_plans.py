@@ -65,6 +65,7 @@ def test_the_rows_that_a_task_sorts_do_not_grow_with_the_history(spark, tmp_path
         "fact_merge",
         "arrivals_enriched",
         "check_accepted_values",
+        "quality_report",
     ],
 )
 def test_jobs_that_rank_the_history_scan_it_in_small_splits(spark, empty_data, name):
