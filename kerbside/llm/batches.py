@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbside.session import limit_arrow_batches
 from kerbside.sources.scratch import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 1 << 19
 
+_kept: dict[str, Any] = {}
+
 
 def utf8(column: str) -> Column:
     """The bytes of a text; none for NULL."""
@@ -52,22 +58,54 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Batches:
 
 def map_batches(rows: DataFrame, step: Callable[..., Batches], schema: StructType | str, **settings) -> DataFrame:
     """Pass each partition's batches through `step`, which also gets the settings."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: step(batches, **settings), schema)
+    step_id = _new_step(rows.sparkSession)
+
+    def run(batches: Batches) -> Batches:
+        _turn_to(step_id)
+        return step(batches, **settings)
+
+    return rows.mapInArrow(run, schema)
 
 
 def computed(spark: SparkSession, step: Callable[[pa.RecordBatch], pa.Array], kind: str, **inputs: Column) -> Column:
     """A column that `step` computes from slices of the inputs, the first of which is a text."""
-    ship_package(spark)
-    names = list(inputs)
+    step_id, names = _new_step(spark), list(inputs)
 
     def compute(*columns: pa.Array) -> pa.Array:
+        _turn_to(step_id)
         return pa.concat_arrays([step(part) for part in slices([pa.record_batch(list(columns), names)], names[0])])
 
     # Otherwise the optimiser would compute it once more for each filter that mentions it.
     return F.arrow_udf(compute, kind).asNondeterministic()(*inputs.values())
 
 
+def kept_for_step(name: str, make: Callable[[], Any]) -> Any:
+    """The one costly object that a worker keeps from task to task, until another step or name has its turn."""
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
+
+
+def _new_step(spark: SparkSession) -> str:
+    """Ready the session for a Python step, and return an id by which workers tell that step from others."""
+    ship_package(spark)
+    limit_arrow_batches(spark)
+    return uuid.uuid4().hex
+
+
+@lru_cache(maxsize=1)
+def _turn_to(step_id: str) -> None:
+    """Give back what the worker's last step has left. Spark reuses workers, so leftovers would add up over a job.
+
+    Arrow's own pool keeps freed buffers for Arrow alone. From the system's, NumPy and Python can take them too.
+    """
+    _kept.clear()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive pieces starts, and where the last one ends."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

@@ -6,7 +6,6 @@ import json
 import os
 import string
 import uuid
-from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -16,11 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from kerbside.llm.batches import offsets_of
+from kerbside.llm.batches import kept_for_step, offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# Looking fragments up costs a pass over those remembered, so texts are encoded several megabytes at a time.
+# Looking fragments up costs a pass over those remembered, so a batch is encoded whole, up to this size.
 ENCODING_BYTES = 6 << 20
 
 _REMEMBERED_BYTES = 24 << 20
@@ -101,12 +100,17 @@ class Encoder:
             self._fragments, self._ids = self._fragments[:half], self._ids[:half]
         n_known = len(self._fragments)
         distinct = fragments.dictionary_encode()
-        numbered = pa.concat_arrays([self._fragments, distinct.dictionary]).dictionary_encode()
-        self._fragments = numbered.dictionary
+        # Only the fragments at hand go into a hash table. One of all those remembered would be many times as large.
+        places = pc.index_in(self._fragments, distinct.dictionary)
+        numbers = np.full(len(distinct.dictionary), -1)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        unseen = np.flatnonzero(numbers < 0)
+        numbers[unseen] = n_known + np.arange(len(unseen))
+        self._fragments = pa.concat_arrays([self._fragments, distinct.dictionary.take(unseen)])
         firsts = range(n_known, len(self._fragments), _FRAGMENTS_PER_CALL)
         new_ids = [self._tokenize(self._fragments.slice(first, _FRAGMENTS_PER_CALL)) for first in firsts]
         self._ids = pa.concat_arrays([self._ids, *new_ids])
-        return self._ids.take(numbered.indices[n_known:]).take(distinct.indices)
+        return self._ids.take(numbers).take(distinct.indices)
 
     def _tokenize(self, fragments: pa.Array) -> pa.LargeListArray:
         """Single words go straight to the tokenizer's model, which is three times as fast as its whole pipeline."""
@@ -156,15 +160,13 @@ class Vocabulary:
         self._name, self._special_as_text = uuid.uuid4().hex, special_as_text
 
     def encoder(self) -> Encoder:
-        """The calling process's encoder, which the tasks that it runs for this vocabulary share."""
-        return _encoder(self._name, self._definition.value, self._special_as_text)
+        """The calling process's encoder, which the tasks that it runs for one step share."""
+        return kept_for_step(self._name, self._new_encoder)
 
-
-@lru_cache(maxsize=1)
-def _encoder(name: str, definition: str, special_as_text: bool) -> Encoder:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition, special_as_text)
+    def _new_encoder(self) -> Encoder:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Encoder(self._definition.value, self._special_as_text)
 
 
 def as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
