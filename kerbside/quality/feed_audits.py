feed_latency: find copies without shuffling whole rows

Symptom: feed_latency shuffled 443 MB to report on 0.06 GB of arrivals.
Evidence: 425 MB of that came from dropping copies, which moved all 26 columns although only the day and four lags are used afterwards.
Fix: Work out the day and lags first and drop copies by those plus a 128-bit fingerprint of every column and its NULLs; merge these narrow rows into tasks of at most 16 MB, so that a task does not hold five times as many.
Effect: at 1 GB of input CPU 516 -> 344 s, shuffle 5.25 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 218 -> 88 MB; at 6 GB of input CPU 1883 -> 1109 s, shuffle 30.99 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.41 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 340 -> 138 MB; with hot keys, at 1 GB of input CPU 506 -> 405 s, shuffle 5.28 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 218 -> 88 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.json_text import as_array, as_object, json_type
@@ -22,6 +22,7 @@ from kerbside.operators.quantiles import histogram, wide_range_quantiles
 from kerbside.operators.sequences import with_previous
 from kerbside.operators.shaping import with_costly_column
 from kerbside.schemas import ARRIVALS, MISSED_POLL_SECONDS, RESPONSES
+from kerbside.session import narrow_shuffles
 from kerbside.sources.inputs import read_table
 from kerbside.sources.scratch import checkpoint
 from kerbside.warehouse.staging import FeedTables, read_raw_tables, stage
@@ -97,19 +98,29 @@ def find_poll_gaps(raw: DataFrame, longer_than: int = MISSED_POLL_SECONDS, at_mo
     return silences.where(is_gap).withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
 
 
+def _fingerprint(rows: DataFrame) -> list[Column]:
+    """128 bits that stand for a whole row. The hash passes over NULLs, so it is also told where they are."""
+    values = [F.col(f"`{name}`") for name in rows.columns]
+    return [F.xxhash64(F.lit(seed), *values, *map(F.isnull, values)).alias(f"fingerprint_{seed}") for seed in (1, 2)]
+
+
 def measure_latency(raw: DataFrame) -> DataFrame:
-    """Per day and stage of the feed, exact quantiles of the microseconds that distinct rows spent in it."""
+    """Per day and stage of the feed, exact quantiles of the microseconds that distinct rows spent in it.
+
+    Copies are recognised by their day, their lags and a fingerprint of all columns, so no text is shuffled.
+    """
     stages = TIMING_STEPS[1:]
     spent = (micros_between(f"timing_{start}", f"timing_{end}").alias(end) for start, end in zip(TIMING_STEPS, stages))
     lags = (
         raw.where(present("timestamp"))
+        .select(utc_date("timestamp").alias("feed_day"), *spent, *_fingerprint(raw))
         .distinct()
-        .select(utc_date("timestamp").alias("feed_day"), *spent)
         .unpivot("feed_day", stages, "stage", "lag")
         .where(present("lag"))
     )
     keys = ["feed_day", "stage"]
-    counts = checkpoint(histogram(lags, keys, "lag"))
+    with narrow_shuffles(raw.sparkSession):
+        counts = checkpoint(histogram(lags, keys, "lag"))
     totals = counts.groupBy(*keys).agg(
         F.sum("n").alias("n_lags"),
         F.sum(F.when(F.col("lag") < 0, F.col("n")).otherwise(0)).alias("n_negative"),

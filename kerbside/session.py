@@ -38,7 +38,11 @@ BYTES_PER_TASK_SETTING = "spark.kerbside.scan.bytesPerTask"
 BYTES_PER_ARROW_BATCH = 2 << 20
 BYTES_PER_ARROW_BATCH_SETTING = "spark.kerbside.arrow.bytesPerBatch"
 
+# The bytes up to which shuffle partitions of narrow rows are merged into one task.
+NARROW_BYTES_PER_TASK = 16 << 20
+
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_MERGE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -66,6 +70,23 @@ def limit_arrow_batches(spark: SparkSession) -> None:
     _lower(spark, _ARROW_BATCH_SETTING, spark.conf.get(BYTES_PER_ARROW_BATCH_SETTING, str(BYTES_PER_ARROW_BATCH)))
 
 
+@contextmanager
+def narrow_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, merge shuffle partitions only up to `NARROW_BYTES_PER_TASK`. A smaller size stays.
+
+    Adaptive execution fills tasks by compressed bytes, so the narrower the rows, the more of them a task must hold.
+    """
+    chosen = spark.conf.get(_MERGE_SETTING, None)
+    _lower(spark, _MERGE_SETTING, str(NARROW_BYTES_PER_TASK))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_MERGE_SETTING)
+        else:
+            spark.conf.set(_MERGE_SETTING, chosen)
+
+
 def _lower(spark: SparkSession, setting: str, size: str) -> None:
     if _as_bytes(spark.conf.get(setting)) > _as_bytes(size):
         spark.conf.set(setting, _as_bytes(size))

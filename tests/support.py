@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from unittest.mock import patch
@@ -139,8 +139,7 @@ def failing_commit(folder_name: str) -> Iterator[None]:
 
 
 @contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
-    """Fill a list with the number of rows that each task of the block has read from shuffles."""
+def _per_task(spark: SparkSession, counter: Callable[..., int]) -> Iterator[list[int]]:
     context, counts = spark.sparkContext._jsc.sc(), []
     first = context.dagScheduler().nextStageId()
     yield counts
@@ -148,7 +147,17 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     for stage in range(first, context.dagScheduler().nextStageId()):
         tasks = context.statusStore().taskList(stage, 0, 10_000)
         metrics = (tasks.apply(n).taskMetrics() for n in range(tasks.size()))
-        counts += [own.get().shuffleReadMetrics().recordsRead() for own in metrics if own.isDefined()]
+        counts += [counter(own.get()) for own in metrics if own.isDefined()]
+
+
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Fill a list with the number of rows that each task of the block has read from shuffles."""
+    return _per_task(spark, lambda task: task.shuffleReadMetrics().recordsRead())
+
+
+def shuffled_bytes(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Fill a list with the number of bytes that each task of the block has written to shuffles."""
+    return _per_task(spark, lambda task: task.shuffleWriteMetrics().bytesWritten())
 
 
 def in_random_parts(table: pa.Table, n: int) -> list[pa.Table]:
