route_adherence: number calls once instead of reshuffling them

Symptom: route_adherence wrote 173 MB of shuffle and read 223 MB for 0.06 GB of arrivals.
Evidence: After the calls had been range-partitioned, all of them were shuffled twice more with their text keys, to number them and to find their journey (38 MB), and the per-half-hour rows for those joins took six shuffles (26 MB).
Fix: Number the calls inside the range partitions they already lie in, so that a journey is a range of numbers and a call joins it by its number alone, in equal blocks; only one offset per partition is broadcast. route_patterns shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 672 -> 571 s, shuffle 1.88 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 237 -> 117 MB; at 6 GB of input CPU 1946 -> 1536 s, shuffle 11.45 -> 7.38 GB, spill 0.04 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 440 -> 201 MB; with hot keys, at 1 GB of input CPU 680 -> 578 s, shuffle 1.88 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 237 -> 117 MB.

@@ -18,12 +18,25 @@ from kerbside.sources.scratch import checkpoint
 SLICE = "_slice"
 
 
-def in_even_slices(rows: DataFrame, *order: str) -> DataFrame:
+def in_even_slices(rows: DataFrame, *order: str, position: str | None = None) -> DataFrame:
     """Store the rows with a `SLICE` number that grows with the order. However they crowd, slices are about equal.
 
-    Slices by the calendar cost no extra pass, but only bound the time that a slice spans and not its rows.
+    Slices by the calendar cost no extra pass, but only bound the time that a slice spans and not its rows. If a column
+    is named as `position`, it goes up by one from row to row within a slice.
     """
-    return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    slices = rows.repartitionByRange(*order)
+    if position:
+        slices = slices.sortWithinPartitions(*order).withColumn(position, F.monotonically_increasing_id())
+    return checkpoint(slices.withColumn(SLICE, F.spark_partition_id()))
+
+
+def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order. They are shuffled once, and one number per slice is broadcast."""
+    sliced = in_even_slices(rows, *order, position=name)
+    sizes = sliced.groupBy(F.col(SLICE).alias("slice")).agg(F.count("*").alias("n"), F.max(name).alias("last"))
+    totals = running_total(checkpoint(sizes), [], "slice", "n", F.expr("slice div 4096"), "through")
+    shifts = totals.selectExpr(f"slice as {SLICE}", "through - last as _shift")
+    return sliced.join(F.broadcast(shifts), SLICE).withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")
 
 
 def with_previous(

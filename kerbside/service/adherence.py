@@ -36,7 +36,7 @@ def compare_with_routes(calls: DataFrame, stops_per_chunk: int = STOPS_PER_CHUNK
 
     Journeys repeat a few patterns, so each pattern is compared once, at its full length, and the usual one not at all.
     """
-    chunks = checkpoint(stop_chunks(calls, stops_per_chunk))
+    chunks = stop_chunks(calls, stops_per_chunk)
     journeys = journey_patterns(chunks)
     patterns = checkpoint(distinct_patterns(journeys))
     usual = usual_patterns(patterns, chunks).selectExpr(*ROUTE, "journey as usual_journey", "n_stops as n_usual")

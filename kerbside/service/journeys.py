@@ -7,11 +7,13 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.text import present
 from kerbside.functions.times import DAY, date_of_day, period_number, seconds_between
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import keep_leaders
-from kerbside.operators.sequences import SLICE, in_even_slices, running_total, with_chain_start
+from kerbside.operators.sequences import with_chain_start, with_row_number
 from kerbside.service.calls import read_calls
+from kerbside.session import narrow_shuffles
 from kerbside.sources.scratch import checkpoint
 
 # A working is a vehicle running a line under one journey number. Numbers are used again, so a longer pause
@@ -24,14 +26,20 @@ ROUTE = ["line_id", "direction"]
 PATTERN = [*ROUTE, "n_stops", "fingerprint"]
 STOPS_PER_CHUNK = 256
 
+# A call is compared with every journey that reaches into its block, and a journey is repeated for each of its blocks.
+_CALLS_PER_BLOCK = 64
+
 
 def _with_leg(calls: DataFrame) -> DataFrame:
     return calls.withColumn("leg", period_number("arrived_at", LONGEST_HOP_SECONDS))
 
 
-def _legs(calls: DataFrame) -> DataFrame:
-    """A working's calls condensed to one row per half hour, with the `started_at` of their journey."""
-    call = F.struct("arrived_at", "call_id", "naptan_id", "direction")
+def _legs(calls: DataFrame, *details: str) -> DataFrame:
+    """A working's calls condensed to one row per half hour, with the `started_at` of their journey.
+
+    Its `first` and `last` call come with the columns `details`, which also order calls of the same time.
+    """
+    call = F.struct("arrived_at", *details)
     legs = (
         _with_leg(calls)
         .groupBy(*WORKING, "leg")
@@ -44,7 +52,7 @@ def _legs(calls: DataFrame) -> DataFrame:
 def find_journeys(calls: DataFrame) -> DataFrame:
     """One row per journey, with its two ends and its running time."""
     ends = (
-        _legs(calls)
+        _legs(calls, "call_id", "naptan_id", "direction")
         .groupBy(*JOURNEY)
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_calls").alias("n_calls"))
     )
@@ -104,7 +112,7 @@ def usual_routes(calls: DataFrame, stops_per_chunk: int = STOPS_PER_CHUNK) -> Da
     of any length, so stops are only ever collected in chunks, and whole sequences are compared by a 128-bit
     fingerprint. Real routes fit the first chunk, which then settles every tie.
     """
-    chunks = checkpoint(stop_chunks(calls, stops_per_chunk))
+    chunks = stop_chunks(calls, stops_per_chunk)
     leaders = usual_patterns(distinct_patterns(journey_patterns(chunks)), chunks)
     totals = chunks.where("chunk_no = 0").groupBy(*ROUTE).agg(F.count("*").alias("n_journeys"))
     places = lookup(chunks, leaders.join(totals, ROUTE), [*ROUTE, "journey"], hot=True).select(
@@ -141,28 +149,37 @@ def usual_patterns(patterns: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def stop_chunks(calls: DataFrame, stops_per_chunk: int) -> DataFrame:
-    """The stops, in order and in chunks, of each journey that has a proper direction and several calls."""
-    order = [*WORKING, "arrived_at", "call_id"]
-    calls = in_even_slices(calls.select(*order, "naptan_id", "direction"), *order)
-    journey = Window.partitionBy(*JOURNEY)
-    legs = _legs(calls).select(
-        *WORKING,
-        "leg",
-        F.struct("vehicle_id", "journey_no", "started_at").alias("journey"),
-        F.min("first").over(journey)["direction"].alias("direction"),
-        F.sum("n_calls").over(journey).alias("n_stops"),
-        (F.sum("n_calls").over(journey.orderBy("leg")) - F.col("n_calls")).alias("n_before"),
-    )
-    legs = legs.where("n_stops >= 2 and direction in ('inbound', 'outbound')")
+    """Store the stops, in order and in chunks, of each journey that has a proper direction and several calls.
 
-    counted = _with_leg(calls.drop("direction")).withColumns({"call": F.struct("arrived_at", "call_id"), "n": F.lit(1)})
-    numbered = running_total(counted, [*WORKING, "leg"], "call", "n", F.col(SLICE), "within_leg")
-    return (
-        lookup(numbered, legs, [*WORKING, "leg"], hot=True)
-        .withColumn("place", F.expr("n_before + within_leg - 1"))
+    All calls are numbered in the order of working and time, which makes a journey a range of numbers. A call needs only
+    its number to find its journey and its place there. They meet in blocks of equally many numbers, so no key is hot.
+    """
+    order = [*WORKING, "arrived_at", "call_id", "naptan_id", "direction"]
+    calls = with_row_number(calls.where(present(*WORKING, "arrived_at")).select(order), order, "call_no")
+    journeys = (
+        _legs(calls, "call_no", "direction")
+        .groupBy(*JOURNEY)
+        .agg(F.min("first").alias("first"), F.sum("n_calls").alias("n_stops"))
+        .where("n_stops >= 2 and first.direction in ('inbound', 'outbound')")
+        .selectExpr(
+            "line_id",
+            "first.direction",
+            "struct(vehicle_id, journey_no, started_at) as journey",
+            "first.call_no as first_no",
+            "first.call_no + n_stops - 1 as last_no",
+        )
+    )
+    blocks = F.expr(f"explode(sequence(first_no div {_CALLS_PER_BLOCK}, last_no div {_CALLS_PER_BLOCK}))")
+    stops = calls.selectExpr("call_no", "naptan_id", f"call_no div {_CALLS_PER_BLOCK} as block")
+    chunks = (
+        lookup(stops, journeys.withColumn("block", blocks), "block")
+        .where("call_no between first_no and last_no")
+        .withColumn("place", F.expr("call_no - first_no"))
         .groupBy(*ROUTE, "journey", F.expr(f"place div {stops_per_chunk} as chunk_no"))
         .agg(F.sort_array(F.collect_list(F.struct("place", "naptan_id")))["naptan_id"].alias("stops"))
     )
+    with narrow_shuffles(calls.sparkSession):
+        return checkpoint(chunks)
 
 
 def vehicle_journeys(spark: SparkSession, data_dir: str) -> DataFrame:

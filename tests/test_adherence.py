@@ -10,7 +10,15 @@ import pytest
 from kerbside.operators.alignment import common_subsequences
 from kerbside.service.adherence import compare_with_routes
 from kerbside.service.calls import read_calls
-from tests.support import assert_rows, at, frame, stated_result, tuples
+from kerbside.service.journeys import stop_chunks
+from kerbside.session import defaulting
+from tests.support import assert_rows, at, frame, shuffled_rows, stated_result, tuples
+
+CALLS = """
+    vehicle_id string, line_id string, journey_no string, arrived_at timestamp,
+    call_id string, naptan_id string, direction string
+"""
+AS_AT_SIZE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def n_in_common(one: list, other: list) -> int:
@@ -62,6 +70,41 @@ def test_each_outcome(spark):
     )
 
 
+def test_calls_without_a_key_are_left_out_and_repeated_or_tied_ones_keep_their_order(spark):
+    calls = [(0, "c", "B", None), (0, "b", "A", "inbound"), (1800, "a", None, ""), (3600, None, "C", "outbound")]
+    calls += [(3600, "d", "D", "")] * 2 + [(5401, "e", "E", "outbound"), (5402, "f", "F", "")]
+    calls += [(9000, "g", "G", None), (9001, "h", "H", "inbound"), (20_000, "i", "I", "inbound")]
+    workings = [("V", "L", "1"), (None, "L", "1"), ("V", None, "1"), ("V", "L", None)]
+    rows = [(*working, at(second), *call) for working in workings for second, *call in calls]
+    rows.append(("V", "L", "1", None, "j", "J", "inbound"))
+    with defaulting(spark, AS_AT_SIZE):
+        chunks = stop_chunks(frame(spark, CALLS, rows), 4)
+        found = tuples(chunks.select("journey.started_at", "direction", "chunk_no", "stops"))
+    assert sorted(found) == [
+        (at(0), "inbound", 0, ["A", "B", None, "C"]),
+        (at(0), "inbound", 1, ["D", "D"]),
+        (at(5401), "outbound", 0, ["E", "F"]),
+    ]
+
+
+def test_calls_are_shuffled_twice_and_no_task_holds_a_vehicle_that_has_a_third_of_them(spark):
+    calls = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "if(id < 10000, 'stuck', string(id div 100)) as vehicle_id",
+        "'L' as line_id",
+        "'1' as journey_no",
+        "timestamp_seconds(0) as arrived_at",
+        "lpad(id, 5, '0') as call_id",
+        "string(id) as naptan_id",
+        "'inbound' as direction",
+    )
+    with defaulting(spark, AS_AT_SIZE), shuffled_rows(spark) as counts:
+        chunks = tuples(stop_chunks(calls, 256).select("journey.vehicle_id", "chunk_no", "stops"))
+    stuck = [stop for vehicle, _, stops in sorted(chunks) if vehicle == "stuck" for stop in stops]
+    assert stuck == list(map(str, range(10_000)))
+    assert max(counts) < 10_000
+    assert sum(counts) < 2.5 * 30_000
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 def test_every_journey_is_judged_as_by_brute_force(spark, request, data):
     data_dir = request.getfixturevalue(data)

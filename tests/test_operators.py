@@ -15,13 +15,14 @@ from kerbside.functions.numbers import floor_div
 from kerbside.operators.joins import asof_join, interval_join
 from kerbside.operators.quantiles import histogram, wide_range_quantiles
 from kerbside.operators.ranking import keep_first, top
-from kerbside.operators.sequences import running_total, runs, with_chain_start, with_previous
+from kerbside.operators.sequences import running_total, runs, with_chain_start, with_previous, with_row_number
 from kerbside.operators.shaping import conform
 from kerbside.quality.landing_audits import offset_findings
 from kerbside.reports.coverage import overlapping_lines
 from kerbside.schemas import LANDED_FILES
 from kerbside.service.calls import read_calls
 from kerbside.service.journeys import usual_routes
+from kerbside.session import defaulting
 from kerbside.sources.inputs import read_table
 from kerbside.warehouse.staging import stg_arrivals
 from tests.support import assert_as_stated, assert_rows, at, frame, tuples
@@ -61,6 +62,14 @@ def test_running_total(spark, slice_width):
     assert_rows(running_total(series_frame(spark, rows), ["key"], "position", "value", slice_no, "total"), expected)
 
 
+@pytest.mark.parametrize("values", [[], [3], [None, None, *[0] * 50, *range(100)]])
+def test_rows_are_numbered_without_gaps_across_slices(spark, values):
+    rows = frame(spark, "value long", zip(random.Random(1).sample(values, len(values))))
+    with defaulting(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = with_row_number(rows, ["value"], "number")
+    assert_rows(numbered.select("number", "value"), enumerate(values, 1))
+
+
 def test_the_previous_row_is_found_across_midnight_and_only_within_reach(spark):
     seconds = [-1, 0, 86300, 86400, 86501, 172799, 172899]
     rows = frame(spark, "key string, second long", [("k", second) for second in seconds] + [("other", 86399)])
