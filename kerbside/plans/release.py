@@ -20,7 +20,7 @@ from kerbside.sources.inputs import read_table
 from kerbside.sources.landing import unpack_archive
 from kerbside.sources.scratch import new_folder, workspace
 from kerbside.sources.store import REPLACE, CommitFolder, StoredTable
-from kerbside.warehouse.marts import STAGING_MODELS, mart_models, staging_models
+from kerbside.warehouse.marts import FACT_MODEL, STAGING_MODELS, mart_models, staging_models
 from kerbside.warehouse.staging import FeedTables, read_raw_tables, stage, staging_query
 
 # The column types that readers of these marts rely on.
@@ -68,9 +68,13 @@ class MartReleases(CommitFolder):
         """Release the marts with the staged rows that they were built from, and return all ten, ready to be tested."""
         draft = self.new_draft()
         staging = self.store(staging_models(stage(raw)), draft)
+
+        def store_fact(fact: DataFrame) -> DataFrame:
+            return self.store({FACT_MODEL: fact}, draft)[FACT_MODEL]
+
         with workspace(self.spark) as keep:
-            marts = mart_models(FeedTables(*staging.values()), keep)
-            self.release(marts, draft)
+            marts = mart_models(FeedTables(*staging.values()), keep, store_fact)
+            self.release({name: rows for name, rows in marts.items() if name != FACT_MODEL}, draft)
         return self.stored({**staging, **marts}, self.latest_path())
 
 

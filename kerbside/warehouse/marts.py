@@ -6,6 +6,8 @@ time see `kerbside.reports.statuses`.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from kerbside.functions.times import DAY, minutes_between, period_start
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import top
 from kerbside.schemas import DISRUPTED
+from kerbside.session import side_by_side
 from kerbside.sources.scratch import Keep
 from kerbside.warehouse.staging import FeedTables, read_raw_tables, stage, stg_arrivals, stg_line_status
 
@@ -20,6 +23,7 @@ REPORT_LENGTH = 10
 
 # The names of the staged feeds, in the order of `FeedTables`.
 STAGING_MODELS = ["stg_arrivals", "stg_line_status", "stg_stoppoints"]
+FACT_MODEL = "fct_arrivals"
 
 # The columns of the three joined models, in order.
 ENRICHED_COLUMNS = """
@@ -47,9 +51,9 @@ def with_status(arrivals: DataFrame, statuses: DataFrame) -> DataFrame:
     return lookup(arrivals, _status_facts(statuses), "line_id", hot=True)
 
 
-def with_stop_and_status(staged: FeedTables) -> DataFrame:
-    """The arrivals whose line has a status and whose stop is known, with both."""
-    return lookup(with_status(staged.arrivals, staged.statuses), staged.stops, "naptan_id", hot=True)
+def with_stop_and_status(staged: FeedTables, how: str = "inner") -> DataFrame:
+    """The arrivals whose line has a status and whose stop is known, with both. With "left", unknown stops stay."""
+    return lookup(with_status(staged.arrivals, staged.statuses), staged.stops, "naptan_id", how, hot=True)
 
 
 def with_status_if_any(arrivals: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -73,9 +77,9 @@ def _counted(arrivals: DataFrame, *columns: str) -> DataFrame:
     return arrivals.groupBy("line_id", *columns).agg(F.count("*").alias("num_arrivals"))
 
 
-def enriched_counts(staged: FeedTables, *columns: str) -> DataFrame:
+def enriched_counts(staged: FeedTables, *columns: str, how: str = "inner") -> DataFrame:
     """The enriched arrivals counted per line, stop and the given columns."""
-    return with_stop_and_status(staged._replace(arrivals=_counted(staged.arrivals, "naptan_id", *columns)))
+    return with_stop_and_status(staged._replace(arrivals=_counted(staged.arrivals, "naptan_id", *columns)), how)
 
 
 def _most_arrivals(counts: DataFrame, by: str, k: int) -> DataFrame:
@@ -92,9 +96,10 @@ def stop_dimension(counts: DataFrame) -> DataFrame:
     return counts.select(STOP_COLUMNS).distinct()
 
 
-def rank_stations(arrivals: DataFrame, statuses: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
-    """The `k` station names with the most rows in the fact."""
-    return _most_arrivals(with_status(_counted(arrivals, "station_name"), statuses), "station_name", k)
+def rank_stations(arrivals: DataFrame, statuses: DataFrame | None = None, k: int = REPORT_LENGTH) -> DataFrame:
+    """The `k` station names with the most rows in the fact. Without `statuses`, `arrivals` are counts of those rows."""
+    counts = arrivals if statuses is None else with_status(_counted(arrivals, "station_name"), statuses)
+    return _most_arrivals(counts, "station_name", k)
 
 
 def rank_stops(counts: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
@@ -126,18 +131,26 @@ def staging_models(staged: FeedTables) -> dict[str, DataFrame]:
     return dict(zip(STAGING_MODELS, staged))
 
 
-def mart_models(staged: FeedTables, keep: Keep) -> dict[str, DataFrame]:
-    """The seven marts by name. The counts that three of them share are computed now, and stored by `keep`."""
-    counts = keep(enriched_counts(staged, "line_name").select("line_id", "line_name", *STOP_COLUMNS, "num_arrivals"))
+def mart_models(staged: FeedTables, keep: Keep, keep_fact: Keep = lambda fact: fact) -> dict[str, DataFrame]:
+    """The seven marts by name. The counts that five of them share are computed now, and stored by `keep`.
+
+    A caller that stores the fact can do so through `keep_fact`. The longest waits are then read from the stored rows.
+    """
+    names = ["line_name", "station_name"]
+    marked = staged._replace(stops=staged.stops.withColumn("has_stop", F.lit(True)))
+    counts = enriched_counts(marked, *names, how="left")
+    counts = counts.select("line_id", *names, *STOP_COLUMNS, "has_stop", "num_arrivals")
     fact = with_status(staged.arrivals, staged.statuses).select(FACT_COLUMNS)
+    counts, fact = side_by_side(fact.sparkSession, [partial(keep, counts), partial(keep_fact, fact)])
+    enriched = counts.where("has_stop")
     return {
-        "fct_arrivals": fact,
-        "dim_lines": line_dimension(counts),
-        "dim_stoppoints": stop_dimension(counts),
-        "busiest_stations": rank_stations(staged.arrivals, staged.statuses),
-        "active_stops": rank_stops(counts),
+        FACT_MODEL: fact,
+        "dim_lines": line_dimension(enriched),
+        "dim_stoppoints": stop_dimension(enriched),
+        "busiest_stations": rank_stations(counts),
+        "active_stops": rank_stops(enriched),
         "time_to_station": longest_waits(fact),
-        "line_delays": disrupted_lines(staged.arrivals, staged.statuses),
+        "line_delays": disrupted_lines(counts, staged.statuses),
     }
 
 

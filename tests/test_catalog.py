@@ -8,10 +8,10 @@ from unittest.mock import patch
 import pytest
 
 from kerbside.ingest.loader import Loader
-from kerbside.plans.release import catalog_models
-from kerbside.schemas import ARRIVALS, FEEDS, STOPS
+from kerbside.plans.release import MartReleases, catalog_models
+from kerbside.schemas import ARRIVALS, DISRUPTED, FEEDS, STATUSES, STOPS
 from kerbside.sources.catalog_tables import NamedTable, full_name, point_table
-from kerbside.warehouse.staging import stage_arrivals, staging_query
+from kerbside.warehouse.staging import read_raw_tables, stage_arrivals, staging_query
 from tests.support import assert_as_stated, assert_rows, at, frame, stated_result, tuples, write_tables
 
 
@@ -32,6 +32,28 @@ def test_views_follow_a_load_and_marts_follow_a_rebuild(spark, awkward_data, tmp
         assert_as_stated(spark.newSession().table(f"buses.{model}"), loaded_data, model)
 
 
+def test_the_fact_is_the_only_mart_that_scans_the_staged_arrivals_itself(spark, small_data, tmp_path):
+    with patch.object(MartReleases, "store", autospec=True, side_effect=MartReleases.store) as store:
+        MartReleases(spark, str(tmp_path)).build(read_raw_tables(spark, small_data))
+    written = [model for call in store.call_args_list for model in call.args[1].items()]
+    assert len(written) == 10
+    assert [name for name, rows in written if "/stg_arrivals/" in str(rows.inputFiles())] == ["fct_arrivals"]
+
+
+def test_marts_that_share_counts_keep_their_own_rules_for_unknown_and_missing_keys(spark, tmp_path):
+    places = [("1", "bare", "Green"), ("1", "bare", None), ("1", "bare", "Cross"), ("1", "unknown", "Green")]
+    places += [("2", "unknown", "Hill"), ("3", None, "Hill"), ("no status", "other", "Mill"), (None, "other", "Mill")]
+    arrivals = [
+        {"id": str(n) if n else None, "lineId": line, "naptanId": stop, "stationName": name, "timeToStation": n or None}
+        for n, (line, stop, name) in enumerate(places * 2)
+    ]
+    statuses = [{"id": line, "statusSeverity": DISRUPTED, "created": at(0)} for line in ("1", "2", "3", "idle", None)]
+    stops = [{"naptanId": stop} for stop in ("bare", "other", None)]
+    data_dir = write_tables(tmp_path / "data", {ARRIVALS: arrivals * 2, STATUSES: statuses * 2, STOPS: stops * 2})
+    for name, rows in MartReleases(spark, str(tmp_path / "marts")).build(read_raw_tables(spark, data_dir)).items():
+        assert_as_stated(rows, data_dir, name)
+
+
 def test_counting_the_staged_arrivals_reads_only_their_ids(spark, tmp_path, capsys):
     rows = [{"id": key, "timing_read": time} for key in ("a", None) for time in (at(2), at(1))] + [{"id": "a"}]
     history = NamedTable(spark, str(tmp_path), ARRIVALS.schema)
