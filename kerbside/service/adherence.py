route_adherence: shuffle chunks only for long journeys

Symptom: route_adherence still wrote 125 MB of shuffle and read 175 MB for 0.06 GB of arrivals.
Evidence: Every chunk of stops was regrouped by journey twice (9 MB) and shuffled again to be joined to the patterns, although a journey that fits one chunk has nothing to regroup and its pattern already holds its stops.
Fix: Take a first chunk as it is, and regroup or fetch only the chunks of longer journeys, which are still compared in full. route_patterns shares the regrouping.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 672 -> 571 s, shuffle 1.88 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 237 -> 117 MB; at 6 GB of input CPU 1946 -> 1536 s, shuffle 11.45 -> 7.38 GB, spill 0.04 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 440 -> 201 MB; with hot keys, at 1 GB of input CPU 680 -> 578 s, shuffle 1.88 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 237 -> 117 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.alignment import common_subsequences
@@ -19,6 +19,11 @@ from kerbside.service.journeys import (
 )
 from kerbside.sources.scratch import checkpoint
 
+_BOTH_SIDES = """
+    stack(2, journey, n_stops, stops, n_stops <= n_usual,
+             usual_journey, n_usual, usual_stops, n_stops > n_usual) as (journey, n_stops, stops, is_shorter)
+"""
+
 _OUTCOME = """
     case when n_matched < n_stops then 'deviated'
          when n_matched = n_usual then 'complete'
@@ -37,18 +42,21 @@ def compare_with_routes(calls: DataFrame, stops_per_chunk: int = STOPS_PER_CHUNK
     Journeys repeat a few patterns, so each pattern is compared once, at its full length, and the usual one not at all.
     """
     chunks = stop_chunks(calls, stops_per_chunk)
-    journeys = journey_patterns(chunks)
+    journeys = journey_patterns(chunks, stops_per_chunk)
     patterns = checkpoint(distinct_patterns(journeys))
-    usual = usual_patterns(patterns, chunks).selectExpr(*ROUTE, "journey as usual_journey", "n_stops as n_usual")
+    usual = usual_patterns(patterns.withColumn("usual_stops", F.col("stops")), chunks).selectExpr(
+        *ROUTE, "journey as usual_journey", "n_stops as n_usual", "usual_stops"
+    )
     pairs = lookup(patterns, usual, ROUTE, hot=True).withColumn("pair", F.struct(*PATTERN, "n_usual"))
-    is_usual, fits_route = F.col("journey") == F.col("usual_journey"), F.col("n_stops") <= F.col("n_usual")
+    is_usual = F.col("journey") == F.col("usual_journey")
 
-    def stops_of(example: str, is_shorter: Column) -> DataFrame:
-        wanted = pairs.where(~is_usual).withColumns({"journey": F.col(example), "is_shorter": is_shorter})
-        found = wanted.drop("stops").join(chunks, [*ROUTE, "journey"])
-        return found.selectExpr("pair", "is_shorter", "chunk_no", "stops as items")
+    # A pattern brings its first chunk along, so only later ones have to be fetched.
+    sides = pairs.where(~is_usual).selectExpr("pair", *ROUTE, _BOTH_SIDES)
+    longer = sides.where(F.col("n_stops") > stops_per_chunk).drop("stops")
+    later_chunks = longer.join(chunks.where("chunk_no > 0"), [*ROUTE, "journey"])
+    in_full = sides.withColumn("chunk_no", F.lit(0)).unionByName(later_chunks)
 
-    compared = common_subsequences(stops_of("journey", fits_route).union(stops_of("usual_journey", ~fits_route)))
+    compared = common_subsequences(in_full.selectExpr("pair", "is_shorter", "chunk_no", "stops as items"))
     equal = pairs.where(is_usual).selectExpr("pair", "n_stops as n_matched", "true as is_stretch")
     results = compared.union(equal).select("pair.*", "n_matched", "is_stretch")
     return lookup(journeys, results, PATTERN, hot=True).selectExpr(

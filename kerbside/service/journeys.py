@@ -113,7 +113,7 @@ def usual_routes(calls: DataFrame, stops_per_chunk: int = STOPS_PER_CHUNK) -> Da
     fingerprint. Real routes fit the first chunk, which then settles every tie.
     """
     chunks = stop_chunks(calls, stops_per_chunk)
-    leaders = usual_patterns(distinct_patterns(journey_patterns(chunks)), chunks)
+    leaders = usual_patterns(distinct_patterns(journey_patterns(chunks, stops_per_chunk)), chunks)
     totals = chunks.where("chunk_no = 0").groupBy(*ROUTE).agg(F.count("*").alias("n_journeys"))
     places = lookup(chunks, leaders.join(totals, ROUTE), [*ROUTE, "journey"], hot=True).select(
         "*", F.posexplode("stops").alias("pos", "naptan_id")
@@ -122,14 +122,26 @@ def usual_routes(calls: DataFrame, stops_per_chunk: int = STOPS_PER_CHUNK) -> Da
     return places.select(*ROUTE, stop_no.alias("stop_no"), "naptan_id", "n_matching", "n_journeys")
 
 
-def journey_patterns(chunks: DataFrame) -> DataFrame:
-    """Each journey with the columns that identify its `PATTERN`, and its first chunk of `stops`."""
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "chunk_no", "stops")) for seed in (1, 2)]
-    return chunks.groupBy(*ROUTE, "journey").agg(
-        F.sum(F.size("stops")).alias("n_stops"),
-        F.array(fingerprint).alias("fingerprint"),
-        F.min_by("stops", "chunk_no").alias("stops"),
+def journey_patterns(chunks: DataFrame, stops_per_chunk: int) -> DataFrame:
+    """Each journey with the columns that identify its `PATTERN`, and its first chunk of `stops`.
+
+    A first chunk that is not full is a whole journey, so only the chunks of longer ones are shuffled.
+    """
+    hashes = [F.xxhash64(F.lit(seed), "chunk_no", "stops") for seed in (1, 2)]
+    is_whole = (F.col("chunk_no") == 0) & (F.size("stops") < stops_per_chunk)
+    short = chunks.where(is_whole).select(
+        *ROUTE, "journey", F.size("stops").cast("long").alias("n_stops"), F.array(hashes).alias("fingerprint"), "stops"
+    )
+    longer = (
+        chunks.where(~is_whole)
+        .groupBy(*ROUTE, "journey")
+        .agg(
+            F.sum(F.size("stops")).alias("n_stops"),
+            F.array(*map(F.bit_xor, hashes)).alias("fingerprint"),
+            F.min_by("stops", "chunk_no").alias("stops"),
+        )
     )
+    return short.unionByName(longer)
 
 
 def distinct_patterns(journeys: DataFrame) -> DataFrame:

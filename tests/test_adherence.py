@@ -10,7 +10,7 @@ import pytest
 from kerbside.operators.alignment import common_subsequences
 from kerbside.service.adherence import compare_with_routes
 from kerbside.service.calls import read_calls
-from kerbside.service.journeys import stop_chunks
+from kerbside.service.journeys import journey_patterns, stop_chunks
 from kerbside.session import defaulting
 from tests.support import assert_rows, at, frame, shuffled_rows, stated_result, tuples
 
@@ -105,6 +105,32 @@ def test_calls_are_shuffled_twice_and_no_task_holds_a_vehicle_that_has_a_third_o
     assert sum(counts) < 2.5 * 30_000
 
 
+def calls_of(spark, journeys: list[str]):
+    rows = [
+        (str(bus), "L", "1", at(60 * place), f"{bus}-{place}", stop, "inbound")
+        for bus, stops in enumerate(journeys)
+        for place, stop in enumerate(stops)
+    ]
+    return frame(spark, CALLS, rows)
+
+
+def test_only_journeys_that_fill_a_chunk_are_shuffled_to_find_their_pattern(spark):
+    chunks = stop_chunks(calls_of(spark, ["AB"] * 50 + ["ABC", "ABCD"]), 3)
+    with shuffled_rows(spark) as counts:
+        assert_rows(journey_patterns(chunks, 3).select("n_stops"), zip([2] * 50 + [3, 4]))
+    assert sum(counts) <= 3
+
+
+@pytest.mark.parametrize("stops_per_chunk", [1, 4])
+def test_outcomes_do_not_depend_on_where_chunks_end(spark, stops_per_chunk):
+    calls = calls_of(spark, ["ABCDE", "ABCDE", "ABCDF", "ABCDF", "ABCD", "ACE", "ABCDEABCDE"])
+    complete, deviated = [(5, "complete")] * 2, [(4, "deviated")] * 2
+    assert_rows(
+        compare_with_routes(calls, stops_per_chunk).select("n_matched", "outcome"),
+        [*complete, *deviated, (4, "part_route"), (3, "skipped_stops"), (5, "deviated")],
+    )
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 def test_every_journey_is_judged_as_by_brute_force(spark, request, data):
     data_dir = request.getfixturevalue(data)
